@@ -4,3 +4,28 @@ They use the default rules, and those that write anything do so in a fresh folde
 SQL can state a result, a constant beside the query does so in DuckDB's dialect. That SQL is written to be
 obviously right rather than fast, and the tests hold the query to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All queries by name: the public functions here whose first parameters are `spark` and `data_dir`."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    queries = {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+    return dict(sorted(queries.items()))

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from plumeline.folders import Folder
 from plumeline.functions.numbers import is_finite
 from plumeline.operators.averages import AVERAGE_COLUMNS
+from plumeline.queries.averages import SLIDING_AVERAGE_SQL
 from plumeline.queries.calibration import CALIBRATE_SQL
 from plumeline.queries.delivery import DELAYS_SQL, DROP_REDELIVERIES_SQL
+from plumeline.queries.faults import FAULTY_SENSORS_SQL
+from plumeline.queries.leaks import (
+    CORROBORATED_WARNINGS_SQL,
+    LEAK_ALERTS_SQL,
+    LEAK_INCIDENTS_SQL,
+    LEAK_WARNINGS_SQL,
+)
 from plumeline.rules import DEFAULT_RULES
 from plumeline.scratch import scratch_folder
 from plumeline.sinks.tables import LogTable
@@ -66,31 +74,49 @@ def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return _detect(spark, data_dir, lambda found: found.averages.select(*AVERAGE_COLUMNS))
 
 
+STREAM_SLIDING_AVERAGE_SQL = SLIDING_AVERAGE_SQL
+
+
 def stream_leak_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise leak warnings live."""
     return _detect(spark, data_dir, lambda found: found.warnings)
 
 
+STREAM_LEAK_WARNINGS_SQL = LEAK_WARNINGS_SQL
+
+
 def stream_leak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise leak alerts live."""
     return _detect(spark, data_dir, lambda found: found.alerts)
 
 
+STREAM_LEAK_ALERTS_SQL = LEAK_ALERTS_SQL
+
+
 def stream_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report faulty sensors live."""
     return _detect(spark, data_dir, lambda found: found.faults)
 
 
+STREAM_FAULTY_SENSORS_SQL = FAULTY_SENSORS_SQL
+
+
 def stream_corroborated_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide live, once for each warning, whether a collocated sensor backs it up."""
     return _detect(spark, data_dir, lambda found: found.corroborated_warnings)
 
 
+STREAM_CORROBORATED_WARNINGS_SQL = CORROBORATED_WARNINGS_SQL
+
+
 def stream_leak_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit one record per leak, once the site's alerts have stopped."""
     return _detect(spark, data_dir, lambda found: found.incidents)
 
 
+STREAM_LEAK_INCIDENTS_SQL = LEAK_INCIDENTS_SQL
+
+
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track event-time progress on both feeds in arrival order, and mark the readings that are late."""
     folder = scratch_folder(spark, "lateness")
@@ -146,7 +172,7 @@ def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     methane = _bare_methane(spark, data_dir)
     last_s = methane.where(is_finite("concentration")).agg(F.max(F.unix_seconds("event_ts"))).first()[0] or 0
     folder = scratch_folder(spark, "silences")
-    closing_s = [last_s - 1 + DEFAULT_RULES.disorder_s]
+    closing_s = last_s - 1 + DEFAULT_RULES.disorder_s
     replay = Replay(folder, {"methane": methane}, F.unix_seconds("event_ts"), closing_s=closing_s)
     notices = sensors.silences(replay.stream("methane"), heartbeats=replay.heartbeats())
     return _play_to_table(replay, notices, folder)

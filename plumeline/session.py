@@ -6,24 +6,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Settings that count only when the session starts. A live job builds and compiles the same plans for every
+# micro-batch: these keep all of their generated classes, and skip recording a call site for each expression.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_EVERYWHERE = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def get_session(app_name: str = "plumeline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, and fill in the settings that the deployment has left open."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    else:
-        defaults["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
-        defaults["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-    for name, value in defaults.items():
+    spark = SparkSession.builder.appName(app_name).config(map=_AT_START | dict(settings or {})).getOrCreate()
+    on_one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (_EVERYWHERE | (on_one_machine if is_local(spark) else _ON_A_CLUSTER)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -14,11 +14,10 @@ from plumeline.operators.lateness import as_feed, both_feeds, delay_s, with_prog
 from plumeline.operators.ordered import with_ordinal
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.sinks.tables import LogTable
+from plumeline.streaming.event_time import HEARTBEAT
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.steps import Step, run_in_steps
 
-_HEARTBEAT = "heartbeat"
-
 
 def start_lateness_marking(
     methane: DataFrame, temperature: DataFrame, output: LogTable, options: RunOptions, rules: Rules = DEFAULT_RULES
@@ -49,11 +48,11 @@ def start_reordering(
     """Drop late readings, and release the others with their `ordinal` once none can come before them."""
     arrivals = as_feed(methane, "methane").withColumnRenamed("measurement", "concentration")
     if heartbeats is not None:
-        arrivals = arrivals.unionByName(heartbeats.withColumn("feed", F.lit(_HEARTBEAT)), allowMissingColumns=True)
+        arrivals = arrivals.unionByName(heartbeats, allowMissingColumns=True)
     columns = ["seq", "station_id", "group_id", "event_ts", "concentration"]
 
     def plan(step: Step, batch: DataFrame) -> None:
-        timely = _track_progress(step, batch).where((F.col("feed") != _HEARTBEAT) & (delay_s() < rules.disorder_s))
+        timely = _track_progress(step, batch).where((F.col("feed") != HEARTBEAT) & (delay_s() < rules.disorder_s))
         is_due = F.unix_seconds("event_ts") <= max(step.values.values(), default=0) - rules.disorder_s
         waiting = step.carry("waiting", step.cached(timely.select(*columns)), lambda rows: rows.where(~is_due))
         due = waiting.where(is_due)

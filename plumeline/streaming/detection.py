@@ -8,16 +8,21 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import run_together
+from plumeline.folders import Folder
 from plumeline.functions.numbers import is_finite
 from plumeline.operators import averages, faults, incidents, leaks, status
 from plumeline.operators.calibration import calibrate
 from plumeline.operators.ordered import last_rows
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import READING_COLUMNS
-from plumeline.streaming.event_time import END_OF_INPUT_S, complete_seconds
+from plumeline.streaming.event_time import END_OF_INPUT_S, complete_seconds, last_complete_second
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.steps import Step, run_in_steps
 
+_STAGE = "detection"
+_BEFORE_ANY_S = -1
+
 
 class Detection:
     """The results that become final in one step, whose readings are complete up to the second `until_s`.
@@ -30,7 +35,7 @@ class Detection:
         self._step = step
         self._readings = readings.where(is_finite("measurement"))
         self._rules = rules
-        self._earlier_until_s = step.values.get("until_s", -1)
+        self._earlier_until_s = step.values.get("until_s", _BEFORE_ANY_S)
         self._until_s = step.values["until_s"] = until_s
 
     @cached_property
@@ -120,13 +125,17 @@ def start_detection(
     heartbeats: DataFrame | None = None,
 ) -> StreamingJob:
     """Detect on two streams of readings. In each step, `deliver` picks results and names their outputs."""
+    checkpoint = Folder(methane.sparkSession, options.checkpoint) / _STAGE
 
     def plan(step: Step, batch: DataFrame) -> None:
+        until_s = last_complete_second(checkpoint, step.batch_id)
+        if until_s == step.values.get("until_s", _BEFORE_ANY_S):
+            # Nothing is released, but the batch must be run for its rows to enter the state store.
+            batch.write.format("noop").mode("append").save()
+            return
+        step.is_last = until_s >= END_OF_INPUT_S
         readings = step.cached(batch)
-        until_s = readings.agg(F.max(F.unix_seconds("event_ts"))).first()[0]
-        if until_s is not None:
-            step.is_last = until_s >= END_OF_INPUT_S
-            deliver(step, Detection(step, readings, until_s, rules))
+        run_together(step.spark, [readings.count, partial(deliver, step, Detection(step, readings, until_s, rules))])
 
     seconds = complete_seconds(methane, temperature, rules, heartbeats)
-    return StreamingJob(run_in_steps(seconds, plan, options, "detection"))
+    return StreamingJob(run_in_steps(seconds, plan, options, _STAGE))

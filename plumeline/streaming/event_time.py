@@ -1,27 +1,35 @@
 """Event-time progress on live feeds: watermarks, and releasing readings once their second is complete.
 
-A *heartbeat* is a row with nothing but an `event_ts`. It says that all feeds have reached that time, and so
+A *heartbeat* is a row with a time but no reading. It says that all feeds have reached that time, and so
 moves the watermark when the feeds themselves are idle or have ended.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.folders import Folder
 from plumeline.operators.lateness import as_feed
 from plumeline.rules import DEFAULT_RULES, Rules
 
-# A heartbeat at or after this epoch second, in the year 9000, marks the end of the input.
+# A watermark beyond this epoch second, in the year 9000, marks the end of the input.
 END_OF_INPUT_S = 221_845_392_000
+HEARTBEAT = "heartbeat"
+
+
+def heartbeats_at(rows: DataFrame, epoch_s: Column) -> DataFrame:
+    """One heartbeat for each of `rows`."""
+    return rows.select(F.lit(HEARTBEAT).alias("feed"), F.timestamp_seconds(epoch_s).alias("event_ts"))
 
 
 def wall_clock(spark: SparkSession, lag_s: int) -> DataFrame:
     """Heartbeats `lag_s` behind the clock. An idle feed then holds up results for no longer than that."""
     ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
-    return ticks.select(F.timestamp_seconds(F.unix_seconds("timestamp") - lag_s).alias("event_ts"))
+    return heartbeats_at(ticks, F.unix_seconds("timestamp") - lag_s)
 
 
 def with_watermark(readings: DataFrame, rules: Rules, heartbeats: DataFrame | None = None) -> DataFrame:
@@ -48,3 +56,12 @@ def complete_seconds(
     feeds = [as_feed(methane, "methane"), as_feed(temperature, "temperature")]
     rows = reduce(DataFrame.unionByName, [with_watermark(feed, rules, heartbeats) for feed in feeds])
     return rows.groupBy(*rows.columns).count().drop("second_end", "count")
+
+
+def last_complete_second(checkpoint: Folder, batch_id: int) -> int:
+    """The epoch second up to which a micro-batch of `complete_seconds` has released all rows.
+
+    `foreachBatch` is not told the watermark, but Spark logs it with the batch's offsets before the batch runs.
+    """
+    _version, metadata, *_offsets = (checkpoint / "offsets").read_text(str(batch_id)).splitlines()
+    return json.loads(metadata)["batchWatermarkMs"] // 1000 - 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
 from plumeline.functions.clock import DAY_S
-from plumeline.streaming.event_time import END_OF_INPUT_S
+from plumeline.streaming.event_time import END_OF_INPUT_S, heartbeats_at
 from plumeline.streaming.jobs import StreamingJob
 
 # A slice is one micro-batch, and passes through the state store. This bounds its share per core.
 _ROWS_PER_CORE = 500_000
 _CLOSING = "closing"
-# The second heartbeat moves the watermark past the first, which then reaches the job.
-_FLUSH_S = (END_OF_INPUT_S, END_OF_INPUT_S + 365 * DAY_S)
+_FLUSH_S = END_OF_INPUT_S + 365 * DAY_S
 
 
 class Replay:
@@ -26,7 +25,7 @@ class Replay:
 
     The slices are written once, under `folder`, and each is moved into the streams' inbox when its turn
     comes. A replay that is made again on the same folder goes on with the slices that are left. The last
-    slice ends with heartbeats at the epoch seconds `closing_s`, which by default flush all pending output.
+    slice ends with a heartbeat at the epoch second `closing_s`, which by default flushes all pending output.
     """
 
     def __init__(
@@ -36,7 +35,7 @@ class Replay:
         order: Column,
         *,
         slices: int | None = None,
-        closing_s: Sequence[int] = _FLUSH_S,
+        closing_s: int = _FLUSH_S,
     ):
         self._spark = folder.spark
         self._columns = {name: table.columns for name, table in tables.items()}
@@ -45,7 +44,7 @@ class Replay:
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
         rows = reduce(unite, [table.withColumn("source", F.lit(name)) for name, table in tables.items()])
         closing = self._spark.range(1, numPartitions=1).select(
-            F.lit(_CLOSING).alias("source"), F.explode(F.lit(list(closing_s)).cast("array<bigint>")).alias("at_s")
+            F.lit(_CLOSING).alias("source"), F.lit(closing_s).cast("bigint").alias("at_s")
         )
         if not self._waiting.exists():
             cuts = self._cuts(rows, order, slices)
@@ -62,7 +61,7 @@ class Replay:
         return self._stream.where(F.col("source") == table).select(*self._columns[table])
 
     def heartbeats(self) -> DataFrame:
-        return self._stream.where(F.col("source") == _CLOSING).select(F.timestamp_seconds("at_s").alias("event_ts"))
+        return heartbeats_at(self._stream.where(F.col("source") == _CLOSING), F.col("at_s"))
 
     def play(self, job: StreamingJob, slices: int | None = None) -> None:
         """Hand the remaining slices, or that many of them, to a running job. Then stop the job."""

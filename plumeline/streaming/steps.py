@@ -31,9 +31,10 @@ class Step:
     are carried along like the tables. Setting `is_last` says that no input follows, and nothing need be kept.
     """
 
-    def __init__(self, spark: SparkSession, name: str, before: Folder | None):
+    def __init__(self, spark: SparkSession, batch_id: int, before: Folder | None):
         self.spark = spark
-        self.name = name
+        self.batch_id = batch_id
+        self.name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
         self.is_last = False
         self.values: dict[str, int] = json.loads(before.read_text(_VALUES_FILE)) if before else {}
         self._values_before = dict(self.values)
@@ -95,9 +96,8 @@ def run_in_steps(
     written: deque[OwnFolder] = deque()
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         earlier = [number for number in carried.numbers("batch") if number < batch_id]
-        step = Step(spark, f"{query_id}-{batch_id:010d}", carried / f"batch={earlier[-1]}" if earlier else None)
+        step = Step(spark, batch_id, carried / f"batch={earlier[-1]}" if earlier else None)
         try:
             plan(step, _in_session(spark, batch))
             stored = step.finish(carried / f"batch={batch_id}")
