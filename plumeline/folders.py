@@ -83,3 +83,7 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends, for content that lazy plans may still read."""
+        self._files.deleteOnExit(self._location)

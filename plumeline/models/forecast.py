@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import utc_day
-from plumeline.functions.numbers import finite_or_null, is_finite
+from plumeline.functions.numbers import is_finite
 from plumeline.operators.peers import with_slot
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize
@@ -43,34 +42,35 @@ def forecast_cases(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         )
         .where("is_unbroken")
         .drop("is_unbroken")
+        .withColumn("median", F.sort_array(F.array(*_LAGS))[len(_LAGS) // 2])
     )
 
 
-def _median() -> Column:
-    return F.sort_array(F.array(*_LAGS))[len(_LAGS) // 2]
-
-
 def predict(weights: Sequence[float]) -> Column:
     """The forecast for a case."""
-    return _median() + sum(weight * (F.col(lag) - _median()) for lag, weight in zip(_LAGS, weights))
+    median = F.col("median")
+    return median + sum(weight * (F.col(lag) - median) for lag, weight in zip(_LAGS, weights))
 
 
 def fit_weights(cases: DataFrame) -> list[float]:
-    """The weight of each earlier slot. With too few cases to learn from, they are those of a plain mean."""
-    weights = [1 / len(_LAGS)] * len(_LAGS)
+    """The weight of each earlier slot. With too few cases to learn from, they are those of a plain mean.
+
+    Each pass is one aggregate that gives the normal equations. Cases are scaled by the scatter of their three
+    slots, so that stations of all noise levels count alike.
+    """
     scatter = F.greatest(*_LAGS) - F.least(*_LAGS)
-    scaled = cases.select(
-        *(finite_or_null(F.try_divide(F.col(name) - _median(), scatter)).alias(name) for name in ("actual", *_LAGS))
-    ).dropna()
-    if scaled.count() < _MIN_CASES:
-        return weights
-    samples = VectorAssembler(inputCols=list(_LAGS), outputCol="features").transform(scaled)
-    regression = LinearRegression(
-        labelCol="actual", weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal"
-    )
+    relative = {name: F.try_divide(F.col(name) - F.col("median"), scatter) for name in (*_LAGS, "actual")}
+    scaled = cases.withColumns(relative | {"median": F.lit(0.0)}).where(is_finite("actual"))
+
+    weights = [1 / len(_LAGS)] * len(_LAGS)
     for _ in range(_REWEIGHTINGS):
         error = F.greatest(F.abs(F.col("actual") - predict(weights)), F.lit(_SMALL_ERROR))
-        weights = regression.fit(samples.withColumn("weight", 1 / error)).coefficients.toArray().tolist()
+        products = [F.sum(F.col(lag) * F.col(other) / F.col("error")) for lag in _LAGS for other in relative]
+        count, *sums = scaled.withColumn("error", error).agg(F.count("*"), *products).first()
+        if count < _MIN_CASES:
+            break
+        equations = np.reshape(sums, (len(_LAGS), -1))
+        weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0].tolist()
     return weights
 
 

@@ -24,50 +24,19 @@ def corrected(concentration: Column, temperature: Column, rules: Rules = DEFAULT
     return F.coalesce(rules.gain * concentration + rules.temperature_coefficient * temperature, concentration)
 
 
-def with_temperature(methane: DataFrame, temperature: DataFrame) -> DataFrame:
-    """Add each finite reading's `temperature` and `temperature_ts`; both are null before the first.
+def calibrate(methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The finite readings with their `calibrated` value, and the `temperature` and `temperature_ts` used.
 
-    They come from the station's last finite temperature at or before the reading, however old it is.
+    That is the station's last finite temperature at or before the reading, however old; null if it has none.
     """
-    return _look_up(methane, _station_minutes(methane, temperature))
+    return calibrate_minutes(methane, station_minutes(methane, temperature, rules), rules)
 
 
-def calibrate(
-    methane: DataFrame,
-    temperature: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    minutes_above: float | None = None,
-) -> DataFrame:
-    """The rows of `with_temperature`, with their `calibrated` value.
+def station_minutes(methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per station and `minute` with methane readings.
 
-    A caller that looks only for high values can set `minutes_above`. Any minute in which no reading of a
-    station can exceed that value is then left out as a whole.
-    """
-    minutes = _station_minutes(methane, temperature)
-    if minutes_above is not None:
-        minutes = minutes.where(
-            F.exists("steps", lambda step: corrected(F.col("peak"), step["value"], rules) > minutes_above)
-        )
-    value = corrected(F.col("concentration"), F.col("temperature"), rules)
-    return _look_up(methane, minutes).withColumn("calibrated", value)
-
-
-def _finite_by_minute(readings: DataFrame, measurement: str) -> DataFrame:
-    return readings.where(is_finite(measurement)).withColumn("minute", period_of("event_ts", MINUTE_S))
-
-
-def _bit_of_second() -> Column:
-    """A 64-bit word with the bit set that stands for the row's second within its minute."""
-    second = (F.unix_seconds("event_ts") - F.col("minute")).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), second)
-
-
-def _station_minutes(methane: DataFrame, temperature: DataFrame) -> DataFrame:
-    """One row per station and minute with methane readings, describing the temperature in that minute.
-
-    `steps` lists the temperature at the start of the minute and then its changes, `changes` has a bit for
-    each second with a change, and `peak` is the highest raw concentration.
+    `steps` lists the temperature at the start of the minute and then its changes, and `changes` has a bit for
+    each second with one. All calibrated values of the minute lie between `floor` and `ceiling`.
     """
     supplied = _finite_by_minute(temperature, "temperature")
     wanted = _finite_by_minute(methane, "concentration")
@@ -75,35 +44,57 @@ def _station_minutes(methane: DataFrame, temperature: DataFrame) -> DataFrame:
         supplied.select("station_id", "minute", "event_ts", "seq", "temperature")
         .unionByName(wanted.select("station_id", "minute", "concentration"), allowMissingColumns=True)
         .groupBy("station_id", "minute", "event_ts")
-        .agg(F.max_by("temperature", "seq").alias("value"), F.max("concentration").alias("peak"))
+        .agg(
+            F.max_by("temperature", "seq").alias("value"),
+            F.min("concentration").alias("low"),
+            F.max("concentration").alias("high"),
+        )
     )
     step = F.when(F.col("value").isNotNull(), F.struct("event_ts", "value"))
     closing = F.try_element_at("steps", F.lit(-1))
     opening = F.last(closing, ignorenulls=True).over(earlier_rows(["station_id"], ["minute"]))
+
+    def at_every_step(raw: str) -> Column:
+        return F.transform("steps.value", lambda value: corrected(F.col(raw), value, rules))
+
     return (
         seconds.repartition("station_id")
         .groupBy("station_id", "minute")
         .agg(
             F.sort_array(F.collect_list(step)).alias("steps"),
             F.zeroifnull(F.bit_or(_bit_of_second())).alias("changes"),
-            F.max("peak").alias("peak"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
         .withColumn("steps", F.concat(F.array(opening), "steps"))
-        .where(F.col("peak").isNotNull())
+        .where(F.col("low").isNotNull())
+        .withColumns({"floor": F.array_min(at_every_step("low")), "ceiling": F.array_max(at_every_step("high"))})
     )
 
 
-def _look_up(methane: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Join readings to their minute. The number of changes up to a reading's second is its step."""
+def calibrate_minutes(methane: DataFrame, minutes: DataFrame, rules: Rules, *kept: str) -> DataFrame:
+    """Calibrate the readings of some `station_minutes`, whose columns named in `kept` are added to them.
+
+    The number of changes up to a reading's second is the place of its temperature in `steps`.
+    """
     step = F.get("steps", F.bit_count(F.col("changes").bitwiseAND(2 * _bit_of_second() - 1)))
     return (
         _finite_by_minute(methane, "concentration")
         .join(minutes.hint("shuffle_hash"), ["station_id", "minute"])
-        .withColumns({"temperature": step["value"], "temperature_ts": step["event_ts"]})
-        .select(*methane.columns, "temperature", "temperature_ts")
+        .select(*methane.columns, *kept, step["value"].alias("temperature"), step["event_ts"].alias("temperature_ts"))
+        .withColumn("calibrated", corrected(F.col("concentration"), F.col("temperature"), rules))
     )
 
 
+def _finite_by_minute(readings: DataFrame, measurement: str) -> DataFrame:
+    return readings.where(is_finite(measurement)).withColumn("minute", period_of("event_ts", MINUTE_S))
+
+
+def _bit_of_second() -> Column:
+    """A 64-bit word with the bit set that stands for the row's second within its minute."""
+    return F.expr("shiftleft(1L, int(unix_seconds(event_ts) - minute))")
+
+
 def with_live_temperature(methane: DataFrame, temperature: DataFrame) -> DataFrame:
     """Add each finite reading's `live_temperature`: the last one that had *arrived* when it arrived."""
     keys = ["station_id", "received_at"]

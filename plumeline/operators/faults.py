@@ -45,14 +45,10 @@ def sensor_faults(suspects: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def detect_suspects(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The suspect readings by each station's own rolling average."""
-    return suspect_readings(calibrated, own_baselines(to_panes(calibrated, rules), rules), rules)
-
-
 def detect_faults(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The faults by each station's own rolling average."""
-    return sensor_faults(detect_suspects(calibrated, rules).select(*READING_COLUMNS), rules)
+    suspects = suspect_readings(calibrated, own_baselines(to_panes(calibrated, rules), rules), rules)
+    return sensor_faults(suspects.select(*READING_COLUMNS), rules)
 
 
 def detect_peer_faults(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

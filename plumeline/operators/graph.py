@@ -70,6 +70,7 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
         ring.write.parquet(path)
         stored = spark.read.schema(schema).parquet(path)
         if stored.isEmpty():
+            rings.remove_at_exit()
             return spark.read.schema(schema).parquet(rings.path)
         ring = (
             links.join(stored.withColumnRenamed("node", "a"), "a")

@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.clock import plus_seconds
 from plumeline.functions.numbers import finite_or_null
-from plumeline.operators.calibration import calibrate
-from plumeline.operators.faults import FAULT_COLUMNS, detect_faults
-from plumeline.operators.leaks import detect_alerts
+from plumeline.operators.faults import FAULT_COLUMNS
 from plumeline.operators.ordered import BY_ARRIVAL, last_rows, runs, with_following
-from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import FLAG_COLUMNS, STATION_STATUS
 
 # The order in which events become known. A fault comes after an alert that the same reading completed.
@@ -42,12 +39,6 @@ def status_events(alerts: DataFrame, faults: DataFrame) -> DataFrame:
     )
 
 
-def detect_events(methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """From raw readings to status events."""
-    faults = detect_faults(calibrate(methane, temperature, rules), rules)
-    return status_events(detect_alerts(methane, temperature, rules), faults)
-
-
 def event_kind() -> Column:
     """`alert` or `fault`, for a status event."""
     return F.when(F.col("device_status") == 1, "fault").otherwise("alert")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plumeline.operators import leaks
 from plumeline.operators.lateness import without_late_rows
 from plumeline.operators.redeliveries import drop_redeliveries
+from plumeline.operators.screening import detect_warnings, readings_near_leaks
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize
 
@@ -37,7 +38,7 @@ def threshold_backtest(
 
     loosest = replace(rules, leak_threshold=min(thresholds), leak_within_s=max(limits_s))
     warnings = (
-        leaks.with_previous_reading(leaks.calibrate_for_leaks(methane, temperature, loosest))
+        leaks.with_previous_reading(readings_near_leaks(methane, temperature, loosest))
         .where(leaks.is_warning(loosest.leak_threshold, loosest.leak_within_s))
         .transform(for_each_setting)
         .where(leaks.is_warning(F.col("threshold"), F.col("within_s")))
@@ -63,7 +64,7 @@ def redelivery_impact(methane: DataFrame, temperature: DataFrame, rules: Rules =
 
     Copies share their station, second and value, so they calibrate alike and can be dropped afterwards.
     """
-    relevant = leaks.calibrate_for_leaks(methane, temperature, rules)
+    relevant = readings_near_leaks(methane, temperature, rules)
     readings = materialize(relevant.select(*_IDENTITY, "concentration", "calibrated"))
     as_sent = leaks.leak_warnings(readings, rules).withColumn("deduped", F.lit(False))
     originals = leaks.leak_warnings(drop_redeliveries(readings).drop("copies"), rules)
@@ -89,7 +90,7 @@ def late_data_impact(methane: DataFrame, temperature: DataFrame, rules: Rules =
 
     def alerts_of(readings: DataFrame, temperatures: DataFrame, case: str) -> DataFrame:
         return (
-            leaks.with_previous_warning(leaks.detect_warnings(readings, temperatures, rules))
+            leaks.with_previous_warning(detect_warnings(readings, temperatures, rules))
             .where(leaks.is_alert(rules.leak_within_s))
             .select("group_id", "seq", F.lit(True).alias(case))
         )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from plumeline.concurrency import run_together
 from plumeline.functions.clock import utc_day
-from plumeline.operators import averages, faults, leaks, status
+from plumeline.operators.averages import sliding_average
 from plumeline.operators.calibration import calibrate
+from plumeline.operators.screening import Findings
+from plumeline.operators.status import latest_status
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.schemas import CALIBRATED_COLUMNS, READING_COLUMNS
-from plumeline.scratch import materialize, scratch_folder
+from plumeline.schemas import CALIBRATED_COLUMNS
 from plumeline.sinks.tables import SnapshotTable
 from plumeline.sources.tables import check_table, read_archive
 
@@ -43,28 +44,17 @@ def rebuild_serving_tables(
     def write_by_day(name: str, rows: DataFrame, time: str) -> DataFrame:
         return SnapshotTable(spark, f"{output_dir}/{name}").replace(rows.withColumn("day", utc_day(time)), ["day"])
 
-    calibrated = calibrate(methane, temperature, rules).select(*CALIBRATED_COLUMNS)
-    readings = write_by_day("readings", calibrated, "event_ts")
+    def write_levels() -> tuple[DataFrame, DataFrame]:
+        calibrated = calibrate(methane, temperature, rules).select(*CALIBRATED_COLUMNS)
+        readings = write_by_day("readings", calibrated, "event_ts")
+        return readings, write_by_day("averages", sliding_average(readings, rules), "window_end")
 
-    workspace = scratch_folder(spark, "panes")
-    panes = materialize(averages.to_panes(readings, rules), workspace)
-    means = averages.averages_of_panes(panes, rules).select(*averages.AVERAGE_COLUMNS)
-    suspects = faults.suspect_readings(readings, averages.own_baselines(panes, rules), rules)
-    events = status.status_events(
-        leaks.detect_alerts(methane, temperature, rules),
-        faults.sensor_faults(suspects.select(*READING_COLUMNS), rules),
-    )
-    means, events = run_together(
-        spark,
-        [
-            partial(write_by_day, "averages", means, "window_end"),
-            partial(write_by_day, "events", events, "detected_ts"),
-        ],
-    )
-    workspace.remove()
+    def write_findings() -> tuple[DataFrame, DataFrame]:
+        events = write_by_day("events", Findings(methane, temperature, rules).events(), "detected_ts")
+        return events, SnapshotTable(spark, f"{output_dir}/status").replace(latest_status(events))
 
-    current = SnapshotTable(spark, f"{output_dir}/status").replace(status.latest_status(events))
-    return ServingTables(readings, means, events, current)
+    levels, findings = run_together(spark, [write_levels, write_findings])
+    return ServingTables(*levels, *findings)
 
 
 def daily_totals(tables: ServingTables) -> DataFrame:

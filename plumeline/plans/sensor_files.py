@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from plumeline.concurrency import run_together
 from plumeline.operators.ingest import KINDS, is_valid, parse_files
 from plumeline.operators.messages import status_message
-from plumeline.operators.status import DETECTION_ORDER, detect_events, event_kind
+from plumeline.operators.screening import Findings
+from plumeline.operators.status import DETECTION_ORDER, event_kind
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.sinks.tables import SnapshotTable
 from plumeline.sources.sensor_files import read_sensor_files
@@ -68,7 +69,7 @@ def monitor_sensor_files(
     place = place.cast("decimal(29, 0)")
     methane = scanned.methane.withColumn("seq", place).withColumnRenamed("measurement", "concentration")
     temperature = scanned.temperature.withColumn("seq", place).withColumnRenamed("measurement", "temperature")
-    events = SnapshotTable(spark, f"{output_dir}/events").replace(detect_events(methane, temperature, rules))
+    events = SnapshotTable(spark, f"{output_dir}/events").replace(Findings(methane, temperature, rules).events())
 
     messages = events.orderBy(*DETECTION_ORDER).select(status_message().alias("value"))
     SnapshotTable(spark, f"{output_dir}/status_messages", "text").replace(messages)

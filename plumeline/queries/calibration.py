@@ -23,7 +23,7 @@ ASOF LEFT JOIN (SELECT station_id, event_ts, arg_max(temperature, seq) AS temper
 
 def asof_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each methane reading with the latest temperature of its station."""
-    paired = calibration.with_temperature(*read_archive(spark, data_dir))
+    paired = calibration.calibrate(*read_archive(spark, data_dir))
     return paired.select("seq", "station_id", "event_ts", "concentration", "temperature", "temperature_ts")
 
 

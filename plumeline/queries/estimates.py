@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.models import background, fault_classifier, forecast, leak_sources, profiles, sensor_fits
 from plumeline.operators import traffic
-from plumeline.operators.calibration import calibrate, with_temperature
+from plumeline.operators.calibration import calibrate
 from plumeline.operators.lateness import both_feeds
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
 from plumeline.queries.faults import peer_means_sql
@@ -49,7 +49,7 @@ FROM passes QUALIFY len(passes.kept) = min(len(passes.kept)) OVER (PARTITION BY
 
 def fit_temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sensor's raw methane reading depends on temperature."""
-    return sensor_fits.temperature_response(with_temperature(*read_archive(spark, data_dir)))
+    return sensor_fits.temperature_response(calibrate(*read_archive(spark, data_dir)))
 
 
 FIT_TEMPERATURE_RESPONSE_SQL = f"""

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeline.concurrency import run_together
 from plumeline.operators import faults, peers
 from plumeline.operators.calibration import calibrate
+from plumeline.operators.screening import Findings
 from plumeline.plans import exports
 from plumeline.queries.averages import OWN_BASELINES_SQL, PEER_BASELINES_SQL
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
-from plumeline.queries.leaks import LEAK_ALERTS_SQL, leak_alerts
+from plumeline.queries.leaks import LEAK_ALERTS_SQL
 from plumeline.scratch import materialize, scratch_folder
 from plumeline.sources.tables import read_archive
 
@@ -29,7 +27,7 @@ QUALIFY lead(s, 9) OVER w - s < 60
 
 def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are negative or above five times their station's rolling average."""
-    return faults.detect_suspects(calibrate(*read_archive(spark, data_dir))).drop("latitude", "longitude")
+    return Findings(*read_archive(spark, data_dir)).suspects().drop("latitude", "longitude")
 
 
 SUSPECT_READINGS_SQL = f"""
@@ -40,7 +38,7 @@ FROM ({OWN_BASELINES_SQL}) WHERE {_IS_SUSPECT_SQL}
 
 def faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten suspect readings of one station within 60 s."""
-    return faults.detect_faults(calibrate(*read_archive(spark, data_dir)))
+    return Findings(*read_archive(spark, data_dir)).faults()
 
 
 FAULTY_SENSORS_SQL = f"""
@@ -78,8 +76,8 @@ FROM faults f ASOF JOIN starts e ON f.station_id = e.station_id AND f.event_ts >
 
 def alerts_during_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leak alert, and whether it rests on a sensor that was faulty at that moment."""
-    inputs = [partial(materialize, query(spark, data_dir)) for query in (leak_alerts, fault_episodes)]
-    return faults.alerts_during_faults(*run_together(spark, inputs))
+    found = Findings(*read_archive(spark, data_dir))
+    return faults.alerts_during_faults(found.alerts(), materialize(faults.fault_episodes(found.faults())))
 
 
 ALERTS_DURING_FAULTS_SQL = f"""

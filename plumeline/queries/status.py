@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.operators import status
+from plumeline.operators.screening import Findings
 from plumeline.plans import backfill, exports, sensor_files
 from plumeline.queries.averages import WINDOWS_SQL
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
@@ -19,7 +20,7 @@ from plumeline.sources.tables import read_archive, table_path
 
 def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One log of all leak alerts and sensor faults, with their status flags."""
-    return status.detect_events(*read_archive(spark, data_dir))
+    return Findings(*read_archive(spark, data_dir)).events()
 
 
 STATUS_EVENTS_SQL = f"""

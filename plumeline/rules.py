@@ -37,8 +37,8 @@ class Rules:
             raise ValueError("window_s must be a multiple of slide_s")
         if self.fault_count < 2:
             raise ValueError("fault_count must be at least 2")
-        if self.gain <= 0:
-            raise ValueError("gain must be positive")
+        if self.gain <= 0 or self.fault_factor <= 0:
+            raise ValueError("gain and fault_factor must be positive")
 
 
 DEFAULT_RULES = Rules()

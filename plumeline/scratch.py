@@ -35,6 +35,7 @@ def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """
     folder = folder or scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder.path)
+    folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -11,6 +11,7 @@ from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.folders import Folder, OwnFolder
@@ -18,6 +19,12 @@ from plumeline.folders import Folder, OwnFolder
 _SCHEMA_FILE = "_schema.json"
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a task writes to few partitions, while even a single partition keeps all cores busy."""
+    lane = F.pmod(F.hash(*rows.columns), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 class _VersionedTable:
     """A folder of `version=<n>` subfolders."""
 
@@ -42,8 +49,7 @@ class _VersionedTable:
         return self._folder.spark.read.format(self._format).schema(schema)
 
     def _add_version(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
-        # Rebalancing gathers a partition's rows into files of the advised size, and splits a large one.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        arranged = _gathered(rows, partition_by) if partition_by else rows
 
         def fill(draft: Folder) -> None:
             writer = arranged.write.format(self._format).option("ignoreNullFields", False)
@@ -94,7 +100,8 @@ class DailyTable(_VersionedTable):
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert `changes`, in place of any rows with the same day and key. Only their days are rewritten."""
-        touched = self.read().join(changes.select("day").distinct(), "day", "left_semi")
+        days = [row.day for row in changes.select("day").distinct().collect()]
+        touched = self.read().where(F.col("day").isin(days))
         self.replace_days(touched.join(changes, ["day", *key], "left_anti").unionByName(changes))
 
 

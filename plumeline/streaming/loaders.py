@@ -28,10 +28,12 @@ def start_status_loader(
 ) -> StreamingJob:
     """Upsert the valid messages of a status feed into the `SnapshotTable` at `table_path`.
 
-    With `markers_path`, the map's markers are published there as JSON after each micro-batch.
+    With `markers_path`, the map's markers are published there as JSON, at once and after each micro-batch.
     """
     table = SnapshotTable(spark, table_path)
     markers = SnapshotTable(spark, markers_path, "json") if markers_path else None
+    if markers and not markers.exists():
+        markers.replace(map_markers(stored_status(spark, table)))
 
     def upsert(messages: DataFrame) -> None:
         current = table.replace(apply_status_messages(stored_status(spark, table), messages))

@@ -29,12 +29,6 @@ def test_readings_that_are_no_numbers_are_ignored(spark):
     assert values(calibrate(readings, temperature(spark)), "calibrated") == [-5]
 
 
-def test_skipping_quiet_minutes_keeps_those_that_only_temperature_makes_high(spark):
-    readings = methane(spark, [(0, 10, 4100), (0, 70, 100), (0, 80, 4100), (0, 130, 100), (1, 0, 5001)])
-    temperatures = temperature(spark, [(0, 0, 10), (0, 75, 85), (0, 81, 10)])
-    assert values(calibrate(readings, temperatures, minutes_above=5000), "seq") == [1, 2, 4]
-
-
 def test_constants_come_from_the_rules(spark):
     rules = Rules(gain=2, temperature_coefficient=-1)
     assert values(calibrate(methane(spark, [(0, 0, 100)]), temperature(spark, [(0, 0, 30)]), rules), "calibrated") == [170]

@@ -1,11 +1,7 @@
 import pytest
 
-from plumeline import Rules
 from plumeline.operators import incidents, leaks
-from plumeline.operators.calibration import calibrate
 from plumeline.operators.what_if import redelivery_impact, threshold_backtest
-from plumeline.sources.tables import read_archive
-from tests.compare import assert_same_rows
 from tests.rows import HIGH, calibrated, methane, reading, temperature, values
 
 
@@ -35,12 +31,6 @@ def test_alerts_need_two_stations_in_succession(spark, warned, alerted):
     assert values(alerts, "station_id", "event_ts", "previous_station_id") == alerted
 
 
-@pytest.mark.parametrize("rules", [Rules(), Rules(leak_within_s=60), Rules(leak_within_s=300, leak_threshold=8000)])
-def test_skipping_quiet_minutes_changes_no_warning(spark, rough_dir, rules):
-    archive = read_archive(spark, rough_dir)
-    assert_same_rows(leaks.detect_warnings(*archive, rules), leaks.leak_warnings(calibrate(*archive, rules), rules))
-
-
 def test_corroboration_looks_both_ways_and_past_other_warnings(spark):
     warnings = calibrated(spark, [(0, 0, HIGH), (0, 1, HIGH), (0, 10, HIGH), (1, 20, HIGH), (0, 40, HIGH)])
     verdicts = values(leaks.corroborate(warnings), "event_ts", "corroborated")
