@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +12,33 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+class Background:
+    """A `with` block that ends when all actions started in it have, and fails if any of them did.
+
+    The actions share the caller's job group, so that stopping a stream also cancels them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(max_workers=32)
+        self._started: list[Future] = []
+
+    def start(self, action: Callable[[], Result]) -> Future[Result]:
+        self._started.append(self._pool.submit(inheritable_thread_target(self._spark)(action)))
+        return self._started[-1]
+
+    def __enter__(self) -> Background:
+        return self
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        self._pool.shutdown()
+        if failure is None:
+            for action in self._started:
+                action.result()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run all actions at once and return their results. They share the caller's job group and its fate."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+    """Run all actions at once and return their results."""
+    with Background(spark) as background:
+        started = [background.start(action) for action in actions]
+    return [action.result() for action in started]

@@ -61,29 +61,30 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def commit(self, fill: Callable[[Folder], None]) -> OwnFolder:
-        """Create this folder with all of its content at once.
+    def draft(self) -> OwnFolder:
+        """A new, hidden sibling. Spark's readers skip it, so a job that stops midway leaves nothing in sight."""
+        return OwnFolder(self.spark, f"{self._location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
 
-        `fill` writes into a hidden sibling, which is then renamed. Spark's readers skip hidden folders, so a
-        job that is stopped midway leaves nothing that they can see.
-        """
-        draft = OwnFolder(self.spark, f"{self._location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-        draft.create()
+    def commit(self, fill: Callable[[Folder], None]) -> OwnFolder:
+        """Create this folder with all of its content at once: `fill` writes a draft, which is then renamed."""
+        draft = self.draft()
         try:
             fill(draft)
-            draft.move_to(self)
+            return draft.commit_as(self)
         except Exception:
             draft.remove()
             raise
-        return OwnFolder(self.spark, self.path)
 
 
 class OwnFolder(Folder):
     """A folder that this run has made itself, and may therefore remove."""
 
+    def commit_as(self, target: Folder) -> OwnFolder:
+        self.move_to(target)
+        return OwnFolder(self.spark, target.path)
+
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends, for content that lazy plans may still read."""
         self._files.deleteOnExit(self._location)

@@ -29,14 +29,22 @@ _PULL_TO_SITE = 1e-4
 
 @dataclass(frozen=True)
 class Plume:
-    """The shape of a plume, and the extent of the search for its source."""
+    """The shape of a plume, and the extent of the search for its source.
+
+    Simultaneous incidents within `shared_m` are one leak, and the sensors within `reach_m` help to locate it.
+    Its source is sought up to `search_m` east, west, north and south of the site, in steps of `step_m`.
+    """
 
     spread_m: float = 150.0
-    reach_m: float = 1000.0
+    shared_m: float = 500.0
+    reach_m: float = 750.0
     search_m: int = 200
     step_m: int = 25
 
 
+DEFAULT_PLUME = Plume()
+
+
 def excess_field(calibrated: DataFrame, plume: Plume, rules: Rules) -> DataFrame:
     """Per site, spot of ground and slot: how far the air is above its sensors' usual level.
 
@@ -50,7 +58,7 @@ def excess_field(calibrated: DataFrame, plume: Plume, rules: Rules) -> DataFrame
         .agg(F.avg("calibrated").alias("level"))
     )
     usual = levels.groupBy("station_id").agg(F.percentile_approx("level", 0.25).alias("usual"))
-    excess = F.col("level") - F.least("usual", F.lit(rules.leak_threshold))
+    excess = F.greatest(F.col("level") - F.least("usual", F.lit(rules.leak_threshold)), F.lit(0.0))
     return (
         levels.join(usual.hint("rebalance"), "station_id")
         .groupBy("group_id", cube_of(to_point(position()), plume.step_m).alias("spot"), "slot")
@@ -58,28 +66,49 @@ def excess_field(calibrated: DataFrame, plume: Plume, rules: Rules) -> DataFrame
     )
 
 
+def _slots_of_leak(rules: Rules) -> Column:
+    first, last = (period_of(end, rules.slot_s) for end in ("started_at", "ended_at"))
+    return F.explode(F.sequence(first, last, F.lit(rules.slot_s)))
+
+
+def _plume_peaks(incidents: DataFrame, field: DataFrame, plume: Plume, rules: Rules) -> DataFrame:
+    """The located incidents with no stronger one nearby at the same time. The others are part of its plume."""
+    located = materialize(
+        incidents.withColumn("slot", _slots_of_leak(rules))
+        .join(field, ["group_id", "slot"])
+        .groupBy(*_LEAK)
+        .agg(F.mode("position", deterministic=True).alias("position"), F.sum("excess").alias("dose"))
+    )
+    active = located.withColumn("slot", _slots_of_leak(rules)).withColumn("rank", F.struct("dose", *_LEAK))
+    rivals = (
+        active.groupBy(cube_of(to_point(F.col("position")), plume.step_m), "slot")
+        .agg(F.max("rank").alias("rival"), F.max_by("position", "rank").alias("other_position"))
+        .select("slot", "rival", "other_position")
+    )
+    return (
+        pairs_within(active, rivals, plume.shared_m, same=["slot"])
+        .groupBy(*_LEAK, "position")
+        .agg(F.bool_and(F.col("rank") >= F.col("rival")).alias("is_peak"))
+        .where("is_peak")
+    )
+
+
 def locate_leak_sources(
-    calibrated: DataFrame, incidents: DataFrame, plume: Plume = Plume(), rules: Rules = DEFAULT_RULES
+    calibrated: DataFrame, incidents: DataFrame, plume: Plume = DEFAULT_PLUME, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per incident at a located site: the estimated source, its strength and the quality of the fit.
+    """One row per leak: its strongest incident, the estimated source, its strength and the quality of the fit.
 
     `emitted` is the strength times the duration in seconds. `explained` is the share of the squared excess
     at the `spots` around the site that this one source accounts for; it is low where several leaks overlap.
     """
     field = materialize(excess_field(calibrated, plume, rules))
-    slots = F.sequence(*(period_of(end, rules.slot_s) for end in ("started_at", "ended_at")), F.lit(rules.slot_s))
-    leaks = (
-        incidents.select(*_LEAK, F.explode(slots).alias("slot"))
-        .join(field, ["group_id", "slot"])
-        .groupBy(*_LEAK)
-        .agg(F.mode("position", deterministic=True).alias("position"))
-    )
+    leaks = _plume_peaks(incidents, field, plume, rules)
     # Merging what lies in one spot bounds the observations of a leak by geometry, however dense the field.
     spots = field.groupBy("spot", "slot").agg(
         F.min("position").alias("other_position"), F.avg("excess").alias("excess")
     )
     observations = (
-        pairs_within(leaks.withColumn("slot", F.explode(slots)), spots, plume.reach_m, same=["slot"])
+        pairs_within(leaks.withColumn("slot", _slots_of_leak(rules)), spots, plume.reach_m, same=["slot"])
         .groupBy(*_LEAK, "position", "spot")
         .agg(F.avg(_east_m()).alias("east_m"), F.avg(_north_m()).alias("north_m"), F.avg("excess").alias("excess"))
     )

@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.scratch import Iteration, scratch_folder
+from plumeline.scratch import Iteration, temporary_folder
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -62,7 +62,7 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     neighbors of a ring lie in it or next to it, so a pass never reads more than the last two rings.
     """
     spark = sources.sparkSession
-    rings = scratch_folder(spark, "rings")
+    rings = temporary_folder(spark, "rings")
     ring = sources.select("node", F.col("node").alias("source_id"))
     schema, inner = ring.schema, ring.limit(0)
     for hops in itertools.count():
@@ -70,7 +70,6 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
         ring.write.parquet(path)
         stored = spark.read.schema(schema).parquet(path)
         if stored.isEmpty():
-            rings.remove_at_exit()
             return spark.read.schema(schema).parquet(rings.path)
         ring = (
             links.join(stored.withColumnRenamed("node", "a"), "a")

@@ -62,9 +62,9 @@ def parse_lines(lines: DataFrame, kind: Column, *, padded_ids: bool = False) ->
     ).drop("fields", "place")
 
 
-def recorded_time() -> Column:
-    """The time that a sensor `line` states, if it can be read, without parsing the other fields."""
-    return to_timestamp(F.split_part("line", F.lit("\t"), F.lit(3)))
+def stated_second() -> Column:
+    """The epoch second that a sensor `line` states, if any, without parsing or checking the rest."""
+    return F.regexp_extract("line", r"\A[^\t]*+\t[^\t]*+\t([^\t]*+)", 1).try_cast("bigint")
 
 
 def is_valid() -> Column:
@@ -101,7 +101,7 @@ def rejected_lines(methane_lines: DataFrame, temperature_lines: DataFrame) -> Da
 def parse_files(files: DataFrame) -> DataFrame:
     """`parse_lines` over the lines of logger files, without their headers. `line_no` counts from 1.
 
-    Lines are spread over the cluster before they are parsed, so one large upload does not hold up the rest.
+    If the files are too few to keep all cores busy, their lines are spread out before they are parsed.
     """
     lines = (
         files.where(F.col("kind").isin(*KINDS))
@@ -109,4 +109,6 @@ def parse_files(files: DataFrame) -> DataFrame:
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
         .where(F.col("line_no") > 1)
     )
-    return parse_lines(lines.repartition("file_id", "line_no"), F.col("kind"), padded_ids=True)
+    if files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism:
+        lines = lines.repartition("file_id", "line_no")
+    return parse_lines(lines, F.col("kind"), padded_ids=True)

@@ -172,20 +172,17 @@ def _with_earlier(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """A parallel prefix scan: fold within the finest blocks, and scan their totals in the same way."""
-    levels = [f"_level{depth}" for depth in range(len(blocks))]
-    inside = fold(value).over(earlier_rows([key, *levels], order))
-    if not blocks:
-        return rows.withColumn(name, inside)
-    rows = rows.withColumns(dict(zip(levels, blocks)))
-    totals = rows.groupBy(key, *levels).agg(fold(value).alias("_total"))
-    coarser = [F.col(level) for level in levels[:-1]]
-    totals = totals.withColumn("_at", F.struct(*levels))
-    before = _with_earlier(totals, "_before", F.col("_total"), key, coarser, levels[-1:], fold, combine)
-    return (
-        rows.join(before.select(key, "_at.*", F.col("_before").alias("_carried")), [key, *levels])
-        .withColumn(name, combine(inside, F.col("_carried")))
-        .drop("_carried", *levels)
-    )
+
+    def scan(table: DataFrame, term: Column, keys: list[str], ordering: Sequence[str]) -> DataFrame:
+        inside = fold(term).over(earlier_rows(keys, ordering))
+        if keys == [key]:
+            return table.withColumn(name, inside)
+        totals = table.groupBy(*keys).agg(fold(term).alias("_total"))
+        before = scan(totals, F.col("_total"), keys[:-1], keys[-1:]).select(*keys, F.col(name).alias("_before"))
+        return table.join(before, keys).withColumn(name, combine(inside, F.col("_before"))).drop("_before")
+
+    levels = {f"_level{depth}": block for depth, block in enumerate(blocks)}
+    return scan(rows.withColumns(levels), value, [key, *levels], order).drop(*levels)
 
 
 def with_chain(spans: DataFrame, key: str, max_gap_s: int) -> DataFrame:

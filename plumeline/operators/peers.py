@@ -47,7 +47,7 @@ def station_slots(calibrated: DataFrame, rules: Rules = DEFAULT_RULES, *measures
 
 
 def collocated_agreement(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Judge each reading by its peers' mean in the same slot: `agreed`, `discarded` or `alone`."""
+    """Compare each reading with its peers' mean in the same slot: `agreed`, `discarded` or `alone`."""
     peers = station_slots(calibrated, rules).select(*_STATION_SLOT, "peer_mean")
     mean = F.col("peer_mean")
     verdict = (

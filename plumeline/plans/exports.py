@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.concurrency import run_together
 from plumeline.functions.clock import utc_day
 from plumeline.operators.history import hourly_rollup
 from plumeline.operators.messages import average_message, status_message
@@ -15,7 +12,7 @@ from plumeline.operators.peers import collocated_agreement
 from plumeline.operators.status import DETECTION_ORDER, dashboard_rows
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.sinks.feeds import publish
-from plumeline.sinks.tables import DailyTable, SnapshotTable
+from plumeline.sinks.tables import DailyTable, SnapshotTable, split_into_tables
 from plumeline.sources.feeds import Feed
 
 
@@ -49,15 +46,8 @@ def write_agreement(
     calibrated: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """Write the readings that their peers do not contradict to `kept`, and the others to `discarded`."""
-    spark = calibrated.sparkSession
-    judged = collocated_agreement(calibrated, rules).persist()
-    is_discarded = F.col("verdict") == "discarded"
-    writes = [
-        partial(SnapshotTable(spark, f"{output_dir}/kept").replace, judged.where(~is_discarded)),
-        partial(SnapshotTable(spark, f"{output_dir}/discarded").replace, judged.where(is_discarded)),
-    ]
-    try:
-        kept, discarded = run_together(spark, writes)
-    finally:
-        judged.unpersist()
+    compared = collocated_agreement(calibrated, rules)
+    table = F.when(F.col("verdict") == "discarded", "discarded").otherwise("kept")
+    columns = {"kept": compared.columns, "discarded": compared.columns}
+    kept, discarded = split_into_tables(compared, table, output_dir, columns)
     return kept, discarded

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.concurrency import run_together
-from plumeline.operators.ingest import KINDS, is_valid, parse_files
+from plumeline.operators.ingest import is_valid, parse_files
 from plumeline.operators.messages import status_message
 from plumeline.operators.screening import Findings
 from plumeline.operators.status import DETECTION_ORDER, event_kind
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.sinks.tables import SnapshotTable
+from plumeline.sinks.tables import SnapshotTable, split_into_tables
 from plumeline.sources.sensor_files import read_sensor_files
 
 _TYPED_COLUMNS = (
@@ -29,6 +27,7 @@ _TYPED_COLUMNS = (
     "longitude",
     "nearest_sensors",
 )
+_REJECTED_COLUMNS = ("file_id", "file_name", "line_no", "line", "reason")
 
 # More lines than a file can have. A line's place in the order of all lines is `file_id` times this plus
 # `line_no`, as a decimal because it does not fit 64 bits.
@@ -47,14 +46,10 @@ class ScannedFiles:
 def scan_sensor_files(spark: SparkSession, source: str, output_dir: str) -> ScannedFiles:
     """Parse the files at `source` into one table per kind, and set invalid lines aside with their origin."""
     parsed = parse_files(read_sensor_files(spark, source))
-    lines = parsed.withColumn("line", F.when(~is_valid(), F.col("line"))).persist()
-    tables = {kind: lines.where(is_valid() & (F.col("kind") == kind)).select(*_TYPED_COLUMNS) for kind in KINDS}
-    tables["quarantine"] = lines.where(~is_valid()).select("file_id", "file_name", "line_no", "line", "reason")
-    writes = [partial(SnapshotTable(spark, f"{output_dir}/{name}").replace, rows) for name, rows in tables.items()]
-    try:
-        return ScannedFiles(*run_together(spark, writes))
-    finally:
-        lines.unpersist()
+    lines = parsed.withColumn("line", F.when(~is_valid(), F.col("line")))
+    table = F.when(is_valid(), F.col("kind")).otherwise("quarantine")
+    columns = {"methane": _TYPED_COLUMNS, "temperature": _TYPED_COLUMNS, "quarantine": _REJECTED_COLUMNS}
+    return ScannedFiles(*split_into_tables(lines, table, output_dir, columns))
 
 
 def monitor_sensor_files(
@@ -65,8 +60,7 @@ def monitor_sensor_files(
     Readings of one second are taken in the order of their file and line. A rerun replaces all output.
     """
     scanned = scan_sensor_files(spark, source, output_dir)
-    place = F.col("file_id").cast("decimal(19, 0)") * _LINES_PER_FILE + F.col("line_no")
-    place = place.cast("decimal(29, 0)")
+    place = (F.col("file_id").cast("decimal(19, 0)") * _LINES_PER_FILE + F.col("line_no")).cast("decimal(29, 0)")
     methane = scanned.methane.withColumn("seq", place).withColumnRenamed("measurement", "concentration")
     temperature = scanned.temperature.withColumn("seq", place).withColumnRenamed("measurement", "temperature")
     events = SnapshotTable(spark, f"{output_dir}/events").replace(Findings(methane, temperature, rules).events())

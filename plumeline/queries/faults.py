@@ -48,7 +48,7 @@ FROM ({_faults_sql(OWN_BASELINES_SQL)})
 
 
 def peer_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor faults judged by the average of the collocated stations."""
+    """Sensor faults measured against the average of the collocated stations."""
     return faults.detect_peer_faults(calibrate(*read_archive(spark, data_dir))).drop("latitude", "longitude")
 
 

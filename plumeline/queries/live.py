@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.folders import Folder
 from plumeline.functions.numbers import is_finite
 from plumeline.operators.averages import AVERAGE_COLUMNS
+from plumeline.operators.ingest import KINDS
 from plumeline.queries.averages import SLIDING_AVERAGE_SQL
 from plumeline.queries.calibration import CALIBRATE_SQL
 from plumeline.queries.delivery import DELAYS_SQL, DROP_REDELIVERIES_SQL
@@ -21,9 +22,9 @@ from plumeline.queries.leaks import (
     LEAK_WARNINGS_SQL,
 )
 from plumeline.rules import DEFAULT_RULES
-from plumeline.scratch import scratch_folder
+from plumeline.scratch import scratch_folder, temporary_folder
 from plumeline.sinks.tables import LogTable
-from plumeline.sources.tables import read_archive, read_table
+from plumeline.sources.tables import read_table
 from plumeline.streaming import arrival, sensors
 from plumeline.streaming.detection import Detection, start_detection
 from plumeline.streaming.jobs import RunOptions, StreamingJob
@@ -31,34 +32,41 @@ from plumeline.streaming.replay import Replay
 from plumeline.streaming.steps import Step
 
 
-def _bare_methane(spark: SparkSession, data_dir: str) -> DataFrame:
-    methane = read_table(spark, data_dir, "methane_readings")
-    return methane.select("seq", "station_id", "group_id", "event_ts", "concentration")
+def _replay(spark: SparkSession, data_dir: str, feeds: Sequence[str], order: Column, **closing: int) -> Replay:
+    """A replay of the archived readings of `feeds`, without the columns that no live operator reads."""
+    tables = {
+        feed: read_table(spark, data_dir, f"{feed}_readings").drop("nearest_sensors", "received_at") for feed in feeds
+    }
+    return Replay(temporary_folder(spark, "replay"), tables, order, **closing)
 
 
-def _both_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    methane, temperature = read_archive(spark, data_dir)
-    return {"methane": methane.drop("nearest_sensors", "received_at"), "temperature": temperature.drop("received_at")}
+def _play_to_log(
+    spark: SparkSession, replay: Replay, start: Callable[[LogTable, RunOptions], StreamingJob]
+) -> DataFrame:
+    folder = scratch_folder(spark, "stream")
+    output = LogTable(spark, (folder / "output").path)
+    replay.play(start(output, RunOptions((folder / "checkpoint").path)))
+    return output.read()
+
+
+def _play_to_files(spark: SparkSession, replay: Replay, stream: DataFrame) -> DataFrame:
+    folder = scratch_folder(spark, "stream")
+    path = (folder / "output").path
+    replay.play(StreamingJob(RunOptions(folder.path).writer(stream, "checkpoint").format("parquet").start(path)))
+    return spark.read.schema(stream.schema).parquet(path)
 
 
 def _detect(spark: SparkSession, data_dir: str, result: Callable[[Detection], DataFrame]) -> DataFrame:
     """Replay both tables in event-time order through live detection, and return all of one `result`."""
-    folder = scratch_folder(spark, "detection")
-    replay = Replay(folder, _both_tables(spark, data_dir), F.unix_seconds("event_ts"))
-    output = LogTable(spark, (folder / "output").path)
+    replay = _replay(spark, data_dir, KINDS, F.unix_seconds("event_ts"))
 
-    def deliver(step: Step, found: Detection) -> None:
-        step.output(output.append, result(found), step.name)
+    def start(output: LogTable, options: RunOptions) -> StreamingJob:
+        def deliver(step: Step, found: Detection) -> None:
+            step.output(output.append, result(found), step.name)
 
-    streams = replay.stream("methane"), replay.stream("temperature")
-    replay.play(start_detection(*streams, deliver, RunOptions(folder.path), heartbeats=replay.heartbeats()))
-    return output.read()
+        return start_detection(*map(replay.stream, KINDS), deliver, options, heartbeats=replay.heartbeats())
 
-
-def _play_to_table(replay: Replay, stream: DataFrame, folder: Folder) -> DataFrame:
-    path = (folder / "output").path
-    replay.play(StreamingJob(RunOptions(folder.path).writer(stream, "progress").format("parquet").start(path)))
-    return folder.spark.read.schema(stream.schema).parquet(path)
+    return _play_to_log(spark, replay, start)
 
 
 def stream_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +127,8 @@ STREAM_LEAK_INCIDENTS_SQL = LEAK_INCIDENTS_SQL
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track event-time progress on both feeds in arrival order, and mark the readings that are late."""
-    folder = scratch_folder(spark, "lateness")
-    replay = Replay(folder, _both_tables(spark, data_dir), F.col("seq"))
-    output = LogTable(spark, (folder / "output").path)
-    streams = replay.stream("methane"), replay.stream("temperature")
-    replay.play(arrival.start_lateness_marking(*streams, output, RunOptions(folder.path)))
-    return output.read()
+    replay = _replay(spark, data_dir, KINDS, F.col("seq"))
+    return _play_to_log(spark, replay, partial(arrival.start_lateness_marking, *map(replay.stream, KINDS)))
 
 
 STREAM_WATERMARK_SQL = f"""
@@ -135,12 +139,9 @@ FROM ({DELAYS_SQL})
 
 def stream_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release each station's readings in event-time order, dropping those that arrive too late."""
-    folder = scratch_folder(spark, "reordering")
-    replay = Replay(folder, {"methane": _both_tables(spark, data_dir)["methane"]}, F.col("seq"))
-    output = LogTable(spark, (folder / "output").path)
-    options = RunOptions(folder.path)
-    replay.play(arrival.start_reordering(replay.stream("methane"), output, options, heartbeats=replay.heartbeats()))
-    return output.read()
+    replay = _replay(spark, data_dir, ["methane"], F.col("seq"))
+    start = partial(arrival.start_reordering, replay.stream("methane"), heartbeats=replay.heartbeats())
+    return _play_to_log(spark, replay, start)
 
 
 STREAM_REORDER_SQL = f"""
@@ -152,10 +153,9 @@ FROM ({DELAYS_SQL}) WHERE feed = 'methane' AND delay < 10
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resent copies from the live methane stream."""
-    folder = scratch_folder(spark, "redeliveries")
-    replay = Replay(folder, {"methane": _bare_methane(spark, data_dir)}, F.unix_seconds("event_ts"))
+    replay = _replay(spark, data_dir, ["methane"], F.unix_seconds("event_ts"))
     originals = sensors.without_redeliveries(replay.stream("methane"), heartbeats=replay.heartbeats())
-    return _play_to_table(replay, originals, folder)
+    return _play_to_files(spark, replay, originals)
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""
@@ -169,13 +169,11 @@ def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The end of the archive is no silence, so the watermark is left one second short of the last reading.
     """
-    methane = _bare_methane(spark, data_dir)
-    last_s = methane.where(is_finite("concentration")).agg(F.max(F.unix_seconds("event_ts"))).first()[0] or 0
-    folder = scratch_folder(spark, "silences")
+    readings = read_table(spark, data_dir, "methane_readings").where(is_finite("concentration"))
+    last_s = readings.agg(F.max(F.unix_seconds("event_ts"))).first()[0] or 0
     closing_s = last_s - 1 + DEFAULT_RULES.disorder_s
-    replay = Replay(folder, {"methane": methane}, F.unix_seconds("event_ts"), closing_s=closing_s)
-    notices = sensors.silences(replay.stream("methane"), heartbeats=replay.heartbeats())
-    return _play_to_table(replay, notices, folder)
+    replay = _replay(spark, data_dir, ["methane"], F.unix_seconds("event_ts"), closing_s=closing_s)
+    return _play_to_files(spark, replay, sensors.silences(replay.stream("methane"), heartbeats=replay.heartbeats()))
 
 
 STREAM_SILENT_STATIONS_SQL = """

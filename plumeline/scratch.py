@@ -27,28 +27,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/plumeline/{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+def temporary_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A scratch folder that is removed when the application ends. Until then, lazy plans may still read it."""
+    folder = scratch_folder(spark, purpose)
+    folder.create()
+    folder.remove_at_exit()
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as a table in the shared folder, for a plan that reads them several times.
 
     This cuts the lineage and survives the loss of executors. Unlike `checkpoint()`, it also tells the
     planner the true size of the result, so that later joins are not planned from estimates.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _stored(rows, temporary_folder(rows.sparkSession, "table"))
 
 
 class Iteration:
     """The successive states of a loop. Storing a state removes the one before it."""
 
     def __init__(self) -> None:
-        self._stored: OwnFolder | None = None
+        self._latest: OwnFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession, "iteration")
-        state = materialize(rows, folder)
-        if self._stored:
-            self._stored.remove()
-        self._stored = folder
+        before, self._latest = self._latest, temporary_folder(rows.sparkSession, "iteration")
+        state = _stored(rows, self._latest)
+        if before:
+            before.remove()
         return state
+
+
+def _stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

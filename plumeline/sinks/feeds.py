@@ -45,8 +45,7 @@ def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _write_lines(messages: DataFrame, folder: Folder) -> None:
     """Write sorted messages as text files whose write times, which order a text feed, follow the sort."""
-    writer = messages.select("message").write.option("maxRecordsPerFile", LINES_PER_TEXT_FILE)
-    writer.mode("append").text(folder.path)
+    messages.select("message").write.option("maxRecordsPerFile", LINES_PER_TEXT_FILE).text(folder.path)
     names = folder.names("part-")
     first_ms = time.time_ns() // 1_000_000 - len(names)
     for place, name in enumerate(names):

@@ -1,16 +1,17 @@
 """Tables in plain folders that can be replaced and appended to while others read them.
 
 Every write goes to a new subfolder and appears with one rename, so the file system must rename folders
-atomically, as Spark's own checkpoints require. Nothing that an earlier run wrote is changed or deleted.
+atomically, as Spark's own checkpoints require. A table has one writer at a time. Nothing that an earlier run
+wrote is changed or deleted.
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,9 @@ class _VersionedTable:
     def _version(self, number: int) -> Folder:
         return self._folder / f"version={number}"
 
+    def _next_version(self) -> Folder:
+        return self._version(max(self._folder.numbers("version"), default=0) + 1)
+
     def _reader(self, version: Folder) -> DataFrameReader:
         schema = StructType.fromJson(json.loads(version.read_text(_SCHEMA_FILE)))
         return self._folder.spark.read.format(self._format).schema(schema)
@@ -53,10 +57,10 @@ class _VersionedTable:
 
         def fill(draft: Folder) -> None:
             writer = arranged.write.format(self._format).option("ignoreNullFields", False)
-            writer.partitionBy(*partition_by).mode("append").save(draft.path)
+            writer.partitionBy(*partition_by).save(draft.path)
             draft.write_text(_SCHEMA_FILE, rows.schema.json())
 
-        return self._version(max(self._folder.numbers("version"), default=0) + 1).commit(fill)
+        return self._next_version().commit(fill)
 
 
 class SnapshotTable(_VersionedTable):
@@ -84,6 +88,32 @@ class SnapshotTable(_VersionedTable):
             self._written.popleft().remove()
         return self.read()
 
+    def take_over(self, files: Folder, schema: StructType) -> DataFrame:
+        """Make a folder of finished files the table's content, by moving it."""
+        files.write_text(_SCHEMA_FILE, schema.json())
+        self._folder.create()
+        files.move_to(self._next_version())
+        return self.read()
+
+
+def split_into_tables(
+    rows: DataFrame, table: Column, output_dir: str, columns: Mapping[str, Sequence[str]]
+) -> list[DataFrame]:
+    """Replace several `SnapshotTable`s under `output_dir` in one pass, and return them as written.
+
+    Each row goes to the one that `table` names. `columns` lists the tables, each with the columns that it shows.
+    """
+    spark = rows.sparkSession
+    draft = (Folder(spark, output_dir) / "tables").draft()
+    try:
+        rows.withColumn("table", table).write.partitionBy("table").parquet(draft.path)
+        return [
+            SnapshotTable(spark, f"{output_dir}/{name}").take_over(draft / f"table={name}", rows.select(*shown).schema)
+            for name, shown in columns.items()
+        ]
+    finally:
+        draft.remove()
+
 
 class DailyTable(_VersionedTable):
     """A table partitioned by `day`. A day's content is that of the highest version which has the day."""
@@ -111,12 +141,10 @@ class LogTable:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, entry: str) -> DataFrame:
-        """Add `rows` unless the entry is there already, and return the entry as stored."""
+    def append(self, rows: DataFrame, entry: str) -> None:
         target = self._folder / f"entry={entry}"
         if not target.exists():
-            target.commit(lambda draft: rows.write.mode("append").parquet(draft.path))
-        return self._folder.spark.read.schema(rows.schema).parquet(target.path)
+            target.commit(lambda draft: rows.write.parquet(draft.path))
 
     def read(self) -> DataFrame:
         return self._folder.spark.read.parquet(self._folder.path).drop("entry")

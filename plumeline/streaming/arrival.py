@@ -1,4 +1,4 @@
-"""Lateness judged row by row, in the order of arrival.
+"""Lateness decided row by row, in the order of arrival.
 
 Spark's watermark moves once per micro-batch, so which rows it drops depends on where batches are cut. Here
 every row is compared with all rows that arrived before it, and only a feed's highest time is carried along.
@@ -55,22 +55,20 @@ def start_reordering(
         timely = _track_progress(step, batch).where((F.col("feed") != HEARTBEAT) & (delay_s() < rules.disorder_s))
         is_due = F.unix_seconds("event_ts") <= max(step.values.values(), default=0) - rules.disorder_s
         waiting = step.carry("waiting", step.cached(timely.select(*columns)), lambda rows: rows.where(~is_due))
-        due = waiting.where(is_due)
-
-        tallies = step.with_carried("counts", due.select("station_id", F.lit(0).cast("bigint").alias("earlier")))
-        counts = step.cached(
-            tallies.groupBy("station_id").agg(
-                F.sum("earlier").alias("earlier"), F.count_if(F.col("earlier") == 0).alias("now")
-            )
-        )
-        step.hand_on("counts", counts.select("station_id", (F.col("earlier") + F.col("now")).alias("earlier")))
-        numbered = with_ordinal(due, "ordinal", "station_id").join(counts.hint("rebalance"), "station_id")
-        released = numbered.select(*columns, (F.col("earlier") + F.col("ordinal")).alias("ordinal"))
-        step.output(output.append, released, step.name)
+        step.output(output.append, _with_running_ordinal(step, waiting.where(is_due)), step.name)
 
     return StreamingJob(run_in_steps(arrivals, plan, options, "reordering"))
 
 
+def _with_running_ordinal(step: Step, released: DataFrame) -> DataFrame:
+    """`with_ordinal` across micro-batches. Carries the number of rows that each station has released."""
+    counts = released.groupBy("station_id").count()
+    earlier = step.carried("counts", like=counts)
+    step.hand_on("counts", counts.unionByName(earlier).groupBy("station_id").agg(F.sum("count").alias("count")))
+    numbered = with_ordinal(released, "ordinal", "station_id").join(earlier, "station_id", "left")
+    return numbered.select(*released.columns, (F.zeroifnull("count") + F.col("ordinal")).alias("ordinal"))
+
+
 def _track_progress(step: Step, batch: DataFrame) -> DataFrame:
     """`with_progress` across micro-batches. The step's values are the highest epoch second of each feed."""
     rows = step.cached(batch)

@@ -8,7 +8,6 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.concurrency import run_together
 from plumeline.folders import Folder
 from plumeline.functions.numbers import is_finite
 from plumeline.operators import averages, faults, incidents, leaks, status
@@ -18,7 +17,7 @@ from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import READING_COLUMNS
 from plumeline.streaming.event_time import END_OF_INPUT_S, complete_seconds, last_complete_second
 from plumeline.streaming.jobs import RunOptions, StreamingJob
-from plumeline.streaming.steps import Step, run_in_steps
+from plumeline.streaming.steps import Step, consume, run_in_steps
 
 _STAGE = "detection"
 _BEFORE_ANY_S = -1
@@ -130,12 +129,10 @@ def start_detection(
     def plan(step: Step, batch: DataFrame) -> None:
         until_s = last_complete_second(checkpoint, step.batch_id)
         if until_s == step.values.get("until_s", _BEFORE_ANY_S):
-            # Nothing is released, but the batch must be run for its rows to enter the state store.
-            batch.write.format("noop").mode("append").save()
-            return
-        step.is_last = until_s >= END_OF_INPUT_S
-        readings = step.cached(batch)
-        run_together(step.spark, [readings.count, partial(deliver, step, Detection(step, readings, until_s, rules))])
+            consume(batch)
+        else:
+            step.is_last = until_s >= END_OF_INPUT_S
+            deliver(step, Detection(step, step.cached(batch), until_s, rules))
 
     seconds = complete_seconds(methane, temperature, rules, heartbeats)
     return StreamingJob(run_in_steps(seconds, plan, options, _STAGE))

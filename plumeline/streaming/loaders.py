@@ -61,7 +61,9 @@ def start_average_loader(spark: SparkSession, feed: Feed, table_path: str, optio
 
 def start_archiver(spark: SparkSession, feeds: Mapping[str, Feed], path: str, options: RunOptions) -> StreamingJob:
     """Store every message of the named feeds unchanged, as Parquet partitioned by `feed` and `day`."""
-    streams = [subscribe(spark, feed, options.checkpoint).withColumn("feed", F.lit(name)) for name, feed in feeds.items()]
+    streams = [
+        subscribe(spark, feed, options.checkpoint).withColumn("feed", F.lit(name)) for name, feed in feeds.items()
+    ]
     messages = reduce(DataFrame.unionByName, streams).withColumn("day", utc_day("received_at"))
     return StreamingJob(options.writer(messages, "archive").format("parquet").partitionBy("feed", "day").start(path))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
 from plumeline.operators.history import history_rows
-from plumeline.operators.ingest import ingest_methane, ingest_temperature, recorded_time, rejected_lines
+from plumeline.operators.ingest import ingest_methane, ingest_temperature, rejected_lines, stated_second
 from plumeline.operators.status import event_kind, latest_status, upsert_status
 from plumeline.plans.exports import publish_averages, publish_status
 from plumeline.rules import DEFAULT_RULES, Rules
@@ -66,7 +66,7 @@ def monitor_backlog(
 ) -> None:
     """Stream stored lines through all stages in the order of their own times, so that none of them is late."""
     tables = {"methane": methane_lines, "temperature": temperature_lines}
-    order = F.unix_seconds(F.coalesce(recorded_time(), "received_at"))
+    order = F.coalesce(stated_second(), F.unix_seconds("received_at"))
     replay = Replay(Folder(methane_lines.sparkSession, checkpoint) / "backlog", tables, order)
     lines = [replay.stream(name) for name in tables]
     replay.play(_start(*lines, outputs, RunOptions(checkpoint), rules, replay.heartbeats()))

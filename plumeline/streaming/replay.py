@@ -47,10 +47,11 @@ class Replay:
             F.lit(_CLOSING).alias("source"), F.lit(closing_s).cast("bigint").alias("at_s")
         )
         if not self._waiting.exists():
-            cuts = self._cuts(rows, order, slices)
-            passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: order > cut)
-            sliced = unite(rows.withColumn("slice", F.size(passed)), closing.withColumn("slice", F.lit(len(cuts))))
-            writer = sliced.write.partitionBy("slice").mode("append")
+            placed = rows.withColumn("place", order.cast("double"))
+            cuts = self._cuts(placed, slices)
+            passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col("place") > cut)
+            sliced = placed.withColumn("slice", F.size(passed)).drop("place")
+            writer = unite(sliced, closing.withColumn("slice", F.lit(len(cuts)))).write.partitionBy("slice")
             self._waiting.commit(lambda draft: writer.parquet(draft.path))
         self._inbox.create()
         reader = self._spark.readStream.schema(unite(rows, closing).schema)
@@ -71,10 +72,9 @@ class Replay:
                 (self._waiting / f"slice={number}").move_to(self._inbox / f"slice={number}")
                 job.catch_up()
 
-    def _cuts(self, rows: DataFrame, order: Column, slices: int | None) -> list[float]:
+    def _cuts(self, placed: DataFrame, slices: int | None) -> list[float]:
         if slices is None:
             capacity = _ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-            slices = max(2, math.ceil(rows.count() / capacity))
+            slices = max(2, math.ceil(placed.count() / capacity))
         shares = [part / slices for part in range(1, slices)]
-        places = rows.select(order.cast("double").alias("place"))
-        return sorted(set(places.approxQuantile("place", shares, 0.1 / slices))) if shares else []
+        return sorted(set(placed.approxQuantile("place", shares, 0.1 / slices))) if shares else []

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeline.concurrency import run_together
+from plumeline.concurrency import Background
 from plumeline.folders import Folder, OwnFolder
 from plumeline.streaming.jobs import RunOptions
 
@@ -25,38 +25,47 @@ _VALUES_FILE = "values.json"
 
 
 class Step:
-    """The work of one micro-batch.
+    """The work of one micro-batch. Whatever is asked of it starts at once, while the rest is being planned.
 
     `name` is the same when the step is repeated, so that sinks can recognise it. `values` holds numbers that
     are carried along like the tables. Setting `is_last` says that no input follows, and nothing need be kept.
     """
 
-    def __init__(self, spark: SparkSession, batch_id: int, before: Folder | None):
-        self.spark = spark
+    def __init__(self, carried: Folder, batch_id: int, background: Background):
+        self.spark = carried.spark
         self.batch_id = batch_id
-        self.name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
+        self.name = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
         self.is_last = False
-        self.values: dict[str, int] = json.loads(before.read_text(_VALUES_FILE)) if before else {}
-        self._values_before = dict(self.values)
-        self._before = before
-        self._handed_on: dict[str, DataFrame] = {}
-        self._outputs: list[Callable[[], object]] = []
+        self._background = background
         self._cached: list[DataFrame] = []
 
+        earlier = [number for number in carried.numbers("batch") if number < batch_id]
+        self._before = carried / f"batch={earlier[-1]}" if earlier else None
+        self._after = carried / f"batch={batch_id}"
+        self._draft = self._after.draft()
+        self._values_before = json.loads(self._before.read_text(_VALUES_FILE)) if self._before else {}
+        self.values: dict[str, int] = dict(self._values_before)
+
     def cached(self, rows: DataFrame) -> DataFrame:
-        """Keep `rows` in memory until the step ends."""
+        """Compute `rows`, and keep them in memory until the step ends."""
         self._cached.append(rows.persist())
+        self.output(consume, rows)
         return rows
 
+    def carried(self, table: str, like: DataFrame) -> DataFrame:
+        """The rows that the step before handed on as `table`. They have the columns of `like`."""
+        if self._before is None:
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).parquet((self._before / table).path)
+
     def with_carried(self, table: str, rows: DataFrame) -> DataFrame:
-        """`rows`, together with those that the step before handed on as `table`."""
-        if self._before is None or not (self._before / table).exists():
-            return rows
-        return rows.unionByName(self.spark.read.schema(rows.schema).parquet((self._before / table).path))
+        """`rows`, together with the `carried` ones."""
+        return rows if self._before is None else rows.unionByName(self.carried(table, like=rows))
 
     def hand_on(self, table: str, rows: DataFrame) -> None:
         """Leave `rows` for the next step."""
-        self._handed_on[table] = rows
+        if not self.is_last:
+            self.output(rows.write.parquet, (self._draft / table).path)
 
     def carry(self, table: str, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """`with_carried`, handing on what `keep` picks from the result."""
@@ -65,46 +74,46 @@ class Step:
         return known
 
     def output(self, write: Callable[..., object], *arguments: object) -> None:
-        """Call `write` at the end of the step, side by side with the other writes. It must be idempotent."""
-        self._outputs.append(partial(write, *arguments))
-
-    def finish(self, after: Folder) -> OwnFolder | None:
-        """Run all writes. Returns the folder `after` if anything had to be stored there."""
-        has_news = self._handed_on or self.values != self._values_before
-        if self.is_last or not has_news or after.exists():
-            run_together(self.spark, self._outputs)
-            return None
-
-        def fill(draft: Folder) -> None:
-            draft.write_text(_VALUES_FILE, json.dumps(self.values))
-            tables = [partial(rows.write.parquet, (draft / name).path) for name, rows in self._handed_on.items()]
-            run_together(self.spark, [*self._outputs, *tables])
+        """Call `write` in the background. It is called again if the step is repeated, and must allow for that."""
+        self._background.start(partial(write, *arguments))
 
-        return after.commit(fill)
+    def commit(self) -> OwnFolder | None:
+        """Make what was handed on the start of the next step. Returns its folder, if one had to be made."""
+        has_news = self._draft.exists() or self.values != self._values_before
+        if self.is_last or not has_news or self._after.exists():
+            return None
+        self._draft.write_text(_VALUES_FILE, json.dumps(self.values))
+        return self._draft.commit_as(self._after)
 
     def release(self) -> None:
+        self._draft.remove()
         for rows in reversed(self._cached):
             rows.unpersist()
 
 
+def consume(rows: DataFrame) -> None:
+    """Compute `rows` for the side effects of doing so: filling a cache, or updating a stream's state."""
+    rows.write.format("noop").mode("append").save()
+
+
 def run_in_steps(
     stream: DataFrame, plan: Callable[[Step, DataFrame], None], options: RunOptions, stage: str
 ) -> StreamingQuery:
-    """Start a query that lets `plan` lay out a `Step` for each micro-batch, and then carries it out."""
+    """Start a query that calls `plan` with a `Step` for each micro-batch."""
     spark = stream.sparkSession
-    carried = Folder(spark, options.checkpoint) / f"{stage}-carried"
+    carried = Folder(spark, options.checkpoint) / stage / "carried"
     written: deque[OwnFolder] = deque()
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        earlier = [number for number in carried.numbers("batch") if number < batch_id]
-        step = Step(spark, batch_id, carried / f"batch={earlier[-1]}" if earlier else None)
+        background = Background(spark)
+        step = Step(carried, batch_id, background)
         try:
-            plan(step, _in_session(spark, batch))
-            stored = step.finish(carried / f"batch={batch_id}")
+            with background:
+                plan(step, _in_session(spark, batch))
+            if stored := step.commit():
+                written.append(stored)
         finally:
             step.release()
-        if stored:
-            written.append(stored)
         # This step may still be repeated, and would then need what the one before it left.
         if len(written) > 2:
             written.popleft().remove()

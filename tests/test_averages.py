@@ -36,14 +36,14 @@ def test_a_peer_baseline_weighs_readings_and_needs_a_shared_window(spark):
 
 
 def test_an_absurd_reading_does_not_blur_the_mean_of_its_peers(spark):
-    judged = peers.collocated_agreement(calibrated(spark, [(0, 0, 1e30), (1, 0, 2000), (2, 0, 5)]))
-    verdicts = values(judged, "seq", "peer_mean", "verdict")
+    compared = peers.collocated_agreement(calibrated(spark, [(0, 0, 1e30), (1, 0, 2000), (2, 0, 5)]))
+    verdicts = values(compared, "seq", "peer_mean", "verdict")
     assert verdicts == [(0, 2000, "discarded"), (1, 1e30, "discarded"), (2, None, "alone")]
 
 
 def test_agreement_includes_the_tolerance(spark):
-    judged = peers.collocated_agreement(calibrated(spark, [(0, 0, -125), (0, 19, -126), (1, 0, -100)]))
-    assert values(judged.where("station_id = 0"), "seq", "verdict") == [(0, "agreed"), (1, "discarded")]
+    compared = peers.collocated_agreement(calibrated(spark, [(0, 0, -125), (0, 19, -126), (1, 0, -100)]))
+    assert values(compared.where("station_id = 0"), "seq", "verdict") == [(0, "agreed"), (1, "discarded")]
 
 
 def test_a_frozen_sensor_has_no_correlation(spark):

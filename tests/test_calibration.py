@@ -31,7 +31,8 @@ def test_readings_that_are_no_numbers_are_ignored(spark):
 
 def test_constants_come_from_the_rules(spark):
     rules = Rules(gain=2, temperature_coefficient=-1)
-    assert values(calibrate(methane(spark, [(0, 0, 100)]), temperature(spark, [(0, 0, 30)]), rules), "calibrated") == [170]
+    result = calibrate(methane(spark, [(0, 0, 100)]), temperature(spark, [(0, 0, 30)]), rules)
+    assert values(result, "calibrated") == [170]
 
 
 def test_live_temperature_follows_arrival_not_measurement(spark):

@@ -119,12 +119,13 @@ def test_labels_come_from_the_last_verdict_on_known_stations(spark):
     assert scores.test_auc is None
 
 
-def test_a_source_between_sites_is_located_from_their_readings(spark):
+def test_one_source_is_located_from_the_alerts_of_several_sites(spark):
     rng = random.Random(2)
-    east_m, north_m, strength = 80.0, -45.0, 9000.0
+    east_m, north_m, strength = 80.0, -45.0, 15_000.0
 
     def degrees(east, north):
-        return 34.8 + math.degrees(north / EARTH_RADIUS_M), math.degrees(east / EARTH_RADIUS_M / math.cos(math.radians(34.8)))
+        parallel_radius_m = EARTH_RADIUS_M * math.cos(math.radians(34.8))
+        return 34.8 + math.degrees(north / EARTH_RADIUS_M), math.degrees(east / parallel_radius_m)
 
     rows = []
     for site, (east, north) in enumerate((x, y) for x in range(-600, 601, 300) for y in range(-600, 601, 300)):
@@ -137,6 +138,7 @@ def test_a_source_between_sites_is_located_from_their_readings(spark):
         ]
     readings = calibrate(methane(spark, rows), temperature(spark))
     episodes = incidents.leak_incidents(leaks.leak_alerts(leaks.leak_warnings(readings)))
+    assert episodes.count() > 1
     [found] = leak_sources.locate_leak_sources(readings, episodes).collect()
     assert (found.latitude, found.longitude) == pytest.approx(degrees(east_m, north_m), abs=2e-4)
     assert found.strength == pytest.approx(strength, rel=0.05)

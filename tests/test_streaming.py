@@ -35,13 +35,13 @@ def in_batches(table, *batches):
 
 def stop_before_commit(monkeypatch):
     """Make a step do all of its writes and then fail, so that Spark has to repeat it."""
-    finish = Step.finish
+    commit = Step.commit
 
-    def finish_and_fail(step, after):
-        if finish(step, after):
+    def commit_and_fail(step):
+        if commit(step):
             raise RuntimeError("stopped before the commit")
 
-    monkeypatch.setattr(Step, "finish", finish_and_fail)
+    monkeypatch.setattr(Step, "commit", commit_and_fail)
 
 
 def play_with_stops(replay, start):
@@ -81,7 +81,8 @@ def test_lateness_marks_do_not_depend_on_batch_cuts(spark, rough_dir, tmp_path):
 
 
 def test_reordering_does_not_depend_on_batch_cuts(spark, rough_dir, tmp_path):
-    replay = Replay(Folder(spark, str(tmp_path)), {"methane": read_archive(spark, rough_dir)[0]}, F.col("seq"), slices=5)
+    tables = {"methane": read_archive(spark, rough_dir)[0]}
+    replay = Replay(Folder(spark, str(tmp_path)), tables, F.col("seq"), slices=5)
     output, options = LogTable(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
     stream, heartbeats = replay.stream("methane"), replay.heartbeats()
     play_with_stops(replay, lambda: arrival.start_reordering(stream, output, options, heartbeats=heartbeats))
