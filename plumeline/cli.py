@@ -13,7 +13,8 @@ from plumeline.plans import backfill, exports, sensor_files
 from plumeline.queries import catalog
 from plumeline.rules import Rules
 from plumeline.session import get_session
-from plumeline.sinks.tables import SnapshotTable
+from plumeline.sinks.database import ServingDatabase
+from plumeline.sinks.tables import LogTable, SnapshotTable
 from plumeline.sources.feeds import Feed
 from plumeline.sources.tables import read_sensor_lines
 from plumeline.streaming import loaders
@@ -41,12 +42,14 @@ def _monitor_backlog(spark: SparkSession, args: Arguments) -> None:
 
 def _load_status(spark: SparkSession, args: Arguments) -> StreamingJob:
     """Stream status messages into the table of current station status."""
-    return loaders.start_status_loader(spark, args.feed, args.table, _settings(RunOptions, args), args.markers)
+    store = loaders.StatusStore(spark, args.table, args.markers, _database(spark, args))
+    return loaders.start_status_loader(spark, args.feed, store, _settings(RunOptions, args))
 
 
 def _load_averages(spark: SparkSession, args: Arguments) -> StreamingJob:
     """Stream average messages into the history table."""
-    return loaders.start_average_loader(spark, args.feed, args.table, _settings(RunOptions, args))
+    table = LogTable(spark, args.table)
+    return loaders.start_average_loader(spark, args.feed, table, _settings(RunOptions, args), _database(spark, args))
 
 
 def _archive(spark: SparkSession, args: Arguments) -> StreamingJob:
@@ -84,6 +87,10 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
+def _database(spark: SparkSession, args: Arguments) -> ServingDatabase | None:
+    return ServingDatabase(spark, args.database) if args.database else None
+
+
 def _settings(kind: type, args: Arguments):
     """Fill a dataclass from the arguments that are named like its fields."""
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
@@ -104,6 +111,10 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--available-now", action="store_true", help="end once the feeds are caught up with")
 
 
+def _add_database(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--database", metavar="JDBC_URL", help="also keep the table in this PostgreSQL database")
+
+
 def _add_outputs(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("outputs")
     group.add_argument("--quarantine", required=True, metavar="PATH", help="table of rejected lines")
@@ -136,9 +147,9 @@ def build_parser() -> argparse.ArgumentParser:
     monitor = command("monitor", _monitor, _add_outputs, _add_run_options, _add_rules, feeds=sensors)
     monitor.add_argument("--idle-s", type=int, metavar="N", help="wait at most this long for an idle feed")
     command("monitor-backlog", _monitor_backlog, _add_outputs, _add_rules, data=data, checkpoint=_CHECKPOINT)
-    load_status = command("load-status", _load_status, _add_run_options, feeds=["feed"], table="status table")
-    load_status.add_argument("--markers", metavar="PATH", help="also publish the map's markers here, as JSON")
-    command("load-averages", _load_averages, _add_run_options, feeds=["feed"], table="history table")
+    status = command("load-status", _load_status, _add_run_options, _add_database, feeds=["feed"], table="status table")
+    status.add_argument("--markers", metavar="PATH", help="also publish the map's markers here, as JSON")
+    command("load-averages", _load_averages, _add_run_options, _add_database, feeds=["feed"], table="history table")
     archive = command("archive", _archive, _add_run_options, output="table of archived messages")
     archive.add_argument("--feed", required=True, action="append", nargs=2, metavar=("NAME", "FEED"))
     command("backfill", _backfill, _add_rules, data=data, output=results)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize
 
 _FEATURES = ["mean", "spread", "negative_share", "high_share"]
+# A sensor can report values whose squares overflow. They are clustered as if they were this large.
+_LARGEST = 1e100
 
 
 def station_profiles(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -33,7 +36,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, starts: int = 3) ->
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="raw").transform(profiles)
+    bounded = [F.greatest(F.least(name, F.lit(_LARGEST)), F.lit(-_LARGEST)) for name in _FEATURES]
+    vectors = profiles.withColumn("raw", array_to_vector(F.array(*bounded)))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     searches = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(starts)]
     models = run_together(profiles.sparkSession, [partial(search.fit, scaled) for search in searches])

@@ -136,6 +136,20 @@ def peer_baselines(panes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def baselines_as_of(panes: DataFrame, means: DataFrame) -> DataFrame:
+    """Per pane: the station's latest of `means` (`baseline`, `baseline_end`) that had ended when the pane began."""
+    ended = means.select(
+        "station_id", F.unix_seconds("baseline_end").alias("pane"), F.struct("baseline_end", "baseline").alias("mean")
+    )
+    latest = F.max("mean").over(Window.partitionBy("station_id").orderBy("pane"))
+    return (
+        panes.unionByName(ended, allowMissingColumns=True)
+        .withColumn("mean", latest)
+        .where(F.col("n").isNotNull())
+        .select("station_id", "pane", "low", "high", "mean.*")
+    )
+
+
 def with_baseline(calibrated: DataFrame, baselines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The readings of the panes in `baselines`, with their `baseline` and `baseline_end`."""
     per_pane = baselines.select("station_id", "pane", "baseline", "baseline_end")

@@ -33,6 +33,24 @@ def station_directory(feeds: DataFrame) -> DataFrame:
     )
 
 
+def position_audit(feeds: DataFrame) -> DataFrame:
+    """Per station in `both_feeds`: how many of its rows would put a marker in the wrong place, and why.
+
+    A position counts as `swapped` if it is out of range as it stands but in range the other way around.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    findings = {
+        "usable": has_usable_position(),
+        "missing": latitude.isNull() | longitude.isNull(),
+        "no_fix": (latitude == 0) & (longitude == 0),
+        "swapped": latitude.between(-180, 180) & longitude.between(-90, 90),
+        "impossible": F.lit(True),
+    }
+    finding = F.coalesce(*(F.when(applies, name) for name, applies in findings.items()))
+    counts = [F.count_if(F.col("finding") == name).alias(name) for name in findings]
+    return feeds.withColumn("finding", finding).groupBy("station_id").agg(F.count("*").alias("readings"), *counts)
+
+
 def station_moves(methane: DataFrame) -> DataFrame:
     """One row per stay of a station at a site. The current stay has no `valid_to`."""
     stays = runs(methane, "station_id", "group_id").select(

@@ -50,6 +50,20 @@ FROM ({BOTH_FEEDS_SQL}) GROUP BY station_id
 """
 
 
+def position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: how often it reports a position that is missing, (0, 0), swapped or impossible."""
+    return fleet.position_audit(both_feeds(*read_archive(spark, data_dir)))
+
+
+POSITION_AUDIT_SQL = f"""
+SELECT station_id, count(*) AS readings, count(*) FILTER {USABLE_POSITION_SQL} AS usable,
+       count(*) - count(latitude + longitude) AS missing, count(*) FILTER (latitude = 0 AND longitude = 0) AS no_fix,
+       count(*) FILTER (abs(latitude) > 90 AND abs(latitude) <= 180 AND abs(longitude) <= 90) AS swapped,
+       readings - usable - missing - no_fix - swapped AS impossible
+FROM ({BOTH_FEEDS_SQL}) GROUP BY station_id
+"""
+
+
 def station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which site each sensor stood, and when it was moved."""
     return fleet.station_moves(read_table(spark, data_dir, "methane_readings"))

@@ -14,7 +14,7 @@ from plumeline.operators.ingest import KINDS
 from plumeline.queries.averages import SLIDING_AVERAGE_SQL
 from plumeline.queries.calibration import CALIBRATE_SQL
 from plumeline.queries.delivery import DELAYS_SQL, DROP_REDELIVERIES_SQL
-from plumeline.queries.faults import FAULTY_SENSORS_SQL
+from plumeline.queries.faults import COLLOCATED_AGREEMENT_SQL, FAULTY_SENSORS_SQL, PEER_FAULTY_SENSORS_SQL
 from plumeline.queries.leaks import (
     CORROBORATED_WARNINGS_SQL,
     LEAK_ALERTS_SQL,
@@ -109,6 +109,22 @@ def stream_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FAULTY_SENSORS_SQL = FAULTY_SENSORS_SQL
 
 
+def stream_peer_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report live the sensors that are faulty by the average of their collocated peers."""
+    return _detect(spark, data_dir, lambda found: found.peer_faults.drop("latitude", "longitude"))
+
+
+STREAM_PEER_FAULTY_SENSORS_SQL = PEER_FAULTY_SENSORS_SQL
+
+
+def stream_collocated_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide live, as each slot ends, which readings the collocated sensors contradict."""
+    return _detect(spark, data_dir, lambda found: found.agreement)
+
+
+STREAM_COLLOCATED_AGREEMENT_SQL = COLLOCATED_AGREEMENT_SQL
+
+
 def stream_corroborated_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide live, once for each warning, whether a collocated sensor backs it up."""
     return _detect(spark, data_dir, lambda found: found.corroborated_warnings)

@@ -122,7 +122,7 @@ def upsert_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the status messages into a copy of the status table, and return that."""
     folder = scratch_folder(spark, "status-loader")
     feed, table = _stored_feed(data_dir, "status_messages"), _copy_status(folder, data_dir)
-    loaders.start_status_loader(spark, feed, table, _catching_up(folder)).wait()
+    loaders.start_status_loader(spark, feed, loaders.StatusStore(spark, table), _catching_up(folder)).wait()
     return SnapshotTable(spark, table).read().select(*STATION_STATUS.names)
 
 
@@ -138,7 +138,7 @@ def live_leak_map(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "leak-map")
     feed, table = _stored_feed(data_dir, "status_messages"), _copy_status(folder, data_dir)
     markers = (folder / "markers").path
-    loaders.start_status_loader(spark, feed, table, _catching_up(folder), markers).wait()
+    loaders.start_status_loader(spark, feed, loaders.StatusStore(spark, table, markers), _catching_up(folder)).wait()
     return SnapshotTable(spark, markers, "json").read()
 
 
@@ -148,9 +148,9 @@ LIVE_LEAK_MAP_SQL = markers_sql(f"({UPSERT_STATION_STATUS_SQL})")
 def append_station_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the average messages into a copy of the history table, and return that."""
     folder = scratch_folder(spark, "average-loader")
-    feed, table = _stored_feed(data_dir, "average_messages"), _copy_history(folder, data_dir)
+    feed, table = _stored_feed(data_dir, "average_messages"), LogTable(spark, _copy_history(folder, data_dir))
     loaders.start_average_loader(spark, feed, table, _catching_up(folder)).wait()
-    return LogTable(spark, table).read()
+    return table.read()
 
 
 APPEND_STATION_AVERAGE_SQL = f"""

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
+from plumeline.functions.clock import period_of
 from plumeline.functions.numbers import is_finite
-from plumeline.operators import averages, faults, incidents, leaks, status
+from plumeline.operators import averages, faults, incidents, leaks, peers, status
 from plumeline.operators.calibration import calibrate
 from plumeline.operators.ordered import last_rows
 from plumeline.rules import DEFAULT_RULES, Rules
@@ -85,12 +86,28 @@ class Detection:
 
     @cached_property
     def faults(self) -> DataFrame:
-        """Sensor faults. Carries each station's last suspects, one short of a fault."""
-        baselines = averages.own_baselines(self._panes, self._rules)
-        suspects = self._step.cached(faults.suspect_readings(self.calibrated, baselines, self._rules))
-        keep = partial(last_rows, key="station_id", count=self._rules.fault_count - 1)
-        known = self._step.carry("suspects", suspects.select(*READING_COLUMNS), keep)
-        return faults.sensor_faults(known, self._rules)
+        """Sensor faults by each station's own average."""
+        return self._faults_by(averages.own_baselines(self._panes, self._rules), "suspects").drop("baseline")
+
+    @cached_property
+    def peer_faults(self) -> DataFrame:
+        """Sensor faults by the peers' average. Carries the last window that each station shared with a peer."""
+        shared = (
+            peers.with_peer_mean(self.averages, "window_end")
+            .select("station_id", F.col("window_end").alias("baseline_end"), F.col("peer_mean").alias("baseline"))
+            .where(F.col("baseline").isNotNull())
+        )
+        known = self._step.carry("peer_means", shared, partial(last_rows, key="station_id", order=["baseline_end"]))
+        found = self._faults_by(averages.baselines_as_of(self._panes, known), "peer_suspects")
+        return found.withColumnRenamed("baseline", "peer_baseline")
+
+    @cached_property
+    def agreement(self) -> DataFrame:
+        """The readings of the slots that have ended, with their peers' verdict. Carries those of the open slot."""
+        slot_s = self._rules.slot_s
+        is_open = period_of("event_ts", slot_s) + slot_s - 1 > self._until_s
+        readings = self._step.carry("open_slot", self.calibrated, lambda rows: rows.where(is_open))
+        return peers.collocated_agreement(readings.where(~is_open), self._rules)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -108,6 +125,12 @@ class Detection:
         self._step.hand_on("panes", panes.withColumn("is_needed", is_needed).where("is_needed").drop("is_needed"))
         return panes
 
+    def _faults_by(self, baselines: DataFrame, table: str) -> DataFrame:
+        """Carries each station's last suspects, one short of a fault."""
+        suspects = faults.suspect_readings(self.calibrated, baselines, self._rules).drop("reason")
+        keep = partial(last_rows, key="station_id", count=self._rules.fault_count - 1)
+        return faults.sensor_faults(self._step.carry(table, self._step.cached(suspects), keep), self._rules)
+
     def _feed(self, feed: str, measurement: str) -> DataFrame:
         return self._readings.where(F.col("feed") == feed).withColumnRenamed("measurement", measurement)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,48 +12,58 @@ from plumeline.functions.clock import utc_day
 from plumeline.operators.messages import parse_average_messages, parse_status_messages
 from plumeline.operators.status import apply_status_messages, map_markers
 from plumeline.schemas import FEED, STATION_AVERAGE, STATION_STATUS
+from plumeline.sinks.database import ServingDatabase
 from plumeline.sinks.tables import LogTable, SnapshotTable
 from plumeline.sources.feeds import Feed, subscribe
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.steps import Step, run_in_steps
 
 
-def stored_status(spark: SparkSession, table: SnapshotTable) -> DataFrame:
-    """The rows of a status table; none before its first write."""
-    return table.read() if table.exists() else spark.createDataFrame([], STATION_STATUS)
+class StatusStore:
+    """The status table, with the map markers and the database that are kept in step with it."""
 
+    def __init__(
+        self, spark: SparkSession, path: str, markers_path: str | None = None, database: ServingDatabase | None = None
+    ):
+        self._spark = spark
+        self._table = SnapshotTable(spark, path)
+        self._markers = SnapshotTable(spark, markers_path, "json") if markers_path else None
+        self._database = database
+        if self._markers and not self._markers.exists():
+            self._markers.replace(map_markers(self._stored()))
 
-def start_status_loader(
-    spark: SparkSession, feed: Feed, table_path: str, options: RunOptions, markers_path: str | None = None
-) -> StreamingJob:
-    """Upsert the valid messages of a status feed into the `SnapshotTable` at `table_path`.
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the table by `merge(stored, changes)`."""
+        current = self._table.replace(merge(self._stored(), changes))
+        if self._markers:
+            self._markers.replace(map_markers(current))
+        if self._database:
+            self._database.upsert_status(current.join(changes.select("station_id").distinct(), "station_id"))
+
+    def _stored(self) -> DataFrame:
+        return self._table.read() if self._table.exists() else self._spark.createDataFrame([], STATION_STATUS).limit(0)
 
-    With `markers_path`, the map's markers are published there as JSON, at once and after each micro-batch.
-    """
-    table = SnapshotTable(spark, table_path)
-    markers = SnapshotTable(spark, markers_path, "json") if markers_path else None
-    if markers and not markers.exists():
-        markers.replace(map_markers(stored_status(spark, table)))
 
-    def upsert(messages: DataFrame) -> None:
-        current = table.replace(apply_status_messages(stored_status(spark, table), messages))
-        if markers:
-            markers.replace(map_markers(current))
+def start_status_loader(spark: SparkSession, feed: Feed, store: StatusStore, options: RunOptions) -> StreamingJob:
+    """Upsert the valid messages of a status feed into the status table."""
 
     def plan(step: Step, messages: DataFrame) -> None:
-        step.output(upsert, messages)
+        step.output(store.update, messages, apply_status_messages)
 
     stream = parse_status_messages(subscribe(spark, feed, options.checkpoint))
     return StreamingJob(run_in_steps(stream, plan, options, "status"))
 
 
-def start_average_loader(spark: SparkSession, feed: Feed, table_path: str, options: RunOptions) -> StreamingJob:
-    """Append the valid messages of an average feed to the `LogTable` at `table_path`, as of their arrival."""
-    table = LogTable(spark, table_path)
+def start_average_loader(
+    spark: SparkSession, feed: Feed, table: LogTable, options: RunOptions, database: ServingDatabase | None = None
+) -> StreamingJob:
+    """Append the valid messages of an average feed to the history table, as of their arrival."""
 
     def plan(step: Step, messages: DataFrame) -> None:
-        rows = messages.withColumnRenamed("received_at", "update_timestamp").select(*STATION_AVERAGE.names)
-        step.output(table.append, rows, step.name)
+        rows = messages.withColumnRenamed("received_at", "update_timestamp")
+        step.output(table.append, rows.select(*STATION_AVERAGE.names), step.name)
+        if database:
+            step.output(database.append_averages, rows, step.name)
 
     stream = parse_average_messages(subscribe(spark, feed, options.checkpoint))
     return StreamingJob(run_in_steps(stream, plan, options, "averages"))

@@ -13,12 +13,12 @@ from plumeline.operators.ingest import ingest_methane, ingest_temperature, rejec
 from plumeline.operators.status import event_kind, latest_status, upsert_status
 from plumeline.plans.exports import publish_averages, publish_status
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.sinks.tables import LogTable, SnapshotTable
+from plumeline.sinks.tables import LogTable
 from plumeline.sources.feeds import Feed, subscribe
 from plumeline.streaming.detection import Detection, start_detection
 from plumeline.streaming.event_time import wall_clock
 from plumeline.streaming.jobs import RunOptions, StreamingJob
-from plumeline.streaming.loaders import stored_status
+from plumeline.streaming.loaders import StatusStore
 from plumeline.streaming.replay import Replay
 from plumeline.streaming.steps import Step
 
@@ -98,7 +98,7 @@ class _Delivery:
     def __init__(self, spark: SparkSession, outputs: Outputs):
         self._spark = spark
         self._outputs = outputs
-        self._status = SnapshotTable(spark, outputs.status_table) if outputs.status_table else None
+        self._status = StatusStore(spark, outputs.status_table) if outputs.status_table else None
 
     def __call__(self, step: Step, found: Detection) -> None:
         outputs = self._outputs
@@ -108,15 +108,12 @@ class _Delivery:
         if outputs.average_feed:
             step.output(publish_averages, averages, outputs.average_feed, step.name)
         if outputs.status_table:
-            step.output(self._update_status, events)
+            step.output(self._status.update, latest_status(events), upsert_status)
         if outputs.history_table:
             step.output(LogTable(self._spark, outputs.history_table).append, history_rows(averages), step.name)
         if outputs.journal:
             step.output(LogTable(self._spark, outputs.journal).append, _journal_rows(events, averages), step.name)
 
-    def _update_status(self, events: DataFrame) -> None:
-        self._status.replace(upsert_status(stored_status(self._spark, self._status), latest_status(events)))
-
 
 def _journal_rows(events: DataFrame, averages: DataFrame) -> DataFrame:
     columns = ["kind", "seq", "ts", "station_id", "group_id", "concentration", "latitude", "longitude"]

@@ -1,12 +1,16 @@
 """The streaming services, started from the command line on folders that grow between their runs."""
 
+import time
 from pathlib import Path
 
 from plumeline.cli import main
 from plumeline.schemas import FEED
 from plumeline.sinks.tables import LogTable, SnapshotTable
+from plumeline.sources.feeds import Feed
+from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.loaders import read_message_archive
-from tests.rows import START_S, feed_rows, values, write_file
+from plumeline.streaming.monitor import Outputs, start_monitor
+from tests.rows import START_S, feed_rows, forget_last_commit, values, write_file
 
 
 def run(command: str, folder: Path, *extra: str, **paths: object) -> None:
@@ -18,13 +22,6 @@ def send(feed: Path, first_seq: int, *texts: str | None) -> None:
     write_file(feed / f"{first_seq}.parquet", FEED, feed_rows(texts, first_seq))
 
 
-def forget_last_commit(checkpoint: Path) -> None:
-    """Leave a checkpoint as a stop just before the commit of its last batch would."""
-    last = max(int(entry.name) for entry in (checkpoint / "commits").glob("[0-9]*") if entry.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (checkpoint / "commits" / name).unlink(missing_ok=True)
-
-
 def sensor_line(station: int, second: int, value: float) -> str:
     return f"{station}\t{station // 2}\t{START_S + second}\t{value}\t34.8,-118.2\t\n"
 
@@ -56,6 +53,19 @@ def test_from_sensor_lines_through_text_feeds_to_the_map(spark, tmp_path):
     assert values(windows, "station_id", "count") == [(0, 12), (1, 14), (8, 12)]
 
 
+def test_an_idle_temperature_feed_does_not_hold_up_an_alert(spark, tmp_path):
+    send(tmp_path / "methane", 0, *(sensor_line(s % 2, s, 6000) for s in range(4)))
+    (tmp_path / "temperature").mkdir()
+    feeds = [Feed(str(tmp_path / name)) for name in ("methane", "temperature")]
+    outputs = Outputs(str(tmp_path / "quarantine"), status_table=str(tmp_path / "status"))
+    table = SnapshotTable(spark, outputs.status_table)
+    deadline = time.monotonic() + 300
+    with start_monitor(spark, *feeds, outputs, RunOptions(str(tmp_path / "checkpoint")), idle_s=30):
+        while not table.exists() and time.monotonic() < deadline:
+            time.sleep(0.5)
+    assert values(table.read(), "station_id", "alert_status") == [(1, 1)]
+
+
 def test_an_older_or_repeated_message_never_overwrites_a_newer_status(spark, tmp_path):
     feed, table = tmp_path / "feed", tmp_path / "table"
     send(feed, 10, "1,0,-5,0,,,0,0,1", None)

@@ -22,6 +22,8 @@ RESULTS = {
     "warnings": live.STREAM_LEAK_WARNINGS_SQL,
     "alerts": live.STREAM_LEAK_ALERTS_SQL,
     "faults": live.STREAM_FAULTY_SENSORS_SQL,
+    "peer_faults": live.STREAM_PEER_FAULTY_SENSORS_SQL,
+    "agreement": live.STREAM_COLLOCATED_AGREEMENT_SQL,
     "corroborated_warnings": live.STREAM_CORROBORATED_WARNINGS_SQL,
     "incidents": live.STREAM_LEAK_INCIDENTS_SQL,
 }
