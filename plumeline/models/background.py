@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.operators.joins import join_aggregate
 from plumeline.scratch import Iteration, materialize
 
 _RESULT = "station_id bigint, readings bigint, kept bigint, background double, spread double"
@@ -62,7 +63,7 @@ def _clip_by_aggregates(values: DataFrame, limit: float) -> DataFrame:
             F.when(F.count("*") == 1, F.min(value)).otherwise(F.sum(value * count) / F.sum(count)).alias("background"),
         )
         summary = loop.advance(
-            kept.join(means.hint("rebalance"), "station_id")
+            join_aggregate(kept, means, "station_id")
             .groupBy(*means.columns)
             .agg(F.sqrt(F.sum(F.pow(value - mean, 2) * count) / F.sum(count)).alias("spread"))
         )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.clock import period_of, seconds_between
 from plumeline.functions.geo import EARTH_RADIUS_M, cube_of, has_usable_position, position, to_point
+from plumeline.operators.joins import join_aggregate
 from plumeline.operators.nearest import pairs_within
 from plumeline.operators.peers import with_slot
 from plumeline.rules import DEFAULT_RULES, Rules
@@ -60,7 +61,7 @@ def excess_field(calibrated: DataFrame, plume: Plume, rules: Rules) -> DataFrame
     usual = levels.groupBy("station_id").agg(F.percentile_approx("level", 0.25).alias("usual"))
     excess = F.greatest(F.col("level") - F.least("usual", F.lit(rules.leak_threshold)), F.lit(0.0))
     return (
-        levels.join(usual.hint("rebalance"), "station_id")
+        join_aggregate(levels, usual, "station_id")
         .groupBy("group_id", cube_of(to_point(position()), plume.step_m).alias("spot"), "slot")
         .agg(F.min(position()).alias("position"), F.min(excess).alias("excess"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.geo import AXES, chord_m, cube_of, distance_m, has_usable_position, position, to_point
 from plumeline.operators.graph import with_component
+from plumeline.operators.joins import join_aggregate
 from plumeline.scratch import materialize
 
 # Lengths below this are within the error of computing a point from its coordinates.
@@ -32,13 +33,13 @@ def leak_clusters(status: DataFrame, reach_m: float = 500.0) -> DataFrame:
         .withColumn("cube", cube_of(F.col("point"), side_m))
     )
     leaders = located.groupBy("cube").agg(F.min("station_id").alias("leader"))
-    stations = materialize(located.join(leaders.hint("rebalance"), "cube").drop("cube"))
+    stations = materialize(join_aggregate(located, leaders, "cube").drop("cube"))
 
     members = with_component(stations, "leader", _cube_links(stations, side_m, reach_m), "cluster_id")
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("stations"), F.count_distinct("group_id").alias("sites")
     )
-    return members.join(sizes.hint("rebalance"), "cluster_id").select(
+    return join_aggregate(members, sizes, "cluster_id").select(
         "station_id", "group_id", "cluster_id", "stations", "sites"
     )
 

@@ -11,6 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.operators.joins import join_aggregate
 from plumeline.scratch import Iteration, temporary_folder
 
 
@@ -30,21 +31,19 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
 
 
 def _lowest_below(edges: DataFrame, node: str) -> DataFrame:
-    lowest = edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
-    # Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
-    return lowest.hint("rebalance")
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's own lowest neighbor."""
-    moved = edges.join(_lowest_below(edges, "low"), "low", "left")
+    moved = join_aggregate(edges, _lowest_below(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its lower neighbors, to the lowest of these."""
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_lowest_below(edges, "high"), "high")
+    moved = join_aggregate(edges, _lowest_below(edges, "high"), "high")
     return moved.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.clock import period_of, seconds_between
 from plumeline.functions.text import listed_ids
+from plumeline.operators.joins import join_aggregate
 from plumeline.operators.ordered import runs, with_previous
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import READING_COLUMNS
@@ -116,9 +117,9 @@ def neighbor_support(warnings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
     neighbors = F.array_except(listed_ids("nearest_sensors"), F.array("station_id"))
     supports = (second < F.col("covered_before")) | (second > F.col("covered_after"))
+    listed = warnings.select("*", period.alias("period"), F.explode_outer(neighbors).alias("neighbor_id"))
     return (
-        warnings.select("*", period.alias("period"), F.explode_outer(neighbors).alias("neighbor_id"))
-        .join(cover.hint("rebalance"), ["neighbor_id", "period"], "left")
+        join_aggregate(listed, cover, ["neighbor_id", "period"], "left")
         .groupBy("seq", "station_id", "group_id", "event_ts")
         .agg(F.count("neighbor_id").alias("listed"), F.count_if(supports).alias("supporting"))
     )

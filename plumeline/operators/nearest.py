@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import AXES, cube_of, distance_m, has_usable_position, position, to_point
+from plumeline.operators.joins import join_aggregate
 from plumeline.operators.ordered import last_rows
 from plumeline.scratch import materialize
 
@@ -77,8 +78,8 @@ def nearest_stations(methane: DataFrame, places: int = 3, max_distance_m: float
             found = found.join(complete, _SPOT, "left_semi")
             searching = searching.join(complete, _SPOT, "left_anti")
         settled.append(found)
-    neighbors = reduce(DataFrame.unionByName, settled).hint("rebalance")
-    return stations.join(neighbors, _SPOT).select("station_id", "place", "neighbor_id", "distance_m")
+    neighbors = reduce(DataFrame.unionByName, settled)
+    return join_aggregate(stations, neighbors, _SPOT).select("station_id", "place", "neighbor_id", "distance_m")
 
 
 def _contenders(stations: DataFrame, places: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.text import listed_ids
 from plumeline.operators.graph import hops_from, with_component
+from plumeline.operators.joins import join_aggregate
 from plumeline.scratch import materialize
 
 
@@ -18,14 +19,9 @@ def sensor_network(methane: DataFrame) -> tuple[DataFrame, DataFrame]:
     lists = materialize(methane.select("station_id", "nearest_sensors").distinct())
     stations = lists.select("station_id").distinct()
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = (
-        lists.select(F.col("station_id").alias("a"), F.explode(listed_ids("nearest_sensors")).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .join(stations.withColumnRenamed("station_id", "b").hint("rebalance"), "b", "left_semi")
-        .select(F.inline(both_ways))
-        .distinct()
-    )
-    return stations, materialize(links)
+    listed = lists.select(F.col("station_id").alias("a"), F.explode(listed_ids("nearest_sensors")).alias("b"))
+    known = join_aggregate(listed.where(F.col("a") != F.col("b")), stations.withColumnRenamed("station_id", "b"), "b")
+    return stations, materialize(known.select(F.inline(both_ways)).distinct())
 
 
 def network_components(methane: DataFrame) -> DataFrame:
@@ -34,10 +30,8 @@ def network_components(methane: DataFrame) -> DataFrame:
     members = with_component(stations, "station_id", links, "component_id")
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
     degrees = links.groupBy(F.col("a").alias("station_id")).agg(F.count("*").alias("links"))
-    return (
-        members.join(degrees, "station_id", "left")
-        .join(sizes.hint("rebalance"), "component_id")
-        .select("station_id", "component_id", "component_size", F.zeroifnull("links").alias("links"))
+    return join_aggregate(members.join(degrees, "station_id", "left"), sizes, "component_id").select(
+        "station_id", "component_id", "component_size", F.zeroifnull("links").alias("links")
     )
 
 

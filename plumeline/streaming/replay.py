@@ -37,24 +37,16 @@ class Replay:
         slices: int | None = None,
         closing_s: int = _FLUSH_S,
     ):
-        self._spark = folder.spark
         self._columns = {name: table.columns for name, table in tables.items()}
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-
-        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
-        rows = reduce(unite, [table.withColumn("source", F.lit(name)) for name, table in tables.items()])
-        closing = self._spark.range(1, numPartitions=1).select(
+        self._closing = folder.spark.range(1, numPartitions=1).select(
             F.lit(_CLOSING).alias("source"), F.lit(closing_s).cast("bigint").alias("at_s")
         )
+        rows = reduce(_unite, [table.withColumn("source", F.lit(name)) for name, table in tables.items()])
         if not self._waiting.exists():
-            placed = rows.withColumn("place", order.cast("double"))
-            cuts = self._cuts(placed, slices)
-            passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col("place") > cut)
-            sliced = placed.withColumn("slice", F.size(passed)).drop("place")
-            writer = unite(sliced, closing.withColumn("slice", F.lit(len(cuts)))).write.partitionBy("slice")
-            self._waiting.commit(lambda draft: writer.parquet(draft.path))
+            self._waiting.commit(partial(self._write_slices, rows.withColumn("place", order.cast("double")), slices))
         self._inbox.create()
-        reader = self._spark.readStream.schema(unite(rows, closing).schema)
+        reader = folder.spark.readStream.schema(_unite(rows, self._closing).schema)
         self._stream = reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
 
     def stream(self, table: str) -> DataFrame:
@@ -67,14 +59,27 @@ class Replay:
     def play(self, job: StreamingJob, slices: int | None = None) -> None:
         """Hand the remaining slices, or that many of them, to a running job. Then stop the job."""
         with job:
+            remaining = self._waiting.numbers("slice")
+            if not remaining:
+                # A job that was stopped just before its final flush makes it only when more input arrives.
+                again = self._inbox / f"closing={len(self._inbox.numbers('closing'))}"
+                again.commit(lambda draft: self._closing.write.parquet(draft.path))
             job.catch_up()
-            for number in self._waiting.numbers("slice")[:slices]:
+            for number in remaining[:slices]:
                 (self._waiting / f"slice={number}").move_to(self._inbox / f"slice={number}")
                 job.catch_up()
 
-    def _cuts(self, placed: DataFrame, slices: int | None) -> list[float]:
+    def _write_slices(self, placed: DataFrame, slices: int | None, folder: Folder) -> None:
         if slices is None:
-            capacity = _ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
+            capacity = _ROWS_PER_CORE * folder.spark.sparkContext.defaultParallelism
             slices = max(2, math.ceil(placed.count() / capacity))
         shares = [part / slices for part in range(1, slices)]
-        return sorted(set(placed.approxQuantile("place", shares, 0.1 / slices))) if shares else []
+        cuts = sorted(set(placed.approxQuantile("place", shares, 0.1 / slices))) if shares else []
+        passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col("place") > cut)
+        sliced = placed.withColumn("slice", F.size(passed)).drop("place")
+        closing = self._closing.withColumn("slice", F.lit(len(cuts)))
+        _unite(sliced, closing).write.partitionBy("slice").parquet(folder.path)
+
+
+def _unite(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)

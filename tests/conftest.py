@@ -40,11 +40,3 @@ def rough_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("rough")
     write_rough_network(folder)
     return str(folder)
-
-
-@pytest.fixture
-def without_coalescing(spark):
-    """Keep small shuffles spread over all their partitions, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

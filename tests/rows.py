@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -19,6 +20,15 @@ START_S = 1_704_067_200
 HIGH = 6000.0
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: bool | str) -> Iterator[None]:
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def at(second: float) -> datetime:
     return datetime.fromtimestamp(START_S + second, timezone.utc)
 

@@ -7,7 +7,7 @@ from plumeline.sinks.feeds import publish, to_kafka_records
 from plumeline.sources.feeds import Feed, from_kafka_records, kafka_options
 from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.loaders import read_message_archive, start_archiver
-from tests.rows import at, values
+from tests.rows import at, configured, values
 
 
 @pytest.mark.parametrize(
@@ -56,10 +56,11 @@ def test_records_for_kafka_are_keyed_ordered_and_identified(spark):
     assert json.loads(records[0].headers[0].value) == {"station_id": 1, "id": 1}
 
 
-def test_a_text_feed_delivers_each_entry_once_and_in_order(spark, tmp_path, without_coalescing):
+def test_a_text_feed_delivers_each_entry_once_and_in_order(spark, tmp_path):
     feed, archive = Feed(str(tmp_path / "feed"), "text"), str(tmp_path / "archive")
-    for _ in range(2):
-        publish(numbered_messages(spark), feed, "first", ["id"])
+    with configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        for _ in range(2):
+            publish(numbered_messages(spark), feed, "first", ["id"])
     assert len(list(tmp_path.glob("feed/*/part-*"))) > 1
     options = RunOptions(str(tmp_path / "checkpoint"), available_now=True)
     start_archiver(spark, {"numbers": feed}, archive, options).wait()

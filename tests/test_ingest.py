@@ -9,7 +9,7 @@ from plumeline.functions.text import plain_decimal
 from plumeline.operators import ingest, messages
 from plumeline.queries.averages import average_sink, sliding_average
 from tests.compare import assert_same_rows
-from tests.rows import START_S, lines, values
+from tests.rows import START_S, configured, lines, values
 
 
 def line(station="1", group="2", time=str(START_S), value="1800.5", place="34.8,-118.2", rest=("3,4",)):
@@ -38,9 +38,8 @@ ACCEPTED = [
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def any_cast_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with configured(spark, "spark.sql.ansi.enabled", request.param):
+        yield
 
 
 @pytest.mark.usefixtures("any_cast_mode")

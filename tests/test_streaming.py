@@ -14,7 +14,7 @@ from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.replay import Replay
 from plumeline.streaming.steps import Step
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import methane, temperature, values
+from tests.rows import configured, methane, temperature, values
 
 RESULTS = {
     "calibrated": live.STREAM_CALIBRATE_SQL,
@@ -125,6 +125,17 @@ def test_copies_are_dropped_across_a_restart_and_then_forgotten(spark, tmp_path)
     assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal <= only_the_last_heartbeat
 
 
+def test_a_replay_that_stopped_just_before_its_flush_makes_it_when_resumed(spark, tmp_path):
+    replay = Replay(Folder(spark, str(tmp_path)), {"methane": methane(spark, [(0, 0, 5)])}, F.col("seq"), slices=1)
+    originals = sensors.without_redeliveries(replay.stream("methane"), heartbeats=replay.heartbeats())
+    released = []
+    for flushes_without_input in (False, True):
+        with configured(spark, "spark.sql.streaming.noDataMicroBatches.enabled", flushes_without_input):
+            replay.play(to_table(originals, tmp_path))
+        released.append(spark.read.schema(originals.schema).parquet(str(tmp_path / "output")).count())
+    assert released == [0, 1]
+
+
 def test_a_silence_is_reported_without_waiting_for_the_station(spark, tmp_path):
     batches = [(0, 0, 5), (1, 11, 5), (2, 0, 5), (2, 75, 5)], [(1, 71, 5), (0, 80, None), (2, 100, 5), (2, 131, 5)]
     table = in_batches(lambda rows: methane(spark, rows), *batches)
