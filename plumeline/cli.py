@@ -31,7 +31,8 @@ Arguments = argparse.Namespace
 def _monitor(spark: SparkSession, args: Arguments) -> StreamingJob:
     """Detect leaks and faults on the live sensor feeds, and keep rolling averages."""
     outputs, options, rules = (_settings(kind, args) for kind in (Outputs, RunOptions, Rules))
-    return start_monitor(spark, args.methane, args.temperature, outputs, options, rules, args.idle_s)
+    limits = {"idle_s": args.idle_s, "max_lead_s": args.max_lead_s}
+    return start_monitor(spark, args.methane, args.temperature, outputs, options, rules, **limits)
 
 
 def _monitor_backlog(spark: SparkSession, args: Arguments) -> None:
@@ -101,7 +102,10 @@ def _add_rules(parser: argparse.ArgumentParser) -> None:
     for rule in fields(Rules):
         meaning = f"{rule.metadata['meaning']} (default: {rule.default})"
         flag = f"--{rule.name.replace('_', '-')}"
-        group.add_argument(flag, type=type(rule.default), default=rule.default, metavar="N", help=meaning)
+        if isinstance(rule.default, bool):
+            group.add_argument(flag, action="store_true", help=meaning)
+        else:
+            group.add_argument(flag, type=type(rule.default), default=rule.default, metavar="N", help=meaning)
 
 
 def _add_run_options(parser: argparse.ArgumentParser) -> None:
@@ -146,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     sensors = ["methane", "temperature"]
     monitor = command("monitor", _monitor, _add_outputs, _add_run_options, _add_rules, feeds=sensors)
     monitor.add_argument("--idle-s", type=int, metavar="N", help="wait at most this long for an idle feed")
+    monitor.add_argument("--max-lead-s", type=int, metavar="N", help="reject lines dated this long after arrival")
     command("monitor-backlog", _monitor_backlog, _add_outputs, _add_rules, data=data, checkpoint=_CHECKPOINT)
     status = command("load-status", _load_status, _add_run_options, _add_database, feeds=["feed"], table="status table")
     status.add_argument("--markers", metavar="PATH", help="also publish the map's markers here, as JSON")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import MINUTE_S, period_of, seconds_between
 from plumeline.functions.numbers import is_finite
 from plumeline.operators.ordered import earlier_rows, with_earlier_max
+from plumeline.operators.redeliveries import drop_redeliveries
 from plumeline.rules import DEFAULT_RULES, Rules
 
 # Arrival times have microseconds, so a block of this length holds at most ten million different ones.
@@ -77,6 +78,8 @@ def calibrate_minutes(methane: DataFrame, minutes: DataFrame, rules: Rules, *kep
 
     The number of changes up to a reading's second is the place of its temperature in `steps`.
     """
+    if rules.drop_redeliveries:
+        methane = drop_redeliveries(methane).drop("copies")
     step = F.get("steps", F.bit_count(F.col("changes").bitwiseAND(2 * _bit_of_second() - 1)))
     return (
         _finite_by_minute(methane, "concentration")

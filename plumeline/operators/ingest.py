@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.functions.clock import seconds_between
 from plumeline.functions.text import split_fields, split_lines, to_integer, to_number, to_timestamp
-from plumeline.schemas import METHANE, TEMPERATURE
-
-KINDS = ("methane", "temperature")
+from plumeline.schemas import KINDS, MEASUREMENTS, TABLES
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -32,13 +31,12 @@ def parse_lines(lines: DataFrame, kind: Column, *, padded_ids: bool = False) ->
     A location that is not two numbers leaves the position null and the line valid.
     """
     fields, place, is_methane = F.col("fields"), F.col("place"), kind == "methane"
-    station, group = (F.trim(fields[index]) if padded_ids else fields[index] for index in (0, 1))
-    is_complete = F.size(fields) >= F.when(is_methane, 6).otherwise(5)
+    station, group = (F.trim(F.get(fields, index)) if padded_ids else F.get(fields, index) for index in (0, 1))
     split = with_computed(lines, fields=split_fields("line", "\t"))
     typed = with_computed(
         split.withColumn("place", F.split(F.get(fields, 4), ",")),
-        station_id=F.when(is_complete, to_integer(station)),
-        group_id=F.when(is_complete, to_integer(group)),
+        station_id=to_integer(station),
+        group_id=to_integer(group),
         event_ts=to_timestamp(F.get(fields, 2)),
         measurement=to_number(F.get(fields, 3)),
         latitude=F.when(F.size(place) == 2, to_number(F.get(place, 0))),
@@ -46,7 +44,7 @@ def parse_lines(lines: DataFrame, kind: Column, *, padded_ids: bool = False) ->
     )
     reason = (
         F.when(fields.isNull() | (fields == F.array(F.lit(""))), "empty")
-        .when(~is_complete, "field_count")
+        .when(F.size(fields) < F.when(is_methane, 6).otherwise(5), "field_count")
         .when(F.col("station_id").isNull(), "station_id")
         .when(F.col("group_id").isNull(), "group_id")
         .when(F.col("event_ts").isNull(), "time")
@@ -72,16 +70,26 @@ def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
+def reject_premature(parsed: DataFrame, max_lead_s: int) -> DataFrame:
+    """Also reject the lines dated more than `max_lead_s` after their arrival, with the reason `future`."""
+    is_premature = seconds_between("received_at", "event_ts") > max_lead_s
+    return parsed.withColumn("reason", F.coalesce("reason", F.when(is_premature, "future")))
+
+
+def valid_readings(parsed: DataFrame, kind: str) -> DataFrame:
+    """The accepted lines among parsed ones of one `kind`, in the columns of that kind's archive."""
+    valid = parsed.where(is_valid()).withColumnRenamed("measurement", MEASUREMENTS[kind])
+    return valid.select(*TABLES[f"{kind}_readings"].names)
+
+
 def ingest_methane(lines: DataFrame) -> DataFrame:
     """The valid lines of a methane feed as readings. Works on tables and on streams."""
-    valid = parse_lines(lines, F.lit("methane")).where(is_valid())
-    return valid.withColumnRenamed("measurement", "concentration").select(*METHANE.names)
+    return valid_readings(parse_lines(lines, F.lit("methane")), "methane")
 
 
 def ingest_temperature(lines: DataFrame) -> DataFrame:
     """The valid lines of a temperature feed as readings. Works on tables and on streams."""
-    valid = parse_lines(lines, F.lit("temperature")).where(is_valid())
-    return valid.withColumnRenamed("measurement", "temperature").select(*TEMPERATURE.names)
+    return valid_readings(parse_lines(lines, F.lit("temperature")), "temperature")
 
 
 def parse_feeds(methane_lines: DataFrame, temperature_lines: DataFrame) -> DataFrame:
@@ -92,10 +100,9 @@ def parse_feeds(methane_lines: DataFrame, temperature_lines: DataFrame) -> DataF
     return parse_lines(lines, F.col("feed"))
 
 
-def rejected_lines(methane_lines: DataFrame, temperature_lines: DataFrame) -> DataFrame:
-    """Every line that ingestion leaves out, unchanged, with the first reason that applies."""
-    rejected = parse_feeds(methane_lines, temperature_lines).where(~is_valid())
-    return rejected.select("feed", "seq", "line", "reason")
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that `parse_feeds` rejects, unchanged, each with the first reason that applies."""
+    return parsed.where(~is_valid()).select("feed", "seq", "line", "reason")
 
 
 def parse_files(files: DataFrame) -> DataFrame:

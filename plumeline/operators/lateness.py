@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import seconds_between
 from plumeline.operators.ordered import BY_ARRIVAL, seq_block, with_earlier_max
 from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.schemas import MEASUREMENTS
 
 # With this many blocks of `seq` to a section, 64 bits make for at most as many sections.
 _BLOCKS_PER_SECTION = 1 << 20
@@ -20,9 +21,8 @@ _BLOCKS_PER_SECTION = 1 << 20
 
 def as_feed(readings: DataFrame, feed: str) -> DataFrame:
     """Methane or temperature readings in the columns that both share, with their `feed` and `measurement`."""
-    measurement = F.col("concentration" if feed == "methane" else "temperature")
     shared = ["seq", "station_id", "group_id", "event_ts", "latitude", "longitude"]
-    return readings.select(F.lit(feed).alias("feed"), *shared, measurement.alias("measurement"))
+    return readings.select(F.lit(feed).alias("feed"), *shared, F.col(MEASUREMENTS[feed]).alias("measurement"))
 
 
 def both_feeds(methane: DataFrame, temperature: DataFrame) -> DataFrame:

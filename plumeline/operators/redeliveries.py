@@ -1,7 +1,7 @@
 """Readings that a feed delivers more than once.
 
 Messages carry no id of their own, so a copy is told by its station, second and value. Detection keeps copies
-unless they are dropped first, because a fast sensor can also measure the same value twice in a second.
+unless its rules say otherwise, because a fast sensor can also measure the same value twice in a second.
 """
 
 from __future__ import annotations

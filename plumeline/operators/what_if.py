@@ -64,7 +64,7 @@ def redelivery_impact(methane: DataFrame, temperature: DataFrame, rules: Rules =
 
     Copies share their station, second and value, so they calibrate alike and can be dropped afterwards.
     """
-    relevant = readings_near_leaks(methane, temperature, rules)
+    relevant = readings_near_leaks(methane, temperature, replace(rules, drop_redeliveries=False))
     readings = materialize(relevant.select(*_IDENTITY, "concentration", "calibrated"))
     as_sent = leaks.leak_warnings(readings, rules).withColumn("deduped", F.lit(False))
     originals = leaks.leak_warnings(drop_redeliveries(readings).drop("copies"), rules)

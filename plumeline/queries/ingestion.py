@@ -75,7 +75,7 @@ FROM ({PARSED_LINES_SQL}) WHERE feed = 'temperature' AND reason IS NULL
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sensor lines that cannot be ingested to a quarantine table, each with its reason."""
     table = SnapshotTable(spark, scratch_folder(spark, "quarantine").path)
-    return table.replace(ingest.rejected_lines(*read_sensor_lines(spark, data_dir)))
+    return table.replace(ingest.rejected_lines(ingest.parse_feeds(*read_sensor_lines(spark, data_dir))))
 
 
 QUARANTINE_MALFORMED_SQL = f"SELECT feed, seq, line, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL"

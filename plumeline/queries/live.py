@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.numbers import is_finite
 from plumeline.operators.averages import AVERAGE_COLUMNS
-from plumeline.operators.ingest import KINDS
 from plumeline.queries.averages import SLIDING_AVERAGE_SQL
 from plumeline.queries.calibration import CALIBRATE_SQL
 from plumeline.queries.delivery import DELAYS_SQL, DROP_REDELIVERIES_SQL
@@ -22,6 +21,7 @@ from plumeline.queries.leaks import (
     LEAK_WARNINGS_SQL,
 )
 from plumeline.rules import DEFAULT_RULES
+from plumeline.schemas import KINDS
 from plumeline.scratch import scratch_folder, temporary_folder
 from plumeline.sinks.tables import LogTable
 from plumeline.sources.tables import read_table

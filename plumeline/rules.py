@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, fields
 
 
-def _setting(default: float, meaning: str):
+def _setting(default: float | bool, meaning: str):
     return field(default=default, metadata={"meaning": meaning})
 
 
@@ -28,6 +28,7 @@ class Rules:
     stale_temperature_s: int = _setting(60, "an older temperature counts as stale")
     slot_s: int = _setting(20, "length of the slots in which collocated sensors are compared")
     agreement_tolerance: float = _setting(0.25, "share by which a reading may differ from its peers")
+    drop_redeliveries: bool = _setting(False, "remove resent copies of a reading before it is calibrated")
 
     def __post_init__(self) -> None:
         for setting in fields(self):

@@ -71,6 +71,10 @@ TABLES = {
     "inspections": INSPECTIONS,
 }
 
+# The two kinds of reading, and the column that holds the measurement of each.
+MEASUREMENTS = {"methane": "concentration", "temperature": "temperature"}
+KINDS = tuple(MEASUREMENTS)
+
 # The columns by which warnings, alerts and faults report a calibrated reading.
 READING_COLUMNS = ("seq", "station_id", "group_id", "event_ts", "calibrated", "latitude", "longitude")
 CALIBRATED_COLUMNS = (*READING_COLUMNS, "concentration", "nearest_sensors")

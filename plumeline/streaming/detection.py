@@ -15,12 +15,13 @@ from plumeline.operators import averages, faults, incidents, leaks, peers, statu
 from plumeline.operators.calibration import calibrate
 from plumeline.operators.ordered import last_rows
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.schemas import READING_COLUMNS
+from plumeline.schemas import MEASUREMENTS, READING_COLUMNS
 from plumeline.streaming.event_time import END_OF_INPUT_S, complete_seconds, last_complete_second
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.steps import Step, consume, run_in_steps
 
 _STAGE = "detection"
+# The last complete second while Spark's watermark is still at its starting point.
 _BEFORE_ANY_S = -1
 
 
@@ -41,10 +42,8 @@ class Detection:
     @cached_property
     def calibrated(self) -> DataFrame:
         """Calibrated readings. Carries each station's last temperature."""
-        temperature = self._step.carry(
-            "temperature", self._feed("temperature", "temperature"), partial(last_rows, key="station_id")
-        )
-        readings = calibrate(self._feed("methane", "concentration"), temperature, self._rules)
+        temperature = self._step.carry("temperature", self._feed("temperature"), partial(last_rows, key="station_id"))
+        readings = calibrate(self._feed("methane"), temperature, self._rules)
         return self._step.cached(readings.select(*READING_COLUMNS))
 
     @cached_property
@@ -131,8 +130,8 @@ class Detection:
         keep = partial(last_rows, key="station_id", count=self._rules.fault_count - 1)
         return faults.sensor_faults(self._step.carry(table, self._step.cached(suspects), keep), self._rules)
 
-    def _feed(self, feed: str, measurement: str) -> DataFrame:
-        return self._readings.where(F.col("feed") == feed).withColumnRenamed("measurement", measurement)
+    def _feed(self, feed: str) -> DataFrame:
+        return self._readings.where(F.col("feed") == feed).withColumnRenamed("measurement", MEASUREMENTS[feed])
 
     def _completes_now(self, second: Column) -> Column:
         return (second > self._earlier_until_s) & (second <= self._until_s)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
 from plumeline.operators.history import history_rows
-from plumeline.operators.ingest import ingest_methane, ingest_temperature, rejected_lines, stated_second
+from plumeline.operators.ingest import parse_feeds, reject_premature, rejected_lines, stated_second, valid_readings
 from plumeline.operators.status import event_kind, latest_status, upsert_status
 from plumeline.plans.exports import publish_averages, publish_status
 from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.schemas import KINDS
 from plumeline.sinks.tables import LogTable
 from plumeline.sources.feeds import Feed, subscribe
 from plumeline.streaming.detection import Detection, start_detection
@@ -46,15 +47,20 @@ def start_monitor(
     outputs: Outputs,
     options: RunOptions,
     rules: Rules = DEFAULT_RULES,
+    *,
     idle_s: int | None = None,
+    max_lead_s: int | None = None,
 ) -> StreamingJob:
     """Start all stages on two live feeds.
 
     Results wait for the slower feed. With `idle_s` they wait at most that long by the clock, and readings
-    that are older still when they are read count as late.
+    that are older still when they are read count as late. A sensor whose clock runs ahead makes all others
+    late; with `max_lead_s`, lines dated that much after their arrival are quarantined instead.
     """
-    lines = [subscribe(spark, feed, options.checkpoint) for feed in (methane, temperature)]
-    return _start(*lines, outputs, options, rules, None if idle_s is None else wall_clock(spark, idle_s))
+    parsed = parse_feeds(*(subscribe(spark, feed, options.checkpoint) for feed in (methane, temperature)))
+    if max_lead_s is not None:
+        parsed = reject_premature(parsed, max_lead_s)
+    return _start(parsed, outputs, options, rules, None if idle_s is None else wall_clock(spark, idle_s))
 
 
 def monitor_backlog(
@@ -68,21 +74,16 @@ def monitor_backlog(
     tables = {"methane": methane_lines, "temperature": temperature_lines}
     order = F.coalesce(stated_second(), F.unix_seconds("received_at"))
     replay = Replay(Folder(methane_lines.sparkSession, checkpoint) / "backlog", tables, order)
-    lines = [replay.stream(name) for name in tables]
-    replay.play(_start(*lines, outputs, RunOptions(checkpoint), rules, replay.heartbeats()))
+    parsed = parse_feeds(*map(replay.stream, tables))
+    replay.play(_start(parsed, outputs, RunOptions(checkpoint), rules, replay.heartbeats()))
 
 
 def _start(
-    methane_lines: DataFrame,
-    temperature_lines: DataFrame,
-    outputs: Outputs,
-    options: RunOptions,
-    rules: Rules,
-    heartbeats: DataFrame | None,
+    parsed: DataFrame, outputs: Outputs, options: RunOptions, rules: Rules, heartbeats: DataFrame | None
 ) -> StreamingJob:
-    readings = ingest_methane(methane_lines), ingest_temperature(temperature_lines)
-    quarantine = options.writer(rejected_lines(methane_lines, temperature_lines), "quarantine")
-    deliver = _Delivery(methane_lines.sparkSession, outputs)
+    readings = [valid_readings(parsed.where(F.col("feed") == kind), kind) for kind in KINDS]
+    quarantine = options.writer(rejected_lines(parsed), "quarantine")
+    deliver = _Delivery(parsed.sparkSession, outputs)
     job = StreamingJob(quarantine.format("parquet").start(outputs.quarantine))
     try:
         job.queries += start_detection(*readings, deliver, options, rules, heartbeats).queries

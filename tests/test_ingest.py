@@ -45,7 +45,7 @@ def any_cast_mode(spark, request):
 @pytest.mark.usefixtures("any_cast_mode")
 def test_every_line_is_either_ingested_or_rejected_with_its_first_fault(spark):
     feed = lines(spark, [text for text, _ in REJECTED + ACCEPTED])
-    rejected = values(ingest.rejected_lines(feed, lines(spark, [])), "seq", "line", "reason")
+    rejected = values(ingest.rejected_lines(ingest.parse_feeds(feed, lines(spark, []))), "seq", "line", "reason")
     assert [row[1:] for row in rejected] == REJECTED
     typed = values(ingest.ingest_methane(feed), "seq", "station_id", "concentration", "latitude", "nearest_sensors")
     assert [row[1:] for row in typed] == [fields for _, fields in ACCEPTED]

@@ -66,6 +66,17 @@ def test_an_idle_temperature_feed_does_not_hold_up_an_alert(spark, tmp_path):
     assert values(table.read(), "station_id", "alert_status") == [(1, 1)]
 
 
+def test_a_clock_that_runs_ahead_and_resent_lines_can_be_kept_out(spark, tmp_path):
+    methane, temperature, journal = tmp_path / "methane", tmp_path / "temperature", tmp_path / "journal"
+    resent = [sensor_line(station, 0, 6000) for station in (0, 0, 1, 1)]
+    send(methane, 0, *resent, sensor_line(8, 15, 1800), sensor_line(9, 9999, 1800))
+    send(temperature, 0, sensor_line(8, 15, 20), sensor_line(9, 9999, 20))
+    paths = {"methane": methane, "temperature": temperature, "quarantine": tmp_path / "quarantine", "journal": journal}
+    run("monitor", tmp_path, "--max-lead-s", "60", "--drop-redeliveries", **paths)
+    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == ["future", "future"]
+    assert values(LogTable(spark, str(journal)).read(), "kind", "ts") == [("average", 5), ("average", 5)]
+
+
 def test_an_older_or_repeated_message_never_overwrites_a_newer_status(spark, tmp_path):
     feed, table = tmp_path / "feed", tmp_path / "table"
     send(feed, 10, "1,0,-5,0,,,0,0,1", None)
