@@ -28,7 +28,7 @@ class Step:
     """The work of one micro-batch. Whatever is asked of it starts at once, while the rest is being planned.
 
     `name` is the same when the step is repeated, so that sinks can recognise it. `values` holds numbers that
-    are carried along like the tables. Setting `is_last` says that no input follows, and nothing need be kept.
+    are carried along like the tables. Setting `is_last` says that no input follows, and no table need be kept.
     """
 
     def __init__(self, carried: Folder, batch_id: int, background: Background):
@@ -80,7 +80,7 @@ class Step:
     def commit(self) -> OwnFolder | None:
         """Make what was handed on the start of the next step. Returns its folder, if one had to be made."""
         has_news = self._draft.exists() or self.values != self._values_before
-        if self.is_last or not has_news or self._after.exists():
+        if not has_news or self._after.exists():
             return None
         self._draft.write_text(_VALUES_FILE, json.dumps(self.values))
         return self._draft.commit_as(self._after)

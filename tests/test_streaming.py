@@ -47,11 +47,13 @@ def stop_before_commit(monkeypatch):
 
 
 def play_with_stops(replay, start):
+    """Stop cleanly, fail in the middle of a batch, run to the end, and start once more after the end."""
     replay.play(start(), slices=1)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         stop_before_commit(patch)
         replay.play(start(), slices=1)
     replay.play(start())
+    replay.play(start())
 
 
 def test_detection_survives_disorder_stops_and_a_repeated_batch(spark, rough_dir, tmp_path):
