@@ -53,19 +53,21 @@ def _clip_in_tasks(values: DataFrame, limit: float) -> DataFrame:
 
 def _clip_by_aggregates(values: DataFrame, limit: float) -> DataFrame:
     value, count, mean = F.col("value"), F.col("count"), F.col("background")
+    location = {
+        "kept": F.sum(count),
+        "low": F.min(value),
+        "high": F.max(value),
+        "background": F.when(F.count("*") == 1, F.min(value)).otherwise(F.sum(value * count) / F.sum(count)),
+    }
+    spread = F.sqrt(F.sum(F.pow(value - mean, 2) * count) / F.sum(count))
     loop = Iteration()
     kept = values
     while True:
-        means = kept.groupBy("station_id").agg(
-            F.sum(count).alias("kept"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.when(F.count("*") == 1, F.min(value)).otherwise(F.sum(value * count) / F.sum(count)).alias("background"),
-        )
+        means = kept.groupBy("station_id").agg(*(figure.alias(name) for name, figure in location.items()))
         summary = loop.advance(
             join_aggregate(kept, means, "station_id")
-            .groupBy(*means.columns)
-            .agg(F.sqrt(F.sum(F.pow(value - mean, 2) * count) / F.sum(count)).alias("spread"))
+            .groupBy("station_id")
+            .agg(*(F.max(name).alias(name) for name in location), spread.alias("spread"))
         )
         reach = limit * F.col("spread")
         if summary.where(F.greatest(F.col("high") - mean, mean - F.col("low")) > reach).isEmpty():

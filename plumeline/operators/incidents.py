@@ -40,9 +40,8 @@ def link_spans(spans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def incidents_of(linked: DataFrame) -> DataFrame:
     """One row per incident in the result of `link_spans`."""
-    return (
-        linked.groupBy("group_id", F.col("since").alias("started_at"), F.col("until").alias("ended_at"))
-        .agg(F.sum("alerts").alias("alerts"), F.count("*").alias("stations"), F.max("peak").alias("peak"))
+    return linked.groupBy("group_id", F.col("since").alias("started_at"), F.col("until").alias("ended_at")).agg(
+        F.sum("alerts").alias("alerts"), F.count("*").alias("stations"), F.max("peak").alias("peak")
     )
 
 

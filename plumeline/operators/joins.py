@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,4 +14,5 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str
     Adaptive execution splits a skewed join only if both of its sides come straight from a shuffle. Left alone,
     the join would reuse the aggregate's partitioning, and one task would get all rows of the hot key.
     """
-    return rows.join(aggregate.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(aggregate.repartition(F.xxhash64(*keys)), keys, how)

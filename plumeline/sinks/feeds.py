@@ -15,6 +15,8 @@ from plumeline.sources.feeds import LINES_PER_TEXT_FILE, Feed
 def publish(messages: DataFrame, feed: Feed, entry: str, order: Sequence[str]) -> None:
     """Publish the `message` of each row, so that a subscriber gets each station's messages in `order`.
 
+    `messages` is read twice for a text feed, once to find the bounds of the sort, so store or cache it first.
+
     A text feed takes an `entry` once, however often it is offered. Kafka has no such guarantee: a batch that
     is cut short is sent again, and every record carries a header by which consumers can tell the repeat.
     """

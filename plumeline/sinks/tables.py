@@ -21,8 +21,13 @@ _SCHEMA_FILE = "_schema.json"
 
 
 def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows so that a task writes to few partitions, while even a single partition keeps all cores busy."""
-    lane = F.pmod(F.hash(*rows.columns), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
+    """Arrange rows so that a task writes to few partitions, while even a single partition keeps all cores busy.
+
+    Doubles play no part in this. A sum can differ in its last digit when a lost task is run again, and its row
+    must still go to the same place.
+    """
+    exact = [name for name, kind in rows.dtypes if kind != "double"]
+    lane = F.pmod(F.hash(*exact), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
     return rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
 
 

@@ -15,7 +15,7 @@ from plumeline.streaming.event_time import with_watermark
 def without_redeliveries(
     methane: DataFrame, rules: Rules = DEFAULT_RULES, heartbeats: DataFrame | None = None
 ) -> DataFrame:
-    """Pass on the first copy of each finite reading, and forget the reading, once the watermark passes it.
+    """Once the watermark passes a finite reading, pass on its first copy and forget the reading.
 
     Unlike `dropDuplicates`, an aggregate thins out a storm of copies before the shuffle, and it picks the
     same copy in every run.

@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what that SQL states."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,11 +26,24 @@ ON_SAMPLES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def rough_results(request, spark, rough_dir):
+    """The coming results of the selected queries. On tables this small they mostly wait, so they run side by side."""
+
+    def run(name):
+        return QUERIES[name](spark, rough_dir).toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "rough_results" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_a_rough_network(spark, rough_dir, name):
+def test_on_a_rough_network(rough_results, rough_dir, name):
     expected = run_sql(STATED[name], rough_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, rough_dir), expected)
+    assert_same_rows(rough_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ON_SAMPLES)

@@ -1,10 +1,14 @@
 """The shapes of plan that keep the operators parallel on large and lopsided data."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
+from plumeline.operators.joins import join_aggregate
 from plumeline.queries import catalog
+from tests.rows import configured
 
 QUERIES = catalog()
 ORDER_DEPENDENT = [
@@ -55,6 +59,21 @@ def test_calibration_joins_by_hash_and_broadcasts_nothing(spark, rough_dir):
     assert re.findall(r"\w+Join", plan) == ["ShuffledHashJoin"]
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
+    rows = spark.range(60_000, numPartitions=6).withColumn("key", F.greatest("id", F.lit(59_000)))
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    with ExitStack() as settings:
+        for setting, value in small_limits.items():
+            settings.enter_context(configured(spark, setting, value))
+        joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
+        assert joined.toArrow().num_rows == 60_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scans_read_only_finite_rows_of_the_needed_columns(spark, rough_dir):
     plan = execution(spark, rough_dir, "leak_alerts").sparkPlan()
     scans = [node for node in nodes(plan) if "Scan" in node.nodeName()]
