@@ -15,12 +15,15 @@ SAME_READING = ["station_id", "event_ts", "concentration"]
 def drop_redeliveries(methane: DataFrame) -> DataFrame:
     """The first copy of each reading, and the number of `copies` that it stands for.
 
-    This is an aggregate rather than a ranking, so that a storm of copies shrinks before the shuffle.
+    This is an aggregate rather than a ranking, so that a storm of copies shrinks before the shuffle. Input that
+    has `copies` already is counted by them, so results can be merged and thinned again.
     """
-    others = [column for column in methane.columns if column not in SAME_READING]
+    columns = [column for column in methane.columns if column != "copies"]
+    others = [column for column in columns if column not in SAME_READING]
+    copies = F.sum("copies") if "copies" in methane.columns else F.count("*")
     return (
         methane.groupBy(*SAME_READING)
-        .agg(F.min_by(F.struct(*others), "seq").alias("first"), F.count("*").alias("copies"))
+        .agg(F.min_by(F.struct(*others), "seq").alias("first"), copies.alias("copies"))
         .select("*", "first.*")
-        .select(*methane.columns, "copies")
+        .select(*columns, "copies")
     )

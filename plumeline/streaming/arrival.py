@@ -71,7 +71,7 @@ def _with_running_ordinal(step: Step, released: DataFrame) -> DataFrame:
 
 def _track_progress(step: Step, batch: DataFrame) -> DataFrame:
     """`with_progress` across micro-batches. The step's values are the highest epoch second of each feed."""
-    rows = step.cached(batch)
+    rows = step.cached_input(batch)
     progress = F.col("progress")
     for feed, highest_s in step.values.items():
         progress = F.greatest(progress, F.when(F.col("feed") == feed, F.timestamp_seconds(F.lit(highest_s))))

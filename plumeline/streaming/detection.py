@@ -154,7 +154,7 @@ def start_detection(
             consume(batch)
         else:
             step.is_last = until_s >= END_OF_INPUT_S
-            deliver(step, Detection(step, step.cached(batch), until_s, rules))
+            deliver(step, Detection(step, step.cached_input(batch), until_s, rules))
 
     seconds = complete_seconds(methane, temperature, rules, heartbeats)
     return StreamingJob(run_in_steps(seconds, plan, options, _STAGE))

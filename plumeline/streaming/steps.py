@@ -12,6 +12,7 @@ import json
 import uuid
 from collections import deque
 from collections.abc import Callable
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ class Step:
         self.name = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
         self.is_last = False
         self._background = background
+        self._input: Future | None = None
         self._cached: list[DataFrame] = []
 
         earlier = [number for number in carried.numbers("batch") if number < batch_id]
@@ -46,6 +48,12 @@ class Step:
         self._values_before = json.loads(self._before.read_text(_VALUES_FILE)) if self._before else {}
         self.values: dict[str, int] = dict(self._values_before)
 
+    def cached_input(self, batch: DataFrame) -> DataFrame:
+        """Like `cached`, but all other work waits for it: two jobs must not update the stream's state at once."""
+        self._cached.append(batch.persist())
+        self._input = self._background.start(partial(consume, batch))
+        return batch
+
     def cached(self, rows: DataFrame) -> DataFrame:
         """Compute `rows`, and keep them in memory until the step ends."""
         self._cached.append(rows.persist())
@@ -75,7 +83,13 @@ class Step:
 
     def output(self, write: Callable[..., object], *arguments: object) -> None:
         """Call `write` in the background. It is called again if the step is repeated, and must allow for that."""
-        self._background.start(partial(write, *arguments))
+
+        def write_once_input_is_read() -> None:
+            if self._input:
+                self._input.result()
+            write(*arguments)
+
+        self._background.start(write_once_input_is_read)
 
     def commit(self) -> OwnFolder | None:
         """Make what was handed on the start of the next step. Returns its folder, if one had to be made."""

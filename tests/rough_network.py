@@ -124,7 +124,7 @@ def _files(rng: random.Random, lines: dict[str, list[dict]]) -> list[dict]:
     for kind, messages in lines.items():
         texts = [(message["line"] or "").rstrip("\r\n") for message in messages]
         for part, ending in enumerate(("\n", "\r\n", "\n")):
-            bodies.append((kind, ending.join(["﻿header", *texts[part::3]]) + ending * part))
+            bodies.append((kind, ending.join(["\ufeffheader", *texts[part::3]]) + ending * part))
     ids = rng.sample([-(2**63), 2**63 - 1, *range(-4, 5)], len(bodies) + 1)
     return [
         {"file_id": file_id, "file_name": f"{kind}_{file_id}.tsv", "kind": kind, "body": body}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import EARTH_RADIUS_M
-from plumeline.models import fault_classifier, forecast, leak_sources
+from plumeline.models import fault_classifier, forecast, leak_sources, sensor_fits
 from plumeline.models.background import clipped_background
 from plumeline.operators import incidents, leaks
 from plumeline.operators.calibration import calibrate
@@ -70,6 +70,31 @@ def test_clipping_by_aggregates_agrees_with_clipping_in_a_task(spark):
     assert_same_rows(clipped_background(readings, values_per_task=1), in_tasks)
 
 
+def test_the_temperature_response_is_recovered_and_needs_varying_temperatures(spark):
+    degrees = [(station, 10 * step, 20 + step * (station == 0)) for station in (0, 2) for step in range(12)]
+    readings = methane(spark, [(station, second, 1700 - 3 * value) for station, second, value in degrees])
+    fits = sensor_fits.temperature_response(calibrate(readings, temperature(spark, degrees)))
+    assert values(fits, *fits.columns) == [pytest.approx((0, 12, -3, 1700, 1)), (2, 12, None, None, None)]
+
+
+def test_a_sensors_own_gain_and_coefficient_are_recovered_from_its_peer(spark):
+    rng = random.Random(4)
+    samples = [(20 * slot, rng.uniform(1500, 1900), rng.uniform(0, 40)) for slot in range(15)]
+    own = [(0, second, raw) for second, raw, _ in samples]
+    peer = [(1, second, 1.1 * raw + 3 * degrees) for second, raw, degrees in samples]
+    readings = calibrate(methane(spark, own + peer), temperature(spark, [(0, s, degrees) for s, _, degrees in samples]))
+    fits = sensor_fits.peer_calibration(readings)
+    assert values(fits, *fits.columns) == [pytest.approx((0, 15, 1.1, 3, 0), abs=1e-8)]
+
+
+def test_drift_is_recovered_and_needs_an_hour_of_readings(spark):
+    seconds = [0, 7, 3600, 3611, 86_400]
+    drifting = [(0, second, 2000 + 48 * second / 86_400) for second in seconds] + [(1, s, 2000) for s in seconds]
+    brief = [(station, second, 2000) for station in (2, 3) for second in (0, 3599)]
+    drifts = values(sensor_fits.sensor_drift(calibrated(spark, drifting + brief)), "station_id", "drift_per_day")
+    assert drifts == [(0, pytest.approx(48)), (1, pytest.approx(-48)), (2, None), (3, None)]
+
+
 def test_the_forecast_beats_the_last_level_on_a_day_it_has_not_seen(spark, sample_dir):
     cases = estimates.forecast_station_level(spark, sample_dir).toArrow().to_pandas()
     assert len(cases) > 1000 and np.isfinite(cases.forecast).all()

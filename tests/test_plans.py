@@ -27,7 +27,7 @@ def test_logger_files_in_a_folder_become_status_messages(spark, tmp_path):
     (source / "site").mkdir(parents=True)
     readings = [f" 00{second % 2}\t0\t{START_S + second}\t4500\t34.8,-118.2\t" for second in range(4)]
     # The broken line is made up for the test.
-    (source / "methane_1.tsv").write_text("\r\n".join(["﻿header", *readings[:3], "broken", readings[3]]))
+    (source / "methane_1.tsv").write_text("\r\n".join(["\ufeffheader", *readings[:3], "broken", readings[3]]))
     (source / "site" / "temperature_1.tsv").write_text(f"header\n0\t0\t{START_S}\t20\t\n1\t0\t{START_S}\t25\t\n")
 
     main(["monitor-files", "--source", str(source), "--output", str(output)])
