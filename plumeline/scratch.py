@@ -58,6 +58,24 @@ class Iteration:
         return state
 
 
+class Workspace:
+    """A `with` block for the intermediate tables of one job. They are removed at its end."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(temporary_folder(rows.sparkSession, "step"))
+        return _stored(rows, self._folders[-1])
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for folder in self._folders:
+            folder.remove()
+
+
 def _stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
