@@ -30,14 +30,14 @@ class QualityRules:
     """The limits that a document must meet, and the size and smoothing of the n-gram model.
 
     Text like the trusted documents scores 0 or a little more. The default threshold rejects a text whose n-grams are
-    on average more than a fifth rarer among the trusted documents than in the corpus.
+    on average more than a quarter rarer among the trusted documents than in the corpus.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    min_log_ratio: float = -0.25
+    min_log_ratio: float = -0.3
     bucket_bits: int = 17
-    pseudo_count: float = 1.0
+    pseudo_count: float = 4.0
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -83,7 +83,8 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules)
     others, target = fold(rows, add, (2, 1 << rules.bucket_bits), np.int64)
     raw = others + target
     # Scaling the corpus to the target's size smooths both alike, so a bucket that is rare in both says nothing.
-    expected = raw * (target.sum() / max(raw.sum(), 1))
+    # The occurrence that is being scored is left out, or every new phrase would count against its text.
+    expected = np.maximum(raw - 1, 0) * (target.sum() / max(raw.sum(), 1))
     return np.log((target + rules.pseudo_count) / (expected + rules.pseudo_count))
 
 
