@@ -53,7 +53,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, shard_size: int = 3
 
     Offsets are gapless from 0, and the numbers of sequences are unique but not consecutive. Repeated rows are each
     placed, a null length is 0, and a length below 0 or above `capacity` is an error. Only lengths go to the packing
-    tasks, about `shard_size` each. A shard adds about one sequence to the least number possible.
+    tasks, about `shard_size` each. On text, a shard wastes the room of about one sequence.
     """
     row = unused_name(pieces, "_row")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
@@ -88,7 +88,7 @@ def pack_shard(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarr
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
     left, n_closed, fewest, best = np.arange(len(lengths)), 0, np.inf, (sequences, offsets)
     for tolerated in _TOLERATED_GAPS:
-        bins, offsets[left] = sum_of_squares(lengths[left], capacity)
+        bins, offsets[left] = sum_of_squares(lengths[left], capacity, tolerated)
         closes = np.bincount(bins, lengths[left]) >= capacity - tolerated
         closed_first = np.argsort(np.argsort(~closes, kind="stable"))
         sequences[left] = n_closed + closed_first[bins]
@@ -98,12 +98,15 @@ def pack_shard(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarr
     return best
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Place the lengths in turn, and return the bin and offset of each. A tie goes to the tightest fit."""
+def sum_of_squares(lengths: np.ndarray, capacity: int, tolerated: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Place the lengths in turn, and return the bin and offset of each. A tie goes to the tightest fit.
+
+    A bin with a gap of at most `tolerated` counts as full.
+    """
     with_gap: list[list[int]] = [[] for _ in range(capacity)]
     # What the sum gains when a bin leaves a gap, and when one arrives at it. Empty and full bins do not count.
     leaving = np.append(np.full(capacity, _NO_SUCH_GAP), 0)
-    arriving = np.append(0, np.ones(capacity, np.int64))
+    arriving = (np.arange(capacity + 1) > tolerated).astype(np.int64)
     placed, n_bins = np.zeros((2, len(lengths)), np.int64), 0
     for index, length in enumerate(lengths.tolist()):
         if not length:
@@ -114,6 +117,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         with_gap[rest].append(chosen)
         for changed in {gap, rest} - {0, capacity}:
             count = len(with_gap[changed])
-            leaving[changed], arriving[changed] = 1 - 2 * count if count else _NO_SUCH_GAP, 1 + 2 * count
+            leaving[changed] = 1 - 2 * count if count else _NO_SUCH_GAP
+            arriving[changed] = 1 + 2 * count if changed > tolerated else 0
         placed[:, index] = chosen, capacity - gap
     return placed[0], placed[1]
