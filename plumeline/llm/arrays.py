@@ -74,6 +74,14 @@ class Ragged:
         first[self.offsets] = True
         return self.holding(ordered).where(first[:-1])
 
+    def found_in(self, sets: Ragged) -> np.ndarray:
+        """Whether each value is in the sorted sequence of `sets` that has the same index as its own."""
+        found = self.holding(np.zeros(len(self.values), bool))
+        for index in np.flatnonzero(sets.lengths):
+            own, others = self[index], sets[index]
+            found[index][:] = others.take(others.searchsorted(own), mode="clip") == own
+        return found.values
+
     def sums(self, dtype: type = np.int64) -> np.ndarray:
         """The sum of each sequence, which does not depend on its neighbors even in floating point."""
         totals = np.zeros((len(self), *self.values.shape[1:]), dtype)

@@ -35,6 +35,7 @@ _SPLITTER = pre_tokenizers.Split(Regex(PATTERN), "isolated")
 _STARTS_NO_SPACE = byte_kinds(WHITE_SPACE + b"\xc2\xe1\xe2\xe3")
 _NEVER = 1 << 32
 _MEMO_SIZE = 400_000
+_PIECE = LARGE_PIECE // 2
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -44,17 +45,24 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     no special tokens.
     """
     codec = share(docs.sparkSession, load_codec(ranks_path))
-    return annotate(docs, [valid_text()], lambda texts: [codec.value.encode(texts)], "ids binary", LARGE_PIECE)
+    return annotate(docs, [valid_text()], lambda texts: [codec.value.encode(texts)], "ids binary", _PIECE)
 
 
 def decode_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add `decoded`: the bytes that the packed `ids` stand for. Null ids are none; an unknown id is an error."""
     tokens = share(docs.sparkSession, load_codec(ranks_path).tokens)
+    return annotate(docs, [F.col("ids").cast("binary")], lambda ids: [_decoded(tokens.value, ids)], "decoded binary")
 
-    def decode(ids: pa.Array) -> Columns:
-        return [tokens.value.spell(Ragged.of_bytes(ids, np.uint32)).to_binary()]
 
-    return annotate(docs, [F.col("ids").cast("binary")], decode, "decoded binary")
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker per task rather than two."""
+    codec = share(docs.sparkSession, load_codec(ranks_path))
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        ids = codec.value.encode(texts)
+        return ids, _decoded(codec.value.tokens, ids)
+
+    return annotate(docs, [valid_text()], there_and_back, "ids binary, decoded binary", _PIECE)
 
 
 def apply_edits(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -189,6 +197,10 @@ class PrefixCodec:
         return np.concatenate((ids[:before], np.frombuffer(fresh, np.uint32), ids[after:]))
 
 
+def _decoded(tokens: Ragged, ids: pa.Array) -> pa.Array:
+    return tokens.spell(Ragged.of_bytes(ids, np.uint32)).to_binary()
+
+
 def _pre_tokens(text: str) -> list[str]:
     """The matches of the pattern. `regex` is faster, but beyond Cyrillic it knows letters that tokenizers do not."""
     if text.isascii() or max(text) < "\u0500":

@@ -8,6 +8,7 @@ fingerprint is the sorted set of a text's chunks, each as a 48-bit digest and a
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,7 @@ class Chunking:
     least: int = 16
     bits: int = 5
     most: int = 128
-    level: int = 2
+    level: int = 1
 
     def __post_init__(self) -> None:
         if not _GEAR_BITS <= self.least <= 1 << self.bits <= self.most <= _LENGTH:
@@ -55,18 +56,23 @@ def containment(rows: DataFrame, part: str, whole: str, name: str) -> DataFrame:
 
     A null fingerprint is empty. An empty one is contained only in another empty one.
     """
+    inputs = [F.col(part).cast("binary"), F.col(whole).cast("binary")]
+    return annotate(rows, inputs, lambda *both: [_contained(*both)], f"`{name}` double")
 
-    def measure(*fingerprints: pa.Array) -> Columns:
-        parts, wholes = (Ragged.of_bytes(column, np.uint64) for column in fingerprints)
-        found = np.zeros(len(parts.values), bool)
-        for row in np.flatnonzero(wholes.lengths):
-            chunks, others = parts[row], wholes[row]
-            parts.holding(found)[row][:] = others.take(others.searchsorted(chunks), mode="clip") == chunks
-        lengths = (parts.values & _LENGTH).view(np.int64)
-        shared, total = parts.holding(lengths * found).sums(), parts.holding(lengths).sums()
-        return [np.where(total > 0, shared / np.maximum(total, 1), wholes.lengths == 0)]
 
-    return annotate(rows, [F.col(part).cast("binary"), F.col(whole).cast("binary")], measure, f"`{name}` double")
+def compare_texts(rows: DataFrame, others: Sequence[str], chunking: Chunking = Chunking()) -> DataFrame:
+    """`fingerprint` and `containment` in one pass, for rows that hold a `text` and `<other>_text` for some `others`.
+
+    Adds `fingerprint`, each `<other>_fingerprint`, and as `near_<other>` how much of the first that one contains.
+    """
+
+    def compare(*texts: pa.Array) -> Columns:
+        own, *theirs = (_chunk_sets(column, chunking) for column in texts)
+        return own, *theirs, *(_contained(own, whole) for whole in theirs)
+
+    prefixes = ["", *(f"{other}_" for other in others)]
+    results = [f"`{prefix}fingerprint` binary" for prefix in prefixes] + [f"`near_{other}` double" for other in others]
+    return annotate(rows, [text_of(f"{prefix}text") for prefix in prefixes], compare, ", ".join(results))
 
 
 def chunk_ends(texts: Ragged, chunking: Chunking) -> np.ndarray:
@@ -90,3 +96,10 @@ def _chunk_sets(strings: pa.Array, chunking: Chunking) -> pa.Array:
     edges = np.append(0, chunk_ends(texts, chunking))
     chunks = hash_spans(texts.values, edges[:-1], edges[1:]) & ~_LENGTH | np.diff(edges).view(np.uint64)
     return Ragged(chunks, np.searchsorted(edges, texts.offsets)).as_sets().to_binary()
+
+
+def _contained(*fingerprints: pa.Array) -> np.ndarray:
+    parts, wholes = (Ragged.of_bytes(column, np.uint64) for column in fingerprints)
+    lengths = (parts.values & _LENGTH).view(np.int64)
+    shared, total = parts.holding(lengths * parts.found_in(wholes)).sums(), parts.holding(lengths).sums()
+    return np.where(total > 0, shared / np.maximum(total, 1), wholes.lengths == 0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.llm.byte_bpe import decode_ids, encode_texts
+from plumeline.llm.byte_bpe import round_trip
 from plumeline.llm.corpus import in_fold, read_documents, read_labels, text_of, tokenizer_file
 from plumeline.llm.jaccard_join import Similarity, similar_groups
 from plumeline.llm.language_id import fit_language_filter, identify_languages
@@ -48,11 +48,13 @@ WITH texts AS (
     SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), places AS (
-    SELECT row, words, unnest(range(1, len(words) - 1)) AS place FROM texts
+), windows AS (
+    SELECT row, place, word, lead(word) OVER w AS middle, lead(word, 2) OVER w AS final
+    FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW w AS (PARTITION BY row ORDER BY place)
 ), repeated AS (
-    SELECT row, place FROM places
-    QUALIFY count(*) OVER (PARTITION BY row, words[place], words[place + 1], words[place + 2]) > 1
+    SELECT row, place FROM windows WHERE final IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY row, word, middle, final) > 1
 ), covered AS (
     SELECT row, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY row
 ), measured AS (
@@ -77,8 +79,7 @@ def likelihood_ratio_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids, and of the bytes that those ids decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    return decode_ids(encode_texts(read_documents(spark, data_dir), ranks), ranks).select(
+    return round_trip(read_documents(spark, data_dir), tokenizer_file(BYTE_RANKS)).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -54,12 +54,7 @@ def with_repeated_tags(
 
 def has_tag(keys: Ragged, tags: pa.ListArray) -> np.ndarray:
     """Whether each key of each text may occur more than once in the corpus, given the texts' `tags`."""
-    listed = Ragged.of_lists(tags)
-    passes = keys.holding(np.zeros(len(keys.values), bool))
-    for text in np.flatnonzero(listed.lengths):
-        own, known = keys[text].astype(np.int32), np.sort(listed[text])
-        passes[text][:] = known.take(known.searchsorted(own), mode="clip") == own
-    return passes.values
+    return keys.holding(keys.values.astype(np.int32)).found_in(Ragged.of_lists(tags).as_sets())
 
 
 def _owner() -> Column:
