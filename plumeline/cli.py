@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from plumeline.plans import backfill, exports, sensor_files
+from plumeline.plans import backfill, exports, fault_scores, sensor_files
 from plumeline.queries import catalog
-from plumeline.rules import Rules
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.session import get_session
 from plumeline.sinks.database import ServingDatabase
-from plumeline.sinks.tables import LogTable, SnapshotTable
+from plumeline.sinks.history import DEFAULT_FILE_MB, compact_history
+from plumeline.sinks.tables import DailyTable, Table
 from plumeline.sources.feeds import Feed
 from plumeline.sources.tables import read_sensor_lines
 from plumeline.streaming import loaders
 from plumeline.streaming.jobs import RunOptions, StreamingJob
-from plumeline.streaming.monitor import Outputs, monitor_backlog, start_monitor
+from plumeline.streaming.monitor import DEFAULT_MAX_LEAD_S, Outputs, monitor_backlog, start_monitor
 
 _FEEDS = """A FEED is kafka://SERVERS/TOPIC, text:FOLDER, or a folder of Parquet files.
 Add ?start=latest to skip the messages already there, and batch_limit=N to bound a micro-batch."""
@@ -49,10 +52,20 @@ def _load_status(spark: SparkSession, args: Arguments) -> StreamingJob:
 
 def _load_averages(spark: SparkSession, args: Arguments) -> StreamingJob:
     """Stream average messages into the history table."""
-    table = LogTable(spark, args.table)
+    table = DailyTable(spark, args.table)
     return loaders.start_average_loader(spark, args.feed, table, _settings(RunOptions, args), _database(spark, args))
 
 
+def _serve(spark: SparkSession, args: Arguments) -> StreamingJob:
+    """Keep both serving tables, the JSON snapshot and the map's markers current in one folder."""
+    return loaders.start_dashboard_loaders(spark, args.status, args.averages, args.data, _settings(RunOptions, args))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of the history table, day by day. Stop its loader first."""
+    compact_history(DailyTable(spark, args.table), args.file_mb)
+
+
 def _archive(spark: SparkSession, args: Arguments) -> StreamingJob:
     """Store every message of some feeds unchanged."""
     feeds = {name: Feed.parse(address) for name, address in args.feed}
@@ -74,14 +87,24 @@ def _monitor_files(spark: SparkSession, args: Arguments) -> None:
     sensor_files.monitor_sensor_files(spark, args.source, args.output, _settings(Rules, args))
 
 
+def _score_faults(spark: SparkSession, args: Arguments) -> None:
+    """Learn from inspections which stations are faulty, and write the scores and their quality."""
+    fault_scores.write_fault_scores(spark, args.data, args.output, _settings(Rules, args))
+
+
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Export a status table as JSON for the dashboard."""
-    exports.export_snapshot(SnapshotTable(spark, args.table).read(), args.output)
+    exports.export_snapshot(Table(spark, args.table).read(), args.output)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = catalog()[args.name](spark, args.data)
+    query, rules = catalog()[args.name], _settings(Rules, args)
+    given = {name: value for name in ("station_id", "as_of", "max_age_s") if (value := getattr(args, name)) is not None}
+    given |= {} if rules == DEFAULT_RULES else {"rules": rules}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} does not depend on {', '.join(sorted(unknown))}")
+    result = query(spark, args.data, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -92,6 +115,12 @@ def _database(spark: SparkSession, args: Arguments) -> ServingDatabase | None:
     return ServingDatabase(spark, args.database) if args.database else None
 
 
+def _moment(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it has an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _settings(kind: type, args: Arguments):
     """Fill a dataclass from the arguments that are named like its fields."""
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
@@ -150,20 +179,28 @@ def build_parser() -> argparse.ArgumentParser:
     sensors = ["methane", "temperature"]
     monitor = command("monitor", _monitor, _add_outputs, _add_run_options, _add_rules, feeds=sensors)
     monitor.add_argument("--idle-s", type=int, metavar="N", help="wait at most this long for an idle feed")
-    monitor.add_argument("--max-lead-s", type=int, metavar="N", help="reject lines dated this long after arrival")
+    lead = "reject lines dated this long after their arrival (default: %(default)s)"
+    monitor.add_argument("--max-lead-s", type=int, default=DEFAULT_MAX_LEAD_S, metavar="N", help=lead)
     command("monitor-backlog", _monitor_backlog, _add_outputs, _add_rules, data=data, checkpoint=_CHECKPOINT)
     status = command("load-status", _load_status, _add_run_options, _add_database, feeds=["feed"], table="status table")
     status.add_argument("--markers", metavar="PATH", help="also publish the map's markers here, as JSON")
     command("load-averages", _load_averages, _add_run_options, _add_database, feeds=["feed"], table="history table")
+    command("serve", _serve, _add_run_options, feeds=["status", "averages"], data="folder of the serving tables")
+    compact = command("compact", _compact, table="history table")
+    compact.add_argument("--file-mb", type=float, default=DEFAULT_FILE_MB, metavar="N", help="size of a merged file")
     archive = command("archive", _archive, _add_run_options, output="table of archived messages")
     archive.add_argument("--feed", required=True, action="append", nargs=2, metavar=("NAME", "FEED"))
     command("backfill", _backfill, _add_rules, data=data, output=results)
     command("scan-files", _scan_files, source=files, output=results)
     command("monitor-files", _monitor_files, _add_rules, source=files, output=results)
+    command("score-faults", _score_faults, _add_rules, data=data, output=results)
     command("snapshot", _snapshot, table="status table", output="folder of the export")
-    query = command("query", _query, data=data)
+    query = command("query", _query, _add_rules, data=data)
     query.add_argument("name", choices=catalog(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", metavar="PATH", help="new folder for the result, as Parquet")
+    query.add_argument("--station-id", type=int, metavar="N", help="the one station whose series is wanted")
+    query.add_argument("--as-of", type=_moment, metavar="TIME", help="the ISO 8601 time by which freshness is judged")
+    query.add_argument("--max-age-s", type=int, metavar="N", help="the age from which a status is no longer fresh")
     return parser
 
 

@@ -5,20 +5,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A path that can be listed and filled. It offers no way to delete; see `OwnFolder`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, files: JavaObject | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = files or self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self._files)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -36,6 +37,11 @@ class Folder:
         """The ascending numbers of the entries named `<label>=<number>`."""
         return sorted(int(name.partition("=")[2]) for name in self.names(f"{label}="))
 
+    def size(self) -> tuple[int, int]:
+        """The number of files in and under this folder, and their bytes."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._location.suffix(f"/{name}"))
         try:

@@ -31,6 +31,28 @@ def distance_m(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def offset_m(origin: Column, place: Column) -> Column:
+    """How many metres `east` and `north` of a nearby origin a position lies."""
+    east = F.radians(_wrapped(place["longitude"] - origin["longitude"])) * _parallel_radius_m(origin)
+    north = F.radians(place["latitude"] - origin["latitude"]) * EARTH_RADIUS_M
+    return F.struct(east.alias("east"), north.alias("north"))
+
+
+def moved(origin: Column, east_m: Column, north_m: Column) -> Column:
+    """The position at a small offset from an origin."""
+    latitude = origin["latitude"] + F.degrees(north_m / EARTH_RADIUS_M)
+    longitude = _wrapped(origin["longitude"] + F.degrees(east_m / _parallel_radius_m(origin)))
+    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+
+
+def _parallel_radius_m(place: Column) -> Column:
+    return EARTH_RADIUS_M * F.cos(F.radians(place["latitude"]))
+
+
+def _wrapped(longitude: Column) -> Column:
+    return longitude - 360 * F.floor((longitude + 180) / 360)
+
+
 def to_point(place: Column) -> Column:
     """A position as `x`, `y` and `z` in metres from the Earth's centre.
 

@@ -1,76 +1,48 @@
 """Each station's normal methane level and noise, by repeatedly clipping outliers.
 
-Clipping needs many passes over a station's values. A station with few enough distinct values makes them in
-memory, inside one task. Any larger one makes them as Spark aggregates, between bounds that close in.
+Every round is one aggregate over the values of the stations that are not finished, so a fast station is spread like
+any other. A station's summary holds the bounds for its next round.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import itertools
 
-from plumeline.operators.joins import join_aggregate
-from plumeline.scratch import Iteration, materialize
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-_RESULT = "station_id bigint, readings bigint, kept bigint, background double, spread double"
+from plumeline.functions.numbers import steady_mean
+from plumeline.scratch import Iteration, temporary_folder
 
 # One value among nine equal ones lies exactly three deviations out. Inexact sums must not tip it over.
 _SLACK = 1 + 1e-12
 
 
-def clipped_background(
-    calibrated: DataFrame, deviations: float = 3.0, values_per_task: int = 1_000_000
-) -> DataFrame:
+def clipped_background(calibrated: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per station: the mean and deviation that remain once no value lies more than `deviations` out."""
-    values = materialize(calibrated.groupBy("station_id", F.col("calibrated").alias("value")).count())
-    sizes = values.groupBy("station_id").agg(F.count("*").alias("size"), F.sum("count").alias("readings"))
-    large = materialize(sizes.where(F.col("size") > values_per_task).drop("size"))
-    result = _clip_in_tasks(values.join(large, "station_id", "left_anti"), deviations * _SLACK)
-    if large.isEmpty():
-        return result
-    large_values = materialize(values.join(large, "station_id", "left_semi"))
-    return result.unionByName(_clip_by_aggregates(large_values, deviations * _SLACK).join(large, "station_id"))
-
-
-def _clip_in_tasks(values: DataFrame, limit: float) -> DataFrame:
-    def clip(station: pa.Table) -> pa.Table:
-        value, count = station["value"].to_numpy(), station["count"].to_numpy()
-        readings = count.sum()
-        while True:
-            mean = np.average(value, weights=count) if len(value) > 1 else value[0]
-            spread = np.sqrt(np.average((value - mean) ** 2, weights=count))
-            is_outlier = np.abs(value - mean) > limit * spread
-            if not is_outlier.any():
-                break
-            value, count = value[~is_outlier], count[~is_outlier]
-        summary = {"readings": [readings], "kept": [count.sum()], "background": [mean], "spread": [spread]}
-        return pa.table({"station_id": station["station_id"][:1], **summary})
-
-    return values.groupBy("station_id").applyInArrow(clip, _RESULT)
-
-
-def _clip_by_aggregates(values: DataFrame, limit: float) -> DataFrame:
-    value, count, mean = F.col("value"), F.col("count"), F.col("background")
-    location = {
-        "kept": F.sum(count),
-        "low": F.min(value),
-        "high": F.max(value),
-        "background": F.when(F.count("*") == 1, F.min(value)).otherwise(F.sum(value * count) / F.sum(count)),
-    }
-    spread = F.sqrt(F.sum(F.pow(value - mean, 2) * count) / F.sum(count))
-    loop = Iteration()
-    kept = values
-    while True:
-        means = kept.groupBy("station_id").agg(*(figure.alias(name) for name, figure in location.items()))
-        summary = loop.advance(
-            join_aggregate(kept, means, "station_id")
-            .groupBy("station_id")
-            .agg(*(F.max(name).alias(name) for name in location), spread.alias("spread"))
+    spark, value, mean = calibrated.sparkSession, F.col("calibrated"), F.col("background")
+    reach = deviations * _SLACK * F.col("spread")
+    has_outlier = F.greatest(F.col("high") - mean, mean - F.col("low")) > reach
+    stays = value.between(F.col("low"), F.col("high")) & (F.abs(value - mean) <= reach)
+
+    rounds, remaining = temporary_folder(spark, "clipping"), Iteration()
+    values = remaining.advance(calibrated.select("station_id", value))
+    kept, n_stored = values.withColumn("readings", F.lit(None).cast("bigint")), values.count()
+    for number in itertools.count():
+        summary = kept.groupBy("station_id").agg(
+            F.coalesce(F.max("readings"), F.count("*")).alias("readings"),
+            F.count("*").alias("kept"),
+            steady_mean(value).alias("background"),
+            F.stddev_pop(value).alias("spread"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
         )
-        reach = limit * F.col("spread")
-        if summary.where(F.greatest(F.col("high") - mean, mean - F.col("low")) > reach).isEmpty():
-            return summary.select("station_id", "kept", "background", "spread")
-        stays = value.between(F.col("low"), F.col("high")) & (F.abs(value - mean) <= reach)
-        kept = values.join(summary, "station_id").where(stays).select(*values.columns)
+        path, unfinished = (rounds / f"round={number}").path, Observation()
+        summary.observe(unfinished, F.sum(F.when(has_outlier, F.col("kept"))).alias("values")).write.parquet(path)
+        reader, n_left = spark.read.schema(summary.schema), unfinished.get.get("values")
+        if not n_left:
+            return reader.parquet(rounds.path).where(~has_outlier).drop("low", "high", "round")
+        bounds = reader.parquet(path).where(has_outlier)
+        if 4 * n_left < n_stored:
+            values, n_stored = remaining.advance(values.join(bounds, "station_id", "left_semi")), n_left
+        kept = values.join(bounds, "station_id").where(stays)

@@ -14,34 +14,37 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.clock import utc_day
 from plumeline.functions.numbers import is_finite
+from plumeline.operators.ordered import STRETCH, in_stretches, is_at_home
 from plumeline.operators.peers import with_slot
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize
 
 _LAGS = ("previous", "second_previous", "third_previous")
-_REWEIGHTINGS = 3
-_MIN_CASES = 20
+# The weights of a plain mean count as this many cases, so that a few cases, or none, give a sensible fit too.
+_PRIOR_CASES = 10.0
+_TOLERANCE = 2e-3
 # Errors below this share of a case's own scatter all weigh the same, which keeps the weights finite.
 _SMALL_ERROR = 0.1
 
 
 def forecast_cases(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each station's `actual` level in the slots that directly follow three slots with a level."""
-    in_order = Window.partitionBy("station_id").orderBy("slot")
+    in_order = Window.partitionBy("station_id", STRETCH).orderBy("slot")
     is_unbroken = F.col("slot") - F.lag("slot", len(_LAGS)).over(in_order) == len(_LAGS) * rules.slot_s
     return (
         with_slot(calibrated, rules)
         .groupBy("station_id", "slot")
         .agg(F.avg("calibrated").alias("actual"))
+        .transform(in_stretches, F.col("slot"), back_s=len(_LAGS) * rules.slot_s)
         .select(
             "station_id",
             F.timestamp_seconds("slot").alias("slot_start"),
             "actual",
             *(F.lag("actual", back).over(in_order).alias(name) for back, name in enumerate(_LAGS, 1)),
-            is_unbroken.alias("is_unbroken"),
+            (is_unbroken & is_at_home(F.col("slot"))).alias("is_case"),
         )
-        .where("is_unbroken")
-        .drop("is_unbroken")
+        .where("is_case")
+        .drop("is_case")
         .withColumn("median", F.sort_array(F.array(*_LAGS))[len(_LAGS) // 2])
     )
 
@@ -53,25 +56,24 @@ def predict(weights: Sequence[float]) -> Column:
 
 
 def fit_weights(cases: DataFrame) -> list[float]:
-    """The weight of each earlier slot. With too few cases to learn from, they are those of a plain mean.
+    """The weight of each earlier slot, drawn slightly towards those of a plain mean.
 
-    Each pass is one aggregate that gives the normal equations. Cases are scaled by the scatter of their three
-    slots, so that stations of all noise levels count alike.
+    Each pass is one aggregate that gives the normal equations, and lowers a strictly convex loss, so the weights
+    settle. Cases are scaled by the scatter of their three slots, so that stations of all noise levels count alike.
     """
     scatter = F.greatest(*_LAGS) - F.least(*_LAGS)
     relative = {name: F.try_divide(F.col(name) - F.col("median"), scatter) for name in (*_LAGS, "actual")}
-    scaled = cases.withColumns(relative | {"median": F.lit(0.0)}).where(is_finite("actual"))
-
-    weights = [1 / len(_LAGS)] * len(_LAGS)
-    for _ in range(_REWEIGHTINGS):
-        error = F.greatest(F.abs(F.col("actual") - predict(weights)), F.lit(_SMALL_ERROR))
-        products = [F.sum(F.col(lag) * F.col(other) / F.col("error")) for lag in _LAGS for other in relative]
-        count, *sums = scaled.withColumn("error", error).agg(F.count("*"), *products).first()
-        if count < _MIN_CASES:
-            break
-        equations = np.reshape(sums, (len(_LAGS), -1))
-        weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0].tolist()
-    return weights
+    scaled = cases.withColumns(relative | {"median": F.lit(0.0)}).where(is_finite(sum(map(F.col, relative))))
+
+    weights = plain_mean = np.full(len(_LAGS), 1 / len(_LAGS))
+    products = [F.zeroifnull(F.sum(F.col(lag) * F.col(other) / F.col("error"))) for lag in _LAGS for other in relative]
+    while True:
+        error = F.greatest(F.abs(F.col("actual") - predict(weights.tolist())), F.lit(_SMALL_ERROR))
+        sums = np.reshape(list(scaled.withColumn("error", error).agg(*products).first()), (len(_LAGS), -1))
+        before, prior = weights, _PRIOR_CASES * np.eye(len(_LAGS))
+        weights = np.linalg.solve(sums[:, :-1] + prior, sums[:, -1] + prior @ plain_mean)
+        if np.abs(weights - before).max() < _TOLERANCE:
+            return weights.tolist()
 
 
 def forecast_last_day(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

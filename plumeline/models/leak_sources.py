@@ -1,46 +1,48 @@
 """Estimating where a leak is and how strong it is, from the sensors around it.
 
-The feeds carry no wind, so the plume is taken to spread evenly: a source of some `strength` raises the
-concentration at distance d by `strength / (1 + (d / spread)^2)`. For any guess of the position, the best
-strength follows by linear least squares. Guesses on a grid around the alerting site are all tried, and the
-one that explains the sensors best wins. Strength is in the sensors' own unit, and proportional to the rate of
-emission under steady weather.
+Every incident is assigned to exactly one leak. Around each leak's strongest site, sources of unknown position, width
+and strength are fitted to what the sensors saw (`plume_fit`). Strength is in the sensors' own unit, and proportional to
+the rate of emission under steady weather. For a mass flow from the wind, see `leak_rates`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import period_of, seconds_between
-from plumeline.functions.geo import EARTH_RADIUS_M, cube_of, has_usable_position, position, to_point
+from plumeline.functions.geo import cube_of, has_usable_position, moved, offset_m, position, to_point
+from plumeline.models import plume_fit
+from plumeline.operators.graph import with_component
 from plumeline.operators.joins import join_aggregate
 from plumeline.operators.nearest import pairs_within
 from plumeline.operators.peers import with_slot
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize
 
-_LEAK = ["group_id", "started_at", "ended_at"]
+# The fit travels with its tasks, so that executors need not have this library installed.
+cloudpickle.register_pickle_by_value(plume_fit)
 
-# Where the sensors cannot tell guesses apart, this slight cost per squared spread picks the nearest one.
-_PULL_TO_SITE = 1e-4
+_FIT = ("east", "north", "spread_m", "strength", "explained", "error_m")
 
 
 @dataclass(frozen=True)
 class Plume:
-    """The shape of a plume, and the extent of the search for its source.
+    """The usual width of a plume, and the distances over which it is followed.
 
-    Simultaneous incidents within `shared_m` are one leak, and the sensors within `reach_m` help to locate it.
-    Its source is sought up to `search_m` east, west, north and south of the site, in steps of `step_m`.
+    An incident belongs to the leak of the strongest simultaneous one within `shared_m`. The sensors within `reach_m`
+    help to locate a leak, and those within a spot of `spot_m` count as one.
     """
 
     spread_m: float = 150.0
     shared_m: float = 500.0
-    reach_m: float = 750.0
-    search_m: int = 200
-    step_m: int = 25
+    reach_m: float = 1500.0
+    spot_m: float = 25.0
 
 
 DEFAULT_PLUME = Plume()
@@ -62,112 +64,104 @@ def excess_field(calibrated: DataFrame, plume: Plume, rules: Rules) -> DataFrame
     excess = F.greatest(F.col("level") - F.least("usual", F.lit(rules.leak_threshold)), F.lit(0.0))
     return (
         join_aggregate(levels, usual, "station_id")
-        .groupBy("group_id", cube_of(to_point(position()), plume.step_m).alias("spot"), "slot")
+        .groupBy("group_id", cube_of(to_point(position()), plume.spot_m).alias("spot"), "slot")
         .agg(F.min(position()).alias("position"), F.min(excess).alias("excess"))
     )
 
 
-def _slots_of_leak(rules: Rules) -> Column:
+def slots_of_leak(rules: Rules) -> Column:
     first, last = (period_of(end, rules.slot_s) for end in ("started_at", "ended_at"))
     return F.explode(F.sequence(first, last, F.lit(rules.slot_s)))
 
 
-def _plume_peaks(incidents: DataFrame, field: DataFrame, plume: Plume, rules: Rules) -> DataFrame:
-    """The located incidents with no stronger one nearby at the same time. The others are part of its plume."""
-    located = materialize(
-        incidents.withColumn("slot", _slots_of_leak(rules))
-        .join(field, ["group_id", "slot"])
-        .groupBy(*_LEAK)
+def leaks_of(incidents: DataFrame, field: DataFrame, plume: Plume, rules: Rules) -> DataFrame:
+    """One row per `leak`: its span and number of `incidents`, and the site, `position` and `dose` of the strongest.
+
+    An incident without a usable position is a leak by itself, with a null position.
+    """
+    located = (
+        incidents.withColumn("slot", slots_of_leak(rules))
+        .join(field, ["group_id", "slot"], "left")
+        .groupBy("group_id", "started_at", "ended_at")
         .agg(F.mode("position", deterministic=True).alias("position"), F.sum("excess").alias("dose"))
+        .withColumns({"incidents": F.lit(1).cast("bigint"), "leak": F.monotonically_increasing_id()})
     )
-    active = located.withColumn("slot", _slots_of_leak(rules)).withColumn("rank", F.struct("dose", *_LEAK))
-    rivals = (
-        active.groupBy(cube_of(to_point(F.col("position")), plume.step_m), "slot")
-        .agg(F.max("rank").alias("rival"), F.max_by("position", "rank").alias("other_position"))
-        .select("slot", "rival", "other_position")
-    )
-    return (
-        pairs_within(active, rivals, plume.shared_m, same=["slot"])
-        .groupBy(*_LEAK, "position")
-        .agg(F.bool_and(F.col("rank") >= F.col("rival")).alias("is_peak"))
-        .where("is_peak")
-    )
+    return _merged_into_strongest(materialize(located), plume.shared_m, plume, rules)
 
 
 def locate_leak_sources(
     calibrated: DataFrame, incidents: DataFrame, plume: Plume = DEFAULT_PLUME, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per leak: its strongest incident, the estimated source, its strength and the quality of the fit.
+    """One row per leak: its strongest site, the estimated source, its strength and the quality of the fit.
 
-    `emitted` is the strength times the duration in seconds. `explained` is the share of the squared excess
-    at the `spots` around the site that this one source accounts for; it is low where several leaks overlap.
+    The `incidents` of all rows add up to those given. A fit is `determined` if the sensors fix its position to better
+    than a usual spread. Otherwise the source is put at the site, with the strength seen there; if the site has no
+    usable position, all of that is null. `emitted` is the strength times the duration in seconds, and `explained` the
+    share of the squared excess at the `spots` around the site that the fit accounts for.
     """
     field = materialize(excess_field(calibrated, plume, rules))
-    leaks = _plume_peaks(incidents, field, plume, rules)
+    leaks = leaks_of(incidents, field, plume, rules)
     # Merging what lies in one spot bounds the observations of a leak by geometry, however dense the field.
     spots = field.groupBy("spot", "slot").agg(
         F.min("position").alias("other_position"), F.avg("excess").alias("excess")
     )
+    offset = offset_m(F.col("position"), F.col("other_position"))
     observations = (
-        pairs_within(leaks.withColumn("slot", _slots_of_leak(rules)), spots, plume.reach_m, same=["slot"])
-        .groupBy(*_LEAK, "position", "spot")
-        .agg(F.avg(_east_m()).alias("east_m"), F.avg(_north_m()).alias("north_m"), F.avg("excess").alias("excess"))
+        pairs_within(leaks.withColumn("slot", slots_of_leak(rules)), spots, plume.reach_m, same=["slot"])
+        .groupBy("leak", "spot")
+        .agg(*(F.avg(offset[axis]).alias(axis) for axis in ("east", "north")), F.avg("excess").alias("excess"))
     )
-    best = _best_guess(observations, plume)
-
-    latitude = F.col("latitude") + F.degrees(F.col("north") / EARTH_RADIUS_M)
-    longitude = F.col("longitude") + F.degrees(F.col("east") / _parallel_radius_m(F.col("latitude")))
-    return best.select(
-        *_LEAK,
-        latitude.alias("latitude"),
-        _wrapped(longitude).alias("longitude"),
+    fitted = leaks.join(_fits(observations.drop("spot"), plume), "leak", "left")
+    sources = materialize(fitted.withColumn("position", moved(F.col("position"), F.col("east"), F.col("north"))))
+    return _merged_into_strongest(sources, plume.spread_m, plume, rules).select(
+        "group_id",
+        "started_at",
+        "ended_at",
+        "incidents",
+        "position.*",
+        F.col("error_m").isNotNull().alias("determined"),
+        "error_m",
         F.hypot("east", "north").alias("distance_m"),
+        "spread_m",
         "strength",
         (F.col("strength") * (seconds_between("started_at", "ended_at") + 1)).alias("emitted"),
-        "spots",
+        F.zeroifnull("spots").alias("spots"),
         "explained",
     )
 
 
-def _best_guess(observations: DataFrame, plume: Plume) -> DataFrame:
-    """Per leak: the offset `east` and `north` of its site that fits best, with the fit."""
-    steps = plume.search_m // plume.step_m
-    offsets = F.lit([step * plume.step_m for step in range(-steps, steps + 1)])
-
-    def squared_spreads(east: Column, north: Column) -> Column:
-        return (east * east + north * north) / plume.spread_m**2
-
-    east, north, excess = F.col("east"), F.col("north"), F.col("excess")
-    reaching = 1 / (1 + squared_spreads(F.col("east_m") - east, F.col("north_m") - north))
-    strength = F.greatest(F.sum(reaching * excess) / F.sum(reaching * reaching), F.lit(0.0))
-    explained = F.zeroifnull(F.try_divide(strength * F.sum(reaching * excess), F.sum(excess * excess)))
-    merit = F.col("explained") - _PULL_TO_SITE * squared_spreads(east, north)
-    site = [*_LEAK, "latitude", "longitude"]
-    return (
-        observations.select(*_LEAK, "position.*", "east_m", "north_m", "excess")
-        .repartition(*_LEAK)
-        .withColumn("east", F.explode(offsets))
-        .withColumn("north", F.explode(offsets))
-        .groupBy(*site, "east", "north")
-        .agg(strength.alias("strength"), explained.alias("explained"), F.count("*").alias("spots"))
-        .groupBy(*site)
-        .agg(F.max(F.struct(merit, "east", "north", "strength", "explained", "spots")).alias("best"))
-        .select(*site, "best.*")
-    )
-
-
-def _parallel_radius_m(latitude: Column) -> Column:
-    return EARTH_RADIUS_M * F.cos(F.radians(latitude))
-
+def _fits(observations: DataFrame, plume: Plume) -> DataFrame:
+    unit_m, reach_m, names = plume.spread_m, plume.reach_m, _FIT
 
-def _wrapped(longitude: Column) -> Column:
-    return longitude - 360 * F.floor((longitude + 180) / 360)
+    def fit(seen: pa.Table) -> pa.Table:
+        seen = seen.sort_by([("east", "ascending"), ("north", "ascending")])
+        places, excess = np.column_stack((seen["east"], seen["north"])) / unit_m, seen["excess"].to_numpy()
+        best = plume_fit.fit_source(places, excess)
+        if best.error < 1 and np.hypot(best.east, best.north) * unit_m < reach_m:
+            lengths = [unit_m * length for length in (best.east, best.north, best.spread)]
+            figures = [*lengths, best.strength, best.explained, unit_m * best.error]
+        else:
+            figures = [0.0, 0.0, None, excess[np.hypot(*places.T).argmin()], None, None]
+        columns = {name: pa.array([figure], pa.float64()) for name, figure in zip(names, figures)}
+        return pa.table({"leak": seen["leak"][:1], "spots": [len(seen)], **columns})
 
+    schema = ", ".join(["leak bigint", "spots bigint", *(f"{name} double" for name in names)])
+    return observations.groupBy("leak").applyInArrow(fit, schema)
 
-def _east_m() -> Column:
-    turn = _wrapped(F.col("other_position.longitude") - F.col("position.longitude"))
-    return F.radians(turn) * _parallel_radius_m(F.col("position.latitude"))
 
-
-def _north_m() -> Column:
-    return F.radians(F.col("other_position.latitude") - F.col("position.latitude")) * EARTH_RADIUS_M
+def _merged_into_strongest(leaks: DataFrame, radius_m: float, plume: Plume, rules: Rules) -> DataFrame:
+    """Let each row follow the strongest simultaneous one in a radius. Those that follow no other absorb the rest."""
+    rank = F.struct("dose", "group_id", "started_at", "leak")
+    active = leaks.withColumn("slot", slots_of_leak(rules))
+    rivals = (
+        active.groupBy(cube_of(to_point(F.col("position")), plume.spot_m), "slot")
+        .agg(F.max(rank).alias("rival"), F.max_by("position", rank).alias("other_position"))
+        .select("slot", "rival", "other_position")
+    )
+    nearby = pairs_within(active, rivals, radius_m, same=["slot"])
+    follows = nearby.groupBy(F.col("leak").alias("a")).agg(F.max("rival")["leak"].alias("b"))
+    totals = {"started_at": F.min, "ended_at": F.max, "incidents": F.sum}
+    strongest = F.max_by(F.struct(*leaks.drop(*totals).columns), rank).alias("strongest")
+    merged = with_component(leaks, "leak", follows, "merged").groupBy("merged")
+    summed = [total(name).alias(name) for name, total in totals.items()]
+    return materialize(merged.agg(strongest, *summed).select("strongest.*", *totals))

@@ -7,17 +7,15 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.concurrency import run_together
-from plumeline.functions.numbers import share, steady_mean
+from plumeline.functions.numbers import finite_or_null, is_finite, share, steady_mean
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize
 
 _FEATURES = ["mean", "spread", "negative_share", "high_share"]
-# A sensor can report values whose squares overflow. They are clustered as if they were this large.
-_LARGEST = 1e100
 
 
 def station_profiles(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -36,10 +34,18 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, starts: int = 3) ->
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    bounded = [F.greatest(F.least(name, F.lit(_LARGEST)), F.lit(-_LARGEST)) for name in _FEATURES]
-    vectors = profiles.withColumn("raw", array_to_vector(F.array(*bounded)))
+    vectors = profiles.withColumn("raw", array_to_vector(F.array(*_relative_features(profiles))))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     searches = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(starts)]
     models = run_together(profiles.sparkSession, [partial(search.fit, scaled) for search in searches])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select(*profiles.columns, "cluster")
+
+
+def _relative_features(profiles: DataFrame) -> list[Column]:
+    """Each feature over its largest magnitude, so that no square overflows. One that has counts as the largest."""
+    largest = profiles.agg(*(F.max(F.abs(finite_or_null(F.col(name)))) for name in _FEATURES)).first()
+    return [
+        F.when(is_finite(name), F.col(name) / (scale or 1.0)).when(F.col(name) < 0, -1.0).otherwise(1.0)
+        for name, scale in zip(_FEATURES, largest)
+    ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import period_of
-from plumeline.operators.ordered import earlier_rows
+from plumeline.operators.ordered import STRETCH, earlier_rows, in_stretches, is_at_home
 from plumeline.operators.peers import with_peer_mean
 from plumeline.rules import DEFAULT_RULES, Rules
 
@@ -54,15 +54,18 @@ def _windows(panes: DataFrame, rules: Rules) -> DataFrame:
 
     `end` is the window's end in epoch seconds; `repeat` is 0 in the window that ends with the pane.
     """
-    station = Window.partitionBy("station_id")
+    station = Window.partitionBy("station_id", STRETCH)
     last_end = F.least(F.lead("pane").over(station.orderBy("pane")), F.col("pane") + rules.window_s)
     ends = F.sequence(F.col("pane") + rules.slide_s, "last_end", F.lit(rules.slide_s))
     covered = station.orderBy("end").rangeBetween(rules.slide_s - rules.window_s, 0)
     sums = {name: F.sum(F.when(F.col("repeat") == 0, F.col(name))).over(covered) for name in ("n", "total")}
     return (
-        panes.withColumn("last_end", last_end)
+        in_stretches(panes, F.col("pane"), rules.window_s, rules.window_s)
+        .withColumn("last_end", last_end)
         .select("*", F.posexplode(ends).alias("repeat", "end"))
         .withColumns(sums)
+        .where(is_at_home(F.col("pane")))
+        .drop(STRETCH)
     )
 
 

@@ -15,6 +15,8 @@ from plumeline.functions.numbers import is_finite
 from plumeline.operators.ordered import earlier_rows, with_earlier_max
 from plumeline.operators.redeliveries import drop_redeliveries
 from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.schemas import READING_COLUMNS
+from plumeline.scratch import materialize
 
 # Arrival times have microseconds, so a block of this length holds at most ten million different ones.
 _ARRIVAL_BLOCK_S = 10
@@ -33,6 +35,11 @@ def calibrate(methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT
     return calibrate_minutes(methane, station_minutes(methane, temperature, rules), rules)
 
 
+def calibrate_once(methane: DataFrame, temperature: DataFrame, rules: Rules, *kept: str) -> DataFrame:
+    """The calibrated readings with any `kept` columns, stored for a job that reads them several times."""
+    return materialize(calibrate(methane, temperature, rules).select(*READING_COLUMNS, *kept))
+
+
 def station_minutes(methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per station and `minute` with methane readings.
 

@@ -39,7 +39,7 @@ def sensor_faults(suspects: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     `detected_seq` are those of the suspect that completed the series.
     """
     return (
-        with_previous(suspects, ["station_id"], suspects.columns, rules.fault_count - 1)
+        with_previous(suspects, ["station_id"], suspects.columns, rules.fault_count - 1, rules.fault_within_s)
         .where(seconds_between("previous.event_ts", "event_ts") < rules.fault_within_s)
         .select("previous.*", F.col("event_ts").alias("detected_ts"), F.col("seq").alias("detected_seq"))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import seconds_between, utc_day
-from plumeline.functions.geo import has_usable_position
+from plumeline.functions.geo import distance_m, has_usable_position, position
 from plumeline.functions.numbers import is_finite
+from plumeline.operators.joins import join_aggregate
 from plumeline.operators.ordered import earlier_rows, runs, with_following, with_ordinal
 from plumeline.operators.peers import with_slot
 from plumeline.rules import DEFAULT_RULES, Rules
@@ -33,22 +34,29 @@ def station_directory(feeds: DataFrame) -> DataFrame:
     )
 
 
-def position_audit(feeds: DataFrame) -> DataFrame:
+def position_audit(feeds: DataFrame, near_m: float = 1000.0) -> DataFrame:
     """Per station in `both_feeds`: how many of its rows would put a marker in the wrong place, and why.
 
-    A position counts as `swapped` if it is out of range as it stands but in range the other way around.
+    A position counts as `swapped` if it is in range only the other way around, or if it lies within `near_m` of the
+    station's most frequent usable position only the other way around.
     """
+    places = feeds.groupBy("station_id", "latitude", "longitude").count()
+    most_frequent = F.max(F.struct("count", "latitude", "longitude")).alias("usual")
+    usual = places.where(has_usable_position()).groupBy("station_id").agg(most_frequent)
     latitude, longitude = F.col("latitude"), F.col("longitude")
+    turned = F.struct(longitude.alias("latitude"), latitude.alias("longitude"))
+    belongs_turned = (distance_m(turned, F.col("usual")) <= near_m) & (distance_m(position(), F.col("usual")) > near_m)
     findings = {
-        "usable": has_usable_position(),
+        "usable": has_usable_position() & ~(belongs_turned & longitude.between(-90, 90)),
         "missing": latitude.isNull() | longitude.isNull(),
         "no_fix": (latitude == 0) & (longitude == 0),
         "swapped": latitude.between(-180, 180) & longitude.between(-90, 90),
         "impossible": F.lit(True),
     }
     finding = F.coalesce(*(F.when(applies, name) for name, applies in findings.items()))
-    counts = [F.count_if(F.col("finding") == name).alias(name) for name in findings]
-    return feeds.withColumn("finding", finding).groupBy("station_id").agg(F.count("*").alias("readings"), *counts)
+    counts = [F.sum(F.when(F.col("finding") == name, F.col("count")).otherwise(0)).alias(name) for name in findings]
+    judged = join_aggregate(places, usual, "station_id", "left").withColumn("finding", finding)
+    return judged.groupBy("station_id").agg(F.sum("count").alias("readings"), *counts)
 
 
 def station_moves(methane: DataFrame) -> DataFrame:

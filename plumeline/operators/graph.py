@@ -60,6 +60,14 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     Returns each reachable `node` with its `hops` and the lowest of its nearest sources, `source_id`. The
     neighbors of a ring lie in it or next to it, so a pass never reads more than the last two rings.
     """
+    by_start = links.repartition("a").sortWithinPartitions("a").persist()
+    try:
+        return _rings(sources, by_start)
+    finally:
+        by_start.unpersist()
+
+
+def _rings(sources: DataFrame, links: DataFrame) -> DataFrame:
     spark = sources.sparkSession
     rings = temporary_folder(spark, "rings")
     ring = sources.select("node", F.col("node").alias("source_id"))

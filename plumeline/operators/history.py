@@ -13,6 +13,8 @@ from plumeline.functions.numbers import is_finite
 from plumeline.operators.ordered import with_earlier_sum
 from plumeline.schemas import STATION_AVERAGE
 
+SERIES_ORDER = ("update_timestamp", "concentration", "group_id")
+
 # Equal rows are numbered this many at a time, so that no array grows with their count.
 _COPIES_PER_ARRAY = 10_000
 
@@ -30,20 +32,36 @@ def station_timeseries(history: DataFrame, station_id: int | None = None) -> Dat
     """
     if station_id is not None:
         history = history.where(F.col("station_id") == station_id)
-    order = ["update_timestamp", "concentration", "group_id"]
-    points = history.groupBy("station_id", *order).count()
+    points = history.groupBy("station_id", *SERIES_ORDER).count()
     blocks = [F.unix_seconds("update_timestamp")]
     last = F.col("before") + F.col("count")
     starts = F.sequence(F.col("before") + 1, last, F.lit(_COPIES_PER_ARRAY))
     numbers = F.sequence("start", F.least(F.col("start") + (_COPIES_PER_ARRAY - 1), last))
     return (
-        with_earlier_sum(points, "before", F.col("count"), "station_id", blocks, order)
+        with_earlier_sum(points, "before", F.col("count"), "station_id", blocks, SERIES_ORDER)
         .withColumn("start", F.explode(starts))
         .withColumn("point_no", F.explode(numbers))
         .select("station_id", "point_no", "group_id", "concentration", "update_timestamp")
     )
 
 
+def daily_points(history: DataFrame) -> DataFrame:
+    """Per station and UTC day: how many rows the history has, how many of them differ, their mean and their span."""
+    copies = F.when(is_finite("concentration"), F.col("count"))
+    return (
+        history.groupBy(*STATION_AVERAGE.names)
+        .count()
+        .groupBy("station_id", utc_day("update_timestamp").alias("day"))
+        .agg(
+            F.sum("count").alias("points"),
+            F.count("*").alias("distinct_points"),
+            (F.sum(copies * F.col("concentration")) / F.sum(copies)).alias("mean"),
+            F.min("update_timestamp").alias("first_ts"),
+            F.max("update_timestamp").alias("last_ts"),
+        )
+    )
+
+
 def hourly_rollup(history: DataFrame) -> DataFrame:
     """One row per station and UTC hour. Rows that a loader wrote twice count once."""
     point = F.struct("update_timestamp", "concentration")

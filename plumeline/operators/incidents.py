@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import period_of, seconds_between, utc_day
+from plumeline.functions.clock import MINUTE_S, period_of, plus_seconds, seconds_between, utc_day
+from plumeline.functions.numbers import is_finite
 from plumeline.operators.leaks import is_alert, with_previous_warning
 from plumeline.operators.ordered import rows_so_far, with_chain
 from plumeline.rules import DEFAULT_RULES, Rules
@@ -50,6 +51,40 @@ def leak_incidents(alerts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return incidents_of(link_spans(alert_spans(alerts), rules))
 
 
+def with_surveyed_incidents(surveys: DataFrame, incidents: DataFrame, margin_s: int = 60) -> DataFrame:
+    """Each survey with a usable rate, joined to the incidents that its site had within `margin_s` of it, if any.
+
+    Incidents are listed under every minute that they can be seen in, which turns the range join into an equi-join.
+    """
+    since, until = plus_seconds("started_at", -margin_s), plus_seconds("ended_at", margin_s)
+    minutes = F.sequence(period_of(since, MINUTE_S), period_of(until, MINUTE_S), F.lit(MINUTE_S))
+    listed = incidents.withColumn("minute", F.explode(minutes)).withColumnRenamed("group_id", "site")
+    matches = (
+        (F.col("group_id") == F.col("site"))
+        & (period_of("observed_at", MINUTE_S) == F.col("minute"))
+        & F.col("observed_at").between(since, until)
+    )
+    usable = surveys.where(is_finite("rate_kg_h") & (F.col("rate_kg_h") >= 0))
+    return usable.join(listed, matches, "left").drop("site", "minute")
+
+
+def alerts_against_surveys(surveys: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per drone survey: its incidents, and whether a plume was `detected` or `missed`, or an alarm `unconfirmed`."""
+    has_plume, has_alarm = F.col("rate_kg_h") > 0, F.col("incidents") > 0
+    outcome = F.when(has_plume & has_alarm, "detected").when(has_plume, "missed").when(has_alarm, "unconfirmed")
+    return (
+        with_surveyed_incidents(surveys, incidents)
+        .groupBy("survey_id", "group_id", "observed_at")
+        .agg(
+            F.max("rate_kg_h").alias("rate_kg_h"),
+            F.count("started_at").alias("incidents"),
+            F.min("started_at").alias("first_alert_ts"),
+            F.max("peak").alias("peak"),
+        )
+        .withColumn("outcome", outcome.otherwise("clear"))
+    )
+
+
 def confirmation_delays(warnings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per spell of warnings at a site: how long the first station waited for a second one, if any came."""
     seconds = warnings.groupBy("group_id", F.col("event_ts").alias("since")).agg(
@@ -85,7 +120,7 @@ def daily_site_report(calibrated: DataFrame, warnings: DataFrame, rules: Rules =
         F.count_if(F.col("calibrated") > rules.leak_threshold).alias("exceedances"),
     )
     alarms = (
-        with_previous_warning(warnings)
+        with_previous_warning(warnings, rules)
         .groupBy("group_id", day)
         .agg(F.count("*").alias("warnings"), F.count_if(is_alert(rules.leak_within_s)).alias("alerts"))
     )

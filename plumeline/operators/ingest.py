@@ -70,10 +70,9 @@ def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
-def reject_premature(parsed: DataFrame, max_lead_s: int) -> DataFrame:
-    """Also reject the lines dated more than `max_lead_s` after their arrival, with the reason `future`."""
-    is_premature = seconds_between("received_at", "event_ts") > max_lead_s
-    return parsed.withColumn("reason", F.coalesce("reason", F.when(is_premature, "future")))
+def reject(parsed: DataFrame, reason: str, applies: Column) -> DataFrame:
+    """Also reject the valid lines to which a further reason applies."""
+    return parsed.withColumn("reason", F.coalesce("reason", F.when(applies, reason)))
 
 
 def valid_readings(parsed: DataFrame, kind: str) -> DataFrame:

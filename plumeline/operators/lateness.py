@@ -15,14 +15,15 @@ from plumeline.operators.ordered import BY_ARRIVAL, seq_block, with_earlier_max
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import MEASUREMENTS
 
+FEED_COLUMNS = ("feed", "seq", "station_id", "group_id", "event_ts", "latitude", "longitude", "measurement")
+
 # With this many blocks of `seq` to a section, 64 bits make for at most as many sections.
 _BLOCKS_PER_SECTION = 1 << 20
 
 
 def as_feed(readings: DataFrame, feed: str) -> DataFrame:
     """Methane or temperature readings in the columns that both share, with their `feed` and `measurement`."""
-    shared = ["seq", "station_id", "group_id", "event_ts", "latitude", "longitude"]
-    return readings.select(F.lit(feed).alias("feed"), *shared, F.col(MEASUREMENTS[feed]).alias("measurement"))
+    return readings.withColumns({"feed": F.lit(feed), "measurement": F.col(MEASUREMENTS[feed])}).select(*FEED_COLUMNS)
 
 
 def both_feeds(methane: DataFrame, temperature: DataFrame) -> DataFrame:

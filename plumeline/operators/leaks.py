@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import period_of, seconds_between
 from plumeline.functions.text import listed_ids
 from plumeline.operators.joins import join_aggregate
-from plumeline.operators.ordered import runs, with_previous
+from plumeline.operators.ordered import STRETCH, in_stretches, is_at_home, runs, with_previous
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import READING_COLUMNS
 
@@ -18,9 +18,9 @@ def exceedances(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return calibrated.where(F.col("calibrated") > rules.leak_threshold)
 
 
-def with_previous_reading(calibrated: DataFrame) -> DataFrame:
+def with_previous_reading(calibrated: DataFrame, rules: Rules) -> DataFrame:
     """Add what `is_warning` needs to know about the station's reading directly before."""
-    return with_previous(calibrated, ["station_id"], ["event_ts", "calibrated"])
+    return with_previous(calibrated, ["station_id"], ["event_ts", "calibrated"], within_s=rules.leak_within_s)
 
 
 def is_warning(threshold: Column | float, within_s: Column | int) -> Column:
@@ -28,9 +28,9 @@ def is_warning(threshold: Column | float, within_s: Column | int) -> Column:
     return (F.least("calibrated", "previous.calibrated") > threshold) & _follows_within(within_s)
 
 
-def with_previous_warning(warnings: DataFrame, *scenario: str) -> DataFrame:
+def with_previous_warning(warnings: DataFrame, rules: Rules, *scenario: str) -> DataFrame:
     """Add what `is_alert` needs to know about the site's warning directly before, in the same scenario."""
-    return with_previous(warnings, [*scenario, "group_id"], ["event_ts", "station_id"])
+    return with_previous(warnings, [*scenario, "group_id"], ["event_ts", "station_id"], within_s=rules.leak_within_s)
 
 
 def is_alert(within_s: Column | int) -> Column:
@@ -45,13 +45,13 @@ def _follows_within(within_s: Column | int) -> Column:
 def leak_warnings(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The second of any two consecutive high readings of a station. Such pairs may overlap."""
     warns = is_warning(rules.leak_threshold, rules.leak_within_s)
-    return with_previous_reading(calibrated).where(warns).drop("previous")
+    return with_previous_reading(calibrated, rules).where(warns).drop("previous")
 
 
 def leak_alerts(warnings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The second of any two consecutive warnings of a site that come from different stations."""
     return (
-        with_previous_warning(warnings)
+        with_previous_warning(warnings, rules)
         .where(is_alert(rules.leak_within_s))
         .select(*READING_COLUMNS, F.col("previous.station_id").alias("previous_station_id"))
     )
@@ -84,13 +84,15 @@ def corroborate(warnings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     The span around a warning holds its own station, so it holds another one exactly if its lowest and
     highest station differ. That takes one row per site and second, and no pairs. Reads `warnings` twice.
     """
-    reach = rules.leak_within_s - 1
-    around = Window.partitionBy("group_id").orderBy(F.unix_seconds("event_ts")).rangeBetween(-reach, reach)
+    reach, second = rules.leak_within_s - 1, F.unix_seconds("event_ts")
+    around = Window.partitionBy("group_id", STRETCH).orderBy(second).rangeBetween(-reach, reach)
     has_two_stations = F.min("lowest").over(around) != F.max("highest").over(around)
     verdicts = (
         warnings.groupBy("group_id", "event_ts")
         .agg(F.min("station_id").alias("lowest"), F.max("station_id").alias("highest"))
-        .select("group_id", "event_ts", has_two_stations.alias("corroborated"))
+        .transform(in_stretches, second, reach, reach)
+        .withColumn("corroborated", has_two_stations)
+        .where(is_at_home(second))
     )
     return warnings.join(verdicts, ["group_id", "event_ts"]).select(
         "seq", "station_id", "group_id", "event_ts", "calibrated", "corroborated"

@@ -24,12 +24,13 @@ _SPOT = ["group_id", "position"]
 
 
 def pairs_within(
-    centres: DataFrame, candidates: DataFrame, radius_m: float, same: Sequence[str] = ()
+    centres: DataFrame, candidates: DataFrame, radius_m: float, same: Sequence[str] = (), unlike: str | None = None
 ) -> DataFrame:
     """Join each centre (`position`) to the candidates (`other_position`) in a radius, adding `distance_m`.
 
     In a grid of cubes as wide as its diameter, a ball touches only the eight cubes around one corner. Both
-    sides must also agree in the columns named by `same`.
+    sides must also agree in the columns named by `same`. With `unlike`, that column must differ from the
+    candidates' `other_<unlike>`, which is decided for all of a cube's like candidates at once, before they are paired.
     """
     point = F.col("point")
     touched = [
@@ -37,10 +38,14 @@ def pairs_within(
         for steps in itertools.product((0, 1), repeat=len(AXES))
     ]
     gridded = candidates.withColumn("cube", cube_of(to_point(F.col("other_position")), 2 * radius_m))
+    probes = centres.withColumn("point", to_point(F.col("position"))).withColumn("cube", F.explode(F.array(*touched)))
+    keys = ["cube", *same]
+    if unlike:
+        other = f"other_{unlike}"
+        probes = join_aggregate(probes, gridded.select(*keys, other).distinct(), keys)
+        probes, keys = probes.where(F.col(unlike) != F.col(other)), [*keys, other]
     return (
-        centres.withColumn("point", to_point(F.col("position")))
-        .withColumn("cube", F.explode(F.array(*touched)))
-        .join(gridded, ["cube", *same])
+        probes.join(gridded, keys)
         .withColumn("distance_m", distance_m(F.col("position"), F.col("other_position")))
         .where(F.col("distance_m") <= radius_m)
         .drop("point", "cube")
@@ -67,8 +72,7 @@ def nearest_stations(methane: DataFrame, places: int = 3, max_distance_m: float
     settled = []
     for radius_m in _search_radii(candidates, max_distance_m):
         found = (
-            pairs_within(searching, candidates, radius_m)
-            .where(F.col("group_id") != F.col("other_group_id"))
+            pairs_within(searching, candidates, radius_m, unlike="group_id")
             .select(*_SPOT, F.row_number().over(by_distance).alias("place"), "neighbor_id", "distance_m")
             .where(F.col("place") <= places)
         )

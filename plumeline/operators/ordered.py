@@ -4,6 +4,9 @@ A plain window sends all rows of a key to one task. Here a key's rows are first
 of its order that share a second and a range of `seq`. As `seq` is unique, a block has at most `BLOCK_SPAN`
 rows, even if a station sends the same reading without end. Blocks are processed apart from each other, and
 only their edges or totals meet per key. The number of these grows with elapsed time, not with the data rate.
+
+Where a rule looks only a limited time back or ahead, a key's history is also cut into *stretches* of a day, each with
+copies of the rows just beyond its ends. No window then grows with the length of the archive either.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import seconds_between
+from plumeline.functions.clock import DAY_S, seconds_between
 
 BLOCK_SPAN = 1 << 24
+STRETCH = "_stretch"
 
 BY_TIME = ("event_ts", "seq")
 BY_ARRIVAL = ("seq",)
@@ -38,15 +42,35 @@ def rows_so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpe
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
+def in_stretches(rows: DataFrame, second: Column, back_s: int, ahead_s: int = 0) -> DataFrame:
+    """Add `STRETCH`, repeating each row in every stretch whose rows can see it by looking so far back or ahead."""
+    first, last = (F.floor((second + shift_s) / DAY_S) for shift_s in (-ahead_s, back_s))
+    return rows.withColumn(STRETCH, F.explode(F.sequence(first, last)))
+
+
+def is_at_home(second: Column) -> Column:
+    """Whether a row of `in_stretches` is no copy."""
+    return F.col(STRETCH) == F.floor(second / DAY_S)
+
+
 def last_rows(rows: DataFrame, key: str, count: int = 1, order: Sequence[str] = BY_TIME) -> DataFrame:
     """The last `count` rows of each key. Spark applies the limit in every task before it shuffles."""
     from_end = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, order)))
     return rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= count).drop("_from_end")
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], steps: int = 1) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's row `steps` places earlier in time, or null."""
-    return _with_neighbor(rows, "previous", keys, columns, -steps, BY_TIME)
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], steps: int = 1, within_s: int | None = None
+) -> DataFrame:
+    """Add `previous`: a struct of `columns` from the key's row `steps` places earlier in time, or null.
+
+    With `within_s` it may also be null if that row is older than this, and the key's history is cut into stretches.
+    """
+    if within_s is None:
+        return _with_neighbor(rows, "previous", keys, columns, -steps, BY_TIME)
+    second = F.unix_seconds("event_ts")
+    paired = with_previous(in_stretches(rows, second, within_s), [*keys, STRETCH], columns, steps)
+    return paired.where(is_at_home(second)).drop(STRETCH)
 
 
 def with_following(

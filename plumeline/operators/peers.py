@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import period_of
@@ -11,6 +11,7 @@ from plumeline.operators.ordered import earlier_rows
 from plumeline.rules import DEFAULT_RULES, Rules
 
 _STATION_SLOT = ["group_id", "slot", "station_id"]
+_STATIONS_PER_LANE = 32
 
 # Means that differ by less than this share of their size differ only by the order of summation.
 _SUMMATION_NOISE = 1e-13
@@ -65,11 +66,18 @@ def collocated_agreement(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def pair_agreement(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bias, error and correlation between the slot means of each two collocated stations.
 
-    Pairs are formed from one mean per station and slot, never from readings.
+    Pairs are formed from one mean per station and slot, never from readings. The first stations of a large site's
+    pairs are dealt into lanes, so that its pairs are built by many tasks.
     """
     means = with_slot(calibrated, rules).groupBy(*_STATION_SLOT).agg(steady_mean("calibrated").alias("mean"))
-    first = means.withColumnsRenamed({"station_id": "station_a", "mean": "a"})
-    second = means.withColumnsRenamed({"station_id": "station_b", "mean": "b"})
+    site_slot, lanes = ["group_id", "slot"], F.col("lanes")
+    means = means.withColumn("lanes", F.ceil(F.count("*").over(Window.partitionBy(*site_slot)) / _STATIONS_PER_LANE))
+
+    def side(name: str, lane: Column) -> DataFrame:
+        return means.select(*site_slot, lane, "station_id", "mean").toDF(*site_slot, "lane", f"station_{name}", name)
+
+    first = side("a", F.pmod(F.xxhash64("station_id"), lanes))
+    second = side("b", F.explode(F.sequence(F.lit(0), lanes - 1)))
 
     def varies(series: str) -> Column:
         return F.max(series) - F.min(series) > _SUMMATION_NOISE * F.max(F.abs(series))
@@ -77,7 +85,7 @@ def pair_agreement(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     difference = F.col("a") - F.col("b")
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        first.join(second.hint("merge"), ["group_id", "slot"])
+        first.join(second.hint("merge"), [*site_slot, "lane"])
         .where(F.col("station_a") < F.col("station_b"))
         .groupBy("group_id", "station_a", "station_b")
         .agg(

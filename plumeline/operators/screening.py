@@ -58,18 +58,30 @@ def detect_alerts(methane: DataFrame, temperature: DataFrame, rules: Rules = DEF
     return leak_alerts(detect_warnings(methane, temperature, rules), rules)
 
 
+def readings_and_warnings(methane: DataFrame, temperature: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """All calibrated readings, stored, and their leak warnings. The archive is calibrated once for both."""
+    minutes = station_minutes(methane, temperature, rules).withColumn("may_leak", _may_leak(rules))
+    readings = materialize(calibrate_minutes(methane, minutes, rules, "may_leak").select(*READING_COLUMNS, "may_leak"))
+    return readings.drop("may_leak"), leak_warnings(readings.where("may_leak").drop("may_leak"), rules)
+
+
 class Findings:
-    """The alerts and faults in an archive. Making one reads the archive and stores its eventful minutes."""
+    """The alerts and faults in an archive. Making one reads the archive and stores its eventful minutes.
+
+    A job that has stored the archive's `station_minutes` already passes them as `minutes`.
+    """
 
-    def __init__(self, methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT_RULES, minutes: DataFrame | None = None
+    ):
         feeds_baseline = F.lead("may_be_suspect").over(Window.partitionBy("station_id").orderBy("minute"))
-        minutes = (
-            station_minutes(methane, temperature, rules)
+        eventful = (
+            (station_minutes(methane, temperature, rules) if minutes is None else minutes)
             .withColumn("may_be_suspect", _may_be_suspect(rules))
             .withColumn("feeds_baseline", feeds_baseline)
             .where(_may_leak(rules) | F.col("may_be_suspect") | F.col("feeds_baseline"))
         )
-        readings = calibrate_minutes(methane, minutes, rules, "may_be_suspect")
+        readings = calibrate_minutes(methane, eventful, rules, "may_be_suspect")
         self._readings = materialize(readings.select(*READING_COLUMNS, "may_be_suspect"))
         self._rules = rules
 

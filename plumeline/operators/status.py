@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import plus_seconds
 from plumeline.functions.numbers import finite_or_null
 from plumeline.operators.faults import FAULT_COLUMNS
+from plumeline.operators.history import SERIES_ORDER
+from plumeline.operators.joins import join_aggregate
 from plumeline.operators.ordered import BY_ARRIVAL, last_rows, runs, with_following
 from plumeline.schemas import FLAG_COLUMNS, STATION_STATUS
 
@@ -136,3 +138,24 @@ def site_status(status: DataFrame) -> DataFrame:
         F.max(F.when(is_alerting, finite_or_null(F.col("concentration")))).alias("peak"),
         F.max("update_timestamp").alias("last_update"),
     )
+
+
+def station_overview(
+    status: DataFrame, history: DataFrame, as_of: datetime | None = None, max_age_s: int = 10
+) -> DataFrame:
+    """Per station of either table: its site's state, its markers, whether it is fresh, and the end of its series."""
+    states = site_status(status).select("group_id", F.col("state").alias("site_state"))
+    kinds = map_markers(status).groupBy("station_id").agg(F.collect_set("kind").alias("kinds"))
+    fresh = fresh_status(status, as_of, max_age_s).select("station_id", F.lit(True).alias("fresh"))
+    series = history.groupBy("station_id").agg(
+        F.count("*").alias("points"), F.max(F.struct(*SERIES_ORDER))["concentration"].alias("last_average")
+    )
+    markers = [F.array_contains("kinds", kind).alias(kind) for kind in ("leak", "faulty")]
+    return (
+        join_aggregate(status, states, "group_id")
+        .join(kinds, "station_id", "left")
+        .join(fresh, "station_id", "left")
+        .join(series, "station_id", "full")
+        .select("station_id", "group_id", "update_timestamp", "site_state", *markers, "fresh", "points", "last_average")
+        .fillna({"leak": False, "faulty": False, "fresh": False, "points": 0})
+    )

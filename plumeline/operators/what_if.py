@@ -38,13 +38,13 @@ def threshold_backtest(
 
     loosest = replace(rules, leak_threshold=min(thresholds), leak_within_s=max(limits_s))
     warnings = (
-        leaks.with_previous_reading(readings_near_leaks(methane, temperature, loosest))
+        leaks.with_previous_reading(readings_near_leaks(methane, temperature, loosest), loosest)
         .where(leaks.is_warning(loosest.leak_threshold, loosest.leak_within_s))
         .transform(for_each_setting)
         .where(leaks.is_warning(F.col("threshold"), F.col("within_s")))
         .select(*setting, *_IDENTITY)
     )
-    outcomes = leaks.with_previous_warning(warnings, *setting).select(
+    outcomes = leaks.with_previous_warning(warnings, loosest, *setting).select(
         *setting, "seq", F.when(leaks.is_alert(F.col("within_s")), F.col("group_id")).alias("alerted")
     )
     every_setting = for_each_setting(methane.sparkSession.range(1)).select(*setting)
@@ -72,7 +72,7 @@ def redelivery_impact(methane: DataFrame, temperature: DataFrame, rules: Rules =
 
     deduped, alerts = F.col("deduped"), leaks.is_alert(rules.leak_within_s)
     return (
-        leaks.with_previous_warning(warnings, "deduped")
+        leaks.with_previous_warning(warnings, rules, "deduped")
         .groupBy("group_id")
         .agg(
             F.count_if(~deduped).alias("warnings"),
@@ -90,7 +90,7 @@ def late_data_impact(methane: DataFrame, temperature: DataFrame, rules: Rules =
 
     def alerts_of(readings: DataFrame, temperatures: DataFrame, case: str) -> DataFrame:
         return (
-            leaks.with_previous_warning(detect_warnings(readings, temperatures, rules))
+            leaks.with_previous_warning(detect_warnings(readings, temperatures, rules), rules)
             .where(leaks.is_alert(rules.leak_within_s))
             .select("group_id", "seq", F.lit(True).alias(case))
         )

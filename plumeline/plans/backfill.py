@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from plumeline.concurrency import run_together
 from plumeline.functions.clock import utc_day
 from plumeline.operators.averages import sliding_average
-from plumeline.operators.calibration import calibrate
+from plumeline.operators.calibration import calibrate_minutes, station_minutes
 from plumeline.operators.screening import Findings
 from plumeline.operators.status import latest_status
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import CALIBRATED_COLUMNS
-from plumeline.sinks.tables import SnapshotTable
+from plumeline.scratch import materialize
+from plumeline.sinks.tables import DailyTable, Table
 from plumeline.sources.tables import check_table, read_archive
 
 
@@ -40,18 +41,19 @@ def rebuild_serving_tables(
     for name in ("methane_readings", "temperature_readings"):
         check_table(spark, archive_dir, name)
     methane, temperature = read_archive(spark, archive_dir)
+    minutes = materialize(station_minutes(methane, temperature, rules))
 
     def write_by_day(name: str, rows: DataFrame, time: str) -> DataFrame:
-        return SnapshotTable(spark, f"{output_dir}/{name}").replace(rows.withColumn("day", utc_day(time)), ["day"])
+        return DailyTable(spark, f"{output_dir}/{name}").replace(rows.withColumn("day", utc_day(time)))
 
     def write_levels() -> tuple[DataFrame, DataFrame]:
-        calibrated = calibrate(methane, temperature, rules).select(*CALIBRATED_COLUMNS)
+        calibrated = calibrate_minutes(methane, minutes, rules).select(*CALIBRATED_COLUMNS)
         readings = write_by_day("readings", calibrated, "event_ts")
         return readings, write_by_day("averages", sliding_average(readings, rules), "window_end")
 
     def write_findings() -> tuple[DataFrame, DataFrame]:
-        events = write_by_day("events", Findings(methane, temperature, rules).events(), "detected_ts")
-        return events, SnapshotTable(spark, f"{output_dir}/status").replace(latest_status(events))
+        events = write_by_day("events", Findings(methane, temperature, rules, minutes).events(), "detected_ts")
+        return events, Table(spark, f"{output_dir}/status").replace(latest_status(events))
 
     levels, findings = run_together(spark, [write_levels, write_findings])
     return ServingTables(*levels, *findings)

@@ -12,7 +12,7 @@ from plumeline.operators.peers import collocated_agreement
 from plumeline.operators.status import DETECTION_ORDER, dashboard_rows
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.sinks.feeds import publish
-from plumeline.sinks.tables import DailyTable, SnapshotTable, split_into_tables
+from plumeline.sinks.tables import DailyTable, Table, split_into_tables
 from plumeline.sources.feeds import Feed
 
 
@@ -32,7 +32,7 @@ def publish_averages(averages: DataFrame, feed: Feed, entry: str) -> DataFrame:
 
 def export_snapshot(status: DataFrame, path: str) -> DataFrame:
     """Replace the dashboard's export, which has one JSON object per station and line, and read it back."""
-    return SnapshotTable(status.sparkSession, path, "json").replace(dashboard_rows(status))
+    return Table(status.sparkSession, path, "json").replace(dashboard_rows(status))
 
 
 def write_hourly_rollup(history: DataFrame, path: str) -> DataFrame:

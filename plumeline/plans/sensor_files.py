@@ -12,7 +12,7 @@ from plumeline.operators.messages import status_message
 from plumeline.operators.screening import Findings
 from plumeline.operators.status import DETECTION_ORDER, event_kind
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.sinks.tables import SnapshotTable, split_into_tables
+from plumeline.sinks.tables import Table, split_into_tables
 from plumeline.sources.sensor_files import read_sensor_files
 
 _TYPED_COLUMNS = (
@@ -63,10 +63,10 @@ def monitor_sensor_files(
     place = (F.col("file_id").cast("decimal(19, 0)") * _LINES_PER_FILE + F.col("line_no")).cast("decimal(29, 0)")
     methane = scanned.methane.withColumn("seq", place).withColumnRenamed("measurement", "concentration")
     temperature = scanned.temperature.withColumn("seq", place).withColumnRenamed("measurement", "temperature")
-    events = SnapshotTable(spark, f"{output_dir}/events").replace(Findings(methane, temperature, rules).events())
+    events = Table(spark, f"{output_dir}/events").replace(Findings(methane, temperature, rules).events())
 
     messages = events.orderBy(*DETECTION_ORDER).select(status_message().alias("value"))
-    SnapshotTable(spark, f"{output_dir}/status_messages", "text").replace(messages)
+    Table(spark, f"{output_dir}/status_messages", "text").replace(messages)
 
     line_no = F.pmod("seq", F.lit(_LINES_PER_FILE))
     return events.select(

@@ -1,6 +1,6 @@
 """Ready-made queries. Each is a function of a session and a folder of tables, and returns a DataFrame.
 
-They use the default rules, and those that write anything do so in a fresh folder under the shared one. Where
+Those that depend on the `rules` take them, and those that write do so in a fresh folder under the shared one. Where
 SQL can state a result, a constant beside the query does so in DuckDB's dialect. That SQL is written to be
 obviously right rather than fast, and the tests hold the query to it.
 """

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.operators import averages
-from plumeline.operators.calibration import calibrate
+from plumeline.operators.calibration import calibrate, calibrate_once
 from plumeline.plans import exports, repairs
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize, scratch_folder
 from plumeline.sinks.tables import DailyTable
 from plumeline.sources.feeds import Feed
@@ -23,9 +24,9 @@ FROM ({_WINDOW_MEMBERS_SQL}) GROUP BY station_id, window_end
 """
 
 
-def sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_average(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each station's mean calibrated value over 60 s, every 5 s."""
-    return averages.sliding_average(calibrate(*read_archive(spark, data_dir)))
+    return averages.sliding_average(calibrate(*read_archive(spark, data_dir), rules), rules)
 
 
 SLIDING_AVERAGE_SQL = f"""
@@ -35,9 +36,9 @@ FROM ({WINDOWS_SQL})
 """
 
 
-def latest_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_baselines(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The most recent rolling average of each station in each group."""
-    return averages.latest_baselines(sliding_average(spark, data_dir))
+    return averages.latest_baselines(sliding_average(spark, data_dir, rules))
 
 
 LATEST_BASELINES_SQL = f"""
@@ -46,10 +47,11 @@ QUALIFY window_end = max(window_end) OVER (PARTITION BY group_id, station_id)
 """
 
 
-def asof_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_baseline(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each calibrated reading with its own station's latest completed rolling average."""
-    calibrated = calibrate(*read_archive(spark, data_dir))
-    paired = averages.with_baseline(calibrated, averages.own_baselines(averages.to_panes(calibrated)))
+    calibrated = calibrate_once(*read_archive(spark, data_dir), rules)
+    baselines = averages.own_baselines(averages.to_panes(calibrated, rules), rules)
+    paired = averages.with_baseline(calibrated, baselines, rules)
     return paired.select("seq", "station_id", "event_ts", "calibrated", "baseline", "baseline_end")
 
 
@@ -63,10 +65,11 @@ SELECT seq, station_id, event_ts, calibrated, baseline, baseline_end FROM ({OWN_
 """
 
 
-def peer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_baseline(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each calibrated reading with the latest rolling average of the other stations at its site."""
-    calibrated = calibrate(*read_archive(spark, data_dir))
-    paired = averages.with_baseline(calibrated, averages.peer_baselines(averages.to_panes(calibrated)))
+    calibrated = calibrate_once(*read_archive(spark, data_dir), rules)
+    baselines = averages.peer_baselines(averages.to_panes(calibrated, rules), rules)
+    paired = averages.with_baseline(calibrated, baselines, rules)
     return paired.withColumnRenamed("baseline", "peer_baseline").select(
         "seq", "station_id", "event_ts", "calibrated", "peer_baseline", "baseline_end"
     )
@@ -87,12 +90,12 @@ FROM ({PEER_BASELINES_SQL})
 """
 
 
-def merge_late_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_averages(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the averages of the timely readings, then merge in the tardy ones and return what they change."""
-    calibrated = calibrate(*read_archive(spark, data_dir))
+    calibrated = calibrate_once(*read_archive(spark, data_dir), rules, "received_at")
     table = DailyTable(spark, scratch_folder(spark, "averages").path)
-    repairs.write_timely_averages(calibrated, table)
-    return repairs.repair_averages(calibrated, table)
+    repairs.write_timely_averages(calibrated, table, rules)
+    return repairs.repair_averages(calibrated, table, rules)
 
 
 MERGE_LATE_AVERAGES_SQL = f"""
@@ -104,9 +107,9 @@ GROUP BY station_id, window_end HAVING n > n_before
 """
 
 
-def average_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_sink(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the rolling averages as text messages, and return each with its message."""
     feed = Feed(scratch_folder(spark, "average-feed").path, "text")
-    means = materialize(sliding_average(spark, data_dir).drop("window_start", "n", "total"))
+    means = materialize(sliding_average(spark, data_dir, rules).drop("window_start", "n", "total"))
     published = exports.publish_averages(means, feed, "archive")
     return published.select("station_id", "window_end", "group_id", "average", "message")

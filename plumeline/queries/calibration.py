@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.operators import calibration
 from plumeline.plans import repairs
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import CALIBRATED_COLUMNS
 from plumeline.scratch import scratch_folder
 from plumeline.sinks.tables import DailyTable
@@ -21,9 +22,9 @@ ASOF LEFT JOIN (SELECT station_id, event_ts, arg_max(temperature, seq) AS temper
 """
 
 
-def asof_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_temperature(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each methane reading with the latest temperature of its station."""
-    paired = calibration.calibrate(*read_archive(spark, data_dir))
+    paired = calibration.calibrate(*read_archive(spark, data_dir), rules)
     return paired.select("seq", "station_id", "event_ts", "concentration", "temperature", "temperature_ts")
 
 
@@ -32,9 +33,9 @@ SELECT seq, station_id, event_ts, concentration, temperature, temperature_ts FRO
 """
 
 
-def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each methane reading, corrected with the latest temperature of its station."""
-    return calibration.calibrate(*read_archive(spark, data_dir)).select(*CALIBRATED_COLUMNS)
+    return calibration.calibrate(*read_archive(spark, data_dir), rules).select(*CALIBRATED_COLUMNS)
 
 
 CALIBRATE_SQL = f"""
@@ -43,9 +44,9 @@ FROM ({CALIBRATED_READINGS_SQL})
 """
 
 
-def calibration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per station: how often calibration lacked a fresh temperature, or moved a reading across the threshold."""
-    return calibration.calibration_audit(calibration.calibrate(*read_archive(spark, data_dir)))
+    return calibration.calibration_audit(calibration.calibrate(*read_archive(spark, data_dir), rules), rules)
 
 
 CALIBRATION_AUDIT_SQL = f"""
@@ -58,12 +59,12 @@ FROM ({CALIBRATED_READINGS_SQL}) GROUP BY ALL
 """
 
 
-def recalibrate_late_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalibrate_late_temperature(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store readings as calibrated on arrival, then merge in and return the corrections that they need."""
     methane, temperature = read_archive(spark, data_dir)
     table = DailyTable(spark, scratch_folder(spark, "calibrated").path)
-    repairs.write_live_calibration(methane, temperature, table)
-    return repairs.repair_calibration(table, temperature)
+    repairs.write_live_calibration(methane, temperature, table, rules)
+    return repairs.repair_calibration(table, temperature, rules)
 
 
 RECALIBRATE_LATE_TEMPERATURE_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.operators import history, status
@@ -26,9 +28,9 @@ FROM station_status
 """
 
 
-def fresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations whose status changed in the 10 s up to the table's latest write."""
-    return status.fresh_status(read_table(spark, data_dir, "station_status"))
+def fresh_status(spark: SparkSession, data_dir: str, as_of: datetime | None = None, max_age_s: int = 10) -> DataFrame:
+    """The stations whose status changed shortly before `as_of`, by default the table's latest write."""
+    return status.fresh_status(read_table(spark, data_dir, "station_status"), as_of, max_age_s)
 
 
 FRESH_STATUS_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeline.operators import lateness, redeliveries, what_if
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
 from plumeline.queries.leaks import LEAK_ALERTS_SQL, MARKED_WARNINGS_SQL
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.sources.tables import read_archive, read_table
 
 BOTH_FEEDS_SQL = """
@@ -32,9 +33,9 @@ WINDOW w AS (PARTITION BY station_id, event_ts, concentration) QUALIFY seq = min
 """
 
 
-def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per feed and station: the readings out of order, those past the 10 s bound, and the worst delay."""
-    return lateness.lateness_audit(lateness.both_feeds(*read_archive(spark, data_dir)))
+    return lateness.lateness_audit(lateness.both_feeds(*read_archive(spark, data_dir)), rules)
 
 
 LATENESS_AUDIT_SQL = f"""
@@ -56,9 +57,9 @@ FROM (SELECT *, unnest([2, 5, 10, 20, 30, 60, 300]) AS bound_s FROM ({DELAYS_SQL
 """
 
 
-def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_backtest(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The alarms that the archive would raise under other thresholds and time limits."""
-    return what_if.threshold_backtest(*read_archive(spark, data_dir))
+    return what_if.threshold_backtest(*read_archive(spark, data_dir), rules)
 
 
 THRESHOLD_BACKTEST_SQL = f"""
@@ -75,9 +76,9 @@ FROM warnings GROUP BY ALL
 """
 
 
-def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivery_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per site: the warnings and alerts that are due to resent readings."""
-    return what_if.redelivery_impact(*read_archive(spark, data_dir))
+    return what_if.redelivery_impact(*read_archive(spark, data_dir), rules)
 
 
 REDELIVERY_IMPACT_SQL = f"""
@@ -91,9 +92,9 @@ GROUP BY ALL
 """
 
 
-def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_data_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per site: the alerts that are missed, or raised wrongly, when late rows are dropped."""
-    return what_if.late_data_impact(*read_archive(spark, data_dir))
+    return what_if.late_data_impact(*read_archive(spark, data_dir), rules)
 
 
 LATE_DATA_IMPACT_SQL = f"""

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeline.models import background, fault_classifier, forecast, leak_sources, profiles, sensor_fits
-from plumeline.operators import traffic
+from plumeline.models import background, forecast, leak_rates, leak_sources, profiles, sensor_fits
+from plumeline.operators import incidents, leaks, screening, traffic
 from plumeline.operators.calibration import calibrate
 from plumeline.operators.lateness import both_feeds
+from plumeline.plans.fault_scores import write_fault_scores
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
 from plumeline.queries.faults import peer_means_sql
-from plumeline.queries.leaks import leak_incidents
+from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.scratch import materialize, scratch_folder
 from plumeline.sources.tables import read_archive, read_table
 
 _CLEAN_AIR_SQL = peer_means_sql("calibrated BETWEEN 0 AND 5000")
 
 
-def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_site_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The approximate median and high percentiles of calibrated methane per site and day."""
-    return traffic.site_quantiles(calibrate(*read_archive(spark, data_dir)))
+    return traffic.site_quantiles(calibrate(*read_archive(spark, data_dir), rules))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,9 @@ def approx_chatty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.chatty_stations(read_table(spark, data_dir, "methane_readings"))
 
 
-def clipped_background(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_background(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each station's normal methane level and noise, after repeatedly discarding outliers."""
-    return background.clipped_background(calibrate(*read_archive(spark, data_dir)))
+    return background.clipped_background(calibrate(*read_archive(spark, data_dir), rules))
 
 
 CLIPPED_BACKGROUND_SQL = f"""
@@ -47,9 +49,9 @@ FROM passes QUALIFY len(passes.kept) = min(len(passes.kept)) OVER (PARTITION BY
 """
 
 
-def fit_temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_temperature_response(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How each sensor's raw methane reading depends on temperature."""
-    return sensor_fits.temperature_response(calibrate(*read_archive(spark, data_dir)))
+    return sensor_fits.temperature_response(calibrate(*read_archive(spark, data_dir), rules), rules)
 
 
 FIT_TEMPERATURE_RESPONSE_SQL = f"""
@@ -63,9 +65,9 @@ GROUP BY station_id
 """
 
 
-def fit_peer_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_peer_calibration(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each sensor's own gain and temperature coefficient, learned from its collocated peers."""
-    return sensor_fits.peer_calibration(calibrate(*read_archive(spark, data_dir)))
+    return sensor_fits.peer_calibration(calibrate(*read_archive(spark, data_dir), rules), rules)
 
 
 FIT_PEER_CALIBRATION_SQL = f"""
@@ -82,9 +84,9 @@ FROM samples JOIN fits USING (station_id) GROUP BY ALL
 """
 
 
-def fit_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_sensor_drift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How fast each sensor drifts away from its collocated peers."""
-    return sensor_fits.sensor_drift(calibrate(*read_archive(spark, data_dir)))
+    return sensor_fits.sensor_drift(calibrate(*read_archive(spark, data_dir), rules), rules)
 
 
 FIT_SENSOR_DRIFT_SQL = f"""
@@ -94,23 +96,34 @@ FROM ({_CLEAN_AIR_SQL}) WHERE peer_mean IS NOT NULL GROUP BY station_id
 """
 
 
-def forecast_station_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_station_level(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Forecasts of each station's next 20 s level on the last day, learned from the days before."""
-    return forecast.forecast_last_day(calibrate(*read_archive(spark, data_dir)))
+    return forecast.forecast_last_day(calibrate(*read_archive(spark, data_dir), rules), rules)
 
 
-def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_station_profiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stations in five groups of similar behavior."""
-    return profiles.cluster_profiles(profiles.station_profiles(calibrate(*read_archive(spark, data_dir))))
+    calibrated = calibrate(*read_archive(spark, data_dir), rules)
+    return profiles.cluster_profiles(profiles.station_profiles(calibrated, rules))
 
 
-def classify_faulty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each station is to be faulty, learned from inspections. The test quality is logged."""
-    inspections = read_table(spark, data_dir, "inspections")
-    return fault_classifier.score_stations(*read_archive(spark, data_dir), inspections).stations
+def classify_faulty_stations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Write how likely each station is to be faulty, learned from inspections, and the quality on test stations."""
+    return write_fault_scores(spark, data_dir, scratch_folder(spark, "fault-scores").path, rules)
 
 
-def locate_leak_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def _readings_and_incidents(spark: SparkSession, data_dir: str, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    calibrated, warnings = screening.readings_and_warnings(*read_archive(spark, data_dir), rules)
+    return calibrated, incidents.leak_incidents(materialize(leaks.leak_alerts(warnings, rules)), rules)
+
+
+def locate_leak_sources(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Where each leak is, and how much it emits, by the readings of the sensors around it."""
-    calibrated = calibrate(*read_archive(spark, data_dir))
-    return leak_sources.locate_leak_sources(calibrated, leak_incidents(spark, data_dir))
+    return leak_sources.locate_leak_sources(*_readings_and_incidents(spark, data_dir, rules), rules=rules)
+
+
+def quantify_leaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each leak's source and flow in kilograms per hour, by the wind and by what drone surveys have taught."""
+    wind, surveys = (read_table(spark, data_dir, name) for name in ("wind_readings", "leak_surveys"))
+    found = leak_rates.leaks_in_the_wind(*_readings_and_incidents(spark, data_dir, rules), wind, rules=rules)
+    return leak_rates.quantify_leaks(found, leak_rates.fit_rate_model(found, surveys))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.operators import faults, peers
-from plumeline.operators.calibration import calibrate
+from plumeline.operators.calibration import calibrate, calibrate_once
 from plumeline.operators.screening import Findings
 from plumeline.plans import exports
 from plumeline.queries.averages import OWN_BASELINES_SQL, PEER_BASELINES_SQL
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
 from plumeline.queries.leaks import LEAK_ALERTS_SQL
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize, scratch_folder
 from plumeline.sources.tables import read_archive
 
@@ -25,9 +26,9 @@ QUALIFY lead(s, 9) OVER w - s < 60
 """
 
 
-def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_readings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The readings that are negative or above five times their station's rolling average."""
-    return Findings(*read_archive(spark, data_dir)).suspects().drop("latitude", "longitude")
+    return Findings(*read_archive(spark, data_dir), rules).suspects().drop("latitude", "longitude")
 
 
 SUSPECT_READINGS_SQL = f"""
@@ -36,9 +37,9 @@ FROM ({OWN_BASELINES_SQL}) WHERE {_IS_SUSPECT_SQL}
 """
 
 
-def faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def faulty_sensors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ten suspect readings of one station within 60 s."""
-    return Findings(*read_archive(spark, data_dir)).faults()
+    return Findings(*read_archive(spark, data_dir), rules).faults()
 
 
 FAULTY_SENSORS_SQL = f"""
@@ -47,9 +48,10 @@ FROM ({_faults_sql(OWN_BASELINES_SQL)})
 """
 
 
-def peer_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_faulty_sensors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sensor faults measured against the average of the collocated stations."""
-    return faults.detect_peer_faults(calibrate(*read_archive(spark, data_dir))).drop("latitude", "longitude")
+    calibrated = calibrate_once(*read_archive(spark, data_dir), rules)
+    return faults.detect_peer_faults(calibrated, rules).drop("latitude", "longitude")
 
 
 PEER_FAULTY_SENSORS_SQL = f"""
@@ -58,9 +60,9 @@ FROM ({_faults_sql(PEER_BASELINES_SQL)})
 """
 
 
-def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One maintenance record per spell of sensor trouble."""
-    return faults.fault_episodes(faulty_sensors(spark, data_dir))
+    return faults.fault_episodes(faulty_sensors(spark, data_dir, rules))
 
 
 FAULT_EPISODES_SQL = f"""
@@ -74,9 +76,9 @@ FROM faults f ASOF JOIN starts e ON f.station_id = e.station_id AND f.event_ts >
 """
 
 
-def alerts_during_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_during_faults(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each leak alert, and whether it rests on a sensor that was faulty at that moment."""
-    found = Findings(*read_archive(spark, data_dir))
+    found = Findings(*read_archive(spark, data_dir), rules)
     return faults.alerts_during_faults(found.alerts(), materialize(faults.fault_episodes(found.faults())))
 
 
@@ -91,10 +93,10 @@ FROM ({LEAK_ALERTS_SQL}) a
 """
 
 
-def collocated_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def collocated_agreement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the readings that collocated sensors contradict apart from the others, and return both."""
-    calibrated = calibrate(*read_archive(spark, data_dir))
-    kept, discarded = exports.write_agreement(calibrated, scratch_folder(spark, "agreement").path)
+    calibrated = calibrate_once(*read_archive(spark, data_dir), rules)
+    kept, discarded = exports.write_agreement(calibrated, scratch_folder(spark, "agreement").path, rules)
     return kept.unionByName(discarded)
 
 
@@ -117,9 +119,9 @@ FROM ({peer_means_sql("true")})
 """
 
 
-def pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_agreement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bias, error and correlation of each pair of collocated sensors."""
-    return peers.pair_agreement(calibrate(*read_archive(spark, data_dir)))
+    return peers.pair_agreement(calibrate(*read_archive(spark, data_dir), rules), rules)
 
 
 PAIR_AGREEMENT_SQL = f"""

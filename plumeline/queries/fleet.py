@@ -9,8 +9,9 @@ from plumeline.operators.lateness import both_feeds
 from plumeline.queries.dashboard import USABLE_POSITION_SQL
 from plumeline.queries.delivery import BOTH_FEEDS_SQL
 from plumeline.queries.leaks import LISTED_IDS_SQL
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import scratch_folder
-from plumeline.sinks.tables import SnapshotTable
+from plumeline.sinks.tables import Table
 from plumeline.sources.tables import read_archive, read_table
 
 _DISTANCE_SQL = """
@@ -35,7 +36,7 @@ FROM {rows}
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the register of stations, derived from what they send."""
-    table = SnapshotTable(spark, scratch_folder(spark, "directory").path)
+    table = Table(spark, scratch_folder(spark, "directory").path)
     return table.replace(fleet.station_directory(both_feeds(*read_archive(spark, data_dir))))
 
 
@@ -55,12 +56,27 @@ def position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.position_audit(both_feeds(*read_archive(spark, data_dir)))
 
 
+def _from_usual_sql(latitude: str, longitude: str) -> str:
+    return f"""2 * 6371000 * asin(sqrt(least(1, sin(radians({latitude} - usual_lat) / 2) ^ 2
+        + cos(radians({latitude})) * cos(radians(usual_lat)) * sin(radians({longitude} - usual_lng) / 2) ^ 2)))"""
+
+
 POSITION_AUDIT_SQL = f"""
-SELECT station_id, count(*) AS readings, count(*) FILTER {USABLE_POSITION_SQL} AS usable,
+WITH usual AS (
+    SELECT station_id, latitude AS usual_lat, longitude AS usual_lng FROM ({BOTH_FEEDS_SQL})
+    WHERE {USABLE_POSITION_SQL} GROUP BY station_id, latitude, longitude
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, latitude DESC, longitude DESC) = 1
+), judged AS (
+    SELECT *, CASE WHEN {USABLE_POSITION_SQL} AND abs(longitude) <= 90
+                   THEN {_from_usual_sql("longitude", "latitude")} <= 1000
+                        AND {_from_usual_sql("latitude", "longitude")} > 1000
+                   ELSE abs(latitude) > 90 AND abs(latitude) <= 180 AND abs(longitude) <= 90 END AS is_swapped
+    FROM ({BOTH_FEEDS_SQL}) LEFT JOIN usual USING (station_id)
+)
+SELECT station_id, count(*) AS readings, count(*) FILTER ({USABLE_POSITION_SQL} AND NOT is_swapped) AS usable,
        count(*) - count(latitude + longitude) AS missing, count(*) FILTER (latitude = 0 AND longitude = 0) AS no_fix,
-       count(*) FILTER (abs(latitude) > 90 AND abs(latitude) <= 180 AND abs(longitude) <= 90) AS swapped,
-       readings - usable - missing - no_fix - swapped AS impossible
-FROM ({BOTH_FEEDS_SQL}) GROUP BY station_id
+       count(*) FILTER (is_swapped) AS swapped, readings - usable - missing - no_fix - swapped AS impossible
+FROM judged GROUP BY station_id
 """
 
 
@@ -90,9 +106,9 @@ GROUP BY station_id, concentration, run HAVING distinct_times >= 10
 """
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The outages of each sensor, and whether a collocated sensor kept watch meanwhile."""
-    return fleet.reporting_gaps(read_table(spark, data_dir, "methane_readings"))
+    return fleet.reporting_gaps(read_table(spark, data_dir, "methane_readings"), rules)
 
 
 REPORTING_GAPS_SQL = """
@@ -108,9 +124,9 @@ FROM gaps g
 """
 
 
-def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per site and day: how much of the time it had the two working sensors that confirm a leak."""
-    return fleet.site_coverage(read_table(spark, data_dir, "methane_readings"))
+    return fleet.site_coverage(read_table(spark, data_dir, "methane_readings"), rules)
 
 
 SITE_COVERAGE_SQL = """

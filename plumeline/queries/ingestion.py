@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeline.operators import ingest, messages, traffic
 from plumeline.plans import sensor_files
 from plumeline.scratch import materialize, scratch_folder
-from plumeline.sinks.tables import SnapshotTable
+from plumeline.sinks.tables import Table
 from plumeline.sources.tables import read_sensor_lines, read_table, table_path
 
 
@@ -74,7 +74,7 @@ FROM ({PARSED_LINES_SQL}) WHERE feed = 'temperature' AND reason IS NULL
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sensor lines that cannot be ingested to a quarantine table, each with its reason."""
-    table = SnapshotTable(spark, scratch_folder(spark, "quarantine").path)
+    table = Table(spark, scratch_folder(spark, "quarantine").path)
     return table.replace(ingest.rejected_lines(ingest.parse_feeds(*read_sensor_lines(spark, data_dir))))
 
 

@@ -20,10 +20,10 @@ from plumeline.queries.leaks import (
     LEAK_INCIDENTS_SQL,
     LEAK_WARNINGS_SQL,
 )
-from plumeline.rules import DEFAULT_RULES
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import KINDS
 from plumeline.scratch import scratch_folder, temporary_folder
-from plumeline.sinks.tables import LogTable
+from plumeline.sinks.tables import Table
 from plumeline.sources.tables import read_table
 from plumeline.streaming import arrival, sensors
 from plumeline.streaming.detection import Detection, start_detection
@@ -41,10 +41,10 @@ def _replay(spark: SparkSession, data_dir: str, feeds: Sequence[str], order: Col
 
 
 def _play_to_log(
-    spark: SparkSession, replay: Replay, start: Callable[[LogTable, RunOptions], StreamingJob]
+    spark: SparkSession, replay: Replay, start: Callable[[Table, RunOptions], StreamingJob]
 ) -> DataFrame:
     folder = scratch_folder(spark, "stream")
-    output = LogTable(spark, (folder / "output").path)
+    output = Table(spark, (folder / "output").path)
     replay.play(start(output, RunOptions((folder / "checkpoint").path)))
     return output.read()
 
@@ -56,95 +56,96 @@ def _play_to_files(spark: SparkSession, replay: Replay, stream: DataFrame) -> Da
     return spark.read.schema(stream.schema).parquet(path)
 
 
-def _detect(spark: SparkSession, data_dir: str, result: Callable[[Detection], DataFrame]) -> DataFrame:
+def _detect(spark: SparkSession, data_dir: str, rules: Rules, result: Callable[[Detection], DataFrame]) -> DataFrame:
     """Replay both tables in event-time order through live detection, and return all of one `result`."""
     replay = _replay(spark, data_dir, KINDS, F.unix_seconds("event_ts"))
 
-    def start(output: LogTable, options: RunOptions) -> StreamingJob:
+    def start(output: Table, options: RunOptions) -> StreamingJob:
         def deliver(step: Step, found: Detection) -> None:
             step.output(output.append, result(found), step.name)
 
-        return start_detection(*map(replay.stream, KINDS), deliver, options, heartbeats=replay.heartbeats())
+        return start_detection(*map(replay.stream, KINDS), deliver, options, rules, replay.heartbeats())
 
     return _play_to_log(spark, replay, start)
 
 
-def stream_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_calibrate(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Calibrate the live methane stream with the live temperature stream."""
-    return _detect(spark, data_dir, lambda found: found.calibrated)
+    return _detect(spark, data_dir, rules, lambda found: found.calibrated)
 
 
 STREAM_CALIBRATE_SQL = f"SELECT * EXCLUDE (concentration, nearest_sensors) FROM ({CALIBRATE_SQL})"
 
 
-def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_average(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Emit each station's rolling mean as its window ends."""
-    return _detect(spark, data_dir, lambda found: found.averages.select(*AVERAGE_COLUMNS))
+    return _detect(spark, data_dir, rules, lambda found: found.averages.select(*AVERAGE_COLUMNS))
 
 
 STREAM_SLIDING_AVERAGE_SQL = SLIDING_AVERAGE_SQL
 
 
-def stream_leak_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leak_warnings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise leak warnings live."""
-    return _detect(spark, data_dir, lambda found: found.warnings)
+    return _detect(spark, data_dir, rules, lambda found: found.warnings)
 
 
 STREAM_LEAK_WARNINGS_SQL = LEAK_WARNINGS_SQL
 
 
-def stream_leak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leak_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise leak alerts live."""
-    return _detect(spark, data_dir, lambda found: found.alerts)
+    return _detect(spark, data_dir, rules, lambda found: found.alerts)
 
 
 STREAM_LEAK_ALERTS_SQL = LEAK_ALERTS_SQL
 
 
-def stream_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_faulty_sensors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report faulty sensors live."""
-    return _detect(spark, data_dir, lambda found: found.faults)
+    return _detect(spark, data_dir, rules, lambda found: found.faults)
 
 
 STREAM_FAULTY_SENSORS_SQL = FAULTY_SENSORS_SQL
 
 
-def stream_peer_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peer_faulty_sensors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report live the sensors that are faulty by the average of their collocated peers."""
-    return _detect(spark, data_dir, lambda found: found.peer_faults.drop("latitude", "longitude"))
+    return _detect(spark, data_dir, rules, lambda found: found.peer_faults.drop("latitude", "longitude"))
 
 
 STREAM_PEER_FAULTY_SENSORS_SQL = PEER_FAULTY_SENSORS_SQL
 
 
-def stream_collocated_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_collocated_agreement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Decide live, as each slot ends, which readings the collocated sensors contradict."""
-    return _detect(spark, data_dir, lambda found: found.agreement)
+    return _detect(spark, data_dir, rules, lambda found: found.agreement)
 
 
 STREAM_COLLOCATED_AGREEMENT_SQL = COLLOCATED_AGREEMENT_SQL
 
 
-def stream_corroborated_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corroborated_warnings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Decide live, once for each warning, whether a collocated sensor backs it up."""
-    return _detect(spark, data_dir, lambda found: found.corroborated_warnings)
+    return _detect(spark, data_dir, rules, lambda found: found.corroborated_warnings)
 
 
 STREAM_CORROBORATED_WARNINGS_SQL = CORROBORATED_WARNINGS_SQL
 
 
-def stream_leak_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leak_incidents(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Emit one record per leak, once the site's alerts have stopped."""
-    return _detect(spark, data_dir, lambda found: found.incidents)
+    return _detect(spark, data_dir, rules, lambda found: found.incidents)
 
 
 STREAM_LEAK_INCIDENTS_SQL = LEAK_INCIDENTS_SQL
 
 
-def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watermark(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Track event-time progress on both feeds in arrival order, and mark the readings that are late."""
     replay = _replay(spark, data_dir, KINDS, F.col("seq"))
-    return _play_to_log(spark, replay, partial(arrival.start_lateness_marking, *map(replay.stream, KINDS)))
+    start = partial(arrival.start_lateness_marking, *map(replay.stream, KINDS), rules=rules)
+    return _play_to_log(spark, replay, start)
 
 
 STREAM_WATERMARK_SQL = f"""
@@ -153,10 +154,10 @@ FROM ({DELAYS_SQL})
 """
 
 
-def stream_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reorder(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Release each station's readings in event-time order, dropping those that arrive too late."""
     replay = _replay(spark, data_dir, ["methane"], F.col("seq"))
-    start = partial(arrival.start_reordering, replay.stream("methane"), heartbeats=replay.heartbeats())
+    start = partial(arrival.start_reordering, replay.stream("methane"), rules=rules, heartbeats=replay.heartbeats())
     return _play_to_log(spark, replay, start)
 
 
@@ -167,10 +168,10 @@ FROM ({DELAYS_SQL}) WHERE feed = 'methane' AND delay < 10
 """
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Remove resent copies from the live methane stream."""
     replay = _replay(spark, data_dir, ["methane"], F.unix_seconds("event_ts"))
-    originals = sensors.without_redeliveries(replay.stream("methane"), heartbeats=replay.heartbeats())
+    originals = sensors.without_redeliveries(replay.stream("methane"), rules, replay.heartbeats())
     return _play_to_files(spark, replay, originals)
 
 
@@ -180,16 +181,16 @@ WHERE isfinite(concentration)
 """
 
 
-def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_stations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise a notice live when a sensor has sent nothing usable for more than a minute.
 
     The end of the archive is no silence, so the watermark is left one second short of the last reading.
     """
     readings = read_table(spark, data_dir, "methane_readings").where(is_finite("concentration"))
     last_s = readings.agg(F.max(F.unix_seconds("event_ts"))).first()[0] or 0
-    closing_s = last_s - 1 + DEFAULT_RULES.disorder_s
+    closing_s = last_s - 1 + rules.disorder_s
     replay = _replay(spark, data_dir, ["methane"], F.unix_seconds("event_ts"), closing_s=closing_s)
-    return _play_to_files(spark, replay, sensors.silences(replay.stream("methane"), heartbeats=replay.heartbeats()))
+    return _play_to_files(spark, replay, sensors.silences(replay.stream("methane"), rules, replay.heartbeats()))
 
 
 STREAM_SILENT_STATIONS_SQL = """

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import run_together
 from plumeline.folders import Folder
+from plumeline.operators.history import daily_points
+from plumeline.operators.status import station_overview
 from plumeline.operators.traffic import archive_volume
 from plumeline.queries.averages import WINDOWS_SQL
-from plumeline.queries.dashboard import markers_sql
+from plumeline.queries.dashboard import SITE_STATUS_SQL, STATION_TIMESERIES_SQL, markers_sql
 from plumeline.queries.ingestion import (
     INGEST_METHANE_SQL,
     INGEST_TEMPERATURE_SQL,
@@ -16,14 +22,16 @@ from plumeline.queries.ingestion import (
     LOAD_STATUS_MESSAGES_SQL,
 )
 from plumeline.queries.status import LATEST_STATUS_SQL, STATUS_EVENTS_SQL
-from plumeline.schemas import STATION_STATUS
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import scratch_folder
-from plumeline.sinks.tables import LogTable, SnapshotTable
+from plumeline.sinks.history import compact_history, stored_averages
+from plumeline.sinks.tables import DailyTable, Table
 from plumeline.sources.feeds import Feed
 from plumeline.sources.tables import read_sensor_lines, read_table, table_path
 from plumeline.streaming import loaders
 from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.monitor import Outputs, monitor_backlog
+from plumeline.streaming.replay import Replay
 
 _FEED_TABLES = {
     "methane": "methane_lines",
@@ -42,17 +50,21 @@ def _stored_feed(data_dir: str, table: str) -> Feed:
 
 
 def _copy_status(folder: Folder, data_dir: str) -> str:
-    path = (folder / "station_status").path
-    SnapshotTable(folder.spark, path).replace(read_table(folder.spark, data_dir, "station_status"))
+    path = table_path(folder.path, "station_status")
+    Table(folder.spark, path).replace(read_table(folder.spark, data_dir, "station_status"))
     return path
 
 
 def _copy_history(folder: Folder, data_dir: str) -> str:
-    path = (folder / "station_average").path
-    LogTable(folder.spark, path).append(read_table(folder.spark, data_dir, "station_average"), "initial")
+    path = table_path(folder.path, "station_average")
+    DailyTable(folder.spark, path).replace(stored_averages(read_table(folder.spark, data_dir, "station_average")))
     return path
 
 
+def _copy_both(folder: Folder, data_dir: str) -> list[str]:
+    return run_together(folder.spark, [partial(copy, folder, data_dir) for copy in (_copy_status, _copy_history)])
+
+
 def _catching_up(folder: Folder) -> RunOptions:
     return RunOptions((folder / "checkpoint").path, available_now=True)
 
@@ -65,7 +77,7 @@ QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY update_timestamp DES
 """
 
 
-def monitor_feeds_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_feeds_to_topics(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Turn the raw feeds into published alerts, faults and averages. Returns one row per message."""
     folder = scratch_folder(spark, "monitor")
     outputs = Outputs(
@@ -74,8 +86,8 @@ def monitor_feeds_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         average_feed=Feed((folder / "average-feed").path, "text"),
         journal=(folder / "journal").path,
     )
-    monitor_backlog(*read_sensor_lines(spark, data_dir), outputs, (folder / "checkpoint").path)
-    return LogTable(spark, outputs.journal).read()
+    monitor_backlog(*read_sensor_lines(spark, data_dir), outputs, (folder / "checkpoint").path, rules)
+    return Table(spark, outputs.journal).read()
 
 
 MONITOR_FEEDS_TO_TOPICS_SQL = f"""
@@ -88,22 +100,18 @@ SELECT 'average', seq, window_end, station_id, group_id, average, latitude, long
 """
 
 
-def monitor_feeds_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_feeds_to_tables(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep copies of both serving tables up to date from the raw feeds. Returns their state per station."""
     folder = scratch_folder(spark, "monitor")
-    outputs = Outputs(
-        quarantine=(folder / "quarantine").path,
-        status_table=_copy_status(folder, data_dir),
-        history_table=_copy_history(folder, data_dir),
-    )
-    monitor_backlog(*read_sensor_lines(spark, data_dir), outputs, (folder / "checkpoint").path)
+    status_table, history_table = _copy_both(folder, data_dir)
+    outputs = Outputs((folder / "quarantine").path, status_table=status_table, history_table=history_table)
+    monitor_backlog(*read_sensor_lines(spark, data_dir), outputs, (folder / "checkpoint").path, rules)
     history = (
-        LogTable(spark, outputs.history_table)
-        .read()
+        read_table(spark, folder.path, "station_average")
         .groupBy("station_id")
         .agg(F.count("*").alias("average_rows"), F.max("update_timestamp").alias("last_average_ts"))
     )
-    status = SnapshotTable(spark, outputs.status_table).read()
+    status = read_table(spark, folder.path, "station_status")
     return status.join(history, "station_id", "full").fillna(0, "average_rows")
 
 
@@ -123,7 +131,7 @@ def upsert_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "status-loader")
     feed, table = _stored_feed(data_dir, "status_messages"), _copy_status(folder, data_dir)
     loaders.start_status_loader(spark, feed, loaders.StatusStore(spark, table), _catching_up(folder)).wait()
-    return SnapshotTable(spark, table).read().select(*STATION_STATUS.names)
+    return read_table(spark, folder.path, "station_status")
 
 
 _LAST_MESSAGES_SQL = f"""
@@ -139,7 +147,7 @@ def live_leak_map(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, table = _stored_feed(data_dir, "status_messages"), _copy_status(folder, data_dir)
     markers = (folder / "markers").path
     loaders.start_status_loader(spark, feed, loaders.StatusStore(spark, table, markers), _catching_up(folder)).wait()
-    return SnapshotTable(spark, markers, "json").read()
+    return Table(spark, markers, "json").read()
 
 
 LIVE_LEAK_MAP_SQL = markers_sql(f"({UPSERT_STATION_STATUS_SQL})")
@@ -148,9 +156,9 @@ LIVE_LEAK_MAP_SQL = markers_sql(f"({UPSERT_STATION_STATUS_SQL})")
 def append_station_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the average messages into a copy of the history table, and return that."""
     folder = scratch_folder(spark, "average-loader")
-    feed, table = _stored_feed(data_dir, "average_messages"), LogTable(spark, _copy_history(folder, data_dir))
+    feed, table = _stored_feed(data_dir, "average_messages"), DailyTable(spark, _copy_history(folder, data_dir))
     loaders.start_average_loader(spark, feed, table, _catching_up(folder)).wait()
-    return table.read()
+    return read_table(spark, folder.path, "station_average")
 
 
 APPEND_STATION_AVERAGE_SQL = f"""
@@ -160,6 +168,52 @@ SELECT station_id, group_id, latitude, longitude, concentration, received_at FRO
 """
 
 
+def compact_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the average messages in several batches, and compact the history. Returns its points per station and day."""
+    folder = scratch_folder(spark, "compaction")
+    table = DailyTable(spark, _copy_history(folder, data_dir))
+    replay = Replay(folder / "feed", {"average": read_table(spark, data_dir, "average_messages")}, F.col("seq"))
+    replay.play(loaders.append_averages(replay.stream("average"), table, RunOptions((folder / "checkpoint").path)))
+    compact_history(table)
+    return daily_points(read_table(spark, folder.path, "station_average"))
+
+
+COMPACT_AVERAGE_HISTORY_SQL = f"""
+SELECT station_id, make_timestamp(epoch_us(update_timestamp))::DATE AS day, count(*) AS points,
+       count(DISTINCT (group_id, latitude, longitude, concentration, update_timestamp)) AS distinct_points,
+       avg(concentration) FILTER (isfinite(concentration)) AS mean,
+       min(update_timestamp) AS first_ts, max(update_timestamp) AS last_ts
+FROM ({APPEND_STATION_AVERAGE_SQL}) GROUP BY ALL
+"""
+
+
+def serve_dashboard(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, max_age_s: int = 10
+) -> DataFrame:
+    """Stream both result feeds into copies of the serving tables, and return what the dashboard shows per station."""
+    folder = scratch_folder(spark, "dashboard")
+    _copy_both(folder, data_dir)
+    feeds = [_stored_feed(data_dir, table) for table in ("status_messages", "average_messages")]
+    with loaders.start_dashboard_loaders(spark, *feeds, folder.path, _catching_up(folder)) as job:
+        job.wait()
+    tables = [read_table(spark, folder.path, name) for name in ("station_status", "station_average")]
+    return station_overview(*tables, as_of, max_age_s)
+
+
+SERVE_DASHBOARD_SQL = f"""
+WITH status AS ({UPSERT_STATION_STATUS_SQL}), history AS ({APPEND_STATION_AVERAGE_SQL}),
+sites AS (WITH station_status AS (FROM status) {SITE_STATUS_SQL}),
+series AS (WITH station_average AS (FROM history)
+           SELECT station_id, count(*) AS points, last(concentration ORDER BY point_no) AS last_average
+           FROM ({STATION_TIMESERIES_SQL}) GROUP BY ALL)
+SELECT station_id, group_id, update_timestamp, state AS site_state,
+       coalesce(alert_status = 1, false) AS leak, coalesce(device_status = 1, false) AS faulty,
+       coalesce(epoch_us(update_timestamp) > epoch_us(max(update_timestamp) OVER ()) - 10000000, false) AS fresh,
+       coalesce(points, 0) AS points, last_average
+FROM status JOIN sites USING (group_id) FULL JOIN series USING (station_id)
+"""
+
+
 def archive_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every message of all four feeds unchanged. Returns the archive's volume per feed and minute."""
     folder = scratch_folder(spark, "archiver")

@@ -12,15 +12,16 @@ from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
 from plumeline.queries.faults import FAULTY_SENSORS_SQL
 from plumeline.queries.ingestion import LOAD_STATUS_MESSAGES_SQL, SCAN_SENSOR_FILES_SQL, load_status_messages
 from plumeline.queries.leaks import LEAK_ALERTS_SQL
+from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize, scratch_folder
-from plumeline.sinks.tables import SnapshotTable
+from plumeline.sinks.tables import Table
 from plumeline.sources.feeds import Feed
 from plumeline.sources.tables import read_archive, table_path
 
 
-def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One log of all leak alerts and sensor faults, with their status flags."""
-    return Findings(*read_archive(spark, data_dir)).events()
+    return Findings(*read_archive(spark, data_dir), rules).events()
 
 
 STATUS_EVENTS_SQL = f"""
@@ -31,9 +32,9 @@ FROM (SELECT *, event_ts AS detected_ts, seq AS detected_seq, 0 AS device_status
 """
 
 
-def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_status(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each station's most recently detected alert or fault."""
-    return status.latest_status(status_events(spark, data_dir))
+    return status.latest_status(status_events(spark, data_dir, rules))
 
 
 LATEST_STATUS_SQL = f"""
@@ -45,10 +46,10 @@ QUALIFY row_number() OVER (PARTITION BY station_id
 """
 
 
-def status_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_sink(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish alerts and faults as text messages to one status feed, and return the messages."""
     feed = Feed(scratch_folder(spark, "status-feed").path, "text")
-    published = exports.publish_status(materialize(status_events(spark, data_dir)), feed, "archive")
+    published = exports.publish_status(materialize(status_events(spark, data_dir, rules)), feed, "archive")
     return published.select(status.event_kind().alias("kind"), "seq", "message")
 
 
@@ -63,7 +64,7 @@ FROM ({STATUS_EVENTS_SQL})
 
 def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write for how long each station stayed in each status, as a history table."""
-    table = SnapshotTable(spark, scratch_folder(spark, "status-periods").path)
+    table = Table(spark, scratch_folder(spark, "status-periods").path)
     return table.replace(status.status_periods(load_status_messages(spark, data_dir)))
 
 
@@ -79,10 +80,10 @@ GROUP BY station_id, warning_status, alert_status, device_status, run
 """
 
 
-def rebuild_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_serving_tables(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Backfill the serving tables from the archive, and return what they hold per station and day."""
     output_dir = scratch_folder(spark, "serving").path
-    return backfill.daily_totals(backfill.rebuild_serving_tables(spark, data_dir, output_dir))
+    return backfill.daily_totals(backfill.rebuild_serving_tables(spark, data_dir, output_dir, rules))
 
 
 REBUILD_SERVING_TABLES_SQL = f"""
@@ -97,10 +98,10 @@ GROUP BY ALL
 """
 
 
-def monitor_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_sensor_files(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find the leak alerts and sensor faults in the loggers' files, and write them as status messages."""
     output_dir = scratch_folder(spark, "file-monitor").path
-    return sensor_files.monitor_sensor_files(spark, table_path(data_dir, "sensor_files"), output_dir)
+    return sensor_files.monitor_sensor_files(spark, table_path(data_dir, "sensor_files"), output_dir, rules)
 
 
 MONITOR_SENSOR_FILES_SQL = f"""

@@ -57,6 +57,12 @@ STATION_AVERAGE = _columns(
 INSPECTIONS = _columns(
     inspection_id=_BIGINT, station_id=_BIGINT, inspected_at=_TIMESTAMP, faulty=T.BooleanType()
 )
+WIND = _columns(
+    seq=_BIGINT, group_id=_BIGINT, event_ts=_TIMESTAMP, speed=_DOUBLE, direction=_DOUBLE, received_at=_TIMESTAMP
+)
+LEAK_SURVEYS = _columns(
+    survey_id=_BIGINT, group_id=_BIGINT, observed_at=_TIMESTAMP, latitude=_DOUBLE, longitude=_DOUBLE, rate_kg_h=_DOUBLE
+)
 
 TABLES = {
     "methane_readings": METHANE,
@@ -69,6 +75,8 @@ TABLES = {
     "station_status": STATION_STATUS,
     "station_average": STATION_AVERAGE,
     "inspections": INSPECTIONS,
+    "wind_readings": WIND,
+    "leak_surveys": LEAK_SURVEYS,
 }
 
 # The two kinds of reading, and the column that holds the measurement of each.

@@ -19,7 +19,7 @@ _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_ON_A_CLUSTER = {
+ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -29,7 +29,7 @@ def get_session(app_name: str = "plumeline", settings: Mapping[str, str] | None
     """Start or join a session, and fill in the settings that the deployment has left open."""
     spark = SparkSession.builder.appName(app_name).config(map=_AT_START | dict(settings or {})).getOrCreate()
     on_one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (_EVERYWHERE | (on_one_machine if is_local(spark) else _ON_A_CLUSTER)).items():
+    for name, value in (_EVERYWHERE | (on_one_machine if is_local(spark) else ON_A_CLUSTER)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

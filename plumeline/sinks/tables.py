@@ -1,110 +1,163 @@
-"""Tables in plain folders that can be replaced and appended to while others read them.
+"""Tables in plain folders, which `spark.read` reads as exactly their current rows.
 
-Every write goes to a new subfolder and appears with one rename, so the file system must rename folders
-atomically, as Spark's own checkpoints require. A table has one writer at a time. Nothing that an earlier run
-wrote is changed or deleted.
+A write is prepared in a hidden folder and committed by renaming that to `_pending`. Its files are then moved into
+place, and those that they replace are moved aside. The next write completes these moves if a stop interrupts them.
+A table has one writer at a time, and a reader that meets the moves must try again. What an earlier run wrote is never
+deleted: it ends up in `_superseded`, which nothing reads.
 """
 
 from __future__ import annotations
 
 import json
-from collections import deque
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.folders import Folder, OwnFolder
 
-_SCHEMA_FILE = "_schema.json"
+_RECORD = "record.json"
+# Only a stream's last batch is ever offered again, so few names of appended entries need remembering.
+_REMEMBERED_ENTRIES = 32
 
 
-def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows so that a task writes to few partitions, while even a single partition keeps all cores busy.
+class Table:
+    """A table that is replaced as a whole, or appended to. Small `notes` can be committed with its rows."""
 
-    Doubles play no part in this. A sum can differ in its last digit when a lost task is run again, and its row
-    must still go to the same place.
-    """
-    exact = [name for name, kind in rows.dtypes if kind != "double"]
-    lane = F.pmod(F.hash(*exact), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
-    return rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
-
-
-class _VersionedTable:
-    """A folder of `version=<n>` subfolders."""
-
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self._folder = Folder(spark, path)
-        self._format = file_format
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+        self.folder = Folder(spark, path)
+        self._format, self._partition_by = file_format, list(partition_by)
+        self._pending, self._last = self.folder / "_pending", self.folder / "_last"
+        self._own_files: set[str] = set()
+        self._own_records: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
-        return bool(self._folder.numbers("version"))
-
-    def _versions(self) -> list[int]:
-        numbers = self._folder.numbers("version")
-        if not numbers:
-            raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        return numbers
-
-    def _version(self, number: int) -> Folder:
-        return self._folder / f"version={number}"
-
-    def _next_version(self) -> Folder:
-        return self._version(max(self._folder.numbers("version"), default=0) + 1)
-
-    def _reader(self, version: Folder) -> DataFrameReader:
-        schema = StructType.fromJson(json.loads(version.read_text(_SCHEMA_FILE)))
-        return self._folder.spark.read.format(self._format).schema(schema)
-
-    def _add_version(self, rows: DataFrame, partition_by: Sequence[str]) -> OwnFolder:
-        arranged = _gathered(rows, partition_by) if partition_by else rows
-
-        def fill(draft: Folder) -> None:
-            writer = arranged.write.format(self._format).option("ignoreNullFields", False)
-            writer.partitionBy(*partition_by).save(draft.path)
-            draft.write_text(_SCHEMA_FILE, rows.schema.json())
-
-        return self._next_version().commit(fill)
-
-
-class SnapshotTable(_VersionedTable):
-    """A table that each write replaces as a whole: its content is its highest version."""
-
-    # A stream replaces its table every few seconds. Slow readers get this many versions to finish.
-    KEPT_VERSIONS = 5
-
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        super().__init__(spark, path, file_format)
-        self._written: deque[OwnFolder] = deque()
-
-    def current(self) -> Folder:
-        """The folder that holds the table's files now."""
-        return self._version(self._versions()[-1])
+        return self._last.exists() or bool(_data_entries(self.folder))
 
     def read(self) -> DataFrame:
-        version = self.current()
-        return self._reader(version).load(version.path)
+        return self._read([self.folder.path])
+
+    def notes(self) -> dict:
+        """For the table's writer: what its writes have noted. This completes an interrupted one."""
+        self.recover()
+        return _record_of(self._last).get("notes", {})
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them as written."""
-        self._written.append(self._add_version(rows, partition_by))
-        if len(self._written) > self.KEPT_VERSIONS:
-            self._written.popleft().remove()
+        self._commit(self._writing(self._gathered(rows)), rows.schema, lambda name, _: True)
         return self.read()
 
     def take_over(self, files: Folder, schema: StructType) -> DataFrame:
         """Make a folder of finished files the table's content, by moving it."""
-        files.write_text(_SCHEMA_FILE, schema.json())
-        self._folder.create()
-        files.move_to(self._next_version())
+        files.create()
+        self._commit(files.move_to, schema, lambda name, _: True)
         return self.read()
 
+    def append(self, rows: DataFrame, entry: str, **notes: object) -> None:
+        """Add `rows`, unless they have just been added under the same name of `entry`."""
+        entries = self.notes().get("entries", [])
+        if entry not in entries:
+            notes["entries"] = [*entries, entry][-_REMEMBERED_ENTRIES:]
+            self._commit(self._writing(rows), rows.schema, None, notes)
+
+    def note(self, **notes: object) -> None:
+        self._commit(Folder.create, self.read().schema, None, notes)
+
+    def recover(self) -> None:
+        """Carry out the moves of a committed write. Each may have been made already."""
+        if not self._pending.exists():
+            return
+        for name in _record_of(self._pending)["replaced"]:
+            if not (self._pending / "old" / name).exists():
+                (self.folder / name).move_to(self._pending / "old" / name)
+        _move_content(self._pending / "new", self.folder)
+        if own := self._own_records.pop(_record_of(self._last).get("id"), None):
+            own.remove()
+        elif self._last.exists():
+            (self.folder / "_superseded").create()
+            self._last.move_to(self.folder / "_superseded" / uuid.uuid4().hex)
+        self._pending.move_to(self._last)
+
+    def _commit(
+        self,
+        write: Callable[[Folder], None],
+        schema: StructType,
+        replaces: Callable[[str, list[str]], bool] | None,
+        notes: Mapping[str, object] | None = None,
+    ) -> None:
+        record = {"id": uuid.uuid4().hex, "schema": schema.jsonValue(), "notes": self.notes() | dict(notes or {})}
+        added: list[str] = []
+
+        def prepare(draft: Folder) -> None:
+            (draft / "old").create()
+            write(draft / "new")
+            added.extend(_data_entries(draft / "new") if replaces else [])
+            present = _data_entries(self.folder) if replaces else []
+            record["replaced"] = [name for name in present if replaces(name, added)]
+            draft.write_text(_RECORD, json.dumps(record))
+
+        self._pending.commit(prepare)
+        self.recover()
+        if self._own_files.issuperset(record["replaced"]):
+            self._own_records[record["id"]] = OwnFolder(self.folder.spark, self._last.path)
+        self._own_files = {name for name in added if name.startswith("part-")}
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written at {self.folder.path}")
+        reader = self.folder.spark.read.format(self._format).option("basePath", self.folder.path)
+        schema = _record_of(self._last).get("schema")
+        return (reader.schema(StructType.fromJson(schema)) if schema else reader).load(list(paths))
+
+    def _writing(self, rows: DataFrame) -> Callable[[Folder], None]:
+        writer = rows.write.format(self._format).option("ignoreNullFields", False).partitionBy(*self._partition_by)
+        return lambda folder: writer.save(folder.path)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a task writes to few partitions, while even a single partition keeps all cores busy.
+
+        Doubles play no part in this. A sum can differ in its last digit when a lost task is run again, and its row
+        must still go to the same place.
+        """
+        if not self._partition_by:
+            return rows
+        exact = [name for name, kind in rows.dtypes if kind != "double"]
+        lane = F.pmod(F.hash(*exact), F.lit(rows.sparkSession.sparkContext.defaultParallelism))
+        return rows.withColumn("_lane", lane).hint("rebalance", *self._partition_by, "_lane").drop("_lane")
+
+
+class DailyTable(Table):
+    """A Parquet table that is partitioned by the columns `within`, if any, and then by `day`."""
+
+    def __init__(self, spark: SparkSession, path: str, within: Sequence[str] = ()):
+        super().__init__(spark, path, "parquet", [*within, "day"])
+        self.within = list(within)
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """Some of the stored days, without so much as listing the others."""
+        return self._read([f"{self.folder.path}{'/*=*' * len(self.within)}/day={day}" for day in days])
+
+    def replace_days(self, rows: DataFrame, as_arranged: bool = False) -> None:
+        """Replace the days that occur in `rows`, and leave all others as they are."""
+        if self.within:
+            raise ValueError("days can be replaced only in a table that has no other partitions")
+        write = self._writing(rows if as_arranged else self._gathered(rows))
+        self._commit(write, rows.schema, lambda name, added: name in added)
+
+    def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert `changes`, in place of any rows with the same day and key. Only their days are rewritten."""
+        self.recover()
+        days = [row.day for row in changes.select("day").distinct().collect()]
+        touched = self.read().where(F.col("day").isin(days))
+        self.replace_days(touched.join(changes, ["day", *key], "left_anti").unionByName(changes))
+
 
 def split_into_tables(
     rows: DataFrame, table: Column, output_dir: str, columns: Mapping[str, Sequence[str]]
 ) -> list[DataFrame]:
-    """Replace several `SnapshotTable`s under `output_dir` in one pass, and return them as written.
+    """Replace several tables under `output_dir` in one pass, and return them as written.
 
     Each row goes to the one that `table` names. `columns` lists the tables, each with the columns that it shows.
     """
@@ -113,43 +166,25 @@ def split_into_tables(
     try:
         rows.withColumn("table", table).write.partitionBy("table").parquet(draft.path)
         return [
-            SnapshotTable(spark, f"{output_dir}/{name}").take_over(draft / f"table={name}", rows.select(*shown).schema)
+            Table(spark, f"{output_dir}/{name}").take_over(draft / f"table={name}", rows.select(*shown).schema)
             for name, shown in columns.items()
         ]
     finally:
         draft.remove()
 
 
-class DailyTable(_VersionedTable):
-    """A table partitioned by `day`. A day's content is that of the highest version which has the day."""
-
-    def read(self) -> DataFrame:
-        versions = [self._version(number) for number in self._versions()]
-        days = {day: (version / day).path for version in versions for day in version.names("day=")}
-        reader = self._reader(versions[-1]).option("basePath", self._folder.path)
-        return reader.load(list(days.values()) or versions[-1].path).drop("version")
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`, and leave all others as they are."""
-        self._add_version(rows, ["day"])
-
-    def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert `changes`, in place of any rows with the same day and key. Only their days are rewritten."""
-        days = [row.day for row in changes.select("day").distinct().collect()]
-        touched = self.read().where(F.col("day").isin(days))
-        self.replace_days(touched.join(changes, ["day", *key], "left_anti").unionByName(changes))
+def _data_entries(folder: Folder) -> list[str]:
+    """The files and partitions of Spark's writers. Nothing else in a table's folder is ever touched."""
+    return [name for name in folder.names("") if name.startswith("part-") or "=" in name]
 
 
-class LogTable:
-    """An append-only Parquet table of named entries. Appending an entry a second time does nothing."""
+def _record_of(write: Folder) -> dict:
+    return json.loads(write.read_text(_RECORD)) if (write / _RECORD).exists() else {}
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, entry: str) -> None:
-        target = self._folder / f"entry={entry}"
-        if not target.exists():
-            target.commit(lambda draft: rows.write.parquet(draft.path))
-
-    def read(self) -> DataFrame:
-        return self._folder.spark.read.parquet(self._folder.path).drop("entry")
+def _move_content(source: Folder, target: Folder) -> None:
+    for name in _data_entries(source):
+        if "=" in name and (target / name).exists():
+            _move_content(source / name, target / name)
+        else:
+            (source / name).move_to(target / name)

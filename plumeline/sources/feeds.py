@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import parse_qsl, quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ TRANSPORTS = ("parquet", "text", "kafka")
 KAFKA_PARTITIONS = 1 << 12
 LINES_PER_TEXT_FILE = 1 << 20
 
+_FIRST_SEQS = pa.schema({"feed": pa.string(), "file": pa.string(), "first": pa.int64()})
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -58,8 +63,39 @@ class Feed:
         return cls(place, **reading)
 
 
-def subscribe(spark: SparkSession, feed: Feed, checkpoint: str) -> DataFrame:
-    """The stream of a feed's messages, for the job that keeps its progress in `checkpoint`."""
+def subscribe(spark: SparkSession, feeds: Mapping[str, Feed], checkpoint: str) -> DataFrame:
+    """One stream of the named feeds, for the job with this `checkpoint`. Pass its micro-batches to `in_sequence`."""
+    return named_feeds({name: _stream_of(spark, feed, checkpoint) for name, feed in feeds.items()})
+
+
+def named_feeds(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """The messages of all streams, each with the name of its `feed`."""
+    named = [stream.withColumn("feed", F.lit(name)) for name, stream in streams.items()]
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), named)
+
+
+def in_sequence(batch: DataFrame, carried: dict[str, int]) -> DataFrame:
+    """Give the lines of text files a `seq` that is unique in their feed, and higher than in any earlier batch.
+
+    Files are taken by write time and then by name. A file's numbers start from its write time, so that another
+    subscriber gives it the same ones, unless the files before have used those up. `carried` keeps the next free one.
+    """
+    if "file" not in batch.columns:
+        return batch
+    written_ms = F.unix_millis("received_at")
+    sizes = batch.where(F.col("file").isNotNull()).groupBy("feed", written_ms, "file").count().collect()
+    firsts = []
+    for feed, at_ms, file, n_lines in sorted(sizes):
+        first = max(at_ms * LINES_PER_TEXT_FILE, carried.get(f"next seq of {feed}", 0))
+        carried[f"next seq of {feed}"] = first + n_lines
+        firsts.append({"feed": feed, "file": file, "first": first})
+    # One row per file of the batch, all of which the stream has listed on this machine already.
+    starts = F.broadcast(batch.sparkSession.createDataFrame(pa.Table.from_pylist(firsts, _FIRST_SEQS)))
+    numbered = batch.join(starts, ["feed", "file"], "left").withColumn("seq", F.col("seq") + F.zeroifnull("first"))
+    return numbered.drop("file", "first")
+
+
+def _stream_of(spark: SparkSession, feed: Feed, checkpoint: str) -> DataFrame:
     if feed.transport == "kafka":
         return from_kafka_records(spark.readStream.format("kafka").options(**kafka_options(feed)).load())
 
@@ -73,10 +109,9 @@ def subscribe(spark: SparkSession, feed: Feed, checkpoint: str) -> DataFrame:
         files = files.where(F.unix_millis(written_at) >= _subscribed_at_ms(spark, feed, checkpoint))
     if not is_text:
         return files
-    lines = files.select(written_at.alias("received_at"), F.posexplode(split_lines("value")).alias("at", "line"))
-    return lines.withColumn("seq", F.unix_millis("received_at") * LINES_PER_TEXT_FILE + F.col("at")).select(
-        *FEED.names
-    )
+    lines = F.posexplode(split_lines("value")).alias("seq", "line")
+    numbered = files.select(F.col("_metadata.file_path").alias("file"), written_at.alias("received_at"), lines)
+    return numbered.select(F.col("seq").cast("bigint"), "received_at", "line", "file")
 
 
 def kafka_options(feed: Feed) -> dict[str, str]:
@@ -91,8 +126,10 @@ def kafka_options(feed: Feed) -> dict[str, str]:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. `seq` is unique in the topic, and rises within each of its partitions."""
+    too_many = F.raise_error(f"a feed's topic can have at most {KAFKA_PARTITIONS} partitions")
+    partition = F.when(F.col("partition") < KAFKA_PARTITIONS, F.col("partition")).otherwise(too_many)
     return records.select(
-        (F.col("offset") * KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.col("offset") * KAFKA_PARTITIONS + partition).alias("seq"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("line"),
     )

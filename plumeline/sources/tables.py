@@ -12,8 +12,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema, and without any columns by which it is partitioned."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).select(*TABLES[name].names)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -13,14 +13,15 @@ from plumeline.functions.clock import plus_seconds
 from plumeline.operators.lateness import as_feed, both_feeds, delay_s, with_progress
 from plumeline.operators.ordered import with_ordinal
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.sinks.tables import LogTable
-from plumeline.streaming.event_time import HEARTBEAT
+from plumeline.schemas import KINDS
+from plumeline.sinks.tables import Table
+from plumeline.streaming.event_time import END, advance, complete_until, with_heartbeats
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.steps import Step, run_in_steps
 
 
 def start_lateness_marking(
-    methane: DataFrame, temperature: DataFrame, output: LogTable, options: RunOptions, rules: Rules = DEFAULT_RULES
+    methane: DataFrame, temperature: DataFrame, output: Table, options: RunOptions, rules: Rules = DEFAULT_RULES
 ) -> StreamingJob:
     """Log every row of both feeds with the `watermark` that it met, and whether that made it `late`."""
 
@@ -40,24 +41,23 @@ def start_lateness_marking(
 
 def start_reordering(
     methane: DataFrame,
-    output: LogTable,
+    output: Table,
     options: RunOptions,
     rules: Rules = DEFAULT_RULES,
     heartbeats: DataFrame | None = None,
 ) -> StreamingJob:
     """Drop late readings, and release the others with their `ordinal` once none can come before them."""
     arrivals = as_feed(methane, "methane").withColumnRenamed("measurement", "concentration")
-    if heartbeats is not None:
-        arrivals = arrivals.unionByName(heartbeats, allowMissingColumns=True)
     columns = ["seq", "station_id", "group_id", "event_ts", "concentration"]
 
     def plan(step: Step, batch: DataFrame) -> None:
-        timely = _track_progress(step, batch).where((F.col("feed") != HEARTBEAT) & (delay_s() < rules.disorder_s))
-        is_due = F.unix_seconds("event_ts") <= max(step.values.values(), default=0) - rules.disorder_s
+        timely = _track_progress(step, batch).where((F.col("feed") == "methane") & (delay_s() < rules.disorder_s))
+        is_due = F.unix_seconds("event_ts") <= complete_until(step.values, ["methane"], rules)
+        step.is_last = END in step.values
         waiting = step.carry("waiting", step.cached(timely.select(*columns)), lambda rows: rows.where(~is_due))
         step.output(output.append, _with_running_ordinal(step, waiting.where(is_due)), step.name)
 
-    return StreamingJob(run_in_steps(arrivals, plan, options, "reordering"))
+    return StreamingJob(run_in_steps(with_heartbeats(arrivals, heartbeats), plan, options, "reordering"))
 
 
 def _with_running_ordinal(step: Step, released: DataFrame) -> DataFrame:
@@ -71,10 +71,9 @@ def _with_running_ordinal(step: Step, released: DataFrame) -> DataFrame:
 
 def _track_progress(step: Step, batch: DataFrame) -> DataFrame:
     """`with_progress` across micro-batches. The step's values are the highest epoch second of each feed."""
-    rows = step.cached_input(batch)
+    rows = step.cached(batch)
     progress = F.col("progress")
-    for feed, highest_s in step.values.items():
-        progress = F.greatest(progress, F.when(F.col("feed") == feed, F.timestamp_seconds(F.lit(highest_s))))
-    for feed, highest_s in rows.groupBy("feed").agg(F.max(F.unix_seconds("event_ts"))).collect():
-        step.values[feed] = max(highest_s, step.values.get(feed, highest_s))
+    for feed in sorted(step.values.keys() & KINDS):
+        progress = F.greatest(progress, F.when(F.col("feed") == feed, F.timestamp_seconds(F.lit(step.values[feed]))))
+    advance(step.values, rows)
     return with_progress(rows).withColumn("progress", progress)

@@ -8,55 +8,59 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.folders import Folder
 from plumeline.functions.clock import period_of
 from plumeline.functions.numbers import is_finite
 from plumeline.operators import averages, faults, incidents, leaks, peers, status
 from plumeline.operators.calibration import calibrate
+from plumeline.operators.lateness import FEED_COLUMNS, both_feeds
 from plumeline.operators.ordered import last_rows
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.schemas import MEASUREMENTS, READING_COLUMNS
-from plumeline.streaming.event_time import END_OF_INPUT_S, complete_seconds, last_complete_second
+from plumeline.schemas import KINDS, MEASUREMENTS, READING_COLUMNS
+from plumeline.streaming.event_time import END, advance, complete_until, with_heartbeats
 from plumeline.streaming.jobs import RunOptions, StreamingJob
-from plumeline.streaming.steps import Step, consume, run_in_steps
+from plumeline.streaming.steps import Step, run_in_steps
 
-_STAGE = "detection"
-# The last complete second while Spark's watermark is still at its starting point.
-_BEFORE_ANY_S = -1
+STAGE = "detection"
 
 
 class Detection:
-    """The results that become final in one step, whose readings are complete up to the second `until_s`.
+    """The results that become final in one step, given the rows of `both_feeds` that have just arrived.
 
-    Only the results that are asked for are computed, and only their history is carried. A job must therefore
-    ask for the same ones in every step.
+    Rows wait until the slower feed has passed their second by the bound on disorder, as judged by the column
+    `reached`. Rows that come after their second was complete are left out. Only the results that are asked for are
+    computed, and only their history is carried. A job must therefore ask for the same ones in every step.
     """
 
-    def __init__(self, step: Step, readings: DataFrame, until_s: int, rules: Rules):
+    def __init__(self, step: Step, arrivals: DataFrame, rules: Rules, reached: str = "event_ts"):
         self._step = step
-        self._readings = readings.where(is_finite("measurement"))
         self._rules = rules
-        self._earlier_until_s = step.values.get("until_s", _BEFORE_ANY_S)
-        self._until_s = step.values["until_s"] = until_s
+        self._earlier_until_s = complete_until(step.values, KINDS, rules)
+        advance(step.values, arrivals, reached)
+        self._until_s = complete_until(step.values, KINDS, rules)
+        step.is_last = END in step.values
+
+        second = F.unix_seconds("event_ts")
+        timely = arrivals.where(is_finite("measurement") & (second > self._earlier_until_s)).select(*FEED_COLUMNS)
+        known = step.carry("waiting", timely, lambda rows: rows.where(second > self._until_s))
+        self._readings = known.where(second <= self._until_s)
 
     @cached_property
     def calibrated(self) -> DataFrame:
         """Calibrated readings. Carries each station's last temperature."""
         temperature = self._step.carry("temperature", self._feed("temperature"), partial(last_rows, key="station_id"))
-        readings = calibrate(self._feed("methane"), temperature, self._rules)
-        return self._step.cached(readings.select(*READING_COLUMNS))
+        return calibrate(self._feed("methane"), temperature, self._rules).select(*READING_COLUMNS)
 
     @cached_property
     def warnings(self) -> DataFrame:
         """Leak warnings. Carries each station's last reading, which has no predecessor left to warn again."""
-        readings = self._step.carry("readings", self.calibrated, partial(last_rows, key="station_id"))
-        return self._step.cached(leaks.leak_warnings(readings, self._rules))
+        keep = self._last_within(self._rules.leak_within_s, "station_id")
+        return leaks.leak_warnings(self._step.carry("readings", self._shared_readings, keep), self._rules)
 
     @cached_property
     def alerts(self) -> DataFrame:
         """Leak alerts. Carries each site's last warning."""
-        warnings = self._step.carry("warnings", self.warnings, partial(last_rows, key="group_id"))
-        return leaks.leak_alerts(warnings, self._rules)
+        keep = self._last_within(self._rules.leak_within_s, "group_id")
+        return leaks.leak_alerts(self._step.carry("warnings", self._to_carry(self.warnings), keep), self._rules)
 
     @cached_property
     def corroborated_warnings(self) -> DataFrame:
@@ -64,7 +68,9 @@ class Detection:
         reach = self._rules.leak_within_s - 1
         decided_s = F.unix_seconds("event_ts") + reach
         warnings = self._step.carry(
-            "recent_warnings", self.warnings, lambda rows: rows.where(decided_s + reach > self._until_s)
+            "recent_warnings",
+            self._step.cached(self.warnings),
+            lambda rows: rows.where(decided_s + reach > self._until_s),
         )
         return leaks.corroborate(warnings, self._rules).where(self._completes_now(decided_s))
 
@@ -105,7 +111,7 @@ class Detection:
         """The readings of the slots that have ended, with their peers' verdict. Carries those of the open slot."""
         slot_s = self._rules.slot_s
         is_open = period_of("event_ts", slot_s) + slot_s - 1 > self._until_s
-        readings = self._step.carry("open_slot", self.calibrated, lambda rows: rows.where(is_open))
+        readings = self._step.carry("open_slot", self._shared_readings, lambda rows: rows.where(is_open))
         return peers.collocated_agreement(readings.where(~is_open), self._rules)
 
     @cached_property
@@ -116,7 +122,7 @@ class Detection:
     @cached_property
     def _panes(self) -> DataFrame:
         """Carries each station's last window of panes and the pane before, as baselines never expire."""
-        parts = self._step.with_carried("panes", averages.to_panes(self.calibrated, self._rules))
+        parts = self._step.with_carried("panes", averages.to_panes(self._shared_readings, self._rules))
         panes = self._step.cached(averages.merge_panes(parts.repartition("station_id")))
         station = Window.partitionBy("station_id")
         successor = F.coalesce(F.lead("pane").over(station.orderBy("pane")), "pane")
@@ -126,9 +132,22 @@ class Detection:
 
     def _faults_by(self, baselines: DataFrame, table: str) -> DataFrame:
         """Carries each station's last suspects, one short of a fault."""
-        suspects = faults.suspect_readings(self.calibrated, baselines, self._rules).drop("reason")
-        keep = partial(last_rows, key="station_id", count=self._rules.fault_count - 1)
-        return faults.sensor_faults(self._step.carry(table, self._step.cached(suspects), keep), self._rules)
+        suspects = faults.suspect_readings(self._shared_readings, baselines, self._rules).drop("reason")
+        keep = self._last_within(self._rules.fault_within_s, "station_id", self._rules.fault_count - 1)
+        return faults.sensor_faults(self._step.carry(table, self._to_carry(suspects), keep), self._rules)
+
+    @cached_property
+    def _shared_readings(self) -> DataFrame:
+        return self._step.cached(self.calibrated)
+
+    def _to_carry(self, rows: DataFrame) -> DataFrame:
+        """Rows that are read once for a result, and again for the next step if there is one."""
+        return rows if self._step.is_last else self._step.cached(rows)
+
+    def _last_within(self, within_s: int, key: str, count: int = 1) -> Callable[[DataFrame], DataFrame]:
+        """Picks each key's last rows, unless they are too old to pair with any that is still to come."""
+        is_recent = F.unix_seconds("event_ts") > self._until_s - within_s
+        return lambda rows: last_rows(rows.where(is_recent), key, count)
 
     def _feed(self, feed: str) -> DataFrame:
         return self._readings.where(F.col("feed") == feed).withColumnRenamed("measurement", MEASUREMENTS[feed])
@@ -146,15 +165,9 @@ def start_detection(
     heartbeats: DataFrame | None = None,
 ) -> StreamingJob:
     """Detect on two streams of readings. In each step, `deliver` picks results and names their outputs."""
-    checkpoint = Folder(methane.sparkSession, options.checkpoint) / _STAGE
 
     def plan(step: Step, batch: DataFrame) -> None:
-        until_s = last_complete_second(checkpoint, step.batch_id)
-        if until_s == step.values.get("until_s", _BEFORE_ANY_S):
-            consume(batch)
-        else:
-            step.is_last = until_s >= END_OF_INPUT_S
-            deliver(step, Detection(step, step.cached_input(batch), until_s, rules))
-
-    seconds = complete_seconds(methane, temperature, rules, heartbeats)
-    return StreamingJob(run_in_steps(seconds, plan, options, _STAGE))
+        deliver(step, Detection(step, step.cached(batch), rules))
+
+    arrivals = with_heartbeats(both_feeds(methane, temperature), heartbeats)
+    return StreamingJob(run_in_steps(arrivals, plan, options, STAGE))

@@ -1,29 +1,30 @@
-"""Event-time progress on live feeds: watermarks, and releasing readings once their second is complete.
+"""Event-time progress on live feeds: which seconds are complete.
 
-A *heartbeat* is a row with a time but no reading. It says that all feeds have reached that time, and so
-moves the watermark when the feeds themselves are idle or have ended.
+A *heartbeat* is a row with a time but no reading. It says that all feeds have reached that time, and so moves progress
+on while they are idle. An *end* row says that no input follows, and completes every second whatever its date.
 """
 
 from __future__ import annotations
 
-import json
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.folders import Folder
-from plumeline.operators.lateness import as_feed
-from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.functions.clock import DAY_S
+from plumeline.rules import Rules
 
-# A watermark beyond this epoch second, in the year 9000, marks the end of the input.
-END_OF_INPUT_S = 221_845_392_000
-HEARTBEAT = "heartbeat"
+HEARTBEAT, END = "heartbeat", "end"
+
+_EVER_S = 1 << 62
+# Spark's watermark starts at 1970 and drops what is older. It is kept on a clock that is ten thousand years ahead.
+_WATERMARK_SHIFT_S = 3_652_425 * DAY_S
 
 
 def heartbeats_at(rows: DataFrame, epoch_s: Column) -> DataFrame:
-    """One heartbeat for each of `rows`."""
-    return rows.select(F.lit(HEARTBEAT).alias("feed"), F.timestamp_seconds(epoch_s).alias("event_ts"))
+    """One heartbeat for each of `rows`, or the end where `epoch_s` is null."""
+    feed = F.when(epoch_s.isNull(), END).otherwise(HEARTBEAT)
+    return rows.select(feed.alias("feed"), F.timestamp_seconds(epoch_s).alias("event_ts"))
 
 
 def wall_clock(spark: SparkSession, lag_s: int) -> DataFrame:
@@ -32,36 +33,28 @@ def wall_clock(spark: SparkSession, lag_s: int) -> DataFrame:
     return heartbeats_at(ticks, F.unix_seconds("timestamp") - lag_s)
 
 
+def with_heartbeats(rows: DataFrame, heartbeats: DataFrame | None) -> DataFrame:
+    return rows if heartbeats is None else rows.unionByName(heartbeats, allowMissingColumns=True)
+
+
+def advance(progress: dict[str, int], rows: DataFrame, time: Column | str = "event_ts") -> None:
+    """Raise `progress`, the highest epoch second of each `feed`, by a micro-batch."""
+    for feed, second in rows.groupBy("feed").agg(F.max(F.unix_seconds(time))).collect():
+        if feed == END:
+            progress[END] = _EVER_S
+        elif second is not None:
+            progress[feed] = max(second, progress.get(feed, second))
+
+
+def complete_until(progress: Mapping[str, int], feeds: Sequence[str], rules: Rules) -> int:
+    """The last second that the slowest of `feeds` has passed by the bound on disorder."""
+    slowest = min(progress.get(feed, -_EVER_S) for feed in feeds)
+    return max(slowest, *(progress.get(signal, -_EVER_S) for signal in (HEARTBEAT, END))) - rules.disorder_s
+
+
 def with_watermark(readings: DataFrame, rules: Rules, heartbeats: DataFrame | None = None) -> DataFrame:
-    """Declare the bound on a feed's disorder. Heartbeats join the feed as rows without a station.
-
-    The watermark is on `second_end`, the end of a reading's second. Spark's first watermark is the epoch
-    itself, and on `event_ts` it would drop the readings of a sensor whose clock has been reset.
-    """
-    if heartbeats is not None:
-        readings = readings.unionByName(heartbeats, allowMissingColumns=True)
-    second_end = F.timestamp_seconds(F.unix_seconds("event_ts") + 1)
-    return readings.withColumn("second_end", second_end).withWatermark("second_end", f"{rules.disorder_s} seconds")
-
-
-def complete_seconds(
-    methane: DataFrame, temperature: DataFrame, rules: Rules = DEFAULT_RULES, heartbeats: DataFrame | None = None
-) -> DataFrame:
-    """Hold the rows of both feeds in Spark's state store until the slower watermark has passed them.
-
-    Each micro-batch of the result has all rows of some seconds, and later batches have only later seconds.
-    Rows that come after their second was released are dropped. State is keyed by the whole row, so it is
-    spread evenly however the rows are divided among stations.
-    """
-    feeds = [as_feed(methane, "methane"), as_feed(temperature, "temperature")]
-    rows = reduce(DataFrame.unionByName, [with_watermark(feed, rules, heartbeats) for feed in feeds])
-    return rows.groupBy(*rows.columns).count().drop("second_end", "count")
-
-
-def last_complete_second(checkpoint: Folder, batch_id: int) -> int:
-    """The epoch second up to which a micro-batch of `complete_seconds` has released all rows.
-
-    `foreachBatch` is not told the watermark, but Spark logs it with the batch's offsets before the batch runs.
-    """
-    _version, metadata, *_offsets = (checkpoint / "offsets").read_text(str(batch_id)).splitlines()
-    return json.loads(metadata)["batchWatermarkMs"] // 1000 - 1
+    """Declare the bound on disorder for Spark's stateful operators, on `clock`: the shifted end of a row's second."""
+    rows = with_heartbeats(readings.withColumn("feed", F.lit("readings")), heartbeats)
+    second_end = F.when(F.col("feed") == END, 2 * _WATERMARK_SHIFT_S).otherwise(F.unix_seconds("event_ts") + 1)
+    clock = F.timestamp_seconds(second_end + _WATERMARK_SHIFT_S)
+    return rows.withColumn("clock", clock).withWatermark("clock", f"{rules.disorder_s} seconds")

@@ -3,40 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumeline.functions.clock import utc_day
 from plumeline.operators.messages import parse_average_messages, parse_status_messages
-from plumeline.operators.status import apply_status_messages, map_markers
-from plumeline.schemas import FEED, STATION_AVERAGE, STATION_STATUS
+from plumeline.operators.status import apply_status_messages, dashboard_rows, map_markers
+from plumeline.schemas import STATION_STATUS
 from plumeline.sinks.database import ServingDatabase
-from plumeline.sinks.tables import LogTable, SnapshotTable
-from plumeline.sources.feeds import Feed, subscribe
+from plumeline.sinks.history import stored_averages, unseen_messages
+from plumeline.sinks.tables import DailyTable, Table
+from plumeline.sources.feeds import Feed, in_sequence, subscribe
+from plumeline.sources.tables import table_path
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.steps import Step, run_in_steps
 
 
 class StatusStore:
-    """The status table, with the map markers and the database that are kept in step with it."""
+    """The status table, with the JSON of markers and snapshot, and the database, that are kept in step with it."""
 
     def __init__(
-        self, spark: SparkSession, path: str, markers_path: str | None = None, database: ServingDatabase | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        markers_path: str | None = None,
+        database: ServingDatabase | None = None,
+        snapshot_path: str | None = None,
     ):
         self._spark = spark
-        self._table = SnapshotTable(spark, path)
-        self._markers = SnapshotTable(spark, markers_path, "json") if markers_path else None
+        self._table = Table(spark, path)
+        self._table.recover()
+        views = ((markers_path, map_markers), (snapshot_path, dashboard_rows))
+        self._exports = [(Table(spark, export_path, "json"), view) for export_path, view in views if export_path]
         self._database = database
-        if self._markers and not self._markers.exists():
-            self._markers.replace(map_markers(self._stored()))
+        for export, view in self._exports:
+            if not export.exists():
+                export.replace(view(self._stored()))
 
     def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the table by `merge(stored, changes)`."""
+        """Replace the table by `merge(stored, changes)`, if there are any. `changes` is read more than once."""
+        if self._table.exists() and changes.isEmpty():
+            return
         current = self._table.replace(merge(self._stored(), changes))
-        if self._markers:
-            self._markers.replace(map_markers(current))
+        for export, view in self._exports:
+            export.replace(view(current))
         if self._database:
             self._database.upsert_status(current.join(changes.select("station_id").distinct(), "station_id"))
 
@@ -47,37 +57,65 @@ class StatusStore:
 def start_status_loader(spark: SparkSession, feed: Feed, store: StatusStore, options: RunOptions) -> StreamingJob:
     """Upsert the valid messages of a status feed into the status table."""
 
-    def plan(step: Step, messages: DataFrame) -> None:
-        step.output(store.update, messages, apply_status_messages)
+    def plan(step: Step, batch: DataFrame) -> None:
+        store.update(parse_status_messages(in_sequence(batch, step.values)), apply_status_messages)
 
-    stream = parse_status_messages(subscribe(spark, feed, options.checkpoint))
-    return StreamingJob(run_in_steps(stream, plan, options, "status"))
+    return StreamingJob(run_in_steps(subscribe(spark, {"status": feed}, options.checkpoint), plan, options, "status"))
 
 
 def start_average_loader(
-    spark: SparkSession, feed: Feed, table: LogTable, options: RunOptions, database: ServingDatabase | None = None
+    spark: SparkSession, feed: Feed, table: DailyTable, options: RunOptions, database: ServingDatabase | None = None
 ) -> StreamingJob:
-    """Append the valid messages of an average feed to the history table, as of their arrival."""
+    """Append the valid messages of an average feed to the history table, as of their arrival and once per `seq`."""
+    return append_averages(subscribe(spark, {"average": feed}, options.checkpoint), table, options, database)
 
-    def plan(step: Step, messages: DataFrame) -> None:
-        rows = messages.withColumnRenamed("received_at", "update_timestamp")
-        step.output(table.append, rows.select(*STATION_AVERAGE.names), step.name)
+
+def append_averages(
+    messages: DataFrame, table: DailyTable, options: RunOptions, database: ServingDatabase | None = None
+) -> StreamingJob:
+    """`start_average_loader` on any stream of messages."""
+
+    def plan(step: Step, batch: DataFrame) -> None:
+        valid = parse_average_messages(in_sequence(batch, step.values))
+        rows = step.cached(stored_averages(valid.withColumnRenamed("received_at", "update_timestamp")))
+        unseen, seq_ranges = unseen_messages(table, rows, "update_timestamp")
+        # The table tells what is unseen, so it is the last to be written.
         if database:
-            step.output(database.append_averages, rows, step.name)
+            database.append_averages(unseen.drop("day"), step.name)
+        table.append(unseen, step.name, seq_ranges=seq_ranges)
+
+    return StreamingJob(run_in_steps(messages, plan, options, "averages"))
 
-    stream = parse_average_messages(subscribe(spark, feed, options.checkpoint))
-    return StreamingJob(run_in_steps(stream, plan, options, "averages"))
+
+def start_dashboard_loaders(
+    spark: SparkSession, status: Feed, averages: Feed, data_dir: str, options: RunOptions
+) -> StreamingJob:
+    """Keep both serving tables in `data_dir`, where the dashboard's queries read them, and its JSON beside them."""
+    store = StatusStore(
+        spark, table_path(data_dir, "station_status"), f"{data_dir}/markers", snapshot_path=f"{data_dir}/snapshot"
+    )
+    history = DailyTable(spark, table_path(data_dir, "station_average"))
+    job = start_status_loader(spark, status, store, options)
+    try:
+        job.queries += start_average_loader(spark, averages, history, options).queries
+    except Exception:
+        job.stop()
+        raise
+    return job
 
 
 def start_archiver(spark: SparkSession, feeds: Mapping[str, Feed], path: str, options: RunOptions) -> StreamingJob:
-    """Store every message of the named feeds unchanged, as Parquet partitioned by `feed` and `day`."""
-    streams = [
-        subscribe(spark, feed, options.checkpoint).withColumn("feed", F.lit(name)) for name, feed in feeds.items()
-    ]
-    messages = reduce(DataFrame.unionByName, streams).withColumn("day", utc_day("received_at"))
-    return StreamingJob(options.writer(messages, "archive").format("parquet").partitionBy("feed", "day").start(path))
+    """Store every message of the named feeds unchanged and once per `seq`, as Parquet by `feed` and `day`."""
+    table = DailyTable(spark, path, within=["feed"])
+
+    def plan(step: Step, batch: DataFrame) -> None:
+        messages = in_sequence(batch, step.values).withColumn("day", utc_day("received_at"))
+        unseen, seq_ranges = unseen_messages(table, messages, "received_at")
+        table.append(unseen, step.name, seq_ranges=seq_ranges)
+
+    return StreamingJob(run_in_steps(subscribe(spark, feeds, options.checkpoint), plan, options, "archive"))
 
 
 def read_message_archive(spark: SparkSession, path: str) -> DataFrame:
     """The messages that `start_archiver` has stored."""
-    return spark.read.schema(f"{FEED.toDDL()}, feed string, day date").parquet(path)
+    return DailyTable(spark, path, within=["feed"]).read()

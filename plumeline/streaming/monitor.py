@@ -8,28 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
+from plumeline.functions.clock import seconds_between
 from plumeline.operators.history import history_rows
-from plumeline.operators.ingest import parse_feeds, reject_premature, rejected_lines, stated_second, valid_readings
+from plumeline.operators.ingest import is_valid, parse_lines, reject, rejected_lines, stated_second
 from plumeline.operators.status import event_kind, latest_status, upsert_status
 from plumeline.plans.exports import publish_averages, publish_status
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import KINDS
-from plumeline.sinks.tables import LogTable
-from plumeline.sources.feeds import Feed, subscribe
-from plumeline.streaming.detection import Detection, start_detection
-from plumeline.streaming.event_time import wall_clock
+from plumeline.sinks.history import stored_averages
+from plumeline.sinks.tables import DailyTable, Table
+from plumeline.sources.feeds import Feed, in_sequence, named_feeds, subscribe
+from plumeline.streaming.detection import STAGE, Detection
+from plumeline.streaming.event_time import complete_until, wall_clock, with_heartbeats
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.loaders import StatusStore
 from plumeline.streaming.replay import Replay
-from plumeline.streaming.steps import Step
+from plumeline.streaming.steps import Step, run_in_steps
+
+DEFAULT_MAX_LEAD_S = 300
 
 
 @dataclass(frozen=True)
 class Outputs:
     """Where the monitor's results go. Any but the quarantine can be left out.
 
-    `quarantine` is a Parquet table of the rejected lines. `status_table` is a `SnapshotTable`; `history_table`
-    and `journal`, which has a typed row for each alert, fault and average, are `LogTable`s.
+    All tables are Parquet: `quarantine` has the rejected lines, `history_table` is partitioned by day, and `journal`
+    has a typed row for each alert, fault and average.
     """
 
     quarantine: str
@@ -49,18 +53,17 @@ def start_monitor(
     rules: Rules = DEFAULT_RULES,
     *,
     idle_s: int | None = None,
-    max_lead_s: int | None = None,
+    max_lead_s: int = DEFAULT_MAX_LEAD_S,
 ) -> StreamingJob:
-    """Start all stages on two live feeds.
+    """Start all stages on two live feeds. Every line either takes part in detection or is quarantined.
 
-    Results wait for the slower feed. With `idle_s` they wait at most that long by the clock, and readings
-    that are older still when they are read count as late. A sensor whose clock runs ahead makes all others
-    late; with `max_lead_s`, lines dated that much after their arrival are quarantined instead.
+    Results wait for the slower feed; with `idle_s`, at most that long by the clock. A line that comes after its
+    second was complete is quarantined as `late`. No line moves a feed's progress beyond its own arrival, so a clock
+    that runs ahead makes no other sensor late. Its lines wait for their time, or are quarantined as `future` if that
+    is more than `max_lead_s` away.
     """
-    parsed = parse_feeds(*(subscribe(spark, feed, options.checkpoint) for feed in (methane, temperature)))
-    if max_lead_s is not None:
-        parsed = reject_premature(parsed, max_lead_s)
-    return _start(parsed, outputs, options, rules, None if idle_s is None else wall_clock(spark, idle_s))
+    lines = subscribe(spark, {"methane": methane, "temperature": temperature}, options.checkpoint)
+    return _start(lines, None if idle_s is None else wall_clock(spark, idle_s), outputs, options, rules, max_lead_s)
 
 
 def monitor_backlog(
@@ -70,50 +73,76 @@ def monitor_backlog(
     checkpoint: str,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Stream stored lines through all stages in the order of their own times, so that none of them is late."""
+    """Stream stored lines through all stages in the order of their own times, so that none of them is late.
+
+    A run that was stopped goes on from its `checkpoint`. It is refused if the lines have changed since it began.
+    """
     tables = {"methane": methane_lines, "temperature": temperature_lines}
     order = F.coalesce(stated_second(), F.unix_seconds("received_at"))
     replay = Replay(Folder(methane_lines.sparkSession, checkpoint) / "backlog", tables, order)
-    parsed = parse_feeds(*map(replay.stream, tables))
-    replay.play(_start(parsed, outputs, RunOptions(checkpoint), rules, replay.heartbeats()))
+    lines = named_feeds({name: replay.stream(name) for name in tables})
+    replay.play(_start(lines, replay.heartbeats(), outputs, RunOptions(checkpoint), rules, max_lead_s=None))
 
 
 def _start(
-    parsed: DataFrame, outputs: Outputs, options: RunOptions, rules: Rules, heartbeats: DataFrame | None
+    lines: DataFrame,
+    heartbeats: DataFrame | None,
+    outputs: Outputs,
+    options: RunOptions,
+    rules: Rules,
+    max_lead_s: int | None,
 ) -> StreamingJob:
-    readings = [valid_readings(parsed.where(F.col("feed") == kind), kind) for kind in KINDS]
-    quarantine = options.writer(rejected_lines(parsed), "quarantine")
-    deliver = _Delivery(parsed.sparkSession, outputs)
-    job = StreamingJob(quarantine.format("parquet").start(outputs.quarantine))
-    try:
-        job.queries += start_detection(*readings, deliver, options, rules, heartbeats).queries
-    except Exception:
-        job.stop()
-        raise
-    return job
+    delivery = _Delivery(lines.sparkSession, outputs)
+    is_line = F.col("feed").isin(*KINDS)
+
+    def plan(step: Step, batch: DataFrame) -> None:
+        parsed, stated = parse_lines(in_sequence(batch, step.values), F.col("feed")), F.col("event_ts")
+        parsed = reject(parsed, "late", F.unix_seconds(stated) <= complete_until(step.values, KINDS, rules))
+        if max_lead_s is not None:
+            parsed = reject(parsed, "future", seconds_between("received_at", stated) > max_lead_s)
+            stated = F.least(stated, "received_at")
+        parsed = step.cached(
+            parsed.withColumn("reached", F.when(is_valid(), stated).otherwise(F.col("beat")))
+            .withColumn("line", F.when(~is_valid(), F.col("line")))
+            .drop("beat", "received_at", "nearest_sensors")
+        )
+        found = Detection(step, parsed.where(is_valid() | ~is_line), rules, reached="reached")
+        delivery.send(step, rejected_lines(parsed.where(is_line)), found)
+
+    timed = lines.withColumn("beat", F.lit(None).cast("timestamp"))
+    stream = with_heartbeats(timed, heartbeats and heartbeats.withColumnRenamed("event_ts", "beat"))
+    return StreamingJob(run_in_steps(stream, plan, options, STAGE))
 
 
 class _Delivery:
     """Sends the results of each step to the outputs."""
 
     def __init__(self, spark: SparkSession, outputs: Outputs):
-        self._spark = spark
         self._outputs = outputs
-        self._status = StatusStore(spark, outputs.status_table) if outputs.status_table else None
+        self._quarantine = Table(spark, outputs.quarantine)
+        self._status = outputs.status_table and StatusStore(spark, outputs.status_table)
+        self._history = outputs.history_table and DailyTable(spark, outputs.history_table)
+        self._journal = outputs.journal and Table(spark, outputs.journal)
 
-    def __call__(self, step: Step, found: Detection) -> None:
+    def send(self, step: Step, rejected: DataFrame, found: Detection) -> None:
         outputs = self._outputs
-        events, averages = step.cached(found.events), step.cached(found.averages)
-        if outputs.status_feed:
-            step.output(publish_status, events, outputs.status_feed, step.name)
+        step.output(self._set_aside, rejected, step.name)
+        averages = step.cached(found.averages) if outputs.average_feed or self._journal else found.averages
         if outputs.average_feed:
             step.output(publish_averages, averages, outputs.average_feed, step.name)
-        if outputs.status_table:
-            step.output(self._status.update, latest_status(events), upsert_status)
-        if outputs.history_table:
-            step.output(LogTable(self._spark, outputs.history_table).append, history_rows(averages), step.name)
-        if outputs.journal:
-            step.output(LogTable(self._spark, outputs.journal).append, _journal_rows(events, averages), step.name)
+        if self._history:
+            step.output(self._history.append, stored_averages(history_rows(averages)), step.name)
+        events = step.cached(found.events)
+        if outputs.status_feed:
+            step.output(publish_status, events, outputs.status_feed, step.name)
+        if self._status:
+            step.output(self._status.update, events, lambda stored, _: upsert_status(stored, latest_status(events)))
+        if self._journal:
+            step.output(self._journal.append, _journal_rows(events, averages), step.name)
+
+    def _set_aside(self, rejected: DataFrame, entry: str) -> None:
+        if not (self._quarantine.exists() and rejected.isEmpty()):
+            self._quarantine.append(rejected, entry)
 
 
 def _journal_rows(events: DataFrame, averages: DataFrame) -> DataFrame:

@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
-from plumeline.functions.clock import DAY_S
-from plumeline.streaming.event_time import END_OF_INPUT_S, heartbeats_at
+from plumeline.streaming.event_time import heartbeats_at
 from plumeline.streaming.jobs import StreamingJob
 
-# A slice is one micro-batch, and passes through the state store. This bounds its share per core.
+# A slice is one micro-batch, which is cached while it is worked on. This bounds its share per core.
 _ROWS_PER_CORE = 500_000
+_FEWEST_SLICES = 2
 _CLOSING = "closing"
-_FLUSH_S = END_OF_INPUT_S + 365 * DAY_S
+_INPUT_FILE = "_input"
 
 
 class Replay:
     """Tables cut into consecutive slices of `order`, which are handed to a job one after the other.
 
-    The slices are written once, under `folder`, and each is moved into the streams' inbox when its turn
-    comes. A replay that is made again on the same folder goes on with the slices that are left. The last
-    slice ends with a heartbeat at the epoch second `closing_s`, which by default flushes all pending output.
+    The slices are written once, under `folder`, and each is moved into the streams' inbox when its turn comes. A
+    replay that is made again on the same folder goes on with the slices that are left, and refuses tables that have
+    changed since. The last slice ends the input, or, if `closing_s` is given, has a heartbeat at that epoch second.
     """
 
     def __init__(
@@ -35,7 +36,7 @@ class Replay:
         order: Column,
         *,
         slices: int | None = None,
-        closing_s: int = _FLUSH_S,
+        closing_s: int | None = None,
     ):
         self._columns = {name: table.columns for name, table in tables.items()}
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
@@ -43,8 +44,14 @@ class Replay:
             F.lit(_CLOSING).alias("source"), F.lit(closing_s).cast("bigint").alias("at_s")
         )
         rows = reduce(_unite, [table.withColumn("source", F.lit(name)) for name, table in tables.items()])
+        n_rows, files = rows.count(), "\n".join(sorted(rows.inputFiles()))
+        self._input = f"{n_rows} rows in the files {hashlib.sha256(files.encode()).hexdigest()}"
         if not self._waiting.exists():
+            capacity = _ROWS_PER_CORE * folder.spark.sparkContext.defaultParallelism
+            slices = slices or max(_FEWEST_SLICES, math.ceil(n_rows / capacity))
             self._waiting.commit(partial(self._write_slices, rows.withColumn("place", order.cast("double")), slices))
+        if self._waiting.read_text(_INPUT_FILE) != self._input:
+            raise ValueError(f"the backlog has changed since {folder.path} was begun; new input needs a new checkpoint")
         self._inbox.create()
         reader = folder.spark.readStream.schema(_unite(rows, self._closing).schema)
         self._stream = reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
@@ -69,16 +76,24 @@ class Replay:
                 (self._waiting / f"slice={number}").move_to(self._inbox / f"slice={number}")
                 job.catch_up()
 
-    def _write_slices(self, placed: DataFrame, slices: int | None, folder: Folder) -> None:
-        if slices is None:
-            capacity = _ROWS_PER_CORE * folder.spark.sparkContext.defaultParallelism
-            slices = max(2, math.ceil(placed.count() / capacity))
+    def _write_slices(self, placed: DataFrame, slices: int, folder: Folder) -> None:
         shares = [part / slices for part in range(1, slices)]
         cuts = sorted(set(placed.approxQuantile("place", shares, 0.1 / slices))) if shares else []
-        passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: F.col("place") > cut)
-        sliced = placed.withColumn("slice", F.size(passed)).drop("place")
         closing = self._closing.withColumn("slice", F.lit(len(cuts)))
-        _unite(sliced, closing).write.partitionBy("slice").parquet(folder.path)
+        sliced = _unite(placed.withColumn("slice", _cuts_passed(cuts)).drop("place"), closing)
+        # Unless rows are gathered first, every task may write a file for every slice.
+        gathered = sliced.hint("rebalance", "slice") if slices > _FEWEST_SLICES else sliced
+        gathered.write.partitionBy("slice").parquet(folder.path)
+        folder.write_text(_INPUT_FILE, self._input)
+
+
+def _cuts_passed(cuts: Sequence[float], before: int = 0) -> Column:
+    """How many of the ascending `cuts` lie below a row's `place`, by binary search."""
+    if not cuts:
+        return F.lit(before)
+    middle = len(cuts) // 2
+    above = _cuts_passed(cuts[middle + 1 :], before + middle + 1)
+    return F.when(F.col("place") > cuts[middle], above).otherwise(_cuts_passed(cuts[:middle], before))
 
 
 def _unite(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ def without_redeliveries(
     """
     return (
         with_watermark(methane.where(is_finite("concentration")), rules, heartbeats)
-        .groupBy("second_end", *SAME_READING)
+        .groupBy("clock", *SAME_READING)
         .agg(F.min("seq").alias("seq"), F.min_by("group_id", "seq").alias("group_id"))
         .where(F.col("seq").isNotNull())
-        .drop("second_end")
+        .drop("clock")
     )
 
 
@@ -38,7 +38,7 @@ def silences(methane: DataFrame, rules: Rules = DEFAULT_RULES, heartbeats: DataF
     last_seen = F.col("last.event_ts")
     return (
         with_watermark(methane.where(is_finite("concentration")), rules, heartbeats)
-        .groupBy("station_id", F.session_window("second_end", f"{rules.silence_s} seconds"))
+        .groupBy("station_id", F.session_window("clock", f"{rules.silence_s} seconds"))
         .agg(F.max(F.struct("event_ts", "seq", "group_id")).alias("last"))
         .where(F.col("last.seq").isNotNull())
         .select(

@@ -1,22 +1,22 @@
 """Running batch operators on a stream, one micro-batch at a time.
 
 A keyed stateful function would take every reading of a station through one task. The batch operators spread
-a fast station over the cluster, so the streams use them too, through `foreachBatch`. The little that a rule
-must remember, such as each station's last temperature, is carried from one step to the next as a table in
+a fast station over the cluster, so the streams use them too, through `foreachBatch`. The little that the rules
+must remember, such as each station's last temperature, is carried from one step to the next as one table in
 the job's checkpoint folder. A step that Spark repeats after a stop starts from the same table again.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections import deque
 from collections.abc import Callable
-from concurrent.futures import Future
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from plumeline.concurrency import Background
 from plumeline.folders import Folder, OwnFolder
@@ -26,74 +26,67 @@ _VALUES_FILE = "values.json"
 
 
 class Step:
-    """The work of one micro-batch. Whatever is asked of it starts at once, while the rest is being planned.
+    """The work of one micro-batch. Outputs start at once, while the rest is being planned.
 
     `name` is the same when the step is repeated, so that sinks can recognise it. `values` holds numbers that
-    are carried along like the tables. Setting `is_last` says that no input follows, and no table need be kept.
+    are carried along like the rows. Setting `is_last` says that no input follows, and no row need be kept.
     """
 
     def __init__(self, carried: Folder, batch_id: int, background: Background):
-        self.spark = carried.spark
-        self.batch_id = batch_id
-        self.name = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
+        self.name = f"{carried.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
         self.is_last = False
         self._background = background
-        self._input: Future | None = None
         self._cached: list[DataFrame] = []
+        self._handed_on: list[DataFrame] = []
 
         earlier = [number for number in carried.numbers("batch") if number < batch_id]
-        self._before = carried / f"batch={earlier[-1]}" if earlier else None
+        before = carried / f"batch={earlier[-1]}" if earlier else None
+        self._rows_before = before / "rows" if before and (before / "rows").exists() else None
+        self._values_before = json.loads(before.read_text(_VALUES_FILE)) if before else {}
+        self.values: dict[str, int] = dict(self._values_before)
         self._after = carried / f"batch={batch_id}"
         self._draft = self._after.draft()
-        self._values_before = json.loads(self._before.read_text(_VALUES_FILE)) if self._before else {}
-        self.values: dict[str, int] = dict(self._values_before)
-
-    def cached_input(self, batch: DataFrame) -> DataFrame:
-        """Like `cached`, but all other work waits for it: two jobs must not update the stream's state at once."""
-        self._cached.append(batch.persist())
-        self._input = self._background.start(partial(consume, batch))
-        return batch
 
     def cached(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows`, and keep them in memory until the step ends."""
+        """Keep `rows` in memory, from their first use until the step ends."""
         self._cached.append(rows.persist())
-        self.output(consume, rows)
         return rows
 
-    def carried(self, table: str, like: DataFrame) -> DataFrame:
-        """The rows that the step before handed on as `table`. They have the columns of `like`."""
-        if self._before is None:
+    def carried(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows that the step before handed on as `name`. They have the columns of `like`."""
+        if self._rows_before is None:
             return like.limit(0)
-        return self.spark.read.schema(like.schema).parquet((self._before / table).path)
+        stored = like.sparkSession.read.schema(StructType().add(name, like.schema)).parquet(self._rows_before.path)
+        return stored.where(F.col(name).isNotNull()).select(f"{name}.*")
 
-    def with_carried(self, table: str, rows: DataFrame) -> DataFrame:
+    def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows`, together with the `carried` ones."""
-        return rows if self._before is None else rows.unionByName(self.carried(table, like=rows))
+        return rows if self._rows_before is None else rows.unionByName(self.carried(name, like=rows))
 
-    def hand_on(self, table: str, rows: DataFrame) -> None:
+    def hand_on(self, name: str, rows: DataFrame) -> None:
         """Leave `rows` for the next step."""
         if not self.is_last:
-            self.output(rows.write.parquet, (self._draft / table).path)
+            self._handed_on.append(rows.select(F.struct("*").alias(name)))
 
-    def carry(self, table: str, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def carry(self, name: str, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """`with_carried`, handing on what `keep` picks from the result."""
-        known = self.with_carried(table, rows)
-        self.hand_on(table, keep(known))
+        known = self.with_carried(name, rows)
+        if not self.is_last:
+            self.hand_on(name, keep(known))
         return known
 
     def output(self, write: Callable[..., object], *arguments: object) -> None:
         """Call `write` in the background. It is called again if the step is repeated, and must allow for that."""
+        self._background.start(partial(write, *arguments))
 
-        def write_once_input_is_read() -> None:
-            if self._input:
-                self._input.result()
-            write(*arguments)
-
-        self._background.start(write_once_input_is_read)
+    def store_carried(self) -> None:
+        if self._handed_on:
+            rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), self._handed_on)
+            rows.write.parquet((self._draft / "rows").path)
 
     def commit(self) -> OwnFolder | None:
         """Make what was handed on the start of the next step. Returns its folder, if one had to be made."""
-        has_news = self._draft.exists() or self.values != self._values_before
+        has_news = self._handed_on or self.values != self._values_before
         if not has_news or self._after.exists():
             return None
         self._draft.write_text(_VALUES_FILE, json.dumps(self.values))
@@ -105,15 +98,10 @@ class Step:
             rows.unpersist()
 
 
-def consume(rows: DataFrame) -> None:
-    """Compute `rows` for the side effects of doing so: filling a cache, or updating a stream's state."""
-    rows.write.format("noop").mode("append").save()
-
-
 def run_in_steps(
     stream: DataFrame, plan: Callable[[Step, DataFrame], None], options: RunOptions, stage: str
 ) -> StreamingQuery:
-    """Start a query that calls `plan` with a `Step` for each micro-batch."""
+    """Start a query that calls `plan` with a `Step` for each micro-batch of a stream without state of its own."""
     spark = stream.sparkSession
     carried = Folder(spark, options.checkpoint) / stage / "carried"
     written: deque[OwnFolder] = deque()
@@ -123,7 +111,8 @@ def run_in_steps(
         step = Step(carried, batch_id, background)
         try:
             with background:
-                plan(step, _in_session(spark, batch))
+                plan(step, batch)
+                step.store_carried()
             if stored := step.commit():
                 written.append(stored)
         finally:
@@ -133,13 +122,3 @@ def run_in_steps(
             written.popleft().remove()
 
     return options.writer(stream, stage).foreachBatch(run).start()
-
-
-def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Move a micro-batch out of the stream's own session, in which adaptive execution is switched off."""
-    view = f"micro_batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)

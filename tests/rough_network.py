@@ -44,6 +44,7 @@ def write_rough_network(folder: Path, seed: int = 7) -> None:
             {"inspection_id": number, "station_id": station, "inspected_at": at(number), "faulty": number % 2 == 0}
             for number, station in enumerate(STATIONS)
         ],
+        "leak_surveys": [_survey(rng, number) for number in range(400)],
     }
     for name, rows in tables.items():
         write_file(folder / f"{name}.parquet", TABLES[name], rng.sample(rows, len(rows)))
@@ -88,6 +89,11 @@ def _arriving(rng: random.Random, rows: list[dict]) -> list[dict]:
     return rows
 
 
+def _survey(rng: random.Random, number: int) -> dict:
+    second, rate = rng.choice([-260, 85_900]) + rng.randrange(600), rng.choice([0.0, 0.0, 2.5, 40.0, *ODD_VALUES])
+    return {"survey_id": number, "group_id": rng.choice([0, 1, 2, 99]), "observed_at": at(second), "rate_kg_h": rate}
+
+
 def _flags(rng: random.Random) -> dict:
     alert, device = rng.choice([(1, 0)] * 6 + [(0, 1)] * 2 + [(1, 1), (0, 0), (None, 2)])
     return {"warning_status": 0, "alert_status": alert, "device_status": device}

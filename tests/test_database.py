@@ -5,7 +5,7 @@ import pytest
 
 from plumeline.schemas import FEED
 from plumeline.sinks.database import ServingDatabase
-from plumeline.sinks.tables import LogTable
+from plumeline.sinks.tables import DailyTable
 from plumeline.sources.feeds import Feed
 from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.loaders import StatusStore, start_average_loader, start_status_loader
@@ -49,7 +49,7 @@ def test_the_database_follows_the_status_table(spark, database, tmp_path):
 
 def test_the_database_takes_each_average_message_once(spark, database, tmp_path):
     options = RunOptions(str(tmp_path / "checkpoint"), available_now=True)
-    feed, table = Feed(str(tmp_path / "feed")), LogTable(spark, str(tmp_path / "table"))
+    feed, table = Feed(str(tmp_path / "feed")), DailyTable(spark, str(tmp_path / "table"))
     write_file(tmp_path / "feed" / "0.parquet", FEED, feed_rows(["1,0,5.0,,", "1,0,5.0,,"]))
     start_average_loader(spark, feed, table, options, database).wait()
     forget_last_commit(tmp_path / "checkpoint" / "averages")

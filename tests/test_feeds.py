@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from plumeline.sinks.feeds import publish, to_kafka_records
@@ -45,6 +46,12 @@ def test_kafka_records_get_a_unique_seq_that_follows_their_offsets(spark):
     assert len({message[0] for message in messages}) == 3
 
 
+def test_a_kafka_partition_that_would_make_seq_collide_is_an_error(spark):
+    records = spark.sql("SELECT binary('') AS value, 4096 AS partition, 0L AS offset, now() AS timestamp")
+    with pytest.raises(PySparkException, match="at most 4096 partitions"):
+        from_kafka_records(records).collect()
+
+
 def numbered_messages(spark):
     numbers = spark.range(3000).repartition(4)
     return numbers.select("id", (F.col("id") % 3).alias("station_id"), F.col("id").cast("string").alias("message"))

@@ -19,6 +19,12 @@ def test_each_position_gets_one_finding(spark):
     assert values(audit, "readings", "usable", "missing", "no_fix", "swapped", "impossible") == [(6, 1, 1, 1, 1, 2)]
 
 
+def test_a_swap_is_seen_where_both_orders_are_in_range(spark):
+    places = [(52.5, 13.4), (52.5, 13.4), (13.4, 52.5), (48.1, 11.6)]
+    readings = methane(spark, [reading(0, 0, 1, latitude=north, longitude=east) for north, east in places])
+    assert values(fleet.position_audit(both_feeds(readings, temperature(spark))), "usable", "swapped") == [(3, 1)]
+
+
 def test_a_return_to_a_site_is_a_new_stay_even_within_a_second(spark):
     sites = [(0, 1), (900, 1), (900, 2), (900, 1), (901, 1)]
     stays = fleet.station_moves(methane(spark, [reading(0, second, None, group_id=site) for second, site in sites]))

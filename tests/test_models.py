@@ -5,18 +5,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plumeline.functions.geo import EARTH_RADIUS_M
-from plumeline.models import fault_classifier, forecast, leak_sources, sensor_fits
+from plumeline.functions.geo import EARTH_RADIUS_M, distance_m, has_usable_position, position
+from plumeline.models import fault_classifier, forecast, leak_rates, leak_sources, profiles, sensor_fits
 from plumeline.models.background import clipped_background
 from plumeline.operators import incidents, leaks
 from plumeline.operators.calibration import calibrate
 from plumeline.queries import estimates
 from plumeline.queries.calibration import CALIBRATED_READINGS_SQL
 from plumeline.queries.delivery import BOTH_FEEDS_SQL
-from plumeline.schemas import INSPECTIONS
+from plumeline.queries.leaks import leak_incidents
+from plumeline.schemas import INSPECTIONS, METHANE, TEMPERATURE
 from plumeline.sources.tables import read_archive, read_table
-from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, calibrated, frame, methane, reading, temperature, values
+from tests.compare import run_sql
+from tests.rows import at, calibrated, frame, methane, reading, temperature, values, write_file
 
 
 @pytest.fixture
@@ -59,15 +60,18 @@ def test_chatty_stations_are_found_among_more_stations_than_the_sketch_tracks(sp
     assert found == [(-1, 200_000, pytest.approx(2000, abs=200))]
 
 
-def test_clipping_by_aggregates_agrees_with_clipping_in_a_task(spark):
+def test_clipping_agrees_with_a_plain_loop(spark):
     rng = random.Random(5)
     noisy = [(0, 0, rng.gauss(2000, 10)) for _ in range(300)] + [(0, 0, spike) for spike in (2100, 4000, -1e6)]
     flat_but_one = [(1, 0, 0.1)] * 30 + [(1, 0, 50)]
     exactly_three_out = [(2, 0, 0.1)] * 9 + [(2, 0, 0.7)]
     readings = calibrated(spark, noisy + flat_but_one + exactly_three_out + [(3, 0, 7)])
-    in_tasks = clipped_background(readings)
-    assert values(in_tasks, "station_id", "readings", "kept")[1:] == [(1, 31, 30), (2, 10, 10), (3, 1, 1)]
-    assert_same_rows(clipped_background(readings, values_per_task=1), in_tasks)
+    clipped = clipped_background(readings)
+    assert values(clipped, "station_id", "readings", "kept")[1:] == [(1, 31, 30), (2, 10, 10), (3, 1, 1)]
+    kept = np.array([value for *_, value in noisy])
+    while not (stays := abs(kept - kept.mean()) <= 3 * kept.std()).all():
+        kept = kept[stays]
+    assert values(clipped, *clipped.columns)[0] == pytest.approx((0, 303, len(kept), kept.mean(), kept.std()))
 
 
 def test_the_temperature_response_is_recovered_and_needs_varying_temperatures(spark):
@@ -119,6 +123,13 @@ def test_clusters_are_tight_and_hold_their_nearest_stations(spark, sample_dir):
     assert to_own.sum() <= (scaled.to_numpy() ** 2).sum() / 3
 
 
+def test_absurd_values_of_different_sizes_are_clustered_apart(spark):
+    readings = calibrated(spark, [(station, 0, value) for station, value in enumerate([1, 2, 5e200, 5.1e200, 1e201])])
+    found = values(profiles.cluster_profiles(profiles.station_profiles(readings), clusters=3), "station_id", "cluster")
+    clusters = [cluster for _, cluster in found]
+    assert clusters[0] == clusters[1] and clusters[2] == clusters[3] and len(set(clusters)) == 3
+
+
 def test_faulty_stations_are_ranked_first_among_held_out_ones(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = fault_classifier.score_stations(*read_archive(spark, data_dir), read_table(spark, data_dir, "inspections"))
@@ -144,14 +155,14 @@ def test_labels_come_from_the_last_verdict_on_known_stations(spark):
     assert scores.test_auc is None
 
 
+def degrees(east, north):
+    parallel_radius_m = EARTH_RADIUS_M * math.cos(math.radians(34.8))
+    return 34.8 + math.degrees(north / EARTH_RADIUS_M), math.degrees(east / parallel_radius_m)
+
+
 def test_one_source_is_located_from_the_alerts_of_several_sites(spark):
     rng = random.Random(2)
     east_m, north_m, strength = 80.0, -45.0, 15_000.0
-
-    def degrees(east, north):
-        parallel_radius_m = EARTH_RADIUS_M * math.cos(math.radians(34.8))
-        return 34.8 + math.degrees(north / EARTH_RADIUS_M), math.degrees(east / parallel_radius_m)
-
     rows = []
     for site, (east, north) in enumerate((x, y) for x in range(-600, 601, 300) for y in range(-600, 601, 300)):
         excess = strength / (1 + (math.dist((east, north), (east_m, north_m)) / 150) ** 2)
@@ -168,3 +179,49 @@ def test_one_source_is_located_from_the_alerts_of_several_sites(spark):
     assert (found.latitude, found.longitude) == pytest.approx(degrees(east_m, north_m), abs=2e-4)
     assert found.strength == pytest.approx(strength, rel=0.05)
     assert found.explained > 0.99
+
+
+def test_distant_wide_and_simultaneous_leaks_are_located_and_no_incident_is_lost(spark, tmp_path):
+    rng, rows = random.Random(3), []
+    far_from_all_sites, narrow = (283, 283, 330, 16_000), (-1050, -600, 90, 9000)
+    sites = [(east, north) for east in range(-1698, 1699, 566) for north in range(-1698, 1699, 566)]
+    for site, place in enumerate([*sites, (50_000, 0), None]):
+        excess = 8000
+        if place in sites:
+            leaks_around = (far_from_all_sites, narrow)
+            excess = sum(top / (1 + (math.dist(place, (x, y)) / width) ** 2) for x, y, width, top in leaks_around)
+        where = dict(zip(("latitude", "longitude"), degrees(*place) if place else (None, None)))
+        rows += [
+            reading(station, second, rng.gauss(2000, 20) + excess * (120 <= second < 180), **where)
+            for station in (2 * site, 2 * site + 1)
+            for second in range(0, 300, 5)
+        ]
+    write_file(tmp_path / "methane_readings.parquet", METHANE, rows)
+    write_file(tmp_path / "temperature_readings.parquet", TEMPERATURE, [])
+
+    unlocated, west, east, lone = estimates.locate_leak_sources(spark, str(tmp_path)).orderBy("longitude").collect()
+    for found, (x, y, width, top) in ((west, narrow), (east, far_from_all_sites)):
+        assert found.determined and (found.latitude, found.longitude) == pytest.approx(degrees(x, y), abs=3e-4)
+        assert found.strength * found.spread_m**2 == pytest.approx(top * width**2, rel=0.1)
+    assert east.distance_m == pytest.approx(400, abs=15) and east.spread_m == pytest.approx(330, rel=0.1)
+    assert (lone.determined, lone.distance_m, unlocated.determined, unlocated.latitude) == (False, 0, False, None)
+    assert [found.incidents for found in (unlocated, west, east, lone)] == [1, 1, 4, 1]
+    assert leak_incidents(spark, str(tmp_path)).count() == 7
+
+
+def test_wind_improves_rates_and_positions_at_sites_that_were_not_learned_from(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    wind, surveys = (read_table(spark, data_dir, name) for name in ("wind_readings", "leak_surveys"))
+    readings = calibrate(*read_archive(spark, data_dir))
+    found = leak_rates.leaks_in_the_wind(readings, leak_incidents(spark, data_dir), wind)
+    estimated = leak_rates.quantify_leaks(found, leak_rates.fit_rate_model(found, surveys.where("group_id % 2 = 0")))
+    key = ["group_id", "started_at", "ended_at"]
+    both = estimated.select(*key, position().alias("source"), F.col("rate_kg_h").alias("estimate")).join(found, key)
+    held_out = surveys.where("group_id % 2 = 1 AND rate_kg_h > 0").where(has_usable_position())
+    compared = incidents.with_surveyed_incidents(held_out, both).where("estimate IS NOT NULL")
+    misses = [distance_m(F.col(guess), position()).alias(guess) for guess in ("source", "position")]
+    errors = compared.select("estimate", "rate_kg_h", *misses).toArrow().to_pandas()
+    measured = np.log(errors.rate_kg_h)
+    assert len(errors) >= 20
+    assert (np.log(errors.estimate) - measured).abs().median() < 0.8 * (measured - measured.median()).abs().median()
+    assert errors.source.median() < 0.6 * errors.position.median()

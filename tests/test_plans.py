@@ -10,16 +10,15 @@ from plumeline.cli import main
 from plumeline.operators.averages import sliding_average
 from plumeline.operators.calibration import calibrate
 from plumeline.plans import repairs
-from plumeline.schemas import METHANE, STATION_STATUS, TEMPERATURE
-from plumeline.sinks.tables import DailyTable, SnapshotTable
+from plumeline.schemas import METHANE, STATION_AVERAGE, STATION_STATUS, TEMPERATURE
+from plumeline.sinks.tables import DailyTable, Table
 from plumeline.sources.tables import read_archive
 from tests.compare import assert_same_rows
-from tests.rows import START_S, frame, reading, values, write_file
+from tests.rows import START_S, at, frame, reading, values, write_file
 
 
 def current_lines(spark, table: Path) -> list[str]:
-    files = sorted(Path(SnapshotTable(spark, str(table)).current().path).glob("part-*"))
-    return [line for file in files for line in file.read_text().splitlines()]
+    return values(spark.read.text(str(table)), "value")
 
 
 def test_logger_files_in_a_folder_become_status_messages(spark, tmp_path):
@@ -32,7 +31,7 @@ def test_logger_files_in_a_folder_become_status_messages(spark, tmp_path):
 
     main(["monitor-files", "--source", str(source), "--output", str(output)])
     assert current_lines(spark, output / "status_messages") == [f"1,0,5450.000000,{START_S + 3}000,34.8,-118.2,0,1,0"]
-    quarantine = SnapshotTable(spark, str(output / "quarantine")).read()
+    quarantine = Table(spark, str(output / "quarantine")).read()
     assert values(quarantine, "file_name", "line_no", "line") == [("methane_1.tsv", 5, "broken")]
 
     main(["monitor-files", "--source", str(source), "--output", str(output), "--leak-threshold", "6000"])
@@ -47,9 +46,9 @@ def test_a_backfill_can_be_repeated_after_a_stop(spark, tmp_path):
     write_file(output / "readings" / "_draft-of-a-stopped-run" / "part-0.parquet", METHANE, leak)
     for _ in range(2):
         main(["backfill", "--data", str(tmp_path), "--output", str(output)])
-    tables = {name: SnapshotTable(spark, str(output / name)) for name in ("readings", "averages", "events", "status")}
-    assert [table.read().count() for table in tables.values()] == [5, 26, 2, 2]
-    assert tables["readings"].current().names("day=") == ["day=2023-12-31", "day=2024-01-01"]
+    tables = [spark.read.parquet(str(output / name)) for name in ("readings", "averages", "events", "status")]
+    assert [table.count() for table in tables] == [5, 26, 2, 2]
+    assert sorted(day.name for day in output.glob("readings/day=*")) == ["day=2023-12-31", "day=2024-01-01"]
 
 
 @pytest.mark.usefixtures("spark")
@@ -62,7 +61,7 @@ def test_a_backfill_refuses_an_archive_with_the_wrong_columns(tmp_path):
 def test_the_snapshot_is_strict_json_with_every_key_and_replaces_the_last(spark, tmp_path):
     for value in (1.0, math.nan):
         row = reading(4, 0, value, latitude=None, alert_status=1)
-        SnapshotTable(spark, str(tmp_path / "status")).replace(frame(spark, STATION_STATUS, [row]))
+        Table(spark, str(tmp_path / "status")).replace(frame(spark, STATION_STATUS, [row]))
         main(["snapshot", "--table", str(tmp_path / "status"), "--output", str(tmp_path / "export")])
     nulls = dict.fromkeys(["concentration", "latitude", "warning_status", "device_status"])
     exported = [json.loads(line) for line in current_lines(spark, tmp_path / "export")]
@@ -74,6 +73,31 @@ def test_a_query_can_be_run_by_name(spark, rough_dir, tmp_path):
     assert "state" in spark.read.parquet(str(tmp_path / "sites")).columns
 
 
+def test_a_query_takes_a_station_a_time_and_the_rules(spark, tmp_path):
+    rows = [reading(station, station, 4500, update_timestamp=at(30 * station)) for station in range(3)]
+    schemas = {"station_average": STATION_AVERAGE, "station_status": STATION_STATUS, "methane_readings": METHANE}
+    for name, schema in schemas.items():
+        write_file(tmp_path / f"{name}.parquet", schema, rows)
+    write_file(tmp_path / "temperature_readings.parquet", TEMPERATURE, [])
+
+    def stations(name, *options):
+        main(["query", name, "--data", str(tmp_path), "--output", str(tmp_path / name), *options])
+        return values(spark.read.parquet(str(tmp_path / name)), "station_id")
+
+    assert stations("station_timeseries", "--station-id", "1") == [1]
+    assert stations("fresh_status", "--as-of", "2024-01-01T00:01:10", "--max-age-s", "41") == [1, 2]
+    assert stations("threshold_exceedances", "--leak-threshold", "4000") == [0, 1, 2]
+    with pytest.raises(SystemExit, match="does not depend on station_id"):
+        stations("site_status", "--station-id", "1")
+
+
+def test_fault_scores_are_written_with_their_quality(spark, data_root, tmp_path):
+    main(["score-faults", "--data", str(data_root / "sf0.01"), "--output", str(tmp_path)])
+    [quality] = map(json.loads, current_lines(spark, tmp_path / "quality"))
+    assert quality["test_stations"] == spark.read.parquet(str(tmp_path / "scores")).where("split = 'test'").count()
+    assert quality["test_auc"] > 0.5
+
+
 def test_repairing_calibration_once_or_twice_gives_the_archive_values(spark, rough_dir, tmp_path):
     methane, temperature = read_archive(spark, rough_dir)
     table = DailyTable(spark, str(tmp_path))

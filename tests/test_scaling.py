@@ -6,9 +6,15 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from plumeline.functions.geo import position
+from plumeline.operators.averages import averages_of_panes, to_panes
 from plumeline.operators.joins import join_aggregate
+from plumeline.operators.leaks import with_previous_reading
+from plumeline.operators.nearest import nearest_stations, pairs_within
+from plumeline.operators.peers import pair_agreement
 from plumeline.queries import catalog
-from tests.rows import configured
+from plumeline.rules import DEFAULT_RULES
+from tests.rows import configured, values
 
 QUERIES = catalog()
 ORDER_DEPENDENT = [
@@ -81,3 +87,68 @@ def test_scans_read_only_finite_rows_of_the_needed_columns(spark, rough_dir):
     for scan in scans:
         assert not {"nearest_sensors", "received_at"} & set(scan.requiredSchema().fieldNames())
         assert "LessThanOrEqual" in scan.metadata().apply("PushedFilters")
+
+
+@pytest.fixture(scope="module")
+def plain(spark):
+    """A caller's own session, in which adaptive execution cannot help."""
+    session = spark.newSession()
+    settings = {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 24}
+    for setting, value in settings.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    return session
+
+
+def network(session, count, **columns):
+    """Calibrated readings whose columns are SQL over their number `id`, by default one reading per station."""
+    defaults = {"seq": "id", "station_id": "id", "group_id": "id", "second": "0", "calibrated": "double(id)"}
+    expressions = defaults | {"latitude": "34.8d", "longitude": "-118.2d"} | columns
+    rows = session.range(count).selectExpr(*(f"{sql} AS {name}" for name, sql in expressions.items()))
+    return rows.withColumn("event_ts", F.timestamp_seconds("second"))
+
+
+def largest_share(rows):
+    """The share of the rows that the fullest task of the last stage puts out."""
+    sizes = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field("counts").to_numpy()
+    return sizes.max() / sizes.sum()
+
+
+def rows_out_of_joins(rows):
+    rows.collect()
+    joins = [node for node in nodes(rows._jdf.queryExecution().executedPlan()) if "Join" in node.nodeName()]
+    return sum(join.metrics().apply("numOutputRows").value() for join in joins)
+
+
+A_THIRD = "if(id % 3 = 0, 0, id)"
+
+
+@pytest.mark.parametrize(
+    "timing",
+    [{"second": "id div 600"}, {"second": "id * 200"}, {"seq": "id * 100000"}],
+    ids=["fast station", "long history", "storm in one second"],
+)
+def test_a_station_with_a_third_of_the_rows_is_put_in_order_by_many_tasks(plain, timing):
+    readings = network(plain, 60_000, station_id=A_THIRD, **timing)
+    assert largest_share(with_previous_reading(readings, DEFAULT_RULES)) < 0.1
+
+
+def test_the_windows_of_a_long_history_are_formed_by_many_tasks(plain):
+    readings = network(plain, 9000, station_id=A_THIRD, second="id * 2000")
+    assert largest_share(averages_of_panes(to_panes(readings))) < 0.1
+
+
+def test_the_pairs_of_a_large_site_are_built_in_lanes(plain):
+    pairs = pair_agreement(network(plain, 200, group_id="0"))
+    joins = [node for node in nodes(pairs._jdf.queryExecution().sparkPlan()) if "Join" in node.nodeName()]
+    assert ["lane" in join.leftKeys().toString() for join in joins] == [True]
+    assert values(pairs, "station_b", "station_a", "bias") == [(b, a, a - b) for b in range(200) for a in range(b)]
+
+
+def test_a_dense_group_is_not_paired_with_itself(plain):
+    dense = network(plain, 20_002, group_id="greatest(id - 19999, 0)", latitude="34.8d + id * 1e-8")
+    centres = dense.select("group_id", position().alias("position"))
+    pairs = pairs_within(centres, centres.toDF("other_group_id", "other_position"), 2000.0, unlike="group_id")
+    assert rows_out_of_joins(pairs.agg(F.count("*"))) < 10 * 20_002
+    found = values(nearest_stations(dense), "station_id", "place", "neighbor_id")
+    assert found[:40_000] == [(station, place, 19_999 + place) for station in range(20_000) for place in (1, 2)]
+    assert found[-3:] == [(20_001, 1, 20_000), (20_001, 2, 19_999), (20_001, 3, 19_998)]

@@ -1,15 +1,21 @@
 """The streaming services, started from the command line on folders that grow between their runs."""
 
+import os
 import time
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from plumeline.cli import main
+from plumeline.queries import dashboard
 from plumeline.schemas import FEED
-from plumeline.sinks.tables import LogTable, SnapshotTable
+from plumeline.sinks.tables import Table
 from plumeline.sources.feeds import Feed
 from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.loaders import read_message_archive
 from plumeline.streaming.monitor import Outputs, start_monitor
+from plumeline.streaming.steps import Step
 from tests.rows import START_S, feed_rows, forget_last_commit, values, write_file
 
 
@@ -18,8 +24,9 @@ def run(command: str, folder: Path, *extra: str, **paths: object) -> None:
     main([command, "--checkpoint", str(folder / command), "--available-now", *flags, *extra])
 
 
-def send(feed: Path, first_seq: int, *texts: str | None) -> None:
-    write_file(feed / f"{first_seq}.parquet", FEED, feed_rows(texts, first_seq))
+def send(feed: Path, first_seq: int, *texts: str | None, name: str = "") -> None:
+    """Add messages to a feed. They arrive one per second, from the second `first_seq` on."""
+    write_file(feed / f"{first_seq}{name}.parquet", FEED, feed_rows(texts, first_seq))
 
 
 def sensor_line(station: int, second: int, value: float) -> str:
@@ -35,33 +42,37 @@ def test_from_sensor_lines_through_text_feeds_to_the_map(spark, tmp_path):
         run("monitor", tmp_path, methane=methane, temperature=temperature, **outputs)
         run("load-status", tmp_path, feed=status, table=tmp_path / "current", markers=tmp_path / "map")
         run("load-averages", tmp_path, feed=averages, table=tmp_path / "history")
-        return values(SnapshotTable(spark, str(tmp_path / "map"), "json").read(), "station_id", "kind")
+        return values(spark.read.json(str(tmp_path / "map")), "station_id", "kind")
 
     # The garbled line is made up for the test.
-    send(methane, 0, *(sensor_line(s % 2, s, 6000) for s in range(4)), "garbled", sensor_line(8, 14, 1800))
-    send(temperature, 0, sensor_line(8, 14, 20))
+    send(methane, 14, *(sensor_line(s % 2, s, 6000) for s in range(4)), "garbled", sensor_line(8, 14, 1800))
+    send(temperature, 14, sensor_line(8, 14, 20))
     assert run_all() == [(1, "leak")]
 
     forget_last_commit(tmp_path / "monitor" / "detection")
-    send(methane, 10, *(sensor_line(1, s, -1) for s in range(14, 4, -1)), sensor_line(8, 200, 1800))
-    send(temperature, 10, sensor_line(8, 200, 20))
+    send(methane, 200, *(sensor_line(1, s, -1) for s in range(14, 4, -1)), sensor_line(8, 200, 1800))
+    send(temperature, 200, sensor_line(8, 200, 20))
     assert run_all() == [(1, "faulty")]
 
     assert spark.read.text(str(tmp_path / "status")).count() == 2
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "line", "reason") == [("garbled", "field_count")]
-    windows = LogTable(spark, str(tmp_path / "history")).read().groupBy("station_id").count()
+    windows = Table(spark, str(tmp_path / "history")).read().groupBy("station_id").count()
     assert values(windows, "station_id", "count") == [(0, 12), (1, 14), (8, 12)]
 
 
+def has_heard_the_clock(job) -> bool:
+    return any(progress.sources[-1].numInputRows for progress in job.queries[0].recentProgress)
+
+
 def test_an_idle_temperature_feed_does_not_hold_up_an_alert(spark, tmp_path):
     send(tmp_path / "methane", 0, *(sensor_line(s % 2, s, 6000) for s in range(4)))
     (tmp_path / "temperature").mkdir()
     feeds = [Feed(str(tmp_path / name)) for name in ("methane", "temperature")]
     outputs = Outputs(str(tmp_path / "quarantine"), status_table=str(tmp_path / "status"))
-    table = SnapshotTable(spark, outputs.status_table)
+    table = Table(spark, outputs.status_table)
     deadline = time.monotonic() + 300
-    with start_monitor(spark, *feeds, outputs, RunOptions(str(tmp_path / "checkpoint")), idle_s=30):
-        while not table.exists() and time.monotonic() < deadline:
+    with start_monitor(spark, *feeds, outputs, RunOptions(str(tmp_path / "checkpoint")), idle_s=30) as job:
+        while not (has_heard_the_clock(job) and table.exists()) and time.monotonic() < deadline:
             time.sleep(0.5)
     assert values(table.read(), "station_id", "alert_status") == [(1, 1)]
 
@@ -69,12 +80,12 @@ def test_an_idle_temperature_feed_does_not_hold_up_an_alert(spark, tmp_path):
 def test_a_clock_that_runs_ahead_and_resent_lines_can_be_kept_out(spark, tmp_path):
     methane, temperature, journal = tmp_path / "methane", tmp_path / "temperature", tmp_path / "journal"
     resent = [sensor_line(station, 0, 6000) for station in (0, 0, 1, 1)]
-    send(methane, 0, *resent, sensor_line(8, 15, 1800), sensor_line(9, 9999, 1800))
-    send(temperature, 0, sensor_line(8, 15, 20), sensor_line(9, 9999, 20))
+    send(methane, 11, *resent, sensor_line(8, 15, 1800), sensor_line(9, 9999, 1800))
+    send(temperature, 15, sensor_line(8, 15, 20), sensor_line(9, 9999, 20))
     paths = {"methane": methane, "temperature": temperature, "quarantine": tmp_path / "quarantine", "journal": journal}
     run("monitor", tmp_path, "--max-lead-s", "60", "--drop-redeliveries", **paths)
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == ["future", "future"]
-    assert values(LogTable(spark, str(journal)).read(), "kind", "ts") == [("average", 5), ("average", 5)]
+    assert values(Table(spark, str(journal)).read(), "kind", "ts") == [("average", 5), ("average", 5)]
 
 
 def test_an_older_or_repeated_message_never_overwrites_a_newer_status(spark, tmp_path):
@@ -84,7 +95,7 @@ def test_an_older_or_repeated_message_never_overwrites_a_newer_status(spark, tmp
     forget_last_commit(tmp_path / "load-status" / "status")
     send(feed, 0, "1,0,6000,9000,,,0,1,0", "2,1,7000,9000,,,0,1,0")
     run("load-status", tmp_path, feed=feed, table=table)
-    rows = values(SnapshotTable(spark, str(table)).read(), "station_id", "concentration", "update_timestamp")
+    rows = values(Table(spark, str(table)).read(), "station_id", "concentration", "update_timestamp")
     assert rows == [(1, -5, 10), (2, 7000, 1)]
 
 
@@ -95,7 +106,7 @@ def test_repeated_average_messages_stay_but_a_repeated_batch_adds_nothing(spark,
     run("load-averages", tmp_path, feed=f"{feed}?batch_limit=1", table=table)
     forget_last_commit(tmp_path / "load-averages" / "averages")
     run("load-averages", tmp_path, feed=feed, table=table)
-    assert values(LogTable(spark, str(table)).read(), "station_id", "update_timestamp") == [(1, 0), (1, 1), (2, 10)]
+    assert values(Table(spark, str(table)).read(), "station_id", "update_timestamp") == [(1, 0), (1, 1), (2, 10)]
 
 
 def test_the_archive_can_start_from_new_messages_and_misses_none_while_stopped(spark, tmp_path):
@@ -107,3 +118,97 @@ def test_the_archive_can_start_from_new_messages_and_misses_none_while_stopped(s
     stored = values(read_message_archive(spark, str(tmp_path / "messages")), "feed", "seq", "line")
     assert stored == [("all", 0, "before\r\n"), ("all", 86_400, None), ("new", 86_400, None)]
     assert (tmp_path / "messages" / "feed=new" / "day=2024-01-02").is_dir()
+
+
+def test_by_default_a_fast_clock_hides_no_leak_and_a_late_line_is_quarantined(spark, tmp_path):
+    paths = {name: tmp_path / name for name in ("methane", "temperature", "quarantine", "status_table")}
+    for feed in ("methane", "temperature"):
+        send(paths[feed], 20, sensor_line(8, 20, 20), sensor_line(6, 200, 20), sensor_line(9, 86_400, 20))
+    run("monitor", tmp_path, **paths)
+    leak = [sensor_line(second % 2, second, 6000) for second in range(30, 34)]
+    send(paths["methane"], 45, *leak, sensor_line(8, 3, 1800), sensor_line(8, 50, 1800))
+    send(paths["temperature"], 50, sensor_line(8, 50, 20))
+    run("monitor", tmp_path, **paths)
+    assert values(spark.read.parquet(str(paths["status_table"])), "station_id", "alert_status") == [(1, 1)]
+    set_aside = values(spark.read.parquet(str(paths["quarantine"])), "reason", "line")
+    assert set_aside == [("future", sensor_line(9, 86_400, 20))] * 2 + [("late", sensor_line(8, 3, 1800))]
+
+
+def test_a_backlog_resumes_into_both_tables_and_is_refused_once_it_has_grown(spark, tmp_path):
+    methane = tmp_path / "methane_lines.parquet"
+    send(methane, 0, *(sensor_line(second % 2, second, 6000) for second in range(60)))
+    send(tmp_path / "temperature_lines.parquet", 0, *(sensor_line(8, second, 20) for second in range(0, 60, 5)))
+    options = {"data": "", "checkpoint": "state", "quarantine": "bad", "status-table": "now", "history-table": "past"}
+    command = ["monitor-backlog", *(f"--{option}={tmp_path / name}" for option, name in options.items())]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(Step, "commit", lambda step: 1 / 0)
+        main(command)
+    main(command)
+    assert values(spark.read.parquet(str(tmp_path / "now")), "station_id", "update_timestamp") == [(0, 58), (1, 59)]
+    history = values(spark.read.parquet(str(tmp_path / "past")), "station_id", "update_timestamp")
+    assert history == [(station, end) for station in (0, 1) for end in range(5, 120, 5)]
+    send(methane, 100, sensor_line(0, 100, 6000))
+    with pytest.raises(ValueError, match="backlog has changed"):
+        main(command)
+
+
+def test_text_files_with_one_write_time_lose_no_status(spark, tmp_path):
+    feed, table = tmp_path / "feed", tmp_path / "table"
+    feed.mkdir()
+    batches = [{"b": "2,1,1,0,,,0,1,0\n1,0,-5,0,,,0,0,1", "c": "1,0,6000,0,,,0,1,0"}, {"a": "2,1,7000,0,,,0,1,0"}]
+    for files in batches:
+        for name, text in files.items():
+            (feed / name).write_text(text)
+            os.utime(feed / name, (START_S, START_S))
+        run("load-status", tmp_path, feed=f"text:{feed}", table=table)
+    assert values(spark.read.parquet(str(table)), "station_id", "concentration") == [(1, 6000), (2, 7000)]
+
+
+def test_a_file_that_is_delivered_again_adds_nothing_to_the_archive(spark, tmp_path):
+    feeds = [part for name in "ab" for part in ("--feed", name, str(tmp_path / name))]
+    send(tmp_path / "a", 0, "x", "x")
+    send(tmp_path / "b", 5, "y")
+    run("archive", tmp_path, *feeds, output=tmp_path / "messages")
+    for name in ("-again", "-once-more"):
+        send(tmp_path / "a", 0, "x", "x", "x", name=name)
+    send(tmp_path / "b", 0, "z")
+    run("archive", tmp_path, *feeds, output=tmp_path / "messages")
+    stored = values(spark.read.parquet(str(tmp_path / "messages")), "feed", "seq")
+    assert stored == [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 5)]
+
+
+def test_compaction_changes_no_row_and_the_loader_goes_on_after_it(spark, tmp_path):
+    feed, table = tmp_path / "feed", tmp_path / "table"
+
+    def stored():
+        return values(spark.read.parquet(str(table)), "seq", "concentration")
+
+    for first_seq in (0, 10, 86_400):
+        send(feed, first_seq, "1,0,5.0,,", "1,0,5.0,,")
+    run("load-averages", tmp_path, feed=f"{feed}?batch_limit=1", table=table)
+    rows, second_day = stored(), list(table.glob("day=2024-01-02/part-*"))
+    layouts = []
+    for _ in range(2):
+        main(["compact", "--table", str(table)])
+        layouts.append(sorted(table.glob("day=*/part-*")))
+    assert stored() == rows and len(rows) == 6
+    assert layouts[0] == layouts[1] and layouts[0][1:] == second_day
+    one_day = spark.read.parquet(str(table)).where("day = '2024-01-02'")._jdf.queryExecution().executedPlan()
+    assert "PartitionFilters: [isnotnull(day" in one_day.toString()
+
+    send(feed, 10, "1,0,5.0,,", "1,0,5.0,,", "1,0,7.0,,", name="-again")
+    run("load-averages", tmp_path, feed=feed, table=table)
+    assert stored() == sorted([*rows, (12, 7)])
+
+
+def test_the_dashboard_shows_only_the_current_status_of_the_loaders_tables(spark, tmp_path):
+    data, feeds = tmp_path / "serving", {name: tmp_path / name for name in ("status", "averages")}
+    for seq, message in enumerate(["1,0,6000,0,,,0,1,0", "1,0,-5,0,,,0,0,1"]):
+        send(feeds["status"], seq, message)
+        send(feeds["averages"], seq, f"1,0,{seq},,")
+        run("serve", tmp_path, data=data, **feeds)
+    assert values(dashboard.flagged_stations(spark, str(data)), "kind") == ["faulty"]
+    assert values(dashboard.site_status(spark, str(data)), "stations", "state") == [(1, "faulty")]
+    assert values(dashboard.station_timeseries(spark, str(data), 1), "point_no", "concentration") == [(1, 0), (2, 1)]
+    assert values(spark.read.json(str(data / "markers")), "kind") == ["faulty"]
+    assert values(spark.read.json(str(data / "snapshot")), "concentration") == [-5]

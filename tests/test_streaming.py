@@ -1,12 +1,16 @@
 """Live results equal those of the archive, whatever the batch cuts, disorder, stops and repeats."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
 from plumeline.queries import live
-from plumeline.sinks.tables import LogTable
+from plumeline.schemas import METHANE, TEMPERATURE
+from plumeline.session import ON_A_CLUSTER
+from plumeline.sinks.tables import Table
 from plumeline.sources.tables import read_archive
 from plumeline.streaming import arrival, sensors
 from plumeline.streaming.detection import start_detection
@@ -14,7 +18,7 @@ from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.replay import Replay
 from plumeline.streaming.steps import Step
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import configured, methane, temperature, values
+from tests.rows import START_S, configured, methane, reading, temperature, values, write_file
 
 RESULTS = {
     "calibrated": live.STREAM_CALIBRATE_SQL,
@@ -60,7 +64,7 @@ def test_detection_survives_disorder_stops_and_a_repeated_batch(spark, rough_dir
     tables = dict(zip(("methane", "temperature"), read_archive(spark, rough_dir)))
     disordered = F.unix_seconds("event_ts") + F.pmod(F.hash("seq"), F.lit(10))
     replay = Replay(Folder(spark, str(tmp_path)), tables, disordered, slices=7)
-    outputs = {name: LogTable(spark, str(tmp_path / name)) for name in RESULTS}
+    outputs = {name: Table(spark, str(tmp_path / name)) for name in RESULTS}
 
     def deliver(step, found):
         for name, output in outputs.items():
@@ -72,13 +76,15 @@ def test_detection_survives_disorder_stops_and_a_repeated_batch(spark, rough_dir
     for name, sql in RESULTS.items():
         expected = run_sql(sql, rough_dir)
         assert_same_rows(outputs[name].read().select(*expected.column_names), expected)
-        assert spark.read.parquet(str(tmp_path / name)).select("entry").distinct().count() > 2
+        assert len(outputs[name].notes()["entries"]) > 2
+        writes = F.regexp_extract("_metadata.file_name", r"part-\d+-(.{36})", 1)
+        assert spark.read.parquet(str(tmp_path / name)).select(writes).distinct().count() > 2
 
 
 def test_lateness_marks_do_not_depend_on_batch_cuts(spark, rough_dir, tmp_path):
     tables = dict(zip(("methane", "temperature"), read_archive(spark, rough_dir)))
     replay = Replay(Folder(spark, str(tmp_path)), tables, F.col("seq"), slices=5)
-    output, options = LogTable(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
+    output, options = Table(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
     streams = [replay.stream(name) for name in tables]
     play_with_stops(replay, lambda: arrival.start_lateness_marking(*streams, output, options))
     assert_same_rows(output.read(), run_sql(live.STREAM_WATERMARK_SQL, rough_dir))
@@ -87,7 +93,7 @@ def test_lateness_marks_do_not_depend_on_batch_cuts(spark, rough_dir, tmp_path):
 def test_reordering_does_not_depend_on_batch_cuts(spark, rough_dir, tmp_path):
     tables = {"methane": read_archive(spark, rough_dir)[0]}
     replay = Replay(Folder(spark, str(tmp_path)), tables, F.col("seq"), slices=5)
-    output, options = LogTable(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
+    output, options = Table(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
     stream, heartbeats = replay.stream("methane"), replay.heartbeats()
     play_with_stops(replay, lambda: arrival.start_reordering(stream, output, options, heartbeats=heartbeats))
     assert_same_rows(output.read(), run_sql(live.STREAM_REORDER_SQL, rough_dir))
@@ -99,7 +105,7 @@ def test_a_reading_waits_for_the_slower_feed_and_a_late_one_is_dropped(spark, tm
         "temperature": in_batches(lambda rows: temperature(spark, rows), [(1, 30, 1)], [(0, 25, 7)]),
     }
     replay = Replay(Folder(spark, str(tmp_path)), tables, F.col("batch"), slices=2)
-    output, options = LogTable(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
+    output, options = Table(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
 
     def deliver(step, found):
         step.output(output.append, found.calibrated, step.name)
@@ -109,11 +115,32 @@ def test_a_reading_waits_for_the_slower_feed_and_a_late_one_is_dropped(spark, tm
     assert values(output.read(), "event_ts", "calibrated") == [(21, 0), (25, 14), (100, 14)]
 
 
+@pytest.mark.parametrize("name", ["calibrate", "leak_alerts", "reorder", "drop_redeliveries", "silent_stations"])
+def test_no_date_is_too_early_or_too_late_for_a_stream(spark, tmp_path, name):
+    year_1901, year_1969, year_9999 = -2_150_000_000, -100, 253_380_000_000
+    starts = [epoch_s - START_S for epoch_s in (year_1901, year_1969, START_S, year_9999)]
+    rows = [reading(step % 2, start + step, 6000) for start in starts for step in range(4)]
+    write_file(tmp_path / "methane_readings.parquet", METHANE, rows)
+    write_file(tmp_path / "temperature_readings.parquet", TEMPERATURE, [reading(0, starts[1], 20)])
+    expected = run_sql(getattr(live, f"STREAM_{name.upper()}_SQL"), str(tmp_path))
+    assert expected.num_rows >= len(starts)
+    assert_same_rows(getattr(live, f"stream_{name}")(spark, str(tmp_path)), expected)
+
+
 def to_table(stream, tmp_path):
     writer = RunOptions(str(tmp_path)).writer(stream, "checkpoint")
     return StreamingJob(writer.format("parquet").start(str(tmp_path / "output")))
 
 
+@pytest.fixture(params=[{}, ON_A_CLUSTER], ids=["in memory", "RocksDB"])
+def state_store(request, spark):
+    with ExitStack() as settings:
+        for setting, value in request.param.items():
+            settings.enter_context(configured(spark, setting, value))
+        yield
+
+
+@pytest.mark.usefixtures("state_store")
 def test_copies_are_dropped_across_a_restart_and_then_forgotten(spark, tmp_path):
     batches = [(0, 0, 5), (0, 0, 6), (0, 9, 5)], [(0, 0, 5), (0, 9, 5), (0, 9, None)]
     table = in_batches(lambda rows: methane(spark, rows), *batches)

@@ -3,7 +3,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from plumeline import scratch
-from plumeline.sinks.tables import DailyTable, LogTable, SnapshotTable
+from plumeline.folders import Folder
+from plumeline.sinks.tables import DailyTable, Table
 from tests.rows import values
 
 
@@ -13,28 +14,43 @@ def by_day(spark, rows):
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path))
     table.replace(spark.range(2))
+    before = [entry.name for entry in tmp_path.iterdir()]
     with pytest.raises(PySparkException):
         table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop"))))
     assert values(table.read(), "id") == [0, 1]
-    assert [entry.name for entry in tmp_path.iterdir()] == ["version=1"]
+    assert [entry.name for entry in tmp_path.iterdir()] == before
 
 
-def test_a_table_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not the table's")
-    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
-    table = SnapshotTable(spark, str(tmp_path))
-    for size in range(SnapshotTable.KEPT_VERSIONS + 1):
+def test_a_plain_read_gives_the_current_rows_and_only_a_writers_own_files_are_removed(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not the table's")
+    Table(spark, str(tmp_path)).replace(spark.range(100, 101))
+    earlier = {file.name for file in tmp_path.glob("part-*")}
+    table = Table(spark, str(tmp_path))
+    for size in range(6):
         table.replace(spark.range(size))
-    assert table.read().count() == SnapshotTable.KEPT_VERSIONS
-    assert (tmp_path / "notes.txt").exists() and (tmp_path / "version=1").exists()
-    assert not (tmp_path / "version=2").exists()
+    assert spark.read.parquet(str(tmp_path)).orderBy("id").collect() == spark.range(5).collect()
+    assert {file.name for file in tmp_path.glob("_superseded/*/old/part-*")} == earlier
+    assert (tmp_path / "_notes.txt").exists()
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_a_write_that_stops_between_any_two_moves_is_completed_or_has_no_effect(spark, tmp_path, moves):
+    DailyTable(spark, str(tmp_path)).replace(by_day(spark, [(1, "old", 1), (2, "old", 2), (3, "old", 3)]))
+    move, allowed = Folder.move_to, iter(range(moves))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move_to", lambda folder, target: (next(allowed), move(folder, target)))
+        DailyTable(spark, str(tmp_path)).replace_days(by_day(spark, [(1, "new", 1), (2, "new", 2)]))
+    DailyTable(spark, str(tmp_path)).append(by_day(spark, [(4, "added", 2)]), "next")
+    state = "new" if moves else "old"
+    stored = values(spark.read.parquet(str(tmp_path)), "id", "value")
+    assert stored == [(1, state), (2, state), (3, "old"), (4, "added")]
 
 
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        SnapshotTable(spark, str(tmp_path / "missing")).read()
+        Table(spark, str(tmp_path / "missing")).read()
 
 
 def test_a_daily_table_replaces_only_the_days_it_is_given(spark, tmp_path):
@@ -49,13 +65,14 @@ def test_a_daily_table_replaces_only_the_days_it_is_given(spark, tmp_path):
 def test_a_merge_updates_and_inserts_and_rewrites_only_touched_days(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path))
     table.replace_days(by_day(spark, [(1, "old", 1), (2, "old", 2), (3, "old", 2)]))
+    before = set(tmp_path.glob("day=*/part-*"))
     table.merge(by_day(spark, [(2, "new", 2), (4, "new", 2)]), ["id"])
     assert values(table.read(), "id", "value") == [(1, "old"), (2, "new"), (3, "old"), (4, "new")]
-    assert [day.name for day in tmp_path.glob("version=2/day=*")] == ["day=1970-01-03"]
+    assert {file.parent.name for file in before ^ set(tmp_path.glob("day=*/part-*"))} == {"day=1970-01-03"}
 
 
 def test_a_log_takes_each_entry_once(spark, tmp_path):
-    log = LogTable(spark, str(tmp_path))
+    log = Table(spark, str(tmp_path))
     for entry in ("a", "b", "a"):
         log.append(spark.range(2), entry)
     assert values(log.read(), "id") == [0, 0, 1, 1]
