@@ -3,6 +3,9 @@
 Documents that share a rare line overlap. Each is paired with the earliest holder of that line, never with all of them,
 so there are at most as many pairs as lines. The two are aligned by patience diff, and their common blocks are deleted
 from the later one. Only hashes of lines are shuffled, in pages of bounded size.
+
+A frequent line shows no overlap by itself, yet a group of many copies has no other lines. So frequent lines get a
+second look, as the starts of passages that are long enough to be deleted, and no block is missed for being common.
 """
 
 from __future__ import annotations
@@ -23,22 +26,22 @@ from plumeline.llm.tasks import Columns, annotate, map_pieces, unused_name
 from plumeline.llm.words import Lines
 from plumeline.scratch import Workspace, materialize
 
-_PAGES = """doc long, digest long, page int, numbers array<int>, hashes array<long>, sizes array<int>,
-    line_keys array<long>, passage_keys array<long>"""
+_PAGES = """doc long, digest long, page int, own_from int,
+    numbers array<int>, hashes array<long>, sizes array<int>, passages array<long>"""
+_NO_PASSAGE = 0
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What shows that two documents overlap, and what is then deleted.
 
-    A line is rare if the corpus holds it at most `rare_count` times. A short line that is more frequent is taken for a
-    set phrase and pairs nothing by itself. Frequency hides no longer overlap: consecutive lines of `passage_bytes`
-    together, or a whole text, pair their holders however many there are. A common block is deleted if it has
+    A line is rare if the corpus holds it at most `rare_count` times. A passage is a whole text, or the fewest lines in
+    a row that have `passage_bytes`; raise that to spare frequent set phrases. A common block is deleted if it has
     `block_bytes` or more. Long documents are aligned in overlapping pages of `page_lines` lines.
     """
 
     rare_count: int = 100
-    passage_bytes: int = 200
+    passage_bytes: int = 32
     block_bytes: int = 32
     page_lines: int = 512
 
@@ -55,7 +58,7 @@ def remove_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
         keyed = docs.select(*identity().values(), text_of())
         found = map_pieces(keyed, partial(_pages, overlap), _PAGES)
         pages = workspace.store(found.withColumn("page", F.struct("doc", "digest", "page")).drop("doc", "digest"))
-        pairs = workspace.store(_overlapping(pages, overlap))
+        pairs = workspace.store(_overlapping(pages, overlap, workspace))
         cuts = materialize(_aligned_lines(pairs, pages, overlap))
     noted, note = attach(docs, cuts, identity(), 4 * F.size("removed_lines") + 8 * F.size("source_ids"))
     cut, lines = F.col(note), unused_name(noted, "_lines")
@@ -71,7 +74,7 @@ def remove_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
 
 
 def _pages(overlap: Overlap, docs: pa.Array, digests: pa.Array, texts: pa.Array) -> Columns:
-    """Each page's lines with a margin on both sides, and the keys by which its own lines find partners."""
+    """Each page's lines with a margin on both sides, and the hash of the passage that each own line starts."""
     lines = Lines.of(texts, trimmed=True)
     hashes, sizes = lines.hashes, lines.sizes + 1
     at, text_of_line = np.arange(len(sizes)), hashes.owners()
@@ -79,6 +82,7 @@ def _pages(overlap: Overlap, docs: pa.Array, digests: pa.Array, texts: pa.Array)
     passage_end = np.searchsorted(before, before[:-1] + overlap.passage_bytes)
     starts_passage = (passage_end <= text_end) | (at == text_start)
     passages = hash_spans(hashes.values.view(np.uint8), 8 * at, 8 * np.minimum(passage_end, text_end))
+    passages[~starts_passage] = _NO_PASSAGE
 
     pages = ranges(0, -(-hashes.lengths // overlap.page_lines))
     owners, margin = pages.owners(), max(overlap.passage_bytes, overlap.block_bytes) // 2
@@ -91,26 +95,28 @@ def _pages(overlap: Overlap, docs: pa.Array, digests: pa.Array, texts: pa.Array)
         docs.take(owners),
         digests.take(owners),
         pages.values,
+        start - view_start,
         *(view.holding(column[view.values]).to_lists() for column in (lines.numbers, hashes.values, sizes)),
-        own.holding(hashes.values[own.values]).where(sizes[own.values] < overlap.passage_bytes).to_lists(),
-        own.holding(passages[own.values]).where(starts_passage[own.values]).to_lists(),
+        own.holding(passages[own.values]).to_lists(),
     ]
 
 
-def _overlapping(pages: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each `page` with every `earlier` page that is the first to hold one of its rare lines or passages."""
-    holders = pages.select(
-        "page", F.size("line_keys").alias("n_lines"), F.posexplode(F.concat("line_keys", "passage_keys"))
-    ).select("page", F.col("col").alias("key"), (F.col("pos") >= F.col("n_lines")).alias("is_passage"))
-    firsts = (
-        holders.groupBy("key", "is_passage")
-        .agg(F.count("*").alias("n"), F.min("page").alias("earlier"))
-        .where((F.col("n") > 1) & (F.col("is_passage") | (F.col("n") <= overlap.rare_count)))
-    )
-    paired = join_spread(holders.select("key", "page"), firsts.select("key", "earlier"), ["key"], "page")
+def _overlapping(pages: DataFrame, overlap: Overlap, workspace: Workspace) -> DataFrame:
+    """Each `page` with every `earlier` page that is the first to hold one of its rare lines or frequent passages."""
+    own_lines = F.slice("hashes", F.col("own_from") + 1, F.size("passages")).alias("line")
+    lines = pages.select("page", F.inline(F.arrays_zip(own_lines, F.col("passages").alias("passage"))))
+    shared, is_rare = workspace.store(_with_first_holder(lines, "line")), F.col("n") <= overlap.rare_count
+    frequent = shared.where(~is_rare & (F.col("passage") != _NO_PASSAGE)).select("page", "passage")
+    paired = shared.where(is_rare).unionByName(_with_first_holder(frequent, "passage"), allowMissingColumns=True)
     return paired.where(F.col("earlier.doc") < F.col("page.doc")).select("page", "earlier").distinct()
 
 
+def _with_first_holder(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs more than once, with that number `n` and the first page that has it."""
+    firsts = rows.groupBy(key).agg(F.count("*").alias("n"), F.min("page").alias("earlier")).where(F.col("n") > 1)
+    return join_spread(rows, firsts, [key], "page")
+
+
 def _aligned_lines(pairs: DataFrame, pages: DataFrame, overlap: Overlap) -> DataFrame:
     """Per document, the numbers of the lines in its common blocks, and the ids of the documents they came from."""
 

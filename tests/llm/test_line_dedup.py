@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -32,17 +33,17 @@ def one_pair_at_a_time(texts, overlap):
     raw = {doc_id: list(enumerate(text.encode().split(b"\n"))) for doc_id, text in texts}
     filled = {doc_id: [(n, content.strip()) for n, content in own if content.strip()] for doc_id, own in raw.items()}
     lines = {doc_id: [content for _, content in numbered] for doc_id, numbered in filled.items()}
-    holders = defaultdict(list)
+    holders, counts = defaultdict(list), Counter(itertools.chain(*lines.values()))
     for doc_id, own in lines.items():
         for at, content in enumerate(own):
             sizes = itertools.accumulate(len(following) + 1 for following in own[at:])
             count = next((count for count, size in enumerate(sizes, 1) if size >= overlap.passage_bytes), None)
-            holders[content].append(doc_id)
-            if count or not at:
+            if counts[content] <= overlap.rare_count:
+                holders[content].append(doc_id)
+            elif count or not at:
                 holders[tuple(own[at:][:count])].append(doc_id)
-    telling = [ids for key, ids in holders.items() if isinstance(key, tuple) or len(ids) <= overlap.rare_count]
     removed = defaultdict(set)
-    for earlier, later in {(min(ids), doc_id) for ids in telling for doc_id in ids if doc_id > min(ids)}:
+    for earlier, later in {(min(ids), doc_id) for ids in holders.values() for doc_id in ids if doc_id > min(ids)}:
         for block in common_blocks(lines[earlier], lines[later]):
             if sum(len(lines[later][at]) + 1 for at in block) >= overlap.block_bytes:
                 removed[later] |= {filled[later][at][0] for at in block}
@@ -76,14 +77,16 @@ def test_blocks_go_from_the_later_document_only(spark):
     assert cleaned(spark, texts) == [(texts[0], []), (texts[1], []), *changed]
 
 
-def test_a_set_phrase_stays_but_no_passage_or_copy_is_too_frequent(spark):
+@pytest.mark.parametrize("spares_phrases", [False, True])
+def test_no_passage_or_copy_is_too_frequent(spark, spares_phrases):
     texts = [text_of(f"phrase own{n}") for n in range(400)] + [text_of(f"new{n} p q r s") for n in range(400)]
     texts += [text_of("copy")] * 400
     with configured(spark, BROADCAST_SETTING, "0"):
-        found = cleaned(spark, texts)
-    assert found[:401] == [(text, []) for text in texts[:401]]
+        found = cleaned(spark, texts, Overlap(passage_bytes=200) if spares_phrases else Overlap())
+    assert found[::400] == [(text, []) for text in texts[::400]]
+    assert found[1:400] == [(texts[n], []) if spares_phrases else (text_of(f"own{n}"), [0]) for n in range(1, 400)]
     assert found[401:800] == [(text_of(f"new{n}"), [400]) for n in range(1, 400)]
-    assert found[800:] == [(text_of("copy"), [])] + [("", [800])] * 399
+    assert found[801:] == [("", [800])] * 399
 
 
 def test_a_block_is_removed_whole_across_the_pages_of_both_documents(spark):
