@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -30,21 +31,23 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 _BYTE_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 _FOLD_BLOCKS = 1024
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library even if it is installed only where the application starts."""
     package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = temporary_folder(spark, "library")
-    folder.write_bytes("plumeline-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/plumeline-tasks.zip")
-    _shipped_to.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder = temporary_folder(spark, "library")
+        folder.write_bytes("plumeline-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/plumeline-tasks.zip")
+        _shipped_to.add(spark.sparkContext)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
