@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.numbers import steady_mean
@@ -37,12 +37,12 @@ def clipped_background(calibrated: DataFrame, deviations: float = 3.0) -> DataFr
             F.min(value).alias("low"),
             F.max(value).alias("high"),
         )
-        path, unfinished = (rounds / f"round={number}").path, Observation()
-        summary.observe(unfinished, F.sum(F.when(has_outlier, F.col("kept"))).alias("values")).write.parquet(path)
-        reader, n_left = spark.read.schema(summary.schema), unfinished.get.get("values")
+        path, reader = (rounds / f"round={number}").path, spark.read.schema(summary.schema)
+        summary.write.parquet(path)
+        bounds = reader.parquet(path).where(has_outlier)
+        n_left = bounds.agg(F.sum("kept")).first()[0]
         if not n_left:
             return reader.parquet(rounds.path).where(~has_outlier).drop("low", "high", "round")
-        bounds = reader.parquet(path).where(has_outlier)
         if 4 * n_left < n_stored:
             values, n_stored = remaining.advance(values.join(bounds, "station_id", "left_semi")), n_left
         kept = values.join(bounds, "station_id").where(stays)
