@@ -24,6 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._location.suffix(f"/{pattern}")))
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import seconds_between
 from plumeline.functions.text import split_fields, split_lines, to_integer, to_number, to_timestamp
 from plumeline.schemas import KINDS, MEASUREMENTS, TABLES
 

@@ -57,7 +57,8 @@ def _copy_status(folder: Folder, data_dir: str) -> str:
 
 def _copy_history(folder: Folder, data_dir: str) -> str:
     path = table_path(folder.path, "station_average")
-    DailyTable(folder.spark, path).replace(stored_averages(read_table(folder.spark, data_dir, "station_average")))
+    rows = stored_averages(read_table(folder.spark, data_dir, "station_average"))
+    DailyTable(folder.spark, path).append(rows, "initial")
     return path
 
 

@@ -57,13 +57,15 @@ class Table:
 
     def append(self, rows: DataFrame, entry: str, **notes: object) -> None:
         """Add `rows`, unless they have just been added under the same name of `entry`."""
-        entries = self.notes().get("entries", [])
-        if entry not in entries:
-            notes["entries"] = [*entries, entry][-_REMEMBERED_ENTRIES:]
+        notes = {"entries": []} | self.notes() | notes
+        if self._partition_by and not self._last.exists() and self.folder.names("part-"):
+            raise ValueError(f"{self.folder.path} must be partitioned by {', '.join(self._partition_by)}")
+        if entry not in notes["entries"]:
+            notes["entries"] = [*notes["entries"], entry][-_REMEMBERED_ENTRIES:]
             self._commit(self._writing(rows), rows.schema, None, notes)
 
     def note(self, **notes: object) -> None:
-        self._commit(Folder.create, self.read().schema, None, notes)
+        self._commit(Folder.create, self.read().schema, None, self.notes() | notes)
 
     def recover(self) -> None:
         """Carry out the moves of a committed write. Each may have been made already."""
@@ -87,7 +89,9 @@ class Table:
         replaces: Callable[[str, list[str]], bool] | None,
         notes: Mapping[str, object] | None = None,
     ) -> None:
-        record = {"id": uuid.uuid4().hex, "schema": schema.jsonValue(), "notes": self.notes() | dict(notes or {})}
+        """`replaces` says of a stored file or partition, given the new ones, whether it has to go."""
+        self.recover()
+        record = {"id": uuid.uuid4().hex, "schema": schema.jsonValue(), "notes": notes or {}}
         added: list[str] = []
 
         def prepare(draft: Folder) -> None:
@@ -136,15 +140,16 @@ class DailyTable(Table):
         self.within = list(within)
 
     def read_days(self, days: Sequence[str]) -> DataFrame:
-        """Some of the stored days, without so much as listing the others."""
-        return self._read([f"{self.folder.path}{'/*=*' * len(self.within)}/day={day}" for day in days])
+        """Those of `days` that are stored, without so much as listing the others."""
+        patterns = (f"{'*=*/' * len(self.within)}day={day}" for day in days)
+        return self._read([f"{self.folder.path}/{pattern}" for pattern in patterns if self.folder.has_match(pattern)])
 
     def replace_days(self, rows: DataFrame, as_arranged: bool = False) -> None:
         """Replace the days that occur in `rows`, and leave all others as they are."""
         if self.within:
             raise ValueError("days can be replaced only in a table that has no other partitions")
         write = self._writing(rows if as_arranged else self._gathered(rows))
-        self._commit(write, rows.schema, lambda name, added: name in added)
+        self._commit(write, rows.schema, lambda name, added: name in added, self.notes())
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert `changes`, in place of any rows with the same day and key. Only their days are rewritten."""

@@ -27,7 +27,7 @@ class Detection:
     """The results that become final in one step, given the rows of `both_feeds` that have just arrived.
 
     Rows wait until the slower feed has passed their second by the bound on disorder, as judged by the column
-    `reached`. Rows that come after their second was complete are left out. Only the results that are asked for are
+    `reached`. Rows that come after their second was complete are `late`. Only the results that are asked for are
     computed, and only their history is carried. A job must therefore ask for the same ones in every step.
     """
 
@@ -40,7 +40,9 @@ class Detection:
         step.is_last = END in step.values
 
         second = F.unix_seconds("event_ts")
-        timely = arrivals.where(is_finite("measurement") & (second > self._earlier_until_s)).select(*FEED_COLUMNS)
+        readings = arrivals.where(is_finite("measurement")).select(*FEED_COLUMNS)
+        self.late = readings.where(second <= self._earlier_until_s)
+        timely = readings.where(second > self._earlier_until_s)
         known = step.carry("waiting", timely, lambda rows: rows.where(second > self._until_s))
         self._readings = known.where(second <= self._until_s)
 

@@ -99,20 +99,23 @@ def test_reordering_does_not_depend_on_batch_cuts(spark, rough_dir, tmp_path):
     assert_same_rows(output.read(), run_sql(live.STREAM_REORDER_SQL, rough_dir))
 
 
-def test_a_reading_waits_for_the_slower_feed_and_a_late_one_is_dropped(spark, tmp_path):
+def test_a_reading_waits_for_the_slower_feed_and_a_late_one_is_set_apart(spark, tmp_path):
     tables = {
         "methane": in_batches(lambda rows: methane(spark, rows), [(0, 25, 0), (0, 100, 0)], [(0, 20, 0), (0, 21, 0)]),
         "temperature": in_batches(lambda rows: temperature(spark, rows), [(1, 30, 1)], [(0, 25, 7)]),
     }
     replay = Replay(Folder(spark, str(tmp_path)), tables, F.col("batch"), slices=2)
     output, options = Table(spark, str(tmp_path / "output")), RunOptions(str(tmp_path / "checkpoint"))
+    late = []
 
     def deliver(step, found):
         step.output(output.append, found.calibrated, step.name)
+        late.extend(values(found.late, "event_ts"))
 
     streams = [replay.stream(name) for name in tables]
     replay.play(start_detection(*streams, deliver, options, heartbeats=replay.heartbeats()))
     assert values(output.read(), "event_ts", "calibrated") == [(21, 0), (25, 14), (100, 14)]
+    assert late == [20]
 
 
 @pytest.mark.parametrize("name", ["calibrate", "leak_alerts", "reorder", "drop_redeliveries", "silent_stations"])

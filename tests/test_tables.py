@@ -71,6 +71,15 @@ def test_a_merge_updates_and_inserts_and_rewrites_only_touched_days(spark, tmp_p
     assert {file.parent.name for file in before ^ set(tmp_path.glob("day=*/part-*"))} == {"day=1970-01-03"}
 
 
+def test_days_that_are_not_stored_read_as_empty_and_loose_files_are_not_mixed_with_days(spark, tmp_path):
+    table, rows = DailyTable(spark, str(tmp_path / "daily")), by_day(spark, [(1, "kept", 1)])
+    table.append(rows, "first")
+    assert [table.read_days(days).count() for days in (["1970-01-02", "1999-01-01"], ["1999-01-01"])] == [1, 0]
+    rows.write.parquet(str(tmp_path / "loose"))
+    with pytest.raises(ValueError, match="must be partitioned by day"):
+        DailyTable(spark, str(tmp_path / "loose")).append(rows, "first")
+
+
 def test_a_log_takes_each_entry_once(spark, tmp_path):
     log = Table(spark, str(tmp_path))
     for entry in ("a", "b", "a"):
