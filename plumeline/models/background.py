@@ -1,19 +1,25 @@
 """Each station's normal methane level and noise, by repeatedly clipping outliers.
 
-Every round is one aggregate over the values of the stations that are not finished, so a fast station is spread like
-any other. A station's summary holds the bounds for its next round.
+A pass sums the remaining values of each unfinished station into a bounded number of narrow cells, so a fast station
+is spread like any other. Clipping then goes on over the cells alone, which is exact until a bound falls inside one.
+Only then does the station need another pass.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.numbers import steady_mean
 from plumeline.scratch import Iteration, temporary_folder
 
+_SUMMARY = "station_id bigint, readings bigint, kept bigint, background double, spread double, low double, high double"
+_CELLS_PER_DEVIATION = 4096
 # One value among nine equal ones lies exactly three deviations out. Inexact sums must not tip it over.
 _SLACK = 1 + 1e-12
 
@@ -24,25 +30,48 @@ def clipped_background(calibrated: DataFrame, deviations: float = 3.0) -> DataFr
     reach = deviations * _SLACK * F.col("spread")
     has_outlier = F.greatest(F.col("high") - mean, mean - F.col("low")) > reach
     stays = value.between(F.col("low"), F.col("high")) & (F.abs(value - mean) <= reach)
+    cell = F.floor((value - mean) / F.col("spread") * _CELLS_PER_DEVIATION)
 
-    rounds, remaining = temporary_folder(spark, "clipping"), Iteration()
-    values = remaining.advance(calibrated.select("station_id", value))
-    kept, n_stored = values.withColumn("readings", F.lit(None).cast("bigint")), values.count()
+    passes, remaining = temporary_folder(spark, "clipping"), Iteration()
+    unknown = F.lit(None).cast("bigint")
+    values = remaining.advance(calibrated.select("station_id", value, unknown.alias("readings"), unknown.alias("cell")))
     for number in itertools.count():
-        summary = kept.groupBy("station_id").agg(
-            F.coalesce(F.max("readings"), F.count("*")).alias("readings"),
-            F.count("*").alias("kept"),
-            steady_mean(value).alias("background"),
-            F.stddev_pop(value).alias("spread"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        path, reader = (rounds / f"round={number}").path, spark.read.schema(summary.schema)
-        summary.write.parquet(path)
-        bounds = reader.parquet(path).where(has_outlier)
-        n_left = bounds.agg(F.sum("kept")).first()[0]
-        if not n_left:
-            return reader.parquet(rounds.path).where(~has_outlier).drop("low", "high", "round")
-        if 4 * n_left < n_stored:
-            values, n_stored = remaining.advance(values.join(bounds, "station_id", "left_semi")), n_left
-        kept = values.join(bounds, "station_id").where(stays)
+        path = (passes / f"pass={number}").path
+        _clip_by_cells(values, deviations * _SLACK).write.parquet(path)
+        unfinished = spark.read.schema(_SUMMARY).parquet(path).where(has_outlier)
+        if unfinished.isEmpty():
+            return spark.read.schema(_SUMMARY).parquet(passes.path).where(~has_outlier).drop("low", "high", "pass")
+        kept = values.drop("readings").join(unfinished, "station_id").where(stays)
+        values = remaining.advance(kept.select("station_id", value, "readings", cell.alias("cell")))
+
+
+def _clip_by_cells(values: DataFrame, limit: float) -> DataFrame:
+    """Each station's summary when it has no outlier left, or when a bound parts the values of a cell."""
+
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            station = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths())
+            cells, summary = np.array(batch["cells"].flatten().flatten(), float), np.zeros((5, len(batch)))
+            while len(station):
+                active, starts, own = np.unique(station, return_index=True, return_inverse=True)
+                count, centre, variance, low, high = cells
+                kept = np.add.reduceat(count, starts)
+                lowest, highest = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
+                mean = np.where(lowest == highest, lowest, np.add.reduceat(count * centre, starts) / kept)
+                spread = np.sqrt(np.add.reduceat(count * (variance + (centre - mean[own]) ** 2), starts) / kept)
+                summary[:, active] = kept, mean, spread, lowest, highest
+                is_out = np.maximum(low - mean[own], mean[own] - high) > limit * spread[own]
+                is_parted = ~is_out & (np.maximum(high - mean[own], mean[own] - low) > limit * spread[own])
+                goes_on = np.logical_or.reduceat(is_out, starts) & ~np.logical_or.reduceat(is_parted, starts)
+                station, cells = station[goes_on[own] & ~is_out], cells[:, goes_on[own] & ~is_out]
+            columns = [batch["station_id"], batch["readings"], summary[0].astype(np.int64), *summary[1:]]
+            yield pa.record_batch(columns, ["station_id", "readings", "kept", "background", "spread", "low", "high"])
+
+    figures = [figure("calibrated") for figure in (steady_mean, F.var_pop, F.min, F.max)]
+    return (
+        values.groupBy("station_id", "readings", "cell")
+        .agg(F.struct(F.count("*").alias("n"), *figures).alias("sums"))
+        .groupBy("station_id")
+        .agg(F.coalesce(F.max("readings"), F.sum("sums.n")).alias("readings"), F.collect_list("sums").alias("cells"))
+        .mapInArrow(clip, _SUMMARY)
+    )
