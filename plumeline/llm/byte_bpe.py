@@ -35,7 +35,6 @@ _SPLITTER = pre_tokenizers.Split(Regex(PATTERN), "isolated")
 _STARTS_NO_SPACE = byte_kinds(WHITE_SPACE + b"\xc2\xe1\xe2\xe3")
 _NEVER = 1 << 32
 _MEMO_SIZE = 400_000
-_PIECE = LARGE_PIECE // 2
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -45,7 +44,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     no special tokens.
     """
     codec = share(docs.sparkSession, load_codec(ranks_path))
-    return annotate(docs, [valid_text()], lambda texts: [codec.value.encode(texts)], "ids binary", _PIECE)
+    return annotate(docs, [valid_text()], lambda texts: [codec.value.encode(texts)], "ids binary", LARGE_PIECE)
 
 
 def decode_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -62,7 +61,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
         ids = codec.value.encode(texts)
         return ids, _decoded(codec.value.tokens, ids)
 
-    return annotate(docs, [valid_text()], there_and_back, "ids binary, decoded binary", _PIECE)
+    return annotate(docs, [valid_text()], there_and_back, "ids binary, decoded binary", LARGE_PIECE)
 
 
 def apply_edits(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -104,7 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     to the language with more training text. Nothing is shuffled.
     """
     shared, results = share(docs.sparkSession, model), "lang_pred string, score double"
-    return annotate(docs, [valid_text()], lambda texts: shared.value.identify(texts), results, LARGE_PIECE // 2)
+    return annotate(docs, [valid_text()], lambda texts: shared.value.identify(texts), results, LARGE_PIECE)
 
 
 def _grams_by_word(texts: pa.Array) -> tuple[list[Ragged], Ragged]:

@@ -24,7 +24,7 @@ from plumeline.scratch import temporary_folder
 
 # Pieces that fit a processor's cache, and larger ones for work that is done once per distinct word.
 SMALL_PIECE = 1 << 19
-LARGE_PIECE = 1 << 23
+LARGE_PIECE = 1 << 22
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -65,6 +65,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def pieces(arrays: Sequence[pa.Array], piece_bytes: int) -> Iterator[list[pa.Array]]:
     """Cut columns into runs of whole rows with about `piece_bytes` of strings and binaries."""
+    _return_free_memory()
     sizes = np.full(len(arrays[0]), 16)
     for array in arrays:
         if array.type in _BYTE_TYPES:
@@ -74,6 +75,12 @@ def pieces(arrays: Sequence[pa.Array], piece_bytes: int) -> Iterator[list[pa.Arr
         yield [array[start:end] for array in arrays]
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and each of the two allocators would otherwise hold on to the most that it ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
