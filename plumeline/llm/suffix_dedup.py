@@ -30,7 +30,7 @@ from plumeline.llm.corpus import identity, text_of
 from plumeline.llm.joins import attach
 from plumeline.llm.sieve import has_tag, with_repeated_tags
 from plumeline.llm.suffix_sort import compare_windows
-from plumeline.llm.tasks import LARGE_PIECE, Columns, annotate, map_groups, map_pieces, map_task, share, unused_name
+from plumeline.llm.tasks import Columns, annotate, map_groups, map_task, share, unused_name
 from plumeline.scratch import Workspace, materialize
 
 # A row is a suffix at the byte `at` of a document, or, if it has an `end`, a span from `at` that is to be removed.
@@ -214,11 +214,10 @@ def _sort_in_buckets(
         splitters = numbered.where((F.col("place") % step == 0) & (F.col("place") > 0)).toArrow()["key"].to_pylist()
     bounds = share(suffixes.sparkSession, np.unique(np.array(splitters, key_type)))
 
-    def route(keys: pa.Array, *columns: pa.Array) -> Columns:
-        return np.searchsorted(bounds.value, Ragged.of_bytes(keys).values.view(key_type), "right"), *columns
+    def route(keys: pa.Array) -> Columns:
+        return [np.searchsorted(bounds.value, Ragged.of_bytes(keys).values.view(key_type), "right")]
 
-    layout = "bucket int, doc long, digest long, at int, ahead binary, behind binary"
-    routed = map_pieces(suffixes.select(key, "*"), route, layout, LARGE_PIECE)
+    routed = annotate(suffixes, [key], route, "bucket int").repartitionById(len(splitters) + 1, "bucket")
     return map_groups(routed, ["bucket"], partial(_sort_bucket, search, order if splitters else _Order.WINDOW), _ROWS)
 
 
