@@ -14,8 +14,12 @@ NO_ID = (1 << 63) - 1
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """The documents: `doc_id`, `text`, `lang`, `source` and `n_chars`.
+
+    Working on a text costs far more than moving it, so files that are too few for the cores are spread over them.
+    """
+    docs, cores = spark.read.parquet(table_path(data_dir, "documents")), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores, "doc_id") if 2 * docs.rdd.getNumPartitions() <= cores else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

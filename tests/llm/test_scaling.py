@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plumeline.llm import queries
+from plumeline.llm.corpus import read_documents
 from plumeline.llm.joins import BROADCAST_SETTING, attach, join_spread
 from plumeline.llm.tasks import fold
 from tests.llm.documents import documents
@@ -41,7 +42,13 @@ def test_arrays_of_all_tasks_are_merged(spark):
     assert fold(spark.range(10_500, numPartitions=7), add, (3000,), np.int64).tolist() == [4] * 1500 + [3] * 1500
 
 
-def test_counting_tokens_reads_two_columns_once_and_shuffles_nothing(spark, small_dir):
-    plan = plan_of(queries.token_counts(spark, small_dir))
+def test_a_single_file_is_spread_over_all_cores(spark, small_dir):
+    docs = read_documents(spark, small_dir)
+    assert docs.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_counting_tokens_reads_two_columns_once_and_shuffles_nothing(spark, small_dir, tmp_path):
+    read_documents(spark, small_dir).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = plan_of(queries.token_counts(spark, str(tmp_path)))
     assert re.findall("Exchange|ArrowEvalPython", plan) == ["ArrowEvalPython"]
     assert "struct<doc_id:bigint,text:string>" in plan
