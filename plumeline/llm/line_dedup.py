@@ -2,7 +2,7 @@
 
 Documents that share a rare line overlap. Each is paired with the earliest holder of that line, never with all of them,
 so there are at most as many pairs as lines. The two are aligned by patience diff, and their common blocks are deleted
-from the later one. Only hashes of lines are shuffled, in pages of bounded size.
+from the later one, also where that has moved or repeated them. Only hashes of lines are shuffled, in bounded pages.
 
 A frequent line shows no overlap by itself, yet a group of many copies has no other lines. So frequent lines get a
 second look, as the starts of passages that are long enough to be deleted, and no block is missed for being common.

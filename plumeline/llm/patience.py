@@ -35,15 +35,36 @@ def align(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[tuple[
 
 
 def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[range]:
-    """The places in `later` of each longest run of matches that is unbroken on both sides."""
+    """The places in `later` of each longest run of matches that is unbroken on both sides, moved ones included."""
+    partners = {b: a for a, b in align(earlier, later)}
+    _match_moved(earlier, later, partners)
     blocks: list[range] = []
-    expected = None
-    for a, b in align(earlier, later):
-        blocks.append(range(blocks.pop().start if (a, b) == expected else b, b + 1))
-        expected = (a + 1, b + 1)
+    for b, a in sorted(partners.items()):
+        blocks.append(range(blocks.pop().start if partners.get(b - 1) == a - 1 else b, b + 1))
     return blocks
 
 
+def _match_moved(earlier: Sequence[Hashable], later: Sequence[Hashable], partners: dict[int, int]) -> None:
+    """Add the blocks that no ascending alignment can hold, because `later` has moved or repeated them.
+
+    Each grows in both directions from an anchor: an item that `earlier` holds once, or else an item's first place.
+    """
+    held = set(earlier)
+    left = [b for b, item in enumerate(later) if item in held and b not in partners]
+    if not left:
+        return
+    first_places = {earlier[a]: a for a in reversed(range(len(earlier)))}
+    for places in (_unique_places(earlier, 0, len(earlier)), first_places):
+        for anchor in left:
+            if anchor in partners or later[anchor] not in places:
+                continue
+            place = places[later[anchor]]
+            for a, b, step in ((place, anchor, 1), (place - 1, anchor - 1, -1)):
+                while 0 <= a < len(earlier) and 0 <= b < len(later) and b not in partners and earlier[a] == later[b]:
+                    partners[b] = a
+                    a, b = a + step, b + step
+
+
 def _unique_places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
     places: dict[Hashable, int] = {}
     for at in range(start, end):

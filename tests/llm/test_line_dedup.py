@@ -65,6 +65,28 @@ def test_an_alignment_matches_equal_items_in_order(earlier, later):
     assert all(a < c and b < d for (a, b), (c, d) in itertools.pairwise(matches))
 
 
+def test_moved_and_repeated_blocks_stay_whole():
+    assert common_blocks("ABCDE", "DEABC") == [range(0, 2), range(2, 5)]
+    assert common_blocks("A.BCD.E", "x.EyA.BCDz") == [range(1, 3), range(4, 9)]
+    assert common_blocks("pABq", "xAByABz") == [range(1, 3), range(4, 6)]
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.text("abcdefg", max_size=15), st.text("abcdefg", max_size=15))
+def test_blocks_are_common_and_cover_every_shared_item_once(earlier, later):
+    blocks = common_blocks(earlier, later)
+    assert all(later[block.start : block.stop] in earlier for block in blocks)
+    assert list(itertools.chain(*blocks)) == [at for at, item in enumerate(later) if item in earlier]
+
+
+def test_no_long_line_of_an_earlier_document_survives_in_any_order(spark):
+    rng = random.Random(5)
+    drawn = [[f"n{rng.randrange(300)}" for _ in range(rng.randint(1, 30))] for _ in range(40)]
+    new = [[name for name in names if all(name not in own for own in drawn[:at])] for at, names in enumerate(drawn)]
+    found = cleaned(spark, [text_of(" ".join(names)) for names in drawn])
+    assert [text for text, _ in found] == [text_of(" ".join(names)) for names in new]
+
+
 def test_blocks_go_from_the_later_document_only(spark):
     texts = [
         text_of("a b c d") + "\nok",
