@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import seconds_between, utc_day
+from plumeline.functions.clock import DAY_S, period_of, seconds_between, utc_day
 from plumeline.functions.geo import distance_m, has_usable_position, position
 from plumeline.functions.numbers import is_finite
 from plumeline.operators.joins import join_aggregate
-from plumeline.operators.ordered import earlier_rows, runs, with_following, with_ordinal
+from plumeline.operators.ordered import runs, with_earlier_max, with_earlier_sum, with_following, with_ordinal
 from plumeline.operators.peers import with_slot
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.scratch import materialize
@@ -91,27 +91,27 @@ def reporting_gaps(methane: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """The outages of each station, and in how many seconds of each a collocated station reported.
 
     The station itself is silent in its gap, so every second in which the site reports then is a peer's.
-    Their number is the difference between two values of a running count, which needs no range join.
+    Their number is the difference between two values of a running count, which needs no range join. Both scans
+    run day by day, with one row carried from each day to the later ones.
     """
-    readings = methane.where(is_finite("concentration"))
-    next_second = F.lead("gap_start").over(Window.partitionBy("station_id").orderBy("gap_start"))
+    readings, days = methane.where(is_finite("concentration")), [period_of("event_ts", DAY_S)]
+    seconds = readings.groupBy("station_id", "event_ts").agg(F.max_by("group_id", "seq").alias("group_id"))
+    sign_of_life = F.struct(F.col("event_ts").alias("gap_start"), "group_id")
     gaps = materialize(
-        readings.groupBy("station_id", F.col("event_ts").alias("gap_start"))
-        .agg(F.max_by("group_id", "seq").alias("group_id"))
-        .withColumn("gap_end", next_second)
+        with_earlier_max(seconds, "last", sign_of_life, "station_id", days, ["event_ts"])
+        .select("station_id", "last.*", F.col("event_ts").alias("gap_end"))
         .withColumn("gap_s", seconds_between("gap_start", "gap_end"))
         .where(F.col("gap_s") > rules.silence_s)
     )
     bounds = gaps.withColumn("event_ts", F.explode(F.array("gap_start", "gap_end")))
 
     moment = ["group_id", "event_ts"]
-    seconds_before = F.count_if("reported").over(earlier_rows(["group_id"], ["event_ts"]))
     counts = (
         readings.select(*moment, F.lit(True).alias("reported"))
         .unionByName(bounds.select(*moment, F.lit(False).alias("reported")))
         .groupBy(*moment)
         .agg(F.bool_or("reported").alias("reported"), F.bool_or(~F.col("reported")).alias("is_bound"))
-        .withColumn("before", seconds_before)
+        .transform(with_earlier_sum, "before", F.col("reported").cast("int"), "group_id", days, ["event_ts"])
         .where("is_bound")
     )
     return (

@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import DAY_S, seconds_between
+from plumeline.functions.clock import DAY_S, period_of, seconds_between
 
 BLOCK_SPAN = 1 << 24
 STRETCH = "_stretch"
@@ -115,7 +115,8 @@ def runs(
 
     A run has its key, label, `first_seq`, `length` and `measures`. Each measure is a value with an aggregate
     that can be applied to its own results: sum, min or max. Runs in time order also have `started_at`,
-    `ended_at` and `distinct_times`, and end at a pause of `within_s` or more if that is given.
+    `ended_at` and `distinct_times`, and end at a pause of `within_s` or more if that is given. They are joined
+    within each day first, so that at most two runs a day meet in a key's last task.
     """
     measures = measures or {}
     block = [*order[:-1], "_block"]
@@ -127,35 +128,52 @@ def runs(
         .withColumn("_piece", F.count_if("_changed").over(rows_so_far([key, *block], ["seq"])))
         .groupBy(key, *block, "_piece", label)
         .agg(
-            F.min("seq").alias("seq"),
+            F.min("seq").alias("first_seq"),
             F.count("*").alias("length"),
             F.bool_or("_is_last").alias("_is_last"),
             *(fold(value).alias(name) for name, (fold, value) in measures.items()),
         )
+        .withColumn("_is_first", F.col("_piece") == 1)
     )
-
-    # A piece in the middle of a block is a whole run. Only a block's first piece can continue another.
-    is_first = F.col("_piece") == 1
-    across = Window.partitionBy(key, "_lane").orderBy(*order)
-    continues = is_first & (F.lag(label).over(across) == F.col(label))
-    totals = [F.sum("length").alias("length")]
-    totals += [fold(F.col(name)).alias(name) for name, (fold, _) in measures.items()]
-    pieces = pieces.withColumn("_lane", F.when(~is_first & ~F.col("_is_last"), F.xxhash64(*block)))
+    folds = {"length": F.sum} | {name: fold for name, (fold, _) in measures.items()}
     if "event_ts" in order:
-        pieces = pieces.withColumn("_pause", seconds_between(F.lag("event_ts").over(across), "event_ts"))
-        is_new_second = (F.col("seq") == F.col("first_seq")) | (F.col("_pause") > 0)
-        totals += [
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("ended_at"),
-            F.count_if(is_new_second).alias("distinct_times"),
-        ]
-    if within_s is not None:
-        continues &= F.col("_pause") < within_s
+        time = F.col("event_ts")
+        times = {"started_at": time, "ended_at": time, "distinct_times": F.lit(1), STRETCH: period_of(time, DAY_S)}
+        folds |= {"started_at": F.min, "ended_at": F.max, "distinct_times": F.sum}
+        pieces = _joined_pieces(pieces.withColumns(times), [key, STRETCH], label, folds, within_s)
+    return _joined_pieces(pieces, [key], label, folds, within_s).drop("_is_first", "_is_last")
+
+
+def _joined_pieces(
+    pieces: DataFrame, keys: Sequence[str], label: str, folds: Mapping[str, Aggregate], within_s: int | None
+) -> DataFrame:
+    """Join the pieces of runs across the blocks that share `keys`, which thereby become one larger block.
+
+    A piece in the middle of a block is a whole run, and stays in a lane of its own. Only a block's first piece can
+    continue another.
+    """
+    is_timed, lane = "started_at" in folds, [*keys, "_lane"]
+    order = ["started_at", "first_seq"] if is_timed else ["first_seq"]
+    across, is_edge = Window.partitionBy(*lane).orderBy(*order), F.col("_is_first") | F.col("_is_last")
+    continues = F.col("_is_first") & (F.lag(label).over(across) == F.col(label))
+    updates = {
+        "_is_first": is_edge & F.lag("first_seq").over(across).isNull(),
+        "_is_last": is_edge & F.lead("first_seq").over(across).isNull(),
+    }
+    if is_timed:
+        pause = seconds_between(F.lag("ended_at").over(across), "started_at")
+        if within_s is not None:
+            continues &= pause < within_s
+        updates["distinct_times"] = F.col("distinct_times") - F.when(continues & (pause == 0), 1).otherwise(0)
     return (
-        pieces.withColumn("_opening", F.when(continues, None).otherwise(F.col("seq")))
-        .withColumn("first_seq", F.last("_opening", True).over(rows_so_far([key, "_lane"], order)))
-        .groupBy(key, "_lane", "first_seq", label)
-        .agg(*totals)
+        pieces.withColumn("_lane", F.when(~is_edge, F.col("first_seq")))
+        .withColumns({"_opening": F.when(continues, None).otherwise(F.col("first_seq"))} | updates)
+        .withColumn("first_seq", F.last("_opening", True).over(rows_so_far(lane, order)))
+        .groupBy(*lane, "first_seq", label)
+        .agg(
+            *(fold(F.col(name)).alias(name) for name, fold in folds.items()),
+            *(F.bool_or(edge).alias(edge) for edge in ("_is_first", "_is_last")),
+        )
         .drop("_lane")
     )
 

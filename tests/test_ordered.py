@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plumeline.functions.clock import DAY_S
 from plumeline.operators import ordered
 from tests.rows import START_S, methane, reading, values
 
@@ -63,6 +64,20 @@ def test_last_rows(spark, rows):
 
 @pytest.mark.parametrize("within_s", [None, 28])
 def test_runs(spark, rows, within_s):
+    assert_runs_as_by_loops(spark, rows, within_s)
+
+
+@pytest.mark.parametrize("within_s", [None, 28])
+def test_runs_go_on_across_midnight_and_silent_days(spark, within_s):
+    rng = random.Random(0)
+    seconds = [day * DAY_S - START_S % DAY_S + shift for day in (1, 2, 3, 7) for shift in (-30, -1, 0, 1)]
+    levels = {0: [1], 1: [1, 2], 2: [1] * 12 + [2], 3: [1] * 30 + [2]}
+    stations = rng.choices(list(levels), k=300)
+    rows = [reading(at, rng.choice(seconds), rng.choice(levels[at]), seq=seq) for seq, at in enumerate(stations, 1)]
+    assert_runs_as_by_loops(spark, rows, within_s)
+
+
+def assert_runs_as_by_loops(spark, rows, within_s):
     stretches = []
     for series in by_station(rows):
         stretches.append(series[:1])

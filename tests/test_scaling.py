@@ -11,6 +11,7 @@ from plumeline.operators.averages import averages_of_panes, to_panes
 from plumeline.operators.joins import join_aggregate
 from plumeline.operators.leaks import with_previous_reading
 from plumeline.operators.nearest import nearest_stations, pairs_within
+from plumeline.operators.ordered import runs
 from plumeline.operators.peers import pair_agreement
 from plumeline.queries import catalog
 from plumeline.rules import DEFAULT_RULES
@@ -137,6 +138,11 @@ def test_the_windows_of_a_long_history_are_formed_by_many_tasks(plain):
     assert largest_share(averages_of_panes(to_panes(readings))) < 0.1
 
 
+def test_the_runs_of_a_long_history_are_joined_by_many_tasks(plain):
+    readings = network(plain, 60_000, station_id=A_THIRD, second="id * 200")
+    assert largest_share(runs(readings, "station_id", "calibrated")) < 0.1
+
+
 def test_the_pairs_of_a_large_site_are_built_in_lanes(plain):
     pairs = pair_agreement(network(plain, 200, group_id="0"))
     joins = [node for node in nodes(pairs._jdf.queryExecution().sparkPlan()) if "Join" in node.nodeName()]
