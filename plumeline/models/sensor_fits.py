@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import DAY_S, HOUR_S, seconds_between
+from plumeline.operators.joins import join_aggregate
 from plumeline.operators.peers import station_slots
 from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.scratch import materialize
 
 _MIN_SAMPLES = 10
 # Above this squared cosine, two inputs are too nearly proportional to tell their effects apart.
@@ -44,10 +46,11 @@ def _slots_with_peers(calibrated: DataFrame, rules: Rules, **moments: Column) ->
     return slots.where(F.col("peer_mean").isNotNull())
 
 
-def _over_station(value: Column, weight: str) -> Column:
-    """The weighted mean of `value` over all slots of the row's station."""
-    station = Window.partitionBy("station_id")
-    return F.sum(F.col(weight) * value).over(station) / F.sum(weight).over(station)
+def _with_station_means(slots: DataFrame, weight: str, **values: Column) -> DataFrame:
+    """Add the weighted means of `values` over all slots of the row's station, which no task has to gather."""
+    stored = materialize(slots)
+    means = [(F.sum(F.col(weight) * value) / F.sum(weight)).alias(name) for name, value in values.items()]
+    return join_aggregate(stored, stored.groupBy("station_id").agg(*means), "station_id")
 
 
 def peer_calibration(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,7 +78,7 @@ def peer_calibration(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     squared_error = F.pow(gain * c + coefficient * t - target, 2) + F.abs(scatter)
     n = F.sum("samples")
     return (
-        slots.withColumns({name: _over_station(product, "samples") for name, product in products.items()})
+        _with_station_means(slots, "samples", **products)
         .withColumns(solution)
         .groupBy("station_id")
         .agg(
@@ -98,12 +101,11 @@ def sensor_drift(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         first=F.min(second),
         last=F.max(second),
     ).withColumn("offset", F.col("total") / F.col("n") - F.col("peer_mean"))
-    centred = {f"d_{name}": F.col(name) - _over_station(F.col(name), "n") for name in ("time", "offset")}
 
-    n, d_time, d_offset = F.col("n"), F.col("d_time"), F.col("d_offset")
+    n, d_time, d_offset = F.col("n"), F.col("time") - F.col("usual_time"), F.col("offset") - F.col("usual_offset")
     slope = F.sum(n * (F.col("cov") + d_time * d_offset)) / F.sum(n * (F.col("var_time") + d_time * d_time))
     return (
-        slots.withColumns(centred)
+        _with_station_means(slots, "n", usual_time=F.col("time"), usual_offset=F.col("offset"))
         .groupBy("station_id")
         .agg(
             F.sum(n).alias("n"),

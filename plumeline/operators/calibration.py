@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import MINUTE_S, period_of, seconds_between
+from plumeline.functions.clock import DAY_S, MINUTE_S, period_of, seconds_between
 from plumeline.functions.numbers import is_finite
 from plumeline.operators.ordered import earlier_rows, with_earlier_max
 from plumeline.operators.redeliveries import drop_redeliveries
@@ -117,7 +117,7 @@ def with_live_temperature(methane: DataFrame, temperature: DataFrame) -> DataFra
         .agg(F.max_by("temperature", "seq").alias("value"))
     )
     arrival = F.when(F.col("value").isNotNull(), F.struct("received_at", "value"))
-    blocks = [period_of("received_at", _ARRIVAL_BLOCK_S)]
+    blocks = [period_of("received_at", length_s) for length_s in (DAY_S, _ARRIVAL_BLOCK_S)]
     known = with_earlier_max(moments, "before", arrival, "station_id", blocks, ["received_at"])
     live = known.select(*keys, F.coalesce("value", "before.value").alias("live_temperature"))
     return readings.join(live.hint("shuffle_hash"), keys)

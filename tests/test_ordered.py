@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.clock import DAY_S
 from plumeline.operators import ordered
+from plumeline.operators.fleet import reporting_gaps
 from tests.rows import START_S, methane, reading, values
 
 
@@ -93,3 +94,11 @@ def assert_runs_as_by_loops(spark, rows, within_s):
     measures = {"top": (F.max, F.col("seq"))}
     found = ordered.runs(methane(spark, rows), "station_id", "concentration", within_s=within_s, measures=measures)
     assert values(found, "first_seq", "length", "started_at", "ended_at", "distinct_times", "top") == sorted(expected)
+
+
+def test_a_gap_and_its_peer_seconds_are_carried_across_days(spark):
+    seconds = {1: [0, 5, 3 * DAY_S], 2: [5, 6, DAY_S, DAY_S, 2 * DAY_S, 3 * DAY_S - 1, 3 * DAY_S]}
+    sent = [(station, at) for station, own in seconds.items() for at in own]
+    rows = [reading(station, at, 1, seq=seq) | {"group_id": 7} for seq, (station, at) in enumerate(sent, 1)]
+    gaps = reporting_gaps(methane(spark, rows)).where("station_id = 1")
+    assert values(gaps, "gap_start", "gap_end", "peer_seconds") == [(5, 3 * DAY_S, 4)]
