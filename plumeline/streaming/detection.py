@@ -28,7 +28,8 @@ class Detection:
 
     Rows wait until the slower feed has passed their second by the bound on disorder, as judged by the column
     `reached`. Rows that come after their second was complete are `late`. Only the results that are asked for are
-    computed, and only their history is carried. A job must therefore ask for the same ones in every step.
+    computed, and only their history is carried. A job must therefore ask for the same ones in every step, except
+    while it `is_waiting`: then no second has become complete, all results are empty, and the step may `keep_others`.
     """
 
     def __init__(self, step: Step, arrivals: DataFrame, rules: Rules, reached: str = "event_ts"):
@@ -38,6 +39,7 @@ class Detection:
         advance(step.values, arrivals, reached)
         self._until_s = complete_until(step.values, KINDS, rules)
         step.is_last = END in step.values
+        self.is_waiting = step.has_carried and self._until_s == self._earlier_until_s
 
         second = F.unix_seconds("event_ts")
         readings = arrivals.where(is_finite("measurement")).select(*FEED_COLUMNS)

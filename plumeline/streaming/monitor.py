@@ -127,6 +127,9 @@ class _Delivery:
     def send(self, step: Step, rejected: DataFrame, found: Detection) -> None:
         outputs = self._outputs
         step.output(self._set_aside, rejected, step.name)
+        if found.is_waiting:
+            step.keep_others()
+            return
         averages = step.cached(found.averages) if outputs.average_feed or self._journal else found.averages
         if outputs.average_feed:
             step.output(publish_averages, averages, outputs.average_feed, step.name)

@@ -75,6 +75,17 @@ class Step:
             self.hand_on(name, keep(known))
         return known
 
+    @property
+    def has_carried(self) -> bool:
+        return self._rows_before is not None
+
+    def keep_others(self) -> None:
+        """Hand on, unchanged, the carried rows of every name that this step has not handed on itself."""
+        others = self._rows_before.spark.read.parquet(self._rows_before.path)
+        for name in (rows.columns[0] for rows in self._handed_on):
+            others = others.where(F.col(name).isNull()).drop(name)
+        self._handed_on.append(others)
+
     def output(self, write: Callable[..., object], *arguments: object) -> None:
         """Call `write` in the background. It is called again if the step is repeated, and must allow for that."""
         self._background.start(partial(write, *arguments))
