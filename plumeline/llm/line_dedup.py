@@ -22,7 +22,7 @@ from plumeline.llm.arrays import hash_spans, offsets_of, ranges
 from plumeline.llm.corpus import identity, text_of
 from plumeline.llm.joins import attach, join_spread
 from plumeline.llm.patience import common_blocks
-from plumeline.llm.tasks import Columns, annotate, map_pieces, unused_name
+from plumeline.llm.tasks import Columns, annotate, map_pieces
 from plumeline.llm.words import Lines
 from plumeline.scratch import Workspace, materialize
 
@@ -61,16 +61,28 @@ def remove_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
         pairs = workspace.store(_overlapping(pages, overlap, workspace))
         cuts = materialize(_aligned_lines(pairs, pages, overlap))
     noted, note = attach(docs, cuts, identity(), 4 * F.size("removed_lines") + 8 * F.size("source_ids"))
-    cut, lines = F.col(note), unused_name(noted, "_lines")
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut["removed_lines"])
-    kept = F.array_join(F.transform(kept_numbers, lambda number: F.col(lines)[number]), "\n")
+    cut = F.col(note)
     results = {
-        "text": F.when(cut.isNull(), text_of()).otherwise(kept),
+        "text": F.when(cut.isNull(), text_of()).otherwise(_without_lines(text_of(), cut["removed_lines"])),
         "removed_lines": F.coalesce(cut["removed_lines"], F.array()),
         "source_ids": F.coalesce(cut["source_ids"], F.array()),
     }
-    split = noted.withColumn(lines, F.when(cut.isNotNull(), F.split(text_of(), "\n")))
-    return split.withColumns(results).drop(note, lines)
+    return noted.withColumns(results).drop(note)
+
+
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these ascending `numbers`.
+
+    No lambda may refer to the lines: a later filter on the result would inline them, and split the text once per line.
+    """
+
+    def flags_up_to(number: Column, place: Column) -> Column:
+        n_kept = number - F.coalesce(F.get(numbers, place - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(True), n_kept), False)
+
+    flags = F.flatten(F.transform(numbers, flags_up_to))
+    lines = F.zip_with(F.split(text, "\n"), flags, lambda line, stays: F.when(stays.isNull() | stays, line))
+    return F.array_join(lines, "\n")
 
 
 def _pages(overlap: Overlap, docs: pa.Array, digests: pa.Array, texts: pa.Array) -> Columns:

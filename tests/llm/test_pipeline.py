@@ -42,6 +42,14 @@ def test_each_stage_acts_on_its_case_and_leaves_clean_documents_alone(spark, tmp
     assert packed.where("piece = 0").count() == len(rows)
 
 
+def test_a_text_of_very_many_lines_loses_just_its_copied_ones(spark):
+    lines = [f"line {number} of a text that is made up for the test" for number in range(100_000)]
+    copied = [*lines[:2], *lines[50_000:50_003], lines[-1]]
+    docs = documents(spark, [(1, "\n".join(copied)), (2, "\n".join(lines))])
+    rows = corpus_pipeline.remove_copied_lines(spark, docs, "").collect()
+    assert {row.doc_id: row.text.split("\n") for row in rows} == {1: copied, 2: lines[2:50_000] + lines[50_003:-1]}
+
+
 def test_the_pipeline_packs_most_of_the_sample(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir).toArrow().to_pandas()
     assert 140 <= packed.doc_id.nunique() < 190
