@@ -1,15 +1,17 @@
 """Removing blocks of lines that a document has in common with an earlier one, by pairwise alignment.
 
 Documents that share a rare line overlap. Each is paired with the earliest holder of that line, never with all of them,
-so there are at most as many pairs as lines. The two are aligned by patience diff, and their common blocks are deleted
+so the pairs grow only as the lines do. The two are aligned by patience diff, and their common blocks are deleted
 from the later one, also where that has moved or repeated them. Only hashes of lines are shuffled, in bounded pages.
 
-A frequent line shows no overlap by itself, yet a group of many copies has no other lines. So frequent lines get a
-second look, as the starts of passages that are long enough to be deleted, and no block is missed for being common.
+A frequent line shows no overlap by itself, and the earliest holder of a short one may lack the block around it. So
+both get a second look, as the starts and ends of passages that are long enough to be deleted. Such passages cover
+every line of a common block, and each is paired with its own earliest holder, so no block is missed.
 """
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.llm.arrays import hash_spans, offsets_of, ranges
+from plumeline.llm.arrays import Ragged, hash_spans, offsets_of, ranges
 from plumeline.llm.corpus import identity, text_of
 from plumeline.llm.joins import attach, join_spread
 from plumeline.llm.patience import common_blocks
@@ -27,7 +29,7 @@ from plumeline.llm.words import Lines
 from plumeline.scratch import Workspace, materialize
 
 _PAGES = """doc long, digest long, page int, own_from int,
-    numbers array<int>, hashes array<long>, sizes array<int>, passages array<long>"""
+    numbers array<int>, hashes array<long>, sizes array<int>, starting array<long>, ending array<long>"""
 _NO_PASSAGE = 0
 
 
@@ -35,9 +37,10 @@ _NO_PASSAGE = 0
 class Overlap:
     """What shows that two documents overlap, and what is then deleted.
 
-    A line is rare if the corpus holds it at most `rare_count` times. A passage is a whole text, or the fewest lines in
-    a row that have `passage_bytes`; raise that to spare frequent set phrases. A common block is deleted if it has
-    `block_bytes` or more. Long documents are aligned in overlapping pages of `page_lines` lines.
+    A line is rare if the corpus holds it at most `rare_count` times. A passage is a whole text, or the fewest lines
+    from or up to a line that have `passage_bytes`. A common block is deleted if it has `block_bytes` or more. Raise
+    `passage_bytes` to spare set phrases: a block under it goes only if a rare line or a passage pairs its documents.
+    Long documents are aligned in overlapping pages of `page_lines` lines.
     """
 
     rare_count: int = 100
@@ -45,6 +48,11 @@ class Overlap:
     block_bytes: int = 32
     page_lines: int = 512
 
+    @property
+    def pairing_bytes(self) -> int:
+        """The size of a passage. One too small to be deleted could lead to a holder that lacks the block."""
+        return max(self.passage_bytes, self.block_bytes)
+
 
 def remove_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Delete from `text` the blocks aligned with a document of lower `doc_id`. The earliest holder of a line keeps it.
@@ -86,18 +94,13 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def _pages(overlap: Overlap, docs: pa.Array, digests: pa.Array, texts: pa.Array) -> Columns:
-    """Each page's lines with a margin on both sides, and the hash of the passage that each own line starts."""
+    """Each page's lines with a margin on both sides, and the passages that each own line starts and ends."""
     lines = Lines.of(texts, trimmed=True)
     hashes, sizes = lines.hashes, lines.sizes + 1
-    at, text_of_line = np.arange(len(sizes)), hashes.owners()
-    text_start, text_end, before = hashes.offsets[text_of_line], hashes.offsets[text_of_line + 1], offsets_of(sizes)
-    passage_end = np.searchsorted(before, before[:-1] + overlap.passage_bytes)
-    starts_passage = (passage_end <= text_end) | (at == text_start)
-    passages = hash_spans(hashes.values.view(np.uint8), 8 * at, 8 * np.minimum(passage_end, text_end))
-    passages[~starts_passage] = _NO_PASSAGE
+    passages = _passage_hashes(hashes, sizes, overlap.pairing_bytes)
 
     pages = ranges(0, -(-hashes.lengths // overlap.page_lines))
-    owners, margin = pages.owners(), max(overlap.passage_bytes, overlap.block_bytes) // 2
+    owners, margin = pages.owners(), overlap.pairing_bytes // 2
     low, high = hashes.offsets[owners], hashes.offsets[owners + 1]
     start = low + pages.values * overlap.page_lines
     end = np.minimum(start + overlap.page_lines, high)
@@ -109,17 +112,39 @@ def _pages(overlap: Overlap, docs: pa.Array, digests: pa.Array, texts: pa.Array)
         pages.values,
         start - view_start,
         *(view.holding(column[view.values]).to_lists() for column in (lines.numbers, hashes.values, sizes)),
-        own.holding(passages[own.values]).to_lists(),
+        *(own.holding(column[own.values]).to_lists() for column in passages),
     ]
 
 
+def _passage_hashes(hashes: Ragged, sizes: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, the passage that it starts, and the one that it ends unless a line starts that very passage."""
+    at, text_of_line, data = np.arange(len(sizes)), hashes.owners(), hashes.values.view(np.uint8)
+    text_start, text_end = hashes.offsets[text_of_line], hashes.offsets[text_of_line + 1]
+    start, end = _reach(sizes, n_bytes)
+    first = np.clip(start, text_start, at)
+    starting = hash_spans(data, 8 * at, 8 * np.minimum(end, text_end))
+    ending = hash_spans(data, 8 * first, 8 * (at + 1))
+    starting[(end > text_end) & (at > text_start)] = _NO_PASSAGE
+    ending[(start < text_start) | (end[first] == at + 1)] = _NO_PASSAGE
+    return starting, ending
+
+
+def _reach(sizes: np.ndarray | list[int], n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the fewest lines with `n_bytes` start, up to each line, and end, from it on. Out of range if too few."""
+    before = offsets_of(sizes)
+    return np.searchsorted(before, before[1:] - n_bytes, "right") - 1, np.searchsorted(before, before[:-1] + n_bytes)
+
+
 def _overlapping(pages: DataFrame, overlap: Overlap, workspace: Workspace) -> DataFrame:
-    """Each `page` with every `earlier` page that is the first to hold one of its rare lines or frequent passages."""
-    own_lines = F.slice("hashes", F.col("own_from") + 1, F.size("passages")).alias("line")
-    lines = pages.select("page", F.inline(F.arrays_zip(own_lines, F.col("passages").alias("passage"))))
-    shared, is_rare = workspace.store(_with_first_holder(lines, "line")), F.col("n") <= overlap.rare_count
-    frequent = shared.where(~is_rare & (F.col("passage") != _NO_PASSAGE)).select("page", "passage")
-    paired = shared.where(is_rare).unionByName(_with_first_holder(frequent, "passage"), allowMissingColumns=True)
+    """Each `page` with every `earlier` page that is the first to hold one of its rare lines or of its passages."""
+    own = partial(F.slice, start=F.col("own_from") + 1, length=F.size("starting"))
+    zipped = F.arrays_zip(own("hashes").alias("line"), own("sizes").alias("size"), "starting", "ending")
+    shared = workspace.store(_with_first_holder(pages.select("page", F.inline(zipped)), "line"))
+    is_rare, is_short = F.col("n") <= overlap.rare_count, F.col("size") < overlap.pairing_bytes
+    # A long rare line is its own passage, and is paired already.
+    passages = shared.where(~is_rare | is_short).select("page", F.explode(F.array("starting", "ending")).alias("hash"))
+    by_passage = _with_first_holder(passages.where(F.col("hash") != _NO_PASSAGE), "hash")
+    paired = shared.where(is_rare).unionByName(by_passage, allowMissingColumns=True)
     return paired.where(F.col("earlier.doc") < F.col("page.doc")).select("page", "earlier").distinct()
 
 
@@ -135,8 +160,7 @@ def _aligned_lines(pairs: DataFrame, pages: DataFrame, overlap: Overlap) -> Data
     def in_common_blocks(*columns: pa.Array) -> Columns:
         removed = []
         for earlier, later, sizes, numbers in zip(*(column.to_pylist() for column in columns)):
-            blocks = (slice(block.start, block.stop) for block in common_blocks(earlier, later))
-            removed.append([n for block in blocks if sum(sizes[block]) >= overlap.block_bytes for n in numbers[block]])
+            removed.append([numbers[at] for at in _copied_places(earlier, later, sizes, overlap.block_bytes)])
         return [removed]
 
     partners = pages.select(F.col("page").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
@@ -150,3 +174,25 @@ def _aligned_lines(pairs: DataFrame, pages: DataFrame, overlap: Overlap) -> Data
             F.sort_array(F.collect_set("source")).alias("source_ids"),
         )
     )
+
+
+def _copied_places(earlier: list[int], later: list[int], sizes: list[int], block_bytes: int) -> set[int]:
+    """The places in `later` that lie in a run of `block_bytes` or more which `earlier` has too."""
+    blocks = common_blocks(earlier, later)
+    copied = {at for block in blocks if sum(sizes[block.start : block.stop]) >= block_bytes for at in block}
+    # An alignment gives a line one partner, so it can break a run with repeated lines into blocks that are too small.
+    if any(a.stop == b.start and not {a.start, b.start} <= copied for a, b in itertools.pairwise(blocks)):
+        size_of = dict(zip(later, sizes))
+        earlier_sizes = [size_of.get(line, block_bytes) for line in earlier]
+        held = {tuple(earlier[start:end]) for start, end in _shortest_runs(earlier_sizes, block_bytes)}
+        for start, end in _shortest_runs(sizes, block_bytes):
+            if tuple(later[start:end]) in held:
+                copied.update(range(start, end))
+    return copied
+
+
+def _shortest_runs(sizes: list[int], n_bytes: int) -> set[tuple[int, int]]:
+    """The bounds of the fewest lines that have `n_bytes`, up to each line and from each line on."""
+    starts, ends = (bounds.tolist() for bounds in _reach(sizes, n_bytes))
+    up_to = {(start, end) for end, start in enumerate(starts, 1) if start >= 0}
+    return up_to | {(start, end) for start, end in enumerate(ends) if end <= len(sizes)}

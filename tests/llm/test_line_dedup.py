@@ -28,25 +28,22 @@ def cleaned(spark, texts, overlap=Overlap()):
     return [(row.text, row.source_ids) for row in found.orderBy("doc_id").collect()]
 
 
-def one_pair_at_a_time(texts, overlap):
-    """The same rule on the lines themselves, with plain loops."""
+def by_all_pairs(texts, overlap):
+    """What is left after comparing every place with every equal one of every earlier text, without any alignment."""
     raw = {doc_id: list(enumerate(text.encode().split(b"\n"))) for doc_id, text in texts}
     filled = {doc_id: [(n, content.strip()) for n, content in own if content.strip()] for doc_id, own in raw.items()}
     lines = {doc_id: [content for _, content in numbered] for doc_id, numbered in filled.items()}
-    holders, counts = defaultdict(list), Counter(itertools.chain(*lines.values()))
-    for doc_id, own in lines.items():
-        for at, content in enumerate(own):
-            sizes = itertools.accumulate(len(following) + 1 for following in own[at:])
-            count = next((count for count, size in enumerate(sizes, 1) if size >= overlap.passage_bytes), None)
-            if counts[content] <= overlap.rare_count:
-                holders[content].append(doc_id)
-            elif count or not at:
-                holders[tuple(own[at:][:count])].append(doc_id)
-    removed = defaultdict(set)
-    for earlier, later in {(min(ids), doc_id) for ids in holders.values() for doc_id in ids if doc_id > min(ids)}:
-        for block in common_blocks(lines[earlier], lines[later]):
-            if sum(len(lines[later][at]) + 1 for at in block) >= overlap.block_bytes:
-                removed[later] |= {filled[later][at][0] for at in block}
+    places, removed = defaultdict(list), defaultdict(set)
+    for doc_id in sorted(lines):
+        for at, content in enumerate(lines[doc_id]):
+            places[content].append((doc_id, at))
+    for equal in places.values():
+        for (earlier, a), (later, b) in itertools.combinations(equal, 2):
+            if earlier == later:
+                continue
+            run = list(itertools.takewhile(lambda two: two[0] == two[1], zip(lines[earlier][a:], lines[later][b:])))
+            if sum(len(content) + 1 for content, _ in run) >= overlap.block_bytes:
+                removed[later] |= {n for n, _ in filled[later][b : b + len(run)]}
     kept = {doc_id: [content for n, content in own if n not in removed[doc_id]] for doc_id, own in raw.items()}
     return Counter((doc_id, b"\n".join(own).decode()) for doc_id, own in kept.items())
 
@@ -117,8 +114,40 @@ def test_a_block_is_removed_whole_across_the_pages_of_both_documents(spark):
     assert cleaned(spark, texts, Overlap(page_lines=16, passage_bytes=40)) == [(texts[0], []), ("first\nlast", [0])]
 
 
+def test_copies_of_short_lines_go_although_their_first_holder_has_another_order(spark):
+    items = [f"item {number}" for number in range(200)]
+    texts = ["\n".join(items), *["\n".join(reversed(items))] * 99]
+    assert cleaned(spark, texts) == [(texts[0], []), (texts[1], []), *[("", [1])] * 98]
+
+
+def test_a_block_loses_its_short_last_line_too(spark):
+    texts = [f"ok\n{text_of('a b')}", f"{line('a')}\nok", f"{text_of('c a')}\nok\n{line('d')}"]
+    assert cleaned(spark, texts) == [(texts[0], []), ("ok", [0]), (text_of("c d"), [0, 1])]
+
+
+def test_a_block_goes_although_the_alignment_matches_its_lines_elsewhere(spark):
+    block = "the first of two lines\nand the second one"
+    texts = [f"the first of two lines\nx\n{block}\ny\nand the second one", block]
+    assert cleaned(spark, texts) == [(texts[0], []), ("", [0])]
+
+
+@pytest.mark.parametrize("n_different", [4, 40, 400])
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(rare_count=8, page_lines=5)])
+def test_texts_of_short_lines_are_cleaned_as_by_all_pairs(spark, n_different, overlap):
+    rng = random.Random(n_different)
+    items = [str(number).ljust(rng.choice([1, 3, 7, 15, 30, 31, 40]), "-") for number in range(n_different)]
+    drawn = [items]
+    for _ in range(80):
+        source = rng.choice(drawn)
+        copied = source[rng.randrange(len(source)) :][: rng.randint(1, 40)]
+        drawn.append(rng.choices(items, k=rng.randint(0, 12)) + copied + rng.choices(items, k=rng.randint(0, 12)))
+    texts = ["\n".join(own) for own in drawn]
+    found = Counter(enumerate(text for text, _ in cleaned(spark, texts, overlap)))
+    assert found == by_all_pairs(enumerate(texts), overlap)
+
+
 def test_the_sample_is_cleaned_as_by_plain_loops(spark, sample_dir):
-    expected = one_pair_at_a_time(read_documents(spark, sample_dir).select("doc_id", "text").collect(), Overlap())
+    expected = by_all_pairs(read_documents(spark, sample_dir).select("doc_id", "text").collect(), Overlap())
     assert counted(queries.aligned_line_dedup(spark, sample_dir), "doc_id", "text") == expected
 
 
