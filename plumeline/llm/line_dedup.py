@@ -38,9 +38,9 @@ class Overlap:
     """What shows that two documents overlap, and what is then deleted.
 
     A line is rare if the corpus holds it at most `rare_count` times. A passage is a whole text, or the fewest lines
-    from or up to a line that have `passage_bytes`. A common block is deleted if it has `block_bytes` or more. Raise
-    `passage_bytes` to spare set phrases: a block under it goes only if a rare line or a passage pairs its documents.
-    Long documents are aligned in overlapping pages of `page_lines` lines.
+    from or up to a line that have `passage_bytes`. A common block is deleted if it has `block_bytes` or more, or is
+    the whole text of both documents. Raise `passage_bytes` to spare set phrases: a block under it goes only if a rare
+    line or a passage pairs its documents. Long documents are aligned in overlapping pages of `page_lines` lines.
     """
 
     rare_count: int = 100
@@ -177,7 +177,10 @@ def _aligned_lines(pairs: DataFrame, pages: DataFrame, overlap: Overlap) -> Data
 
 
 def _copied_places(earlier: list[int], later: list[int], sizes: list[int], block_bytes: int) -> set[int]:
-    """The places in `later` that lie in a run of `block_bytes` or more which `earlier` has too."""
+    """The places in `later` that lie in a run of `block_bytes` or more which `earlier` has too, or in a whole copy."""
+    # A line and a full margin exceed `block_bytes`, so equal pages that are smaller are whole texts.
+    if earlier == later:
+        return set(range(len(later)))
     blocks = common_blocks(earlier, later)
     copied = {at for block in blocks if sum(sizes[block.start : block.stop]) >= block_bytes for at in block}
     # An alignment gives a line one partner, so it can break a run with repeated lines into blocks that are too small.

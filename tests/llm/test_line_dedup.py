@@ -42,7 +42,7 @@ def by_all_pairs(texts, overlap):
             if earlier == later:
                 continue
             run = list(itertools.takewhile(lambda two: two[0] == two[1], zip(lines[earlier][a:], lines[later][b:])))
-            if sum(len(content) + 1 for content, _ in run) >= overlap.block_bytes:
+            if sum(len(content) + 1 for content, _ in run) >= overlap.block_bytes or lines[earlier] == lines[later]:
                 removed[later] |= {n for n, _ in filled[later][b : b + len(run)]}
     kept = {doc_id: [content for n, content in own if n not in removed[doc_id]] for doc_id, own in raw.items()}
     return Counter((doc_id, b"\n".join(own).decode()) for doc_id, own in kept.items())
@@ -131,6 +131,13 @@ def test_a_block_goes_although_the_alignment_matches_its_lines_elsewhere(spark):
     assert cleaned(spark, texts) == [(texts[0], []), ("", [0])]
 
 
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(rare_count=1, passage_bytes=2, page_lines=1)])
+def test_a_small_block_goes_only_if_it_is_the_whole_of_both_texts(spark, overlap):
+    kept = [f"yes\nno\n{line('a')}", "no\nyes", "yes\nno", "yes", f"{line('b')}\nyes\nno", " ", " "]
+    found = cleaned(spark, [*kept, "yes\nno", " yes\r\nno", "yes"], overlap)
+    assert found == [*((text, []) for text in kept), ("", [2]), ("", [2]), ("", [3])]
+
+
 @pytest.mark.parametrize("n_different", [4, 40, 400])
 @pytest.mark.parametrize("overlap", [Overlap(), Overlap(rare_count=8, page_lines=5)])
 def test_texts_of_short_lines_are_cleaned_as_by_all_pairs(spark, n_different, overlap):

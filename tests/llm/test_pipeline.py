@@ -50,6 +50,11 @@ def test_a_text_of_very_many_lines_loses_just_its_copied_ones(spark):
     assert {row.doc_id: row.text.split("\n") for row in rows} == {1: copied, 2: lines[2:50_000] + lines[50_003:-1]}
 
 
+def test_the_copy_of_a_tiny_text_is_dropped_with_its_lines(spark):
+    docs = documents(spark, [(1, "Two words"), (2, "Two words")])
+    assert [tuple(row) for row in corpus_pipeline.remove_copied_lines(spark, docs, "").collect()] == [(1, "Two words")]
+
+
 def test_the_pipeline_packs_most_of_the_sample(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir).toArrow().to_pandas()
     assert 140 <= packed.doc_id.nunique() < 190
