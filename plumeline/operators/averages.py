@@ -29,12 +29,17 @@ AVERAGE_COLUMNS = (
 
 def to_panes(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per station and `pane` (its first epoch second): count, sum, extremes and the last reading."""
-    return calibrated.groupBy("station_id", period_of("event_ts", rules.slide_s).alias("pane")).agg(
-        F.count("*").alias("n"),
-        F.sum("calibrated").alias("total"),
-        F.min("calibrated").alias("low"),
-        F.max("calibrated").alias("high"),
-        F.max(F.struct("event_ts", "seq", "group_id", "latitude", "longitude")).alias("last"),
+    return merge_panes(pane_parts(calibrated, rules))
+
+
+def pane_parts(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each reading as a part of its pane, in the columns that `merge_panes` takes and gives."""
+    return calibrated.select(
+        "station_id",
+        period_of("event_ts", rules.slide_s).alias("pane"),
+        F.lit(1).cast("bigint").alias("n"),
+        *(F.col("calibrated").alias(name) for name in ("total", "low", "high")),
+        F.struct("event_ts", "seq", "group_id", "latitude", "longitude").alias("last"),
     )
 
 

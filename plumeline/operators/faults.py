@@ -14,20 +14,24 @@ from plumeline.schemas import READING_COLUMNS
 FAULT_COLUMNS = (*READING_COLUMNS, "detected_ts", "detected_seq")
 
 
+def _implausible(low: str, high: str, rules: Rules) -> Column:
+    return (F.col(low) < 0) | (F.col(high) > rules.fault_factor * F.col("baseline"))
+
+
+def suspicious_panes(baselines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `baselines` of the panes that hold a suspect reading."""
+    return baselines.where(F.col("baseline").isNotNull() & _implausible("low", "high", rules))
+
+
 def suspect_readings(calibrated: DataFrame, baselines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The readings that are negative or far above their baseline. Without a baseline none is suspect.
 
     A pane's extremes tell whether it holds a suspect, so only the few panes that do are joined back.
     """
-
-    def implausible(low: str, high: str) -> Column:
-        return (F.col(low) < 0) | (F.col(high) > rules.fault_factor * F.col("baseline"))
-
-    suspicious = baselines.where(F.col("baseline").isNotNull() & implausible("low", "high"))
     reason = F.when(F.col("calibrated") < 0, "negative").otherwise("high")
     return (
-        with_baseline(calibrated, suspicious, rules)
-        .where(implausible("calibrated", "calibrated"))
+        with_baseline(calibrated, suspicious_panes(baselines, rules), rules)
+        .where(_implausible("calibrated", "calibrated", rules))
         .select(*READING_COLUMNS, "baseline", reason.alias("reason"))
     )
 

@@ -32,12 +32,12 @@ from plumeline.streaming.replay import Replay
 from plumeline.streaming.steps import Step
 
 
-def _replay(spark: SparkSession, data_dir: str, feeds: Sequence[str], order: Column, **closing: int) -> Replay:
+def _replay(spark: SparkSession, data_dir: str, feeds: Sequence[str], order: Column, **options: int) -> Replay:
     """A replay of the archived readings of `feeds`, without the columns that no live operator reads."""
     tables = {
         feed: read_table(spark, data_dir, f"{feed}_readings").drop("nearest_sensors", "received_at") for feed in feeds
     }
-    return Replay(temporary_folder(spark, "replay"), tables, order, **closing)
+    return Replay(temporary_folder(spark, "replay"), tables, order, **options)
 
 
 def _play_to_log(
@@ -57,14 +57,19 @@ def _play_to_files(spark: SparkSession, replay: Replay, stream: DataFrame) -> Da
 
 
 def _detect(spark: SparkSession, data_dir: str, rules: Rules, result: Callable[[Detection], DataFrame]) -> DataFrame:
-    """Replay both tables in event-time order through live detection, and return all of one `result`."""
-    replay = _replay(spark, data_dir, KINDS, F.unix_seconds("event_ts"))
+    """Replay both tables in event-time order through live detection, and return all of one `result`.
+
+    A slice spans at least four times the history that is carried into it, so carrying grows no faster than the input.
+    """
+    history_s = max(rules.window_s, rules.slot_s) + rules.disorder_s
+    replay = _replay(spark, data_dir, KINDS, F.unix_seconds("event_ts"), shortest_span=4 * history_s)
 
     def start(output: Table, options: RunOptions) -> StreamingJob:
         def deliver(step: Step, found: Detection) -> None:
             step.output(output.append, result(found), step.name)
 
-        return start_detection(*map(replay.stream, KINDS), deliver, options, rules, replay.heartbeats())
+        streams = map(replay.stream, KINDS)
+        return start_detection(*streams, deliver, options, rules, replay.heartbeats(), cache_input=False)
 
     return _play_to_log(spark, replay, start)
 

@@ -8,10 +8,10 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import period_of
+from plumeline.functions.clock import MINUTE_S, period_of
 from plumeline.functions.numbers import is_finite
 from plumeline.operators import averages, faults, incidents, leaks, peers, status
-from plumeline.operators.calibration import calibrate
+from plumeline.operators.calibration import calibrate_minutes, station_minutes
 from plumeline.operators.lateness import FEED_COLUMNS, both_feeds
 from plumeline.operators.ordered import last_rows
 from plumeline.rules import DEFAULT_RULES, Rules
@@ -22,6 +22,9 @@ from plumeline.streaming.steps import Step, run_in_steps
 
 STAGE = "detection"
 
+# Rounding can put a mean just below the lowest of its values, though by far less than this share.
+_ROUNDING_MARGIN = 1e-6
+
 
 class Detection:
     """The results that become final in one step, given the rows of `both_feeds` that have just arrived.
@@ -51,8 +54,7 @@ class Detection:
     @cached_property
     def calibrated(self) -> DataFrame:
         """Calibrated readings. Carries each station's last temperature."""
-        temperature = self._step.carry("temperature", self._feed("temperature"), partial(last_rows, key="station_id"))
-        return calibrate(self._feed("methane"), temperature, self._rules).select(*READING_COLUMNS)
+        return calibrate_minutes(self._feed("methane"), self._minutes, self._rules).select(*READING_COLUMNS)
 
     @cached_property
     def warnings(self) -> DataFrame:
@@ -96,18 +98,22 @@ class Detection:
     @cached_property
     def faults(self) -> DataFrame:
         """Sensor faults by each station's own average."""
-        return self._faults_by(averages.own_baselines(self._panes, self._rules), "suspects").drop("baseline")
+        stations = self._questionable(self._panes.withColumnRenamed("low", "baseline"))
+        baselines = averages.own_baselines(_only(stations, self._panes), self._rules)
+        return self._faults_by(stations, baselines, "suspects").drop("baseline")
 
     @cached_property
     def peer_faults(self) -> DataFrame:
         """Sensor faults by the peers' average. Carries the last window that each station shared with a peer."""
-        shared = (
+        shared = self._step.stored(
             peers.with_peer_mean(self.averages, "window_end")
             .select("station_id", F.col("window_end").alias("baseline_end"), F.col("peer_mean").alias("baseline"))
             .where(F.col("baseline").isNotNull())
         )
-        known = self._step.carry("peer_means", shared, partial(last_rows, key="station_id", order=["baseline_end"]))
-        found = self._faults_by(averages.baselines_as_of(self._panes, known), "peer_suspects")
+        known = self._step.carry("peer_means", shared, _latest_means)
+        stations = self._questionable(known)
+        baselines = averages.baselines_as_of(_only(stations, self._panes), _only(stations, known))
+        found = self._faults_by(stations, baselines, "peer_suspects")
         return found.withColumnRenamed("baseline", "peer_baseline")
 
     @cached_property
@@ -123,30 +129,56 @@ class Detection:
         """Alerts and faults as status events."""
         return status.status_events(self.alerts, self.faults)
 
+    @cached_property
+    def _minutes(self) -> DataFrame:
+        temperature = self._step.carry("temperature", self._feed("temperature"), partial(last_rows, key="station_id"))
+        return self._step.stored(station_minutes(self._feed("methane"), temperature, self._rules))
+
     @cached_property
     def _panes(self) -> DataFrame:
-        """Carries each station's last window of panes and the pane before, as baselines never expire."""
-        parts = self._step.with_carried("panes", averages.to_panes(self._shared_readings, self._rules))
-        panes = self._step.cached(averages.merge_panes(parts.repartition("station_id")))
-        station = Window.partitionBy("station_id")
-        successor = F.coalesce(F.lead("pane").over(station.orderBy("pane")), "pane")
-        is_needed = successor > F.max("pane").over(station) - self._rules.window_s
-        self._step.hand_on("panes", panes.withColumn("is_needed", is_needed).where("is_needed").drop("is_needed"))
+        """Carries the last window of panes and each station's pane before it, as baselines never expire."""
+        parts = self._step.with_carried("panes", averages.pane_parts(self.calibrated, self._rules))
+        panes = self._step.stored(averages.merge_panes(parts))
+        is_recent = F.col("pane") > self._until_s - self._rules.window_s - self._rules.slide_s
+        before = last_rows(panes.where(~is_recent), "station_id", order=["pane"])
+        self._step.hand_on("panes", panes.where(is_recent).unionByName(before))
         return panes
 
-    def _faults_by(self, baselines: DataFrame, table: str) -> DataFrame:
+    def _questionable(self, baselines: DataFrame) -> DataFrame:
+        """The stations that can have a suspect, if none of their baselines is below all of their `baselines`."""
+        lowest = F.min("baseline") * (1 - _ROUNDING_MARGIN)
+        return self._step.stored(
+            self._panes.unionByName(baselines.select("station_id", "baseline"), allowMissingColumns=True)
+            .groupBy("station_id")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"), lowest.alias("baseline"))
+            .transform(faults.suspicious_panes, self._rules)
+            .select("station_id")
+        )
+
+    def _faults_by(self, stations: DataFrame, baselines: DataFrame, table: str) -> DataFrame:
         """Carries each station's last suspects, one short of a fault."""
-        suspects = faults.suspect_readings(self._shared_readings, baselines, self._rules).drop("reason")
+        suspicious = self._step.stored(faults.suspicious_panes(baselines, self._rules))
+        starts = suspicious.withColumnRenamed("pane", "start_s")
+        readings = self._calibrated_from(_only(stations, self._feed("methane")), starts, self._rules.slide_s)
+        suspects = faults.suspect_readings(readings, suspicious, self._rules).drop("reason")
         keep = self._last_within(self._rules.fault_within_s, "station_id", self._rules.fault_count - 1)
         return faults.sensor_faults(self._step.carry(table, self._to_carry(suspects), keep), self._rules)
 
+    def _calibrated_from(self, methane: DataFrame, starts: DataFrame, span_s: int) -> DataFrame:
+        """The calibrated readings of all minutes that overlap the `span_s` seconds from a station's `start_s`."""
+        start_s = F.col("start_s")
+        touched = F.sequence(start_s - F.pmod(start_s, F.lit(MINUTE_S)), start_s + span_s - 1, F.lit(MINUTE_S))
+        wanted = starts.select("station_id", F.explode(touched).alias("minute"))
+        minutes = self._minutes.join(wanted, ["station_id", "minute"], "left_semi")
+        return calibrate_minutes(methane, minutes, self._rules).select(*READING_COLUMNS)
+
     @cached_property
     def _shared_readings(self) -> DataFrame:
         return self._step.cached(self.calibrated)
 
     def _to_carry(self, rows: DataFrame) -> DataFrame:
         """Rows that are read once for a result, and again for the next step if there is one."""
-        return rows if self._step.is_last else self._step.cached(rows)
+        return rows if self._step.is_last else self._step.stored(rows)
 
     def _last_within(self, within_s: int, key: str, count: int = 1) -> Callable[[DataFrame], DataFrame]:
         """Picks each key's last rows, unless they are too old to pair with any that is still to come."""
@@ -160,6 +192,15 @@ class Detection:
         return (second > self._earlier_until_s) & (second <= self._until_s)
 
 
+def _only(stations: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(stations, "station_id", "left_semi")
+
+
+def _latest_means(means: DataFrame) -> DataFrame:
+    latest = F.max("baseline_end").alias("baseline_end"), F.max_by("baseline", "baseline_end").alias("baseline")
+    return means.groupBy("station_id").agg(*latest)
+
+
 def start_detection(
     methane: DataFrame,
     temperature: DataFrame,
@@ -167,11 +208,16 @@ def start_detection(
     options: RunOptions,
     rules: Rules = DEFAULT_RULES,
     heartbeats: DataFrame | None = None,
+    *,
+    cache_input: bool = True,
 ) -> StreamingJob:
-    """Detect on two streams of readings. In each step, `deliver` picks results and names their outputs."""
+    """Detect on two streams of readings. In each step, `deliver` picks results and names their outputs.
+
+    A step reads its input several times. Turn `cache_input` off for Parquet files, which cost less to read again.
+    """
 
     def plan(step: Step, batch: DataFrame) -> None:
-        deliver(step, Detection(step, step.cached(batch), rules))
+        deliver(step, Detection(step, step.cached(batch) if cache_input else batch, rules))
 
     arrivals = with_heartbeats(both_feeds(methane, temperature), heartbeats)
     return StreamingJob(run_in_steps(arrivals, plan, options, STAGE))

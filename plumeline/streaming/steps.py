@@ -8,6 +8,7 @@ the job's checkpoint folder. A step that Spark repeats after a stop starts from
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections import deque
 from collections.abc import Callable
@@ -46,12 +47,23 @@ class Step:
         self.values: dict[str, int] = dict(self._values_before)
         self._after = carried / f"batch={batch_id}"
         self._draft = self._after.draft()
+        self._scratch = self._after.draft()
+        self._table_numbers = itertools.count()
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep `rows` in memory, from their first use until the step ends."""
         self._cached.append(rows.persist())
         return rows
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, as a table that lasts until the step ends.
+
+        Unlike a cache, this takes no memory, keeps later plans short, and lets them adapt to the table's true size.
+        """
+        path = (self._scratch / f"table-{next(self._table_numbers)}").path
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the step before handed on as `name`. They have the columns of `like`."""
         if self._rows_before is None:
@@ -105,6 +117,7 @@ class Step:
 
     def release(self) -> None:
         self._draft.remove()
+        self._scratch.remove()
         for rows in reversed(self._cached):
             rows.unpersist()
 
