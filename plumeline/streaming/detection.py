@@ -58,9 +58,19 @@ class Detection:
 
     @cached_property
     def warnings(self) -> DataFrame:
-        """Leak warnings. Carries each station's last reading, which has no predecessor left to warn again."""
-        keep = self._last_within(self._rules.leak_within_s, "station_id")
-        return leaks.leak_warnings(self._step.carry("readings", self._shared_readings, keep), self._rules)
+        """Leak warnings. Carries each station's last reading if high, which has no predecessor left to warn again.
+
+        A low reading matters only by parting two high ones, so only the minutes that hold a high reading or follow
+        one within the time limit are put in order.
+        """
+        rules = self._rules
+        carried = self._step.carried("readings", like=self.calibrated)
+        high = self._minutes.where(F.col("ceiling") > rules.leak_threshold).select("station_id", "minute")
+        starts = high.union(carried.select("station_id", period_of("event_ts", MINUTE_S))).toDF("station_id", "start_s")
+        readings = self._to_carry(self._calibrated_from(self._feed("methane"), starts, MINUTE_S + rules.leak_within_s))
+        last = self._last_within(rules.leak_within_s, "station_id")
+        known = self._step.carry("readings", readings, lambda rows: leaks.exceedances(last(rows), rules))
+        return leaks.leak_warnings(known, rules)
 
     @cached_property
     def alerts(self) -> DataFrame:
@@ -84,7 +94,7 @@ class Detection:
     def incidents(self) -> DataFrame:
         """Incidents that no later alert can prolong. Carries the totals of the open ones."""
         spans = self._step.with_carried("incidents", incidents.alert_spans(self.alerts))
-        linked = self._step.cached(incidents.link_spans(self._step.cached(spans), self._rules))
+        linked = self._to_carry(incidents.link_spans(self._step.stored(spans), self._rules))
         is_open = F.unix_seconds("until") + self._rules.incident_gap_s > self._until_s
         self._step.hand_on("incidents", linked.where(is_open))
         return incidents.incidents_of(linked.where(~is_open))

@@ -58,3 +58,7 @@ def test_a_silent_station_carries_one_pane_and_a_step_leaves_no_working_table(sp
     panes = spark.read.parquet(str(carried / "batch=0" / "rows")).select("panes.total").dropna()
     assert (found, values(panes, "total")) == ([12], [55])
     assert not list(carried.glob("_draft*"))
+
+
+def test_incidents_of_a_dense_feed(assert_light_replay):
+    assert_light_replay("stream_leak_incidents")
