@@ -62,3 +62,7 @@ def test_a_silent_station_carries_one_pane_and_a_step_leaves_no_working_table(sp
 
 def test_incidents_of_a_dense_feed(assert_light_replay):
     assert_light_replay("stream_leak_incidents")
+
+
+def test_faults_of_a_dense_feed(assert_light_replay):
+    assert_light_replay("stream_faulty_sensors")
