@@ -85,7 +85,7 @@ class Detection:
         decided_s = F.unix_seconds("event_ts") + reach
         warnings = self._step.carry(
             "recent_warnings",
-            self._step.cached(self.warnings),
+            self._step.stored(self.warnings),
             lambda rows: rows.where(decided_s + reach > self._until_s),
         )
         return leaks.corroborate(warnings, self._rules).where(self._completes_now(decided_s))

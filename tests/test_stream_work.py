@@ -66,3 +66,7 @@ def test_incidents_of_a_dense_feed(assert_light_replay):
 
 def test_faults_of_a_dense_feed(assert_light_replay):
     assert_light_replay("stream_faulty_sensors")
+
+
+def test_corroborated_warnings_of_a_dense_feed(assert_light_replay):
+    assert_light_replay("stream_corroborated_warnings")
