@@ -9,18 +9,24 @@ deleted: it ends up in `_superseded`, which nothing reads.
 from __future__ import annotations
 
 import json
+import math
+import operator
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.folders import Folder, OwnFolder
+from plumeline.sizing import sorting_tasks
 
 _RECORD = "record.json"
 # Only a stream's last batch is ever offered again, so few names of appended entries need remembering.
 _REMEMBERED_ENTRIES = 32
+# Lanes are dealt to tasks by hash, so it takes several for each to even out their loads.
+_LANES_PER_TASK = 8
 
 
 class Table:
@@ -152,11 +158,25 @@ class DailyTable(Table):
         self._commit(write, rows.schema, lambda name, added: name in added, self.notes())
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert `changes`, in place of any rows with the same day and key. Only their days are rewritten."""
+        """Insert `changes`, in place of any rows with the same day and key. Only their days are rewritten.
+
+        One shuffle both brings the versions of a row together and gathers the days for writing.
+        """
         self.recover()
         days = [row.day for row in changes.select("day").distinct().collect()]
         touched = self.read().where(F.col("day").isin(days))
-        self.replace_days(touched.join(changes, ["day", *key], "left_anti").unionByName(changes))
+        versions = touched.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
+        tasks = sorting_tasks(versions) or self.folder.spark.sparkContext.defaultParallelism
+        lanes = math.ceil(_LANES_PER_TASK * tasks / max(len(days), 1))
+        has_key = reduce(operator.and_, [F.col(name).isNotNull() for name in ("day", *key)])
+        is_replaced = F.bool_or("_is_new").over(Window.partitionBy("day", "_lane", *key)) & has_key
+        merged = (
+            versions.withColumn("_lane", F.pmod(F.xxhash64("day", *key), F.lit(lanes)))
+            .repartition(tasks, "day", "_lane")
+            .withColumn("_stays", F.col("_is_new") | ~is_replaced)
+            .where("_stays")
+        )
+        self.replace_days(merged.select(*touched.columns), as_arranged=True)
 
 
 def split_into_tables(

@@ -12,9 +12,6 @@ from plumeline.folders import Folder
 # Readings take about 15 bytes each in Parquet, so this is about half a million of them.
 _FILE_BYTES_PER_TASK = 8 << 20
 
-# A task may write a file to each of this many partitions. For more, the rows are first gathered by a shuffle.
-MOST_FILES_PER_TASK = 64
-
 
 def sorting_tasks(rows: DataFrame) -> int | None:
     """How many tasks should share a sort of `rows`, by the files behind them; None if one per core is enough.
