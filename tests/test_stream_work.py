@@ -70,3 +70,22 @@ def test_faults_of_a_dense_feed(assert_light_replay):
 
 def test_corroborated_warnings_of_a_dense_feed(assert_light_replay):
     assert_light_replay("stream_corroborated_warnings")
+
+
+def test_warnings_of_a_dense_feed(assert_light_replay):
+    assert_light_replay("stream_leak_warnings")
+
+
+def test_a_low_reading_parts_two_high_ones_across_minutes_and_steps(spark, tmp_path):
+    parted_in_a_step_of_its_own = [(0, 58, 6000), (0, 63, 1), (0, 66, 6000)]
+    parted_at_the_end_of_a_step = [(1, 58, 6000), (1, 61, 1), (1, 63, 6000)]
+    parted_in_a_clean_minute = [(2, 112, 6000), (2, 117, 1), (2, 121, 6000)]
+    unbroken = [(3, 58, 6000), (3, 66, 6000)]
+    rows = parted_in_a_step_of_its_own + parted_at_the_end_of_a_step + parted_in_a_clean_minute + unbroken
+    found = []
+
+    def deliver(_, detection):
+        found.extend(values(detection.warnings, "station_id", "event_ts"))
+
+    detect_in_steps(spark, tmp_path, rows, [72, 74, 125], deliver)
+    assert found == [(3, 66)]
