@@ -131,7 +131,7 @@ class Detection:
         """The readings of the slots that have ended, with their peers' verdict. Carries those of the open slot."""
         slot_s = self._rules.slot_s
         is_open = period_of("event_ts", slot_s) + slot_s - 1 > self._until_s
-        readings = self._step.carry("open_slot", self._shared_readings, lambda rows: rows.where(is_open))
+        readings = self._step.carry("open_slot", self._step.stored(self.calibrated), lambda rows: rows.where(is_open))
         return peers.collocated_agreement(readings.where(~is_open), self._rules)
 
     @cached_property
@@ -182,10 +182,6 @@ class Detection:
         minutes = self._minutes.join(wanted, ["station_id", "minute"], "left_semi")
         return calibrate_minutes(methane, minutes, self._rules).select(*READING_COLUMNS)
 
-    @cached_property
-    def _shared_readings(self) -> DataFrame:
-        return self._step.cached(self.calibrated)
-
     def _to_carry(self, rows: DataFrame) -> DataFrame:
         """Rows that are read once for a result, and again for the next step if there is one."""
         return rows if self._step.is_last else self._step.stored(rows)

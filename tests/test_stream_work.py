@@ -89,3 +89,7 @@ def test_a_low_reading_parts_two_high_ones_across_minutes_and_steps(spark, tmp_p
 
     detect_in_steps(spark, tmp_path, rows, [72, 74, 125], deliver)
     assert found == [(3, 66)]
+
+
+def test_agreement_of_a_dense_feed(assert_light_replay):
+    assert_light_replay("stream_collocated_agreement")
