@@ -18,6 +18,7 @@ from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import CALIBRATED_COLUMNS
 from plumeline.scratch import materialize
 from plumeline.sinks.tables import DailyTable, Table
+from plumeline.sizing import MOST_FILES_PER_TASK
 from plumeline.sources.tables import check_table, read_archive
 
 
@@ -42,14 +43,15 @@ def rebuild_serving_tables(
         check_table(spark, archive_dir, name)
     methane, temperature = read_archive(spark, archive_dir)
     minutes = materialize(station_minutes(methane, temperature, rules))
+    has_few_days = minutes.select(utc_day(F.timestamp_seconds("minute"))).distinct().count() <= MOST_FILES_PER_TASK
 
-    def write_by_day(name: str, rows: DataFrame, time: str) -> DataFrame:
-        return DailyTable(spark, f"{output_dir}/{name}").replace(rows.withColumn("day", utc_day(time)))
+    def write_by_day(name: str, rows: DataFrame, time: str, as_arranged: bool = False) -> DataFrame:
+        return DailyTable(spark, f"{output_dir}/{name}").replace(rows.withColumn("day", utc_day(time)), as_arranged)
 
     def write_levels() -> tuple[DataFrame, DataFrame]:
         calibrated = calibrate_minutes(methane, minutes, rules).select(*CALIBRATED_COLUMNS)
-        readings = write_by_day("readings", calibrated, "event_ts")
-        return readings, write_by_day("averages", sliding_average(readings, rules), "window_end")
+        readings = write_by_day("readings", calibrated, "event_ts", has_few_days)
+        return readings, write_by_day("averages", sliding_average(readings, rules), "window_end", has_few_days)
 
     def write_findings() -> tuple[DataFrame, DataFrame]:
         events = write_by_day("events", Findings(methane, temperature, rules, minutes).events(), "detected_ts")

@@ -50,9 +50,9 @@ class Table:
         self.recover()
         return _record_of(self._last).get("notes", {})
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's content, and return them as written."""
-        self._commit(self._writing(self._gathered(rows)), rows.schema, lambda name, _: True)
+    def replace(self, rows: DataFrame, as_arranged: bool = False) -> DataFrame:
+        """Make `rows` the table's content, and return them as written. `as_arranged` spares gathering partitions."""
+        self._commit(self._writing(rows if as_arranged else self._gathered(rows)), rows.schema, lambda name, _: True)
         return self.read()
 
     def take_over(self, files: Folder, schema: StructType) -> DataFrame:
