@@ -93,3 +93,7 @@ def test_a_low_reading_parts_two_high_ones_across_minutes_and_steps(spark, tmp_p
 
 def test_agreement_of_a_dense_feed(assert_light_replay):
     assert_light_replay("stream_collocated_agreement")
+
+
+def test_alerts_of_a_dense_feed(assert_light_replay):
+    assert_light_replay("stream_leak_alerts")
