@@ -97,3 +97,7 @@ def test_agreement_of_a_dense_feed(assert_light_replay):
 
 def test_alerts_of_a_dense_feed(assert_light_replay):
     assert_light_replay("stream_leak_alerts")
+
+
+def test_averages_of_a_dense_feed(assert_light_replay):
+    assert_light_replay("stream_sliding_average")
