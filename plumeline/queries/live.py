@@ -27,7 +27,7 @@ from plumeline.sinks.tables import Table
 from plumeline.sources.tables import read_table
 from plumeline.streaming import arrival, sensors
 from plumeline.streaming.detection import Detection, start_detection
-from plumeline.streaming.jobs import RunOptions, StreamingJob
+from plumeline.streaming.jobs import RunOptions, StreamingJob, one_store_per_core
 from plumeline.streaming.replay import Replay
 from plumeline.streaming.steps import Step
 
@@ -52,7 +52,9 @@ def _play_to_log(
 def _play_to_files(spark: SparkSession, replay: Replay, stream: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     path = (folder / "output").path
-    replay.play(StreamingJob(RunOptions(folder.path).writer(stream, "checkpoint").format("parquet").start(path)))
+    with one_store_per_core(spark):
+        job = StreamingJob(RunOptions(folder.path).writer(stream, "checkpoint").format("parquet").start(path))
+    replay.play(job)
     return spark.read.schema(stream.schema).parquet(path)
 
 

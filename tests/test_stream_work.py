@@ -1,5 +1,8 @@
 """The work of a live step: what it carries, holds in memory and puts in order."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +104,20 @@ def test_alerts_of_a_dense_feed(assert_light_replay):
 
 def test_averages_of_a_dense_feed(assert_light_replay):
     assert_light_replay("stream_sliding_average")
+
+
+def test_a_few_slices_are_written_by_the_tasks_that_read_them(spark, tmp_path):
+    rows = spark.range(400, numPartitions=5)
+    replay.Replay(Folder(spark, str(tmp_path)), {"methane": rows}, F.col("id") % 80, slices=4)
+    assert len(list(tmp_path.glob("waiting/slice=0/part-*"))) == 5
+    assert values(spark.read.parquet(str(tmp_path / "waiting")).where("source = 'methane'"), "id") == list(range(400))
+
+
+def test_copies_are_dropped_with_one_state_store_per_core_and_the_session_is_left_as_it_was(spark, tmp_path):
+    write_file(tmp_path / "methane_readings.parquet", METHANE, [reading(0, second // 2, 5) for second in range(6)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 17)
+    originals = live.stream_drop_redeliveries(session, str(tmp_path))
+    folder = Path(urlparse(originals.inputFiles()[0]).path).parent.parent
+    assert len(list(folder.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert (values(originals, "seq"), session.conf.get("spark.sql.shuffle.partitions")) == ([0, 2, 4], "17")
