@@ -13,6 +13,7 @@ from plumeline.functions.clock import period_of
 from plumeline.operators.ordered import STRETCH, earlier_rows, in_stretches, is_at_home
 from plumeline.operators.peers import with_peer_mean
 from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.sizing import sorting_tasks, spread
 
 AVERAGE_COLUMNS = (
     "station_id",
@@ -66,6 +67,7 @@ def _windows(panes: DataFrame, rules: Rules) -> DataFrame:
     sums = {name: F.sum(F.when(F.col("repeat") == 0, F.col(name))).over(covered) for name in ("n", "total")}
     return (
         in_stretches(panes, F.col("pane"), rules.window_s, rules.window_s)
+        .transform(spread, sorting_tasks(panes), "station_id", STRETCH)
         .withColumn("last_end", last_end)
         .select("*", F.posexplode(ends).alias("repeat", "end"))
         .withColumns(sums)

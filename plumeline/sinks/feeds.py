@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
+from plumeline.sizing import sorting_tasks
 from plumeline.sources.feeds import LINES_PER_TEXT_FILE, Feed
 
 
@@ -26,7 +27,7 @@ def publish(messages: DataFrame, feed: Feed, entry: str, order: Sequence[str]) -
     elif feed.transport == "text":
         target = Folder(messages.sparkSession, feed.location) / f"entry={entry}"
         if not target.exists():
-            target.commit(lambda draft: _write_lines(messages.orderBy(*order, "station_id"), draft))
+            target.commit(lambda draft: _write_lines(_in_order(messages, [*order, "station_id"]), draft))
     else:
         raise ValueError("messages can be published to text and Kafka feeds only")
 
@@ -45,6 +46,11 @@ def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_order(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    tasks = sorting_tasks(messages)
+    return messages.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else messages.sort(*order)
+
+
 def _write_lines(messages: DataFrame, folder: Folder) -> None:
     """Write sorted messages as text files whose write times, which order a text feed, follow the sort."""
     messages.select("message").write.option("maxRecordsPerFile", LINES_PER_TEXT_FILE).text(folder.path)
