@@ -129,10 +129,12 @@ def own_baselines(panes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def peer_baselines(panes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per pane: the mean of the site's other stations, in the latest ended window shared with any of them."""
+    tasks = sorting_tasks(panes)
     windows = _windows(panes, rules).withColumn("group_id", F.col("last.group_id"))
     shared = F.when(F.col("peer_mean").isNotNull(), F.struct("end", "peer_mean"))
     return (
-        with_peer_mean(windows, "end")
+        with_peer_mean(spread(windows, tasks, "group_id", "end"), "end")
+        .transform(spread, tasks, "station_id")
         .withColumn("shared", F.last(shared, ignorenulls=True).over(earlier_rows(["station_id"], ["end"])))
         .where(F.col("repeat") == 0)
         .select(
