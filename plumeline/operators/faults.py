@@ -14,13 +14,14 @@ from plumeline.schemas import READING_COLUMNS
 FAULT_COLUMNS = (*READING_COLUMNS, "detected_ts", "detected_seq")
 
 
-def _implausible(low: str, high: str, rules: Rules) -> Column:
+def is_implausible(low: str, high: str, rules: Rules) -> Column:
+    """Whether any value from `low` to `high` is negative or far above the row's `baseline`."""
     return (F.col(low) < 0) | (F.col(high) > rules.fault_factor * F.col("baseline"))
 
 
 def suspicious_panes(baselines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `baselines` of the panes that hold a suspect reading."""
-    return baselines.where(F.col("baseline").isNotNull() & _implausible("low", "high", rules))
+    return baselines.where(F.col("baseline").isNotNull() & is_implausible("low", "high", rules))
 
 
 def suspect_readings(calibrated: DataFrame, baselines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -31,7 +32,7 @@ def suspect_readings(calibrated: DataFrame, baselines: DataFrame, rules: Rules =
     reason = F.when(F.col("calibrated") < 0, "negative").otherwise("high")
     return (
         with_baseline(calibrated, suspicious_panes(baselines, rules), rules)
-        .where(_implausible("calibrated", "calibrated", rules))
+        .where(is_implausible("calibrated", "calibrated", rules))
         .select(*READING_COLUMNS, "baseline", reason.alias("reason"))
     )
 

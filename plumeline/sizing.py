@@ -12,6 +12,9 @@ from plumeline.folders import Folder
 # Readings take about 15 bytes each in Parquet, so this is about half a million of them.
 _FILE_BYTES_PER_TASK = 8 << 20
 
+# A few million station ids.
+_MOST_BROADCAST_BYTES = 16 << 20
+
 # A task may write a file to each of this many partitions. For more, the rows are first gathered by a shuffle.
 MOST_FILES_PER_TASK = 64
 
@@ -23,11 +26,19 @@ def sorting_tasks(rows: DataFrame) -> int | None:
     memory, and it never makes more tasks than the session has shuffle partitions.
     """
     spark = rows.sparkSession
-    size = sum(Folder(spark, unquote(file)).size()[1] for file in rows.inputFiles())
-    tasks = math.ceil(size / _FILE_BYTES_PER_TASK)
+    tasks = math.ceil(_file_bytes(rows) / _FILE_BYTES_PER_TASK)
     return tasks if tasks > spark.sparkContext.defaultParallelism else None
 
 
 def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """Deal `rows` to their `sorting_tasks`. A window over the same `keys` then needs no shuffle of its own."""
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """A stored table as the hashed side of a join. While its files are small, the other side needs no shuffle."""
+    return stored.hint("broadcast" if _file_bytes(stored) <= _MOST_BROADCAST_BYTES else "shuffle_hash")
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    return sum(Folder(rows.sparkSession, unquote(file)).size()[1] for file in rows.inputFiles())

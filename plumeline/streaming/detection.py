@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import MINUTE_S, period_of
 from plumeline.functions.numbers import is_finite
 from plumeline.operators import averages, faults, incidents, leaks, peers, status
-from plumeline.operators.calibration import calibrate_minutes, station_minutes
-from plumeline.operators.lateness import FEED_COLUMNS, both_feeds
+from plumeline.operators.lateness import FEED_COLUMNS, as_feed, both_feeds
 from plumeline.operators.ordered import last_rows
 from plumeline.rules import DEFAULT_RULES, Rules
-from plumeline.schemas import KINDS, MEASUREMENTS, READING_COLUMNS
+from plumeline.schemas import KINDS, READING_COLUMNS
+from plumeline.sizing import as_lookup
 from plumeline.streaming.event_time import END, advance, complete_until, with_heartbeats
 from plumeline.streaming.jobs import RunOptions, StreamingJob
+from plumeline.streaming.readings import Readings, one_feed
 from plumeline.streaming.steps import Step, run_in_steps
 
 STAGE = "detection"
@@ -50,11 +51,13 @@ class Detection:
         timely = readings.where(second > self._earlier_until_s)
         known = step.carry("waiting", timely, lambda rows: rows.where(second > self._until_s))
         self._readings = known.where(second <= self._until_s)
+        self._first_recent_pane = self._until_s - self._until_s % rules.slide_s - rules.window_s
+        self._has_handed_on_panes = False
 
     @cached_property
     def calibrated(self) -> DataFrame:
         """Calibrated readings. Carries each station's last temperature."""
-        return calibrate_minutes(self._feed("methane"), self._minutes, self._rules).select(*READING_COLUMNS)
+        return self._all.calibrated()
 
     @cached_property
     def warnings(self) -> DataFrame:
@@ -65,9 +68,9 @@ class Detection:
         """
         rules = self._rules
         carried = self._step.carried("readings", like=self.calibrated)
-        high = self._minutes.where(F.col("ceiling") > rules.leak_threshold).select("station_id", "minute")
+        high = self._all.minutes.where(F.col("ceiling") > rules.leak_threshold).select("station_id", "minute")
         starts = high.union(carried.select("station_id", period_of("event_ts", MINUTE_S))).toDF("station_id", "start_s")
-        readings = self._to_carry(self._calibrated_from(self._feed("methane"), starts, MINUTE_S + rules.leak_within_s))
+        readings = self._to_carry(self._all.calibrated_from(self._all.methane, starts, MINUTE_S + rules.leak_within_s))
         last = self._last_within(rules.leak_within_s, "station_id")
         known = self._step.carry("readings", readings, lambda rows: leaks.exceedances(last(rows), rules))
         return leaks.leak_warnings(known, rules)
@@ -107,10 +110,15 @@ class Detection:
 
     @cached_property
     def faults(self) -> DataFrame:
-        """Sensor faults by each station's own average."""
-        stations = self._questionable(self._panes.withColumnRenamed("low", "baseline"))
-        baselines = averages.own_baselines(_only(stations, self._panes), self._rules)
-        return self._faults_by(stations, baselines, "suspects").drop("baseline")
+        """Sensor faults by each station's own average. Uses the panes of all readings only if they are there anyway."""
+        if "_panes" in vars(self):
+            readings, panes = self._all, self._panes
+        else:
+            readings = self._near_faults()
+            panes = self._panes_of(readings)
+        stations = self._questionable(panes, panes.withColumnRenamed("low", "baseline"))
+        baselines = averages.own_baselines(_only(stations, panes), self._rules)
+        return self._faults_by(readings, stations, baselines, "suspects").drop("baseline")
 
     @cached_property
     def peer_faults(self) -> DataFrame:
@@ -121,9 +129,9 @@ class Detection:
             .where(F.col("baseline").isNotNull())
         )
         known = self._step.carry("peer_means", shared, _latest_means)
-        stations = self._questionable(known)
+        stations = self._questionable(self._panes, known)
         baselines = averages.baselines_as_of(_only(stations, self._panes), _only(stations, known))
-        found = self._faults_by(stations, baselines, "peer_suspects")
+        found = self._faults_by(self._all, stations, baselines, "peer_suspects")
         return found.withColumnRenamed("baseline", "peer_baseline")
 
     @cached_property
@@ -140,48 +148,78 @@ class Detection:
         return status.status_events(self.alerts, self.faults)
 
     @cached_property
-    def _minutes(self) -> DataFrame:
-        temperature = self._step.carry("temperature", self._feed("temperature"), partial(last_rows, key="station_id"))
-        return self._step.stored(station_minutes(self._feed("methane"), temperature, self._rules))
+    def _all(self) -> Readings:
+        """Carries each station's last temperature."""
+        temperature = one_feed(self._readings, "temperature")
+        self._step.carry("temperature", temperature, partial(last_rows, key="station_id"))
+        earlier = as_feed(self._step.carried("temperature", like=temperature), "temperature")
+        return Readings(self._step, self._readings.unionByName(earlier), self._rules)
+
+    @cached_property
+    def _like_calibrated(self) -> DataFrame:
+        """Has the columns of `calibrated`, without computing it."""
+        return self._readings.withColumnRenamed("measurement", "calibrated").select(*READING_COLUMNS)
 
     @cached_property
     def _panes(self) -> DataFrame:
+        return self._panes_of(self._all)
+
+    def _panes_of(self, readings: Readings) -> DataFrame:
         """Carries the last window of panes and each station's pane before it, as baselines never expire."""
-        parts = self._step.with_carried("panes", averages.pane_parts(self.calibrated, self._rules))
+        parts = self._step.with_carried("panes", averages.pane_parts(readings.calibrated(), self._rules))
         panes = self._step.stored(averages.merge_panes(parts))
-        is_recent = F.col("pane") > self._until_s - self._rules.window_s - self._rules.slide_s
-        before = last_rows(panes.where(~is_recent), "station_id", order=["pane"])
-        self._step.hand_on("panes", panes.where(is_recent).unionByName(before))
+        if not self._has_handed_on_panes:
+            is_recent = F.col("pane") >= self._first_recent_pane
+            before = last_rows(panes.where(~is_recent), "station_id", order=["pane"])
+            self._step.hand_on("panes", panes.where(is_recent).unionByName(before))
+            self._has_handed_on_panes = True
         return panes
 
-    def _questionable(self, baselines: DataFrame) -> DataFrame:
+    def _near_faults(self) -> Readings:
+        """The readings that can bear on a fault by a station's own average, in this step or a later one.
+
+        A station whose bounds rule out a suspect only has to supply later baselines. These reach no further back than
+        the last window, unless it holds no finished pane of the station.
+        """
+        rules, second, is_methane = self._rules, F.unix_seconds("event_ts"), F.col("feed") == "methane"
+        is_recent = second >= self._first_recent_pane
+        is_finished = period_of("event_ts", rules.slide_s) + rules.slide_s - 1 <= self._until_s
+        carried = self._step.carried("panes", like=averages.pane_parts(self._like_calibrated, rules))
+        stations = (
+            self._all.stations(
+                F.max(F.when(~is_methane & ~is_recent, second)).alias("opening_s"),
+                F.bool_or(is_methane & is_recent & is_finished).alias("is_active"),
+            )
+            .where(F.col("floor").isNotNull())
+            .join(carried.groupBy("station_id").agg(F.min("low").alias("low")), "station_id", "left")
+            .withColumn("baseline", F.least("floor", "low") * (1 - _ROUNDING_MARGIN))
+        )
+        is_doubtful = faults.is_implausible("floor", "ceiling", rules)
+        if self._step.is_last:
+            return self._all.of(stations.where(is_doubtful).select("station_id"))
+        needs = stations.select("station_id", "opening_s", (is_doubtful | ~F.col("is_active")).alias("needs_all"))
+        return self._all.of(needs, F.col("needs_all") | is_recent | (~is_methane & (second == F.col("opening_s"))))
+
+    def _questionable(self, panes: DataFrame, baselines: DataFrame) -> DataFrame:
         """The stations that can have a suspect, if none of their baselines is below all of their `baselines`."""
         lowest = F.min("baseline") * (1 - _ROUNDING_MARGIN)
         return self._step.stored(
-            self._panes.unionByName(baselines.select("station_id", "baseline"), allowMissingColumns=True)
+            panes.unionByName(baselines.select("station_id", "baseline"), allowMissingColumns=True)
             .groupBy("station_id")
             .agg(F.min("low").alias("low"), F.max("high").alias("high"), lowest.alias("baseline"))
             .transform(faults.suspicious_panes, self._rules)
             .select("station_id")
         )
 
-    def _faults_by(self, stations: DataFrame, baselines: DataFrame, table: str) -> DataFrame:
+    def _faults_by(self, readings: Readings, stations: DataFrame, baselines: DataFrame, table: str) -> DataFrame:
         """Carries each station's last suspects, one short of a fault."""
         suspicious = self._step.stored(faults.suspicious_panes(baselines, self._rules))
         starts = suspicious.withColumnRenamed("pane", "start_s")
-        readings = self._calibrated_from(_only(stations, self._feed("methane")), starts, self._rules.slide_s)
-        suspects = faults.suspect_readings(readings, suspicious, self._rules).drop("reason")
+        calibrated = readings.calibrated_from(_only(stations, readings.methane), starts, self._rules.slide_s)
+        suspects = faults.suspect_readings(calibrated, suspicious, self._rules).drop("reason")
         keep = self._last_within(self._rules.fault_within_s, "station_id", self._rules.fault_count - 1)
         return faults.sensor_faults(self._step.carry(table, self._to_carry(suspects), keep), self._rules)
 
-    def _calibrated_from(self, methane: DataFrame, starts: DataFrame, span_s: int) -> DataFrame:
-        """The calibrated readings of all minutes that overlap the `span_s` seconds from a station's `start_s`."""
-        start_s = F.col("start_s")
-        touched = F.sequence(start_s - F.pmod(start_s, F.lit(MINUTE_S)), start_s + span_s - 1, F.lit(MINUTE_S))
-        wanted = starts.select("station_id", F.explode(touched).alias("minute"))
-        minutes = self._minutes.join(wanted, ["station_id", "minute"], "left_semi")
-        return calibrate_minutes(methane, minutes, self._rules).select(*READING_COLUMNS)
-
     def _to_carry(self, rows: DataFrame) -> DataFrame:
         """Rows that are read once for a result, and again for the next step if there is one."""
         return rows if self._step.is_last else self._step.stored(rows)
@@ -191,15 +229,12 @@ class Detection:
         is_recent = F.unix_seconds("event_ts") > self._until_s - within_s
         return lambda rows: last_rows(rows.where(is_recent), key, count)
 
-    def _feed(self, feed: str) -> DataFrame:
-        return self._readings.where(F.col("feed") == feed).withColumnRenamed("measurement", MEASUREMENTS[feed])
-
     def _completes_now(self, second: Column) -> Column:
         return (second > self._earlier_until_s) & (second <= self._until_s)
 
 
 def _only(stations: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(stations, "station_id", "left_semi")
+    return rows.join(as_lookup(stations), "station_id", "left_semi")
 
 
 def _latest_means(means: DataFrame) -> DataFrame:

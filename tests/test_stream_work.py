@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from plumeline import sizing
 from plumeline.folders import Folder
 from plumeline.queries import live
 from plumeline.schemas import KINDS, METHANE, TEMPERATURE
@@ -121,3 +122,33 @@ def test_copies_are_dropped_with_one_state_store_per_core_and_the_session_is_lef
     folder = Path(urlparse(originals.inputFiles()[0]).path).parent.parent
     assert len(list(folder.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert (values(originals, "seq"), session.conf.get("spark.sql.shuffle.partitions")) == ([0, 2, 4], "17")
+
+
+@pytest.fixture
+def prepared_minutes(monkeypatch):
+    """Collects the station and first second of each minute that a step prepares for calibration."""
+    minutes, store = [], Step.stored
+
+    def store_and_note(step, rows):
+        stored = store(step, rows)
+        if "steps" in stored.columns:
+            minutes.extend((station, minute - START_S) for station, minute in values(stored, "station_id", "minute"))
+        return stored
+
+    monkeypatch.setattr(Step, "stored", store_and_note)
+    return minutes
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_steady_station_is_calibrated_only_for_later_baselines(
+    spark, tmp_path, monkeypatch, prepared_minutes, broadcast_bytes
+):
+    monkeypatch.setattr(sizing, "_MOST_BROADCAST_BYTES", broadcast_bytes, raising=False)
+    steady = [(0, second, 100) for second in range(0, 400, 10)]
+    before_a_jump = [(1, second, 100) for second in range(0, 300, 10)]
+    before_a_pause = [(2, second, 100) for second in range(0, 100, 10)]
+    rows = [(1, 305, 501)] * 10 + [(2, 305, 501)] * 10 + steady + before_a_jump + before_a_pause
+    found = []
+    detect_in_steps(spark, tmp_path, rows, [310], lambda _, detection: found.extend(values(detection.faults, "seq")))
+    assert found == [0, 10]
+    assert [minute for station, minute in prepared_minutes if station == 0] == [240, 300]
