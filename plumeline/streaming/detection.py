@@ -64,13 +64,15 @@ class Detection:
         """Leak warnings. Carries each station's last reading if high, which has no predecessor left to warn again.
 
         A low reading matters only by parting two high ones, so only the minutes that hold a high reading or follow
-        one within the time limit are put in order.
+        one within the time limit are put in order. Stations without such a minute are left out from the start, unless
+        all are being calibrated anyway.
         """
         rules = self._rules
-        carried = self._step.carried("readings", like=self.calibrated)
-        high = self._all.minutes.where(F.col("ceiling") > rules.leak_threshold).select("station_id", "minute")
+        carried = self._step.carried("readings", like=self._like_calibrated)
+        near = self._all if self._all.has_minutes else self._near_leaks(carried)
+        high = near.minutes.where(F.col("ceiling") > rules.leak_threshold).select("station_id", "minute")
         starts = high.union(carried.select("station_id", period_of("event_ts", MINUTE_S))).toDF("station_id", "start_s")
-        readings = self._to_carry(self._all.calibrated_from(self._all.methane, starts, MINUTE_S + rules.leak_within_s))
+        readings = self._to_carry(near.calibrated_from(near.methane, starts, MINUTE_S + rules.leak_within_s))
         last = self._last_within(rules.leak_within_s, "station_id")
         known = self._step.carry("readings", readings, lambda rows: leaks.exceedances(last(rows), rules))
         return leaks.leak_warnings(known, rules)
@@ -175,6 +177,11 @@ class Detection:
             self._has_handed_on_panes = True
         return panes
 
+    def _near_leaks(self, carried: DataFrame) -> Readings:
+        """The readings of the stations that can have a high one, or that have `carried` one into this step."""
+        high = self._all.stations().where(F.col("ceiling") > self._rules.leak_threshold)
+        return self._all.of(high.select("station_id").union(carried.select("station_id")).distinct())
+
     def _near_faults(self) -> Readings:
         """The readings that can bear on a fault by a station's own average, in this step or a later one.
 

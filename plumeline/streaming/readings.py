@@ -48,6 +48,10 @@ class Readings:
         """The `station_minutes`, stored."""
         return self._step.stored(station_minutes(self.methane, one_feed(self._rows, "temperature"), self._rules))
 
+    @property
+    def has_minutes(self) -> bool:
+        return "minutes" in vars(self)
+
     def calibrated(self) -> DataFrame:
         return calibrate_minutes(self.methane, self.minutes, self._rules).select(*READING_COLUMNS)
 

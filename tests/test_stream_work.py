@@ -152,3 +152,15 @@ def test_a_steady_station_is_calibrated_only_for_later_baselines(
     detect_in_steps(spark, tmp_path, rows, [310], lambda _, detection: found.extend(values(detection.faults, "seq")))
     assert found == [0, 10]
     assert [minute for station, minute in prepared_minutes if station == 0] == [240, 300]
+
+
+def test_warnings_calibrate_only_the_stations_that_can_be_high(spark, tmp_path, prepared_minutes):
+    clean, high_by_heat, high_until_cooled = 0, 1, 2
+    levels = {clean: 1800, high_by_heat: 4100, high_until_cooled: 5001}
+    rows = [reading(station, second, level) for second in (0, 1, 400, 401) for station, level in levels.items()]
+    degrees = [reading(clean, 0, 41), reading(high_by_heat, 0, 41), reading(high_until_cooled, 2, -900)]
+    write_file(tmp_path / "methane_readings.parquet", METHANE, rows)
+    write_file(tmp_path / "temperature_readings.parquet", TEMPERATURE, degrees)
+    found = values(live.stream_leak_warnings(spark, str(tmp_path)), "station_id", "event_ts")
+    assert found == [(high_by_heat, 1), (high_by_heat, 401), (high_until_cooled, 1)]
+    assert {station for station, _ in prepared_minutes} == {high_by_heat, high_until_cooled}
