@@ -164,3 +164,16 @@ def test_warnings_calibrate_only_the_stations_that_can_be_high(spark, tmp_path,
     found = values(live.stream_leak_warnings(spark, str(tmp_path)), "station_id", "event_ts")
     assert found == [(high_by_heat, 1), (high_by_heat, 401), (high_until_cooled, 1)]
     assert {station for station, _ in prepared_minutes} == {high_by_heat, high_until_cooled}
+
+
+def test_alerts_pair_across_steps_without_calibrating_a_clean_station(spark, tmp_path, prepared_minutes):
+    clean = [(2, second, 1800) for second in range(0, 120, 10)]
+    rows = [(0, 57, 6000), (0, 58, 6000), (1, 59, 6000), (1, 62, 6000), *clean]
+    found = []
+
+    def deliver(_, detection):
+        found.extend(values(detection.alerts, "station_id", "previous_station_id", "event_ts"))
+
+    detect_in_steps(spark, tmp_path, rows, [70], deliver)
+    assert found == [(1, 0, 62)]
+    assert {station for station, _ in prepared_minutes} == {0, 1}
