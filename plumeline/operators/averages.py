@@ -33,36 +33,39 @@ def to_panes(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return merge_panes(pane_parts(calibrated, rules))
 
 
-def pane_parts(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each reading as a part of its pane, in the columns that `merge_panes` takes and gives."""
+def pane_parts(calibrated: DataFrame, rules: Rules = DEFAULT_RULES, *kept: str) -> DataFrame:
+    """Each reading as a part of its pane, in the columns that `merge_panes` takes and gives, and any `kept`."""
     return calibrated.select(
         "station_id",
         period_of("event_ts", rules.slide_s).alias("pane"),
         F.lit(1).cast("bigint").alias("n"),
         *(F.col("calibrated").alias(name) for name in ("total", "low", "high")),
         F.struct("event_ts", "seq", "group_id", "latitude", "longitude").alias("last"),
+        *kept,
     )
 
 
-def merge_panes(parts: DataFrame) -> DataFrame:
-    """Combine the parts of panes whose readings were summed at different times."""
-    return parts.groupBy("station_id", "pane").agg(
+def merge_panes(parts: DataFrame, *within: str) -> DataFrame:
+    """Combine the parts of each pane, or only those that agree in the columns `within`."""
+    merged = parts.groupBy("station_id", "pane", *within).agg(
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         F.max("last").alias("last"),
     )
+    return merged.drop(*within)
 
 
 def _windows(panes: DataFrame, rules: Rules) -> DataFrame:
     """Repeat each pane for the windows in which it is the last one, and sum `n` and `total` over these.
 
-    `end` is the window's end in epoch seconds; `repeat` is 0 in the window that ends with the pane.
+    `end` is the window's end in epoch seconds; `repeat` is 0 in the window that ends with the pane. A pane may come
+    in a few parts: all are summed, and the one with the last reading stands for it.
     """
-    station = Window.partitionBy("station_id", STRETCH)
-    last_end = F.least(F.lead("pane").over(station.orderBy("pane")), F.col("pane") + rules.window_s)
-    ends = F.sequence(F.col("pane") + rules.slide_s, "last_end", F.lit(rules.slide_s))
+    station, pane = Window.partitionBy("station_id", STRETCH), F.col("pane")
+    last_end = F.least(F.lead("pane").over(station.orderBy("pane", "last")), pane + rules.window_s)
+    ends = F.sequence(pane + rules.slide_s, F.greatest("last_end", pane + rules.slide_s), F.lit(rules.slide_s))
     covered = station.orderBy("end").rangeBetween(rules.slide_s - rules.window_s, 0)
     sums = {name: F.sum(F.when(F.col("repeat") == 0, F.col(name))).over(covered) for name in ("n", "total")}
     return (
@@ -71,7 +74,7 @@ def _windows(panes: DataFrame, rules: Rules) -> DataFrame:
         .withColumn("last_end", last_end)
         .select("*", F.posexplode(ends).alias("repeat", "end"))
         .withColumns(sums)
-        .where(is_at_home(F.col("pane")))
+        .where(is_at_home(pane) & (F.col("last_end") > pane))
         .drop(STRETCH)
     )
 

@@ -119,7 +119,7 @@ class Detection:
             readings = self._near_faults()
             panes = self._panes_of(readings)
         stations = self._questionable(panes, panes.withColumnRenamed("low", "baseline"))
-        baselines = averages.own_baselines(_only(stations, panes), self._rules)
+        baselines = averages.own_baselines(averages.merge_panes(_only(stations, panes)), self._rules)
         return self._faults_by(readings, stations, baselines, "suspects").drop("baseline")
 
     @cached_property
@@ -132,7 +132,7 @@ class Detection:
         )
         known = self._step.carry("peer_means", shared, _latest_means)
         stations = self._questionable(self._panes, known)
-        baselines = averages.baselines_as_of(_only(stations, self._panes), _only(stations, known))
+        baselines = averages.baselines_as_of(averages.merge_panes(_only(stations, self._panes)), _only(stations, known))
         found = self._faults_by(self._all, stations, baselines, "peer_suspects")
         return found.withColumnRenamed("baseline", "peer_baseline")
 
@@ -167,12 +167,15 @@ class Detection:
         return self._panes_of(self._all)
 
     def _panes_of(self, readings: Readings) -> DataFrame:
-        """Carries the last window of panes and each station's pane before it, as baselines never expire."""
-        parts = self._step.with_carried("panes", averages.pane_parts(readings.calibrated(), self._rules))
-        panes = self._step.stored(averages.merge_panes(parts))
+        """Carries the last window of panes and each station's pane before it, as baselines never expire.
+
+        A pane that spans steps or minutes stays in parts, at most one for each of its seconds.
+        """
+        panes = self._step.with_carried("panes", self._step.stored(readings.panes()))
         if not self._has_handed_on_panes:
             is_recent = F.col("pane") >= self._first_recent_pane
-            before = last_rows(panes.where(~is_recent), "station_id", order=["pane"])
+            from_end = F.rank().over(Window.partitionBy("station_id").orderBy(F.desc("pane")))
+            before = panes.where(~is_recent).withColumn("from_end", from_end).where("from_end = 1").drop("from_end")
             self._step.hand_on("panes", panes.where(is_recent).unionByName(before))
             self._has_handed_on_panes = True
         return panes

@@ -7,8 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.clock import MINUTE_S
-from plumeline.operators.calibration import calibrate_minutes, corrected, station_minutes
+from plumeline.functions.clock import MINUTE_S, period_of
+from plumeline.operators.averages import merge_panes, pane_parts
+from plumeline.operators.calibration import calibrate_minutes, corrected, minutes_of_mixed_rows
 from plumeline.rules import Rules
 from plumeline.schemas import MEASUREMENTS, READING_COLUMNS
 from plumeline.sizing import as_lookup
@@ -46,7 +47,9 @@ class Readings:
     @cached_property
     def minutes(self) -> DataFrame:
         """The `station_minutes`, stored."""
-        return self._step.stored(station_minutes(self.methane, one_feed(self._rows, "temperature"), self._rules))
+        measured = {name: _measurement(feed) for feed, name in MEASUREMENTS.items()}
+        rows = self._rows.withColumns({"minute": period_of("event_ts", MINUTE_S)} | measured)
+        return self._step.stored(minutes_of_mixed_rows(rows, self._rules))
 
     @property
     def has_minutes(self) -> bool:
@@ -55,6 +58,11 @@ class Readings:
     def calibrated(self) -> DataFrame:
         return calibrate_minutes(self.methane, self.minutes, self._rules).select(*READING_COLUMNS)
 
+    def panes(self) -> DataFrame:
+        """The panes, cut at the ends of minutes. Calibration has gathered each minute, so this adds no shuffle."""
+        calibrated = calibrate_minutes(self.methane, self.minutes, self._rules, "minute")
+        return merge_panes(pane_parts(calibrated, self._rules, "minute"), "minute")
+
     def calibrated_from(self, methane: DataFrame, starts: DataFrame, span_s: int) -> DataFrame:
         """Calibrate `methane` in all minutes that overlap the `span_s` seconds from a station's `start_s`."""
         start_s = F.col("start_s")

@@ -177,3 +177,31 @@ def test_alerts_pair_across_steps_without_calibrating_a_clean_station(spark, tmp
     detect_in_steps(spark, tmp_path, rows, [70], deliver)
     assert found == [(1, 0, 62)]
     assert {station for station, _ in prepared_minutes} == {0, 1}
+
+
+def test_panes_are_summed_where_they_are_calibrated_and_may_span_steps(spark, tmp_path, monkeypatch):
+    plans, store, found = {}, Step.stored, []
+
+    def note_and_store(step, rows):
+        plans["panes" if "pane" in rows.columns else "minutes"] = rows._jdf.queryExecution().executedPlan().toString()
+        return store(step, rows)
+
+    def deliver(_, detection):
+        found.extend(values(detection.averages.where("station_id = 0"), "window_end", "n", "total", "group_id"))
+
+    monkeypatch.setattr(Step, "stored", note_and_store)
+    detect_in_steps(spark, tmp_path, [(0, 0, 1), (0, 2, 2), reading(0, 4, 4, group_id=8)], [11, 13], deliver)
+    assert found == [(end, 3, 7, 8) for end in range(5, 65, 5)]
+    assert not [line for line in plans["panes"].splitlines() if " Exchange " in line and "pane#" in line]
+
+
+def test_a_baseline_keeps_all_parts_of_an_old_pane_whichever_result_is_asked_for_first(spark, tmp_path):
+    rows = [(0, 300, 101)] * 10 + [(0, 301, 100), (0, 0, 10), (0, 4, 30)]
+    found, counts = [], []
+
+    def deliver(_, detection):
+        found.extend(values(detection.faults, "seq"))
+        counts.extend(values(detection.averages.where("station_id = 0"), "n"))
+
+    detect_in_steps(spark, tmp_path, rows, [11, 200], deliver)
+    assert (found, counts) == ([0], [2] * 12 + [11] * 12)
