@@ -78,8 +78,7 @@ def station_moves(methane: DataFrame) -> DataFrame:
 def stuck_sensors(methane: DataFrame, min_seconds: int = 10) -> DataFrame:
     """The runs of one unchanging raw value that cover enough distinct seconds not to be mere resends."""
     return (
-        runs(methane.where(is_finite("concentration")), "station_id", "concentration")
-        .where(F.col("distinct_times") >= min_seconds)
+        runs(methane.where(is_finite("concentration")), "station_id", "concentration", min_times=min_seconds)
         .withColumnRenamed("length", "readings")
         .select(
             "first_seq", "station_id", "concentration", "started_at", "ended_at", "readings", "distinct_times"

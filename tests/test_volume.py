@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumeline import sizing
 from plumeline.functions.clock import DAY_S
-from plumeline.operators import calibration
+from plumeline.operators import calibration, fleet, ordered
 from plumeline.operators.ordered import runs
 from plumeline.plans import backfill
 from plumeline.queries import catalog
@@ -92,7 +92,7 @@ def test_sorting_tasks_grow_with_the_files_whatever_their_names(spark, tmp_path,
 def test_stays_are_found_by_tasks_of_bounded_size(spark, rough_dir, as_if_large):
     as_if_large("station_moves")
     readings = read_table(spark, rough_dir, "methane_readings")
-    assert sized_shuffles(runs(readings, "station_id", "group_id")) == [sizing.sorting_tasks(readings)] * 3
+    assert sized_shuffles(runs(readings, "station_id", "group_id")) == [sizing.sorting_tasks(readings)] * 4
 
 
 @pytest.mark.parametrize(("days", "expected"), [(2, ["events"]), (3, ["averages", "events", "readings"])])
@@ -112,7 +112,7 @@ def test_a_backfill_gathers_its_large_tables_only_if_they_have_many_days(spark,
 
 
 def test_frozen_sensors_are_found_by_tasks_of_bounded_size(as_if_large):
-    assert len(as_if_large("stuck_sensors")) == 3
+    assert len(as_if_large("stuck_sensors")) == 4
 
 
 def test_many_messages_are_sorted_by_many_tasks_and_published_in_order(spark, tmp_path, monkeypatch):
@@ -132,3 +132,18 @@ def test_peer_baselines_are_formed_by_tasks_of_bounded_size(as_if_large):
 
 def test_windows_are_formed_by_tasks_of_bounded_size(as_if_large):
     assert len(as_if_large("sliding_average")) == 1
+
+
+def test_the_day_of_a_fast_station_with_sparse_numbers_does_not_meet_in_one_task(spark, monkeypatch):
+    levels = [-1 if 550 <= place < 650 else -2 if 1160 <= place < 1250 else place for place in range(6000)]
+    rows = [reading(0, place // 10, level, seq=place * ordered.BLOCK_SPAN) for place, level in enumerate(levels)]
+    largest = []
+
+    def note_largest_key(pieces, _, *keys):
+        largest.append(pieces.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return pieces
+
+    monkeypatch.setattr(ordered, "spread", note_largest_key)
+    found = fleet.stuck_sensors(methane(spark, rows))
+    assert values(found, "started_at", "ended_at", "readings", "distinct_times") == [(55, 64, 100, 10)]
+    assert max(largest) == 600
