@@ -13,6 +13,7 @@ from plumeline.functions.clock import period_of
 from plumeline.operators.ordered import STRETCH, earlier_rows, in_stretches, is_at_home
 from plumeline.operators.peers import with_peer_mean
 from plumeline.rules import DEFAULT_RULES, Rules
+from plumeline.schemas import READING_COLUMNS
 from plumeline.sizing import sorting_tasks, spread
 
 AVERAGE_COLUMNS = (
@@ -96,8 +97,19 @@ def averages_of_panes(panes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def sliding_average(calibrated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each station's mean over the windows `[window_start, window_end)` that hold any of its readings."""
-    return averages_of_panes(to_panes(calibrated, rules), rules).select(*AVERAGE_COLUMNS)
+    """Each station's mean over the windows `[window_start, window_end)` that hold any of its readings.
+
+    Summing panes sorts the readings, so a large input is first dealt to tasks of bounded size. The readings of a pane
+    meet only if they come from the same task, which keeps a crowded pane as well spread as it was.
+    """
+    tasks = sorting_tasks(calibrated)
+    if tasks:
+        readings = calibrated.select(*READING_COLUMNS, F.spark_partition_id().alias("lane"))
+        parts = spread(pane_parts(readings, rules, "lane"), tasks, "station_id", "pane", "lane")
+        panes = merge_panes(parts, "lane")
+    else:
+        panes = to_panes(calibrated, rules)
+    return averages_of_panes(panes, rules).select(*AVERAGE_COLUMNS)
 
 
 def latest_baselines(averages: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def test_peer_baselines_are_formed_by_tasks_of_bounded_size(as_if_large):
 
 
 def test_windows_are_formed_by_tasks_of_bounded_size(as_if_large):
-    assert len(as_if_large("sliding_average")) == 1
+    assert len(as_if_large("sliding_average")) == 2
 
 
 def test_the_day_of_a_fast_station_with_sparse_numbers_does_not_meet_in_one_task(spark, monkeypatch):
@@ -147,3 +147,11 @@ def test_the_day_of_a_fast_station_with_sparse_numbers_does_not_meet_in_one_task
     found = fleet.stuck_sensors(methane(spark, rows))
     assert values(found, "started_at", "ended_at", "readings", "distinct_times") == [(55, 64, 100, 10)]
     assert max(largest) == 600
+
+
+def test_readings_are_sorted_into_panes_only_by_tasks_of_bounded_size(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "_FILE_BYTES_PER_TASK", 8192)
+    plan = catalog()["sliding_average"](spark, rough_dir)._jdf.queryExecution().executedPlan().toString()
+    after_calibration = plan.partition("ShuffledHashJoin")[0]
+    assert "ENSURE_REQUIREMENTS" not in after_calibration
+    assert "Sort" not in after_calibration.rpartition("REPARTITION_BY_NUM")[2]
