@@ -18,7 +18,7 @@ from plumeline.schemas import KINDS, READING_COLUMNS
 from plumeline.sizing import as_lookup
 from plumeline.streaming.event_time import END, advance, complete_until, with_heartbeats
 from plumeline.streaming.jobs import RunOptions, StreamingJob
-from plumeline.streaming.readings import Readings, one_feed
+from plumeline.streaming.readings import Readings, hints_at_leak, one_feed
 from plumeline.streaming.steps import Step, run_in_steps
 
 STAGE = "detection"
@@ -49,8 +49,9 @@ class Detection:
         readings = arrivals.where(is_finite("measurement")).select(*FEED_COLUMNS)
         self.late = readings.where(second <= self._earlier_until_s)
         timely = readings.where(second > self._earlier_until_s)
-        known = step.carry("waiting", timely, lambda rows: rows.where(second > self._until_s))
-        self._readings = known.where(second <= self._until_s)
+        self._must_wait = second > self._until_s
+        self._known = step.with_carried("waiting", timely)
+        self._readings = self._complete(self._known)
         self._first_recent_pane = self._until_s - self._until_s % rules.slide_s - rules.window_s
         self._has_handed_on_panes = False
 
@@ -64,8 +65,8 @@ class Detection:
         """Leak warnings. Carries each station's last reading if high, which has no predecessor left to warn again.
 
         A low reading matters only by parting two high ones, so only the minutes that hold a high reading or follow
-        one within the time limit are put in order. Stations without such a minute are left out from the start, unless
-        all are being calibrated anyway.
+        one within the time limit are put in order. Readings whose raw values show that they cannot matter are left out
+        from the start, unless all are being calibrated anyway.
         """
         rules = self._rules
         carried = self._step.carried("readings", like=self._like_calibrated)
@@ -151,11 +152,18 @@ class Detection:
 
     @cached_property
     def _all(self) -> Readings:
+        return Readings(self._step, self._with_last_temperatures(self._readings), self._rules)
+
+    def _complete(self, known: DataFrame) -> DataFrame:
+        """The rows whose second is complete. Carries the others."""
+        self._step.hand_on("waiting", known.where(self._must_wait))
+        return known.where(~self._must_wait)
+
+    def _with_last_temperatures(self, readings: DataFrame) -> DataFrame:
         """Carries each station's last temperature."""
-        temperature = one_feed(self._readings, "temperature")
+        temperature = one_feed(readings, "temperature")
         self._step.carry("temperature", temperature, partial(last_rows, key="station_id"))
-        earlier = as_feed(self._step.carried("temperature", like=temperature), "temperature")
-        return Readings(self._step, self._readings.unionByName(earlier), self._rules)
+        return readings.unionByName(as_feed(self._step.carried("temperature", like=temperature), "temperature"))
 
     @cached_property
     def _like_calibrated(self) -> DataFrame:
@@ -181,9 +189,16 @@ class Detection:
         return panes
 
     def _near_leaks(self, carried: DataFrame) -> Readings:
-        """The readings of the stations that can have a high one, or that have `carried` one into this step."""
-        high = self._all.stations().where(F.col("ceiling") > self._rules.leak_threshold)
-        return self._all.of(high.select("station_id").union(carried.select("station_id")).distinct())
+        """The readings around those that can be high, and after the high ones that were `carried` into this step.
+
+        Each pass over a micro-batch reads all of its rows and columns, so one pass sets aside both the hints and all
+        rows that the next step may need.
+        """
+        readings, is_hint = self._all, hints_at_leak(self._rules)
+        aside = self._to_carry(self._known.where(is_hint | self._must_wait | (F.col("feed") == "temperature")))
+        hints = self._with_last_temperatures(self._complete(aside)).where(is_hint)
+        earlier = carried.select(F.lit("methane").alias("feed"), "station_id", "event_ts")
+        return readings.around(hints.select(*earlier.columns).union(earlier))
 
     def _near_faults(self) -> Readings:
         """The readings that can bear on a fault by a station's own average, in this step or a later one.

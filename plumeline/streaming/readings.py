@@ -4,23 +4,38 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import MINUTE_S, period_of
 from plumeline.operators.averages import merge_panes, pane_parts
 from plumeline.operators.calibration import calibrate_minutes, corrected, minutes_of_mixed_rows
+from plumeline.operators.ordered import seq_block
 from plumeline.rules import Rules
 from plumeline.schemas import MEASUREMENTS, READING_COLUMNS
 from plumeline.sizing import as_lookup
 from plumeline.streaming.steps import Step
 
+# Up to this many degrees either way, a raw value alone can tell that a reading is low. Beyond, any may be high.
+_ORDINARY_DEGREES = 100.0
+
 
 def one_feed(rows: DataFrame, feed: str) -> DataFrame:
     """The readings of one of `both_feeds`, with the measurement under its own name."""
     return rows.where(F.col("feed") == feed).withColumnRenamed("measurement", MEASUREMENTS[feed])
 
 
+def hints_at_leak(rules: Rules) -> Column:
+    """Whether a row of `both_feeds` can make a calibrated value high. Any high value rests on such a row.
+
+    That is a methane reading which is high without a temperature or at an ordinary one, or a temperature that adds more
+    than an ordinary one can.
+    """
+    value, most_added = F.col("measurement"), abs(rules.temperature_coefficient) * _ORDINARY_DEGREES
+    is_raised = F.greatest(value, rules.gain * value + most_added) > rules.leak_threshold
+    return F.when(F.col("feed") == "methane", is_raised).otherwise(rules.temperature_coefficient * value > most_added)
+
+
 class Readings:
     """Finite rows of `both_feeds`, among them every temperature that their methane readings need."""
 
@@ -44,6 +59,26 @@ class Readings:
         picked = rows if is_wanted is None else rows.where(is_wanted)
         return Readings(self._step, self._step.stored(picked.select(*self._rows.columns)), self._rules)
 
+    def around(self, hints: DataFrame) -> Readings:
+        """The rows that can bear on a warning, stored, given the feed, station and time of all that `hints_at_leak`.
+
+        These lie between a station's first hint and the time limit after its last. Of a second's consecutive low
+        readings only the first is kept, as it parts the same high ones as all of them, unless it may go as a copy.
+        """
+        rules, second, is_methane = self._rules, F.unix_seconds("event_ts"), F.col("feed") == "methane"
+        spans = hints.groupBy("station_id").agg(
+            F.min(second).alias("first_s"),
+            (F.max(second) + rules.leak_within_s).alias("last_s"),
+            F.bool_or(~is_methane).alias("needs_all"),
+        )
+        is_near = (second <= F.col("last_s")) & (~is_methane | (second >= F.col("first_s")))
+        rows = self._rows.join(as_lookup(self._step.stored(spans)), "station_id").where(F.col("needs_all") | is_near)
+        if not rules.drop_redeliveries:
+            block = Window.partitionBy("station_id", "event_ts", "feed", seq_block()).orderBy("seq")
+            is_low = is_methane & ~F.col("needs_all") & ~hints_at_leak(rules)
+            rows = rows.withColumn("is_spare", is_low & F.lag(is_low, default=False).over(block)).where("NOT is_spare")
+        return Readings(self._step, self._step.stored(rows.select(*self._rows.columns)), rules)
+
     @cached_property
     def minutes(self) -> DataFrame:
         """The `station_minutes`, stored."""

@@ -24,6 +24,7 @@ from plumeline.folders import Folder, OwnFolder
 from plumeline.streaming.jobs import RunOptions
 
 _VALUES_FILE = "values.json"
+_OTHERS = "*"
 
 
 class Step:
@@ -38,7 +39,7 @@ class Step:
         self.is_last = False
         self._background = background
         self._cached: list[DataFrame] = []
-        self._handed_on: list[DataFrame] = []
+        self._handed_on: dict[str, DataFrame] = {}
 
         earlier = [number for number in carried.numbers("batch") if number < batch_id]
         before = carried / f"batch={earlier[-1]}" if earlier else None
@@ -76,9 +77,9 @@ class Step:
         return rows if self._rows_before is None else rows.unionByName(self.carried(name, like=rows))
 
     def hand_on(self, name: str, rows: DataFrame) -> None:
-        """Leave `rows` for the next step."""
+        """Leave `rows` for the next step, instead of any that this step has left as `name` so far."""
         if not self.is_last:
-            self._handed_on.append(rows.select(F.struct("*").alias(name)))
+            self._handed_on[name] = rows.select(F.struct("*").alias(name))
 
     def carry(self, name: str, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """`with_carried`, handing on what `keep` picks from the result."""
@@ -94,9 +95,9 @@ class Step:
     def keep_others(self) -> None:
         """Hand on, unchanged, the carried rows of every name that this step has not handed on itself."""
         others = self._rows_before.spark.read.parquet(self._rows_before.path)
-        for name in (rows.columns[0] for rows in self._handed_on):
+        for name in self._handed_on:
             others = others.where(F.col(name).isNull()).drop(name)
-        self._handed_on.append(others)
+        self._handed_on[_OTHERS] = others
 
     def output(self, write: Callable[..., object], *arguments: object) -> None:
         """Call `write` in the background. It is called again if the step is repeated, and must allow for that."""
@@ -104,7 +105,8 @@ class Step:
 
     def store_carried(self) -> None:
         if self._handed_on:
-            rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), self._handed_on)
+            parts = self._handed_on.values()
+            rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
             rows.write.parquet((self._draft / "rows").path)
 
     def commit(self) -> OwnFolder | None:

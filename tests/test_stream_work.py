@@ -3,14 +3,17 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plumeline import sizing
 from plumeline.folders import Folder
 from plumeline.queries import live
+from plumeline.rules import Rules
 from plumeline.schemas import KINDS, METHANE, TEMPERATURE
-from plumeline.streaming import replay
+from plumeline.streaming import readings, replay
 from plumeline.streaming.detection import STAGE, start_detection
 from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.steps import Step
@@ -179,6 +182,63 @@ def test_alerts_pair_across_steps_without_calibrating_a_clean_station(spark, tmp
     assert {station for station, _ in prepared_minutes} == {0, 1}
 
 
+def test_alerts_calibrate_only_the_readings_around_high_ones(spark, tmp_path, monkeypatch):
+    crowded_second = [(0, 30, level) for level in [1800] * 50 + [6000] + [1800] * 50 + [6001, 6002] + [1800] * 50]
+    clean_around = [(station, second, 1800) for station in (0, 1) for second in [*range(30), *range(55, 120)]]
+    rows = [*crowded_second, (1, 31, 6003), (1, 32, 6004), *clean_around]
+    calibrated, warned, found, calibrate = [], [], [], readings.calibrate_minutes
+
+    def note_and_calibrate(methane_rows, *others):
+        calibrated.extend(values(methane_rows, "seq"))
+        return calibrate(methane_rows, *others)
+
+    def deliver(_, detection):
+        found.extend(values(detection.alerts, "station_id", "previous_station_id", "event_ts"))
+        warned.extend(values(detection.warnings, "calibrated"))
+
+    monkeypatch.setattr(readings, "calibrate_minutes", note_and_calibrate)
+    detect_in_steps(spark, tmp_path, rows, [100], deliver)
+    assert (warned, found) == ([6002, 6004], [(1, 0, 32)])
+    assert calibrated == [0, 50, 51, 101, 102, 103, 153, 154]
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_an_extreme_temperature_makes_clean_air_warn_in_its_own_and_later_steps(spark, tmp_path, sign):
+    rows = [reading(0, second, 1800) for second in (0, 1, 50, 50, 50, 100, 400, 401, 402, 403, 404, 405)]
+    write_file(tmp_path / "methane_readings.parquet", METHANE, rows)
+    write_file(tmp_path / "temperature_readings.parquet", TEMPERATURE, [reading(0, 2, sign * 1500), reading(0, 402, 0)])
+    found = live.stream_leak_warnings(spark, str(tmp_path), Rules(temperature_coefficient=sign * 2.0))
+    assert values(found, "event_ts") == [50, 50, 401]
+
+
+def test_a_low_reading_after_a_dropped_copy_still_parts_two_high_ones(spark, tmp_path):
+    rows = [reading(0, 0, level) for level in (1, 6000, 1, 2, 6001, 6002)]
+    write_file(tmp_path / "methane_readings.parquet", METHANE, rows)
+    write_file(tmp_path / "temperature_readings.parquet", TEMPERATURE, [reading(1, 0, 20)])
+    assert values(live.stream_leak_warnings(spark, str(tmp_path), Rules(drop_redeliveries=True)), "seq") == [5]
+
+
+def test_a_dense_feed_does_not_open_with_a_short_slice(spark, tmp_path):
+    rows = spark.range(1000)
+    replay.Replay(Folder(spark, str(tmp_path)), {"methane": rows}, F.col("id"), slices=20, shortest_span=280)
+    sizes = values(spark.read.parquet(str(tmp_path / "waiting")).groupBy("slice").agg(F.count("id").alias("n")), "n")
+    assert (len(sizes), sum(sizes)) == (4, 1000)
+    assert spark.read.parquet(str(tmp_path / "waiting" / "slice=0")).count() >= 280
+
+
+def test_slices_are_written_as_plain_numbers_and_the_session_is_left_as_it_was(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+    rows, settings = methane(session, [(0, second, 5) for second in range(50)]), session.conf.getAll
+    meanwhile, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *to: (meanwhile.append(session.conf.getAll), write(*to)))
+    replay.Replay(Folder(session, str(tmp_path)), {"methane": rows}, F.col("seq"))
+    block = pq.read_metadata(next(tmp_path.glob("waiting/slice=0/part-*"))).row_group(0).to_dict()
+    assert [column["path_in_schema"] for column in block["columns"] if column["has_dictionary_page"]] == ["source"]
+    assert "INT96" not in {column["physical_type"] for column in block["columns"]}
+    assert (meanwhile, session.conf.getAll) == ([settings], settings)
+
+
 def test_panes_are_summed_where_they_are_calibrated_and_may_span_steps(spark, tmp_path, monkeypatch):
     plans, store, found = {}, Step.stored, []
 
