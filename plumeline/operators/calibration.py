Read each micro-batch of stream_sliding_average less often

Symptom: stream_sliding_average read 46.8 million rows to average 5.3 million readings and temperatures.
Evidence: A step passed over its batch five times, two of them only for the feeds' progress and the last temperatures, and read its panes once more for a baseline that only fault detection uses.
Fix: The table of station minutes is made first and also supplies progress and last temperatures; the old pane is carried only when faults are asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1317 -> 1230 s, shuffle 3.03 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 4.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5117 -> 4828 s, shuffle 19.86 -> 18.10 GB, spill 0.00 -> 0.00 GB, read 46.50 -> 31.35 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1174 -> 1227 s, shuffle 2.95 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.67 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -52,16 +52,26 @@ def station_minutes(methane: DataFrame, temperature: DataFrame, rules: Rules = D
     rows = supplied.select("station_id", "minute", "event_ts", "seq", "temperature").unionByName(
         wanted.select("station_id", "minute", "concentration"), allowMissingColumns=True
     )
-    return minutes_of_mixed_rows(rows, rules)
+    return minutes_of_mixed_rows(rows, rules).where(has_methane())
 
 
-def minutes_of_mixed_rows(rows: DataFrame, rules: Rules) -> DataFrame:
-    """`station_minutes` in one pass over `rows` that have their `minute`, and a temperature or a concentration."""
+def has_methane() -> Column:
+    """Whether a row of `minutes_of_mixed_rows` has readings to calibrate."""
+    return F.col("low").isNotNull()
+
+
+def minutes_of_mixed_rows(rows: DataFrame, rules: Rules, *highest: str) -> DataFrame:
+    """`station_minutes` in one pass over `rows` that have their `minute`, and a temperature or a concentration.
+
+    Minutes without methane are among them. Each also has the highest value of the columns named in `highest`.
+    """
+    maxima = [F.max(name).alias(name) for name in highest]
     measured_at = F.when(F.col("temperature").isNotNull(), F.col("event_ts"))
     seconds = rows.groupBy("station_id", "minute", measured_at.alias("event_ts")).agg(
         F.max_by("temperature", "seq").alias("value"),
         F.min("concentration").alias("low"),
         F.max("concentration").alias("high"),
+        *maxima,
     )
     step = F.when(F.col("value").isNotNull(), F.struct("event_ts", "value"))
     closing = F.try_element_at("steps", F.lit(-1))
@@ -80,9 +90,9 @@ def minutes_of_mixed_rows(rows: DataFrame, rules: Rules) -> DataFrame:
             F.zeroifnull(F.bit_or(_bit_of_second())).alias("changes"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
+            *maxima,
         )
         .withColumn("steps", F.concat(F.array(opening), "steps"))
-        .where(F.col("low").isNotNull())
         .withColumns({"floor": F.least(*at_extremes("low")), "ceiling": F.greatest(*at_extremes("high"))})
     )
 

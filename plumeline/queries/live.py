@@ -58,7 +58,9 @@ def _play_to_files(spark: SparkSession, replay: Replay, stream: DataFrame) -> Da
     return spark.read.schema(stream.schema).parquet(path)
 
 
-def _detect(spark: SparkSession, data_dir: str, rules: Rules, result: Callable[[Detection], DataFrame]) -> DataFrame:
+def _detect(
+    spark: SparkSession, data_dir: str, rules: Rules, result: Callable[[Detection], DataFrame], **settings: bool
+) -> DataFrame:
     """Replay both tables in event-time order through live detection, and return all of one `result`.
 
     A slice spans at least four times the history that is carried into it, so carrying grows no faster than the input.
@@ -71,7 +73,7 @@ def _detect(spark: SparkSession, data_dir: str, rules: Rules, result: Callable[[
             step.output(output.append, result(found), step.name)
 
         streams = map(replay.stream, KINDS)
-        return start_detection(*streams, deliver, options, rules, replay.heartbeats(), cache_input=False)
+        return start_detection(*streams, deliver, options, rules, replay.heartbeats(), cache_input=False, **settings)
 
     return _play_to_log(spark, replay, start)
 
@@ -86,7 +88,7 @@ STREAM_CALIBRATE_SQL = f"SELECT * EXCLUDE (concentration, nearest_sensors) FROM
 
 def stream_sliding_average(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Emit each station's rolling mean as its window ends."""
-    return _detect(spark, data_dir, rules, lambda found: found.averages.select(*AVERAGE_COLUMNS))
+    return _detect(spark, data_dir, rules, lambda found: found.averages.select(*AVERAGE_COLUMNS), calibrates_all=True)
 
 
 STREAM_SLIDING_AVERAGE_SQL = SLIDING_AVERAGE_SQL

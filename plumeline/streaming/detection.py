@@ -18,7 +18,7 @@ from plumeline.schemas import KINDS, READING_COLUMNS
 from plumeline.sizing import as_lookup
 from plumeline.streaming.event_time import END, advance, complete_until, with_heartbeats
 from plumeline.streaming.jobs import RunOptions, StreamingJob
-from plumeline.streaming.readings import Readings, hints_at_leak, one_feed
+from plumeline.streaming.readings import MinuteSummary, Readings, hints_at_leak, one_feed
 from plumeline.streaming.steps import Step, run_in_steps
 
 STAGE = "detection"
@@ -34,13 +34,19 @@ class Detection:
     `reached`. Rows that come after their second was complete are `late`. Only the results that are asked for are
     computed, and only their history is carried. A job must therefore ask for the same ones in every step, except
     while it `is_waiting`: then no second has become complete, all results are empty, and the step may `keep_others`.
+
+    A job that `calibrates_all` readings needs all of their minutes anyway. It sums these up first, and takes the feeds'
+    progress and the last temperatures from them instead of reading its input twice more.
     """
 
-    def __init__(self, step: Step, arrivals: DataFrame, rules: Rules, reached: str = "event_ts"):
+    def __init__(
+        self, step: Step, arrivals: DataFrame, rules: Rules, reached: str = "event_ts", *, calibrates_all: bool = False
+    ):
         self._step = step
         self._rules = rules
         self._earlier_until_s = complete_until(step.values, KINDS, rules)
-        advance(step.values, arrivals, reached)
+        self._summary = self._summarize(arrivals, reached) if calibrates_all else None
+        advance(step.values, self._summary.progress(reached) if self._summary else arrivals, reached)
         self._until_s = complete_until(step.values, KINDS, rules)
         step.is_last = END in step.values
         self.is_waiting = step.has_carried and self._until_s == self._earlier_until_s
@@ -53,7 +59,7 @@ class Detection:
         self._known = step.with_carried("waiting", timely)
         self._readings = self._complete(self._known)
         self._first_recent_pane = self._until_s - self._until_s % rules.slide_s - rules.window_s
-        self._has_handed_on_panes = False
+        self._has_handed_on_baselines = False
 
     @cached_property
     def calibrated(self) -> DataFrame:
@@ -119,6 +125,7 @@ class Detection:
         else:
             readings = self._near_faults()
             panes = self._panes_of(readings)
+        self._hand_on_baselines(panes)
         stations = self._questionable(panes, panes.withColumnRenamed("low", "baseline"))
         baselines = averages.own_baselines(averages.merge_panes(_only(stations, panes)), self._rules)
         return self._faults_by(readings, stations, baselines, "suspects").drop("baseline")
@@ -152,7 +159,17 @@ class Detection:
 
     @cached_property
     def _all(self) -> Readings:
-        return Readings(self._step, self._with_last_temperatures(self._readings), self._rules)
+        minutes = self._summary and self._summary.minutes(self._until_s)
+        return Readings(self._step, self._with_last_temperatures(self._readings), self._rules, minutes)
+
+    def _summarize(self, arrivals: DataFrame, reached: str) -> MinuteSummary:
+        """Sum up what has arrived and what was carried. Late and unusable rows still move their feed's progress."""
+        is_usable = is_finite("measurement") & (F.unix_seconds("event_ts") > self._earlier_until_s)
+        rows = arrivals.withColumns({"reached": F.col(reached), "measurement": F.when(is_usable, F.col("measurement"))})
+        waiting = self._step.carried("waiting", like=arrivals.select(*FEED_COLUMNS))
+        temperature = self._step.carried("temperature", like=one_feed(waiting, "temperature"))
+        earlier = waiting.unionByName(as_feed(temperature, "temperature"))
+        return MinuteSummary(self._step, rows.unionByName(earlier, allowMissingColumns=True), self._rules)
 
     def _complete(self, known: DataFrame) -> DataFrame:
         """The rows whose second is complete. Carries the others."""
@@ -162,7 +179,8 @@ class Detection:
     def _with_last_temperatures(self, readings: DataFrame) -> DataFrame:
         """Carries each station's last temperature."""
         temperature = one_feed(readings, "temperature")
-        self._step.carry("temperature", temperature, partial(last_rows, key="station_id"))
+        candidates = self._summary.temperatures(self._until_s) if self._summary else temperature
+        self._step.carry("temperature", candidates, partial(last_rows, key="station_id"))
         return readings.unionByName(as_feed(self._step.carried("temperature", like=temperature), "temperature"))
 
     @cached_property
@@ -175,19 +193,23 @@ class Detection:
         return self._panes_of(self._all)
 
     def _panes_of(self, readings: Readings) -> DataFrame:
-        """Carries the last window of panes and each station's pane before it, as baselines never expire.
+        """Carries the last window of panes.
 
         A pane that spans steps or minutes stays in parts, at most one for each of its seconds.
         """
         panes = self._step.with_carried("panes", self._step.stored(readings.panes()))
-        if not self._has_handed_on_panes:
-            is_recent = F.col("pane") >= self._first_recent_pane
-            from_end = F.rank().over(Window.partitionBy("station_id").orderBy(F.desc("pane")))
-            before = panes.where(~is_recent).withColumn("from_end", from_end).where("from_end = 1").drop("from_end")
-            self._step.hand_on("panes", panes.where(is_recent).unionByName(before))
-            self._has_handed_on_panes = True
+        if not self._has_handed_on_baselines:
+            self._step.hand_on("panes", panes.where(F.col("pane") >= self._first_recent_pane))
         return panes
 
+    def _hand_on_baselines(self, panes: DataFrame) -> None:
+        """Carries each station's pane before the last window too, as its own baseline never expires."""
+        is_recent = F.col("pane") >= self._first_recent_pane
+        from_end = F.rank().over(Window.partitionBy("station_id").orderBy(F.desc("pane")))
+        before = panes.where(~is_recent).withColumn("from_end", from_end).where("from_end = 1").drop("from_end")
+        self._step.hand_on("panes", panes.where(is_recent).unionByName(before))
+        self._has_handed_on_baselines = True
+
     def _near_leaks(self, carried: DataFrame) -> Readings:
         """The readings around those that can be high, and after the high ones that were `carried` into this step.
 
@@ -276,14 +298,17 @@ def start_detection(
     heartbeats: DataFrame | None = None,
     *,
     cache_input: bool = True,
+    calibrates_all: bool = False,
 ) -> StreamingJob:
     """Detect on two streams of readings. In each step, `deliver` picks results and names their outputs.
 
     A step reads its input several times. Turn `cache_input` off for Parquet files, which cost less to read again.
+    A job that `calibrates_all` readings, as one for averages does, is spared two of these passes by saying so.
     """
 
     def plan(step: Step, batch: DataFrame) -> None:
-        deliver(step, Detection(step, step.cached(batch) if cache_input else batch, rules))
+        rows = step.cached(batch) if cache_input else batch
+        deliver(step, Detection(step, rows, rules, calibrates_all=calibrates_all))
 
     arrivals = with_heartbeats(both_feeds(methane, temperature), heartbeats)
     return StreamingJob(run_in_steps(arrivals, plan, options, STAGE))

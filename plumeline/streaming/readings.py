@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.clock import MINUTE_S, period_of
 from plumeline.operators.averages import merge_panes, pane_parts
-from plumeline.operators.calibration import calibrate_minutes, corrected, minutes_of_mixed_rows
+from plumeline.operators.calibration import calibrate_minutes, corrected, has_methane, minutes_of_mixed_rows
 from plumeline.operators.ordered import seq_block
 from plumeline.rules import Rules
-from plumeline.schemas import MEASUREMENTS, READING_COLUMNS
+from plumeline.schemas import KINDS, MEASUREMENTS, READING_COLUMNS
 from plumeline.sizing import as_lookup
+from plumeline.streaming.event_time import END, HEARTBEAT
 from plumeline.streaming.steps import Step
 
 # Up to this many degrees either way, a raw value alone can tell that a reading is low. Beyond, any may be high.
@@ -36,12 +37,53 @@ def hints_at_leak(rules: Rules) -> Column:
     return F.when(F.col("feed") == "methane", is_raised).otherwise(rules.temperature_coefficient * value > most_added)
 
 
-class Readings:
-    """Finite rows of `both_feeds`, among them every temperature that their methane readings need."""
+class MinuteSummary:
+    """One stored pass over rows of `both_feeds`, which gives their minutes, last temperatures and progress.
+
+    It is made before the step knows which seconds are complete. The later ones do no harm: a temperature bears on no
+    reading before it, and a methane reading can only widen the bounds of its minute. A row without a measurement
+    counts only with the time that it has `reached`.
+    """
 
     def __init__(self, step: Step, rows: DataFrame, rules: Rules):
+        self._feeds = {f"{feed}_reached_s": feed for feed in (*KINDS, HEARTBEAT, END)}
+        # The end has no time, so any will do to show that it has come.
+        second = F.when(F.col("feed") == END, 0).otherwise(F.unix_seconds("reached"))
+        reached = {name: F.when(F.col("feed") == feed, second) for name, feed in self._feeds.items()}
+        self._stored = step.stored(_minutes_of(rows.withColumns(reached), rules, *reached))
+
+    def progress(self, time: str) -> DataFrame:
+        """Each `feed` with the `time` that it has reached in any minute."""
+        seconds = [F.timestamp_seconds(name).alias(feed) for name, feed in self._feeds.items()]
+        return self._stored.unpivot([], seconds, "feed", time).dropna()
+
+    def minutes(self, until_s: int) -> DataFrame:
+        """The `station_minutes` that have begun by the second `until_s`."""
+        return self._stored.where(has_methane() & (F.col("minute") <= until_s)).drop(*self._feeds)
+
+    def temperatures(self, until_s: int) -> DataFrame:
+        """The last temperature of each minute up to the second `until_s`. Ties are settled, so any `seq` will do."""
+        complete = F.filter("steps", lambda step: F.unix_seconds(step["event_ts"]) <= until_s)
+        last = F.try_element_at(complete, F.lit(-1))
+        return self._stored.where(last.isNotNull()).select(
+            F.lit(0).cast("bigint").alias("seq"),
+            "station_id",
+            last["event_ts"].alias("event_ts"),
+            last["value"].alias("temperature"),
+        )
+
+
+class Readings:
+    """Finite rows of `both_feeds`, among them every temperature that their methane readings need.
+
+    Their `minutes` can be given if they are stored already.
+    """
+
+    def __init__(self, step: Step, rows: DataFrame, rules: Rules, minutes: DataFrame | None = None):
         self._step, self._rows, self._rules = step, rows, rules
         self.methane = one_feed(rows, "methane")
+        if minutes is not None:
+            self.minutes = minutes
 
     def stations(self, *others: Column) -> DataFrame:
         """Per station: a `floor` and a `ceiling` of its calibrated values, and any `others` of its aggregates."""
@@ -82,9 +124,7 @@ class Readings:
     @cached_property
     def minutes(self) -> DataFrame:
         """The `station_minutes`, stored."""
-        measured = {name: _measurement(feed) for feed, name in MEASUREMENTS.items()}
-        rows = self._rows.withColumns({"minute": period_of("event_ts", MINUTE_S)} | measured)
-        return self._step.stored(minutes_of_mixed_rows(rows, self._rules))
+        return self._step.stored(_minutes_of(self._rows, self._rules).where(has_methane()))
 
     @property
     def has_minutes(self) -> bool:
@@ -107,5 +147,11 @@ class Readings:
         return calibrate_minutes(methane, minutes, self._rules).select(*READING_COLUMNS)
 
 
+def _minutes_of(rows: DataFrame, rules: Rules, *highest: str) -> DataFrame:
+    measured = {name: _measurement(feed) for feed, name in MEASUREMENTS.items()}
+    mixed = rows.withColumns({"minute": period_of("event_ts", MINUTE_S)} | measured)
+    return minutes_of_mixed_rows(mixed, rules, *highest)
+
+
 def _measurement(feed: str) -> Column:
     return F.when(F.col("feed") == feed, F.col("measurement"))
