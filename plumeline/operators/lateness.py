Take the running totals of stream_reorder once, without joins

Symptom: stream_reorder scanned its cached rows 14 times in two steps and shuffled 401 MB for 69 MB of input.
Evidence: Block totals were computed twice a step and the timely rows partly twice; ordinals made nearly one total per row, shuffled these three times and sort-merge joined them back, and the carried counts shuffled all rows again.
Fix: Progress comes from one stored summary, only crowded stations are cut into blocks, and what precedes a block, carried counts included, opens its window instead of being joined to the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1788 -> 1541 s, shuffle 3.77 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 17.79 -> 9.23 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 232 -> 84 MB; at 6 GB of input CPU 8311 -> 7083 s, shuffle 29.42 -> 17.72 GB, spill 0.00 -> 0.00 GB, read 113.16 -> 62.24 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 285 -> 134 MB; with hot keys, at 1 GB of input CPU 1793 -> 1399 s, shuffle 3.44 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 9.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 232 -> 84 MB.

@@ -31,14 +31,20 @@ def both_feeds(methane: DataFrame, temperature: DataFrame) -> DataFrame:
     return as_feed(methane, "methane").unionByName(as_feed(temperature, "temperature"))
 
 
-def with_progress(rows: DataFrame) -> DataFrame:
+def latest_by_block(rows: DataFrame) -> DataFrame:
+    """One row for each `feed` and block of `seq`, with its highest `event_ts`."""
+    highest = [F.max(name).alias(name) for name in ("seq", "event_ts")]
+    return rows.groupBy("feed", seq_block().alias("block")).agg(*highest).drop("block")
+
+
+def with_progress(rows: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Add `progress`: the highest `event_ts` that arrived earlier in the row's `feed`; null for the first.
 
     This is a running maximum over a whole feed. It is taken in three levels, so that the size of every
-    window has a fixed bound.
+    window has a fixed bound. Given their `latest_by_block`, the rows are read only once.
     """
     blocks = [F.floor(seq_block() / _BLOCKS_PER_SECTION), seq_block()]
-    return with_earlier_max(rows, "progress", F.col("event_ts"), "feed", blocks, BY_ARRIVAL)
+    return with_earlier_max(rows, "progress", F.col("event_ts"), "feed", blocks, BY_ARRIVAL, latest)
 
 
 def delay_s() -> Column:

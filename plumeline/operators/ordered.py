@@ -194,27 +194,47 @@ def _joined_pieces(
 
 
 def with_earlier_max(
-    rows: DataFrame, name: str, value: Column, key: str, blocks: Sequence[Column], order: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    key: str,
+    blocks: Sequence[Column],
+    order: Sequence[str],
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Add the highest `value` among the key's earlier rows; null if there is none.
 
-    `blocks` cut the order into stretches, from coarse to fine. None of them may fall as the order rises.
+    `blocks` cut the order into stretches, from coarse to fine. None of them may fall as the order rises. `rows` are
+    read only once if there is a `summary`: a few like them that have the same highest value in each block.
     """
-    return _with_earlier(rows, name, value, key, blocks, order, F.max, F.greatest)
+    return _with_earlier(rows, name, value, key, blocks, order, F.max, summary=summary)
 
 
 def with_earlier_sum(
-    rows: DataFrame, name: str, value: Column, key: str, blocks: Sequence[Column], order: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    key: str,
+    blocks: Sequence[Column],
+    order: Sequence[str],
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the sum of `value` over the key's earlier rows; see `with_earlier_max` for the `blocks`."""
-    return _with_earlier(
-        rows, name, value, key, blocks, order, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    )
+    """Add the sum of `value` over the key's earlier rows; see `with_earlier_max` for the `blocks`.
+
+    `start` has, under `name`, the sums that keys begin with.
+    """
+    return _with_earlier(rows, name, value, key, blocks, order, F.sum, start).withColumn(name, F.zeroifnull(name))
 
 
-def with_ordinal(rows: DataFrame, name: str, key: str) -> DataFrame:
-    """Number each key's rows 1, 2, 3 in time order."""
-    counted = with_earlier_sum(rows, name, F.lit(1), key, [F.struct("event_ts", seq_block())], BY_TIME)
+def with_ordinal(
+    rows: DataFrame, name: str, key: str, is_crowded: Column | bool = True, start: DataFrame | None = None
+) -> DataFrame:
+    """Number each key's rows 1, 2, 3 in time order, or onward from its `name` in `start`.
+
+    Only a key that `is_crowded` is cut into blocks. For a slow one they would be about as many as its rows.
+    """
+    block = F.struct(*(F.when(F.lit(is_crowded), part) for part in (F.col("event_ts"), seq_block())))
+    counted = with_earlier_sum(rows, name, F.lit(1), key, [block], BY_TIME, start)
     return counted.withColumn(name, F.col(name) + 1)
 
 
@@ -226,20 +246,36 @@ def _with_earlier(
     blocks: Sequence[Column],
     order: Sequence[str],
     fold: Aggregate,
-    combine: Callable[[Column, Column], Column],
+    start: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
-    """A parallel prefix scan: fold within the finest blocks, and scan their totals in the same way."""
+    """A parallel prefix scan: fold within the finest blocks, and scan their totals in the same way.
 
-    def scan(table: DataFrame, term: Column, keys: list[str], ordering: Sequence[str]) -> DataFrame:
-        inside = fold(term).over(earlier_rows(keys, ordering))
+    What lies before a block opens its window as a row of its own, since a join would sort the rows once more. Rows
+    without a key or a block are left out of the result.
+    """
+    total, before = F.col("_total"), F.col("_before")
+
+    def scan(
+        table: DataFrame, term: Column, keys: list[str], ordering: Sequence[str], openings: DataFrame | None
+    ) -> DataFrame:
+        if openings is None:
+            return table.withColumn(name, fold(term).over(earlier_rows(keys, ordering)))
+        firsts = openings.select(*keys, F.col(name).alias("_before")).where(before.isNotNull())
+        earlier = fold(F.coalesce(before, term)).over(earlier_rows(keys, [before.desc_nulls_last(), *ordering]))
+        opened = table.unionByName(firsts, allowMissingColumns=True)
+        return opened.withColumn(name, earlier).where(before.isNull()).drop("_before")
+
+    def openings_of(table: DataFrame, term: Column, keys: list[str]) -> DataFrame | None:
         if keys == [key]:
-            return table.withColumn(name, inside)
+            return start
         totals = table.groupBy(*keys).agg(fold(term).alias("_total"))
-        before = scan(totals, F.col("_total"), keys[:-1], keys[-1:]).select(*keys, F.col(name).alias("_before"))
-        return table.join(before, keys).withColumn(name, combine(inside, F.col("_before"))).drop("_before")
+        return scan(totals, total, keys[:-1], keys[-1:], openings_of(totals, total, keys[:-1]))
 
     levels = {f"_level{depth}": block for depth, block in enumerate(blocks)}
-    return scan(rows.withColumns(levels), value, [key, *levels], order).drop(*levels)
+    finest = [key, *levels]
+    openings = openings_of((rows if summary is None else summary).withColumns(levels), value, finest)
+    return scan(rows.withColumns(levels).dropna(subset=finest), value, finest, order, openings).drop(*levels)
 
 
 def with_chain(spans: DataFrame, key: str, max_gap_s: int) -> DataFrame:

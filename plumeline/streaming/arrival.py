@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.clock import plus_seconds
-from plumeline.operators.lateness import as_feed, both_feeds, delay_s, with_progress
+from plumeline.operators.lateness import as_feed, both_feeds, delay_s, latest_by_block, with_progress
 from plumeline.operators.ordered import with_ordinal
 from plumeline.rules import DEFAULT_RULES, Rules
 from plumeline.schemas import KINDS
@@ -19,6 +19,9 @@ from plumeline.streaming.event_time import END, advance, complete_until, with_he
 from plumeline.streaming.jobs import RunOptions, StreamingJob
 from plumeline.streaming.steps import Step, run_in_steps
 
+# A station that releases more rows in one step is numbered by several tasks. So many fit a window's plain row buffer.
+_MOST_ROWS_UNCUT = 4_000
+
 
 def start_lateness_marking(
     methane: DataFrame, temperature: DataFrame, output: Table, options: RunOptions, rules: Rules = DEFAULT_RULES
@@ -57,16 +60,22 @@ def start_reordering(
         waiting = step.carry("waiting", step.cached(timely.select(*columns)), lambda rows: rows.where(~is_due))
         step.output(output.append, _with_running_ordinal(step, waiting.where(is_due)), step.name)
 
-    return StreamingJob(run_in_steps(with_heartbeats(arrivals, heartbeats), plan, options, "reordering"))
+    stream = with_heartbeats(arrivals, heartbeats).select("feed", *columns)
+    return StreamingJob(run_in_steps(stream, plan, options, "reordering"))
 
 
 def _with_running_ordinal(step: Step, released: DataFrame) -> DataFrame:
-    """`with_ordinal` across micro-batches. Carries the number of rows that each station has released."""
-    counts = released.groupBy("station_id").count()
+    """`with_ordinal` across micro-batches. Carries the number of rows that each station has released.
+
+    Counting first fills the cache behind `released`, which the output and the carried rows would else both compute.
+    """
+    counts = step.stored(released.groupBy("station_id").count())
     earlier = step.carried("counts", like=counts)
     step.hand_on("counts", counts.unionByName(earlier).groupBy("station_id").agg(F.sum("count").alias("count")))
-    numbered = with_ordinal(released, "ordinal", "station_id").join(earlier, "station_id", "left")
-    return numbered.select(*released.columns, (F.zeroifnull("count") + F.col("ordinal")).alias("ordinal"))
+    marked = released.join(F.broadcast(counts.where(F.col("count") > _MOST_ROWS_UNCUT)), "station_id", "left")
+    start = earlier.withColumnRenamed("count", "ordinal")
+    numbered = with_ordinal(marked, "ordinal", "station_id", is_crowded=F.col("count").isNotNull(), start=start)
+    return numbered.select(*released.columns, "ordinal")
 
 
 def _track_progress(step: Step, batch: DataFrame) -> DataFrame:
@@ -75,5 +84,6 @@ def _track_progress(step: Step, batch: DataFrame) -> DataFrame:
     progress = F.col("progress")
     for feed in sorted(step.values.keys() & KINDS):
         progress = F.greatest(progress, F.when(F.col("feed") == feed, F.timestamp_seconds(F.lit(step.values[feed]))))
-    advance(step.values, rows)
-    return with_progress(rows).withColumn("progress", progress)
+    latest = step.stored(latest_by_block(rows))
+    advance(step.values, latest)
+    return with_progress(rows, latest).withColumn("progress", progress)

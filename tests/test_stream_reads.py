@@ -1,13 +1,18 @@
 """How often a live step reads and shuffles its rows, and that odd rows fare the same for it."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
 from plumeline.operators.averages import AVERAGE_COLUMNS
+from plumeline.operators.lateness import as_feed, latest_by_block, with_progress
+from plumeline.operators.ordered import BLOCK_SPAN
 from plumeline.queries import live
 from plumeline.schemas import KINDS, METHANE, TEMPERATURE
+from plumeline.scratch import materialize
 from plumeline.sinks.tables import Table
 from plumeline.sources.tables import read_archive
+from plumeline.streaming import arrival
 from plumeline.streaming.detection import STAGE, start_detection
 from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.replay import Replay
@@ -17,6 +22,11 @@ from tests.test_stream_work import detect_in_steps
 from tests.test_streaming import in_batches, play_with_stops
 
 
+def final_plan(rows):
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def replay_of_batches(spark, folder, monkeypatch, closing_s=None, **batches):
     """A replay that hands over just the given batches of each feed."""
     builders = {"methane": lambda rows: methane(spark, rows), "temperature": lambda rows: temperature(spark, rows)}
@@ -85,3 +95,56 @@ def test_empty_feeds_have_no_averages(spark, tmp_path):
     write_file(tmp_path / "methane_readings.parquet", METHANE, [])
     write_file(tmp_path / "temperature_readings.parquet", TEMPERATURE, [])
     assert live.stream_sliding_average(spark, str(tmp_path)).isEmpty()
+
+
+def test_progress_totals_its_blocks_once_and_joins_nothing(spark, rough_dir):
+    plan = final_plan(with_progress(as_feed(read_archive(spark, rough_dir)[0], "methane")))
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 0)
+
+
+def test_progress_reads_the_rows_once_given_their_latest_by_block(spark, rough_dir):
+    rows = as_feed(read_archive(spark, rough_dir)[0], "methane")
+    found = with_progress(rows, materialize(latest_by_block(rows)))
+    assert_same_rows(found, with_progress(rows))
+    assert len([line for line in final_plan(found).splitlines() if "FileScan" in line and "feed#" not in line]) == 1
+
+
+def test_released_rows_are_joined_only_to_the_few_crowded_stations(spark, rough_dir, monkeypatch):
+    plans, append = [], Table.append
+
+    def note_and_append(table, rows, entry):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(table, rows, entry)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    assert_same_rows(live.stream_reorder(spark, rough_dir), run_sql(live.STREAM_REORDER_SQL, rough_dir))
+    joins = [line for plan in plans for line in plan.splitlines() if " Join " in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
+
+
+def test_a_row_without_seq_moves_progress_but_is_left_out(spark):
+    rows = [reading(0, 7, 1, seq=None), (0, 9, 1), reading(0, 1, 1, event_ts=None), reading(0, 3, 1, seq=1 << 50)]
+    found = with_progress(as_feed(methane(spark, rows), "methane"))
+    assert values(found, "seq", "progress") == [(1, 7), (2, 9), (1 << 50, 9)]
+
+
+@pytest.mark.parametrize("most_rows", [1, 100], ids=["crowded", "uncut"])
+def test_ordinals_go_on_across_steps_among_null_repeated_and_late_rows(spark, tmp_path, monkeypatch, most_rows):
+    keyless = [reading(0, 14, 1, station_id=None), reading(0, 0, 1, event_ts=None)]
+    first = [reading(0, 2, 1), reading(0, 2, 1, seq=0), reading(0, 1, None), reading(1, 1, 1), reading(0, 9, 1)]
+    places = enumerate([(0, 4), (0, 9), (0, 8), (1, 30), (2, 30)], 1)
+    later = [reading(station, second, 1, seq=block * BLOCK_SPAN) for block, (station, second) in places]
+    write_file(tmp_path / "methane_readings.parquet", METHANE, first + keyless + later)
+    monkeypatch.setattr(arrival, "_MOST_ROWS_UNCUT", most_rows, raising=False)
+    monkeypatch.setattr(type(spark.range(1)), "approxQuantile", lambda *_: [100])
+    assert values(live.stream_reorder(spark, str(tmp_path)), "station_id", "ordinal", "seq") == [
+        *((0, ordinal, seq) for ordinal, seq in enumerate([2, 0, 0, 3 * BLOCK_SPAN, 4, 2 * BLOCK_SPAN], 1)),
+        (1, 1, 3),
+        (1, 2, 4 * BLOCK_SPAN),
+        (2, 1, 5 * BLOCK_SPAN),
+    ]
+
+
+def test_an_empty_feed_releases_nothing(spark, tmp_path):
+    write_file(tmp_path / "methane_readings.parquet", METHANE, [])
+    assert live.stream_reorder(spark, str(tmp_path)).isEmpty()
