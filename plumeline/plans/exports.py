@@ -18,16 +18,14 @@ from plumeline.sources.feeds import Feed
 
 def publish_status(events: DataFrame, feed: Feed, entry: str) -> DataFrame:
     """Publish alerts and faults to one feed, in the order of their detection. Returns them with `message`."""
-    messages = events.withColumn("message", status_message())
-    publish(messages, feed, entry, DETECTION_ORDER)
-    return messages
+    publish(events, feed, entry, DETECTION_ORDER, status_message())
+    return events.withColumn("message", status_message())
 
 
 def publish_averages(averages: DataFrame, feed: Feed, entry: str) -> DataFrame:
     """Publish rolling averages in the order of their windows. Returns them with `message`."""
-    messages = averages.withColumn("message", average_message())
-    publish(messages, feed, entry, ["window_end"])
-    return messages
+    publish(averages, feed, entry, ["window_end"], average_message())
+    return averages.withColumn("message", average_message())
 
 
 def export_snapshot(status: DataFrame, path: str) -> DataFrame:

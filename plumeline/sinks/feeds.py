@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.folders import Folder
@@ -13,21 +13,24 @@ from plumeline.sizing import sorting_tasks
 from plumeline.sources.feeds import LINES_PER_TEXT_FILE, Feed
 
 
-def publish(messages: DataFrame, feed: Feed, entry: str, order: Sequence[str]) -> None:
+def publish(rows: DataFrame, feed: Feed, entry: str, order: Sequence[str], message: Column | None = None) -> None:
     """Publish the `message` of each row, so that a subscriber gets each station's messages in `order`.
 
-    `messages` is read twice for a text feed, once to find the bounds of the sort, so store or cache it first.
+    `rows` are read twice for a text feed, once to find the bounds of the sort, so store or cache them first. A
+    `message` that is given as an expression, instead of a column of that name, is formatted only once, after the sort.
 
     A text feed takes an `entry` once, however often it is offered. Kafka has no such guarantee: a batch that
     is cut short is sent again, and every record carries a header by which consumers can tell the repeat.
     """
+    message = F.col("message") if message is None else message
     if feed.transport == "kafka":
-        writer = to_kafka_records(messages, order).write.format("kafka")
+        writer = to_kafka_records(rows.withColumn("message", message), order).write.format("kafka")
         writer.option("kafka.bootstrap.servers", feed.servers).option("topic", feed.location).save()
     elif feed.transport == "text":
-        target = Folder(messages.sparkSession, feed.location) / f"entry={entry}"
+        target = Folder(rows.sparkSession, feed.location) / f"entry={entry}"
         if not target.exists():
-            target.commit(lambda draft: _write_lines(_in_order(messages, [*order, "station_id"]), draft))
+            messages = _in_order(rows, [*order, "station_id"]).withColumn("message", message)
+            target.commit(lambda draft: _write_lines(messages, draft))
     else:
         raise ValueError("messages can be published to text and Kafka feeds only")
 

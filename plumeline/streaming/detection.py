@@ -72,14 +72,17 @@ class Detection:
 
         A low reading matters only by parting two high ones, so only the minutes that hold a high reading or follow
         one within the time limit are put in order. Readings whose raw values show that they cannot matter are left out
-        from the start, unless all are being calibrated anyway.
+        from the start. If the minutes of all are there anyway, they tell which stations to leave out.
         """
         rules = self._rules
         carried = self._step.carried("readings", like=self._like_calibrated)
         near = self._all if self._all.has_minutes else self._near_leaks(carried)
         high = near.minutes.where(F.col("ceiling") > rules.leak_threshold).select("station_id", "minute")
         starts = high.union(carried.select("station_id", period_of("event_ts", MINUTE_S))).toDF("station_id", "start_s")
-        readings = self._to_carry(near.calibrated_from(near.methane, starts, MINUTE_S + rules.leak_within_s))
+        methane = near.methane
+        if near is self._all:
+            methane = _only(self._step.stored(starts.select("station_id").distinct()), methane)
+        readings = self._to_carry(near.calibrated_from(methane, starts, MINUTE_S + rules.leak_within_s))
         last = self._last_within(rules.leak_within_s, "station_id")
         known = self._step.carry("readings", readings, lambda rows: leaks.exceedances(last(rows), rules))
         return leaks.leak_warnings(known, rules)
@@ -126,7 +129,7 @@ class Detection:
             readings = self._near_faults()
             panes = self._panes_of(readings)
         self._hand_on_baselines(panes)
-        stations = self._questionable(panes, panes.withColumnRenamed("low", "baseline"))
+        stations = self._questionable(panes.withColumn("baseline", F.col("low")))
         baselines = averages.own_baselines(averages.merge_panes(_only(stations, panes)), self._rules)
         return self._faults_by(readings, stations, baselines, "suspects").drop("baseline")
 
@@ -139,7 +142,7 @@ class Detection:
             .where(F.col("baseline").isNotNull())
         )
         known = self._step.carry("peer_means", shared, _latest_means)
-        stations = self._questionable(self._panes, known)
+        stations = self._questionable(self._panes.unionByName(known, allowMissingColumns=True))
         baselines = averages.baselines_as_of(averages.merge_panes(_only(stations, self._panes)), _only(stations, known))
         found = self._faults_by(self._all, stations, baselines, "peer_suspects")
         return found.withColumnRenamed("baseline", "peer_baseline")
@@ -247,12 +250,11 @@ class Detection:
         needs = stations.select("station_id", "opening_s", (is_doubtful | ~F.col("is_active")).alias("needs_all"))
         return self._all.of(needs, F.col("needs_all") | is_recent | (~is_methane & (second == F.col("opening_s"))))
 
-    def _questionable(self, panes: DataFrame, baselines: DataFrame) -> DataFrame:
-        """The stations that can have a suspect, if none of their baselines is below all of their `baselines`."""
+    def _questionable(self, bounds: DataFrame) -> DataFrame:
+        """The stations that can have a suspect, given `low` and `high` values and the least that a `baseline` is."""
         lowest = F.min("baseline") * (1 - _ROUNDING_MARGIN)
         return self._step.stored(
-            panes.unionByName(baselines.select("station_id", "baseline"), allowMissingColumns=True)
-            .groupBy("station_id")
+            bounds.groupBy("station_id")
             .agg(F.min("low").alias("low"), F.max("high").alias("high"), lowest.alias("baseline"))
             .transform(faults.suspicious_panes, self._rules)
             .select("station_id")

@@ -25,6 +25,8 @@ from plumeline.streaming.jobs import RunOptions
 
 _VALUES_FILE = "values.json"
 _OTHERS = "*"
+# Each carried row states its name, by which Parquet skips the blocks of all others. Older checkpoints have none.
+_NAME = "carried_as"
 
 
 class Step:
@@ -69,8 +71,10 @@ class Step:
         """The rows that the step before handed on as `name`. They have the columns of `like`."""
         if self._rows_before is None:
             return like.limit(0)
-        stored = like.sparkSession.read.schema(StructType().add(name, like.schema)).parquet(self._rows_before.path)
-        return stored.where(F.col(name).isNotNull()).select(f"{name}.*")
+        schema = StructType().add(name, like.schema).add(_NAME, "string")
+        stored = like.sparkSession.read.schema(schema).parquet(self._rows_before.path)
+        may_match = (F.col(_NAME) == name) | F.col(_NAME).isNull()
+        return stored.where(may_match & F.col(name).isNotNull()).select(f"{name}.*")
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows`, together with the `carried` ones."""
@@ -79,7 +83,7 @@ class Step:
     def hand_on(self, name: str, rows: DataFrame) -> None:
         """Leave `rows` for the next step, instead of any that this step has left as `name` so far."""
         if not self.is_last:
-            self._handed_on[name] = rows.select(F.struct("*").alias(name))
+            self._handed_on[name] = rows.select(F.struct("*").alias(name), F.lit(name).alias(_NAME))
 
     def carry(self, name: str, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """`with_carried`, handing on what `keep` picks from the result."""

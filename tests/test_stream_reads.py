@@ -1,21 +1,26 @@
 """How often a live step reads and shuffles its rows, and that odd rows fare the same for it."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from plumeline import sizing
 from plumeline.folders import Folder
 from plumeline.operators.averages import AVERAGE_COLUMNS
 from plumeline.operators.lateness import as_feed, latest_by_block, with_progress
 from plumeline.operators.ordered import BLOCK_SPAN
+from plumeline.plans.exports import publish_averages
 from plumeline.queries import live
 from plumeline.schemas import KINDS, METHANE, TEMPERATURE
 from plumeline.scratch import materialize
 from plumeline.sinks.tables import Table
+from plumeline.sources.feeds import Feed
 from plumeline.sources.tables import read_archive
-from plumeline.streaming import arrival
+from plumeline.streaming import arrival, readings
 from plumeline.streaming.detection import STAGE, start_detection
 from plumeline.streaming.jobs import RunOptions
 from plumeline.streaming.replay import Replay
+from plumeline.streaming.steps import Step
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import START_S, methane, reading, temperature, values, write_file
 from tests.test_stream_work import detect_in_steps
@@ -148,3 +153,58 @@ def test_ordinals_go_on_across_steps_among_null_repeated_and_late_rows(spark, tm
 def test_an_empty_feed_releases_nothing(spark, tmp_path):
     write_file(tmp_path / "methane_readings.parquet", METHANE, [])
     assert live.stream_reorder(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_step_reads_only_the_carried_rows_that_it_asks_for(spark, tmp_path):
+    odd = spark.createDataFrame([(None,), (1,), (1,)], "id long")
+    first = Step(Folder(spark, str(tmp_path)), 0, None)
+    for name, rows in {"odd": odd, "none": odd.limit(0), "many": spark.range(1000)}.items():
+        first.hand_on(name, rows)
+    first.store_carried()
+    first.commit()
+    for name, ids in {"odd": [None, 1, 1], "none": []}.items():
+        carried = Step(Folder(spark, str(tmp_path)), 1, None).carried(name, like=odd)
+        carried.collect()
+        scan = carried._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert (values(carried, "id"), scan.metrics().apply("numOutputRows").value()) == (ids, len(ids))
+
+
+def test_carried_rows_that_do_not_state_their_name_are_still_read(spark, tmp_path):
+    parts = [F.when(F.col("id") % 2 == rest, F.struct("id")).alias(name) for rest, name in enumerate(["even", "odd"])]
+    spark.range(4).select(*parts).write.parquet(str(tmp_path / "batch=0" / "rows"))
+    (tmp_path / "batch=0" / "values.json").write_text("{}")
+    assert values(Step(Folder(spark, str(tmp_path)), 1, None).carried("odd", like=spark.range(1)), "id") == [1, 3]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_events_beside_averages_calibrate_no_clean_station_again(spark, tmp_path, monkeypatch, broadcast_bytes):
+    repeated = [(0, 57, 6000), reading(0, 57, 6000, seq=0)]
+    parted_in_a_step_of_its_own = [(1, 58, 6000), (1, 63, 2000), (1, 66, 6000), (1, 67, None), (1, 68, 6000)]
+    keyless = [reading(0, second, 6000, station_id=None) for second in (58, 59)]
+    rows = repeated + parted_in_a_step_of_its_own + keyless + [(2, second, 1800) for second in range(0, 120, 10)]
+    calibrated, found, calibrate = set(), [], readings.Readings.calibrated_from
+
+    def note_and_calibrate(source, methane_rows, *others):
+        calibrated.update(values(methane_rows, "station_id"))
+        return calibrate(source, methane_rows, *others)
+
+    def deliver(_, detection):
+        assert "average" in detection.averages.columns
+        found.extend(values(detection.events, "station_id", "event_ts"))
+
+    monkeypatch.setattr(sizing, "_MOST_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(readings.Readings, "calibrated_from", note_and_calibrate)
+    detect_in_steps(spark, tmp_path, rows, [72, 74], deliver)
+    assert found == [(1, 68)]
+    assert 2 not in calibrated
+
+
+def test_messages_are_formatted_after_the_sort(spark, tmp_path, monkeypatch):
+    schema = "window_end long, station_id long, group_id long, average double, latitude double, longitude double"
+    rows = [(10, 1, 7, 2.5, None, None), (5, 2, None, 1.5, 3.0, 4.0), (10, 1, 7, 2.5, None, None)]
+    plans, write = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda to, path: (plans.append(final_plan(to._df)), write(to, path)))
+    publish_averages(spark.createDataFrame(rows, schema), Feed(str(tmp_path), "text"), "all")
+    text = "".join(file.read_text() for file in sorted(tmp_path.glob("entry=all/part-*")))
+    assert text.splitlines() == ["2,1.5,3.0,4.0", "1,7,2.5,,", "1,7,2.5,,"]
+    assert plans[0].rindex("concat_ws") < plans[0].index("Exchange")
